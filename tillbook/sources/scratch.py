@@ -1,0 +1,48 @@
+"""Intermediate tables in the shared folder that the cluster names in `spark.checkpoint.dir`."""
+
+import tempfile
+from functools import cache
+from uuid import uuid4
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """Name a new folder that every executor can reach and that outlives any of them."""
+    return f"{_scratch_root(spark).rstrip('/')}/tillbook/{purpose}-{uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once into a scratch table and return that table.
+
+    Use it for a result that is read several times or that feeds a loop. Unlike a cache it cuts
+    the lineage and survives lost executors, and Spark plans later joins with its true size.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "table")
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def materialize_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame, object]:
+    """Like `materialize`, and also return one aggregate of the rows, taken as they are written."""
+    observation = Observation()
+    table = materialize(rows.observe(observation, measure.alias("measure")))
+    return table, observation.get["measure"]
+
+
+def _scratch_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if root:
+        return root
+    if context.master.startswith("local"):
+        return _single_machine_root()
+    raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+
+
+@cache
+def _single_machine_root() -> str:
+    return tempfile.mkdtemp(prefix="tillbook-")
