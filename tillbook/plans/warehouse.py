@@ -1,0 +1,91 @@
+"""Where the jobs keep their tables."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import date
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
+
+from tillbook.schemas import (
+    HISTORY_SCHEMA,
+    MART_SCHEMA,
+    SOURCE_SCHEMAS,
+    SUMMARY_KEY,
+    SUMMARY_TABLE,
+)
+from tillbook.sources.catalog import CatalogName
+from tillbook.sources.scratch import scratch_folder
+from tillbook.sources.snapshots import SnapshotStore
+from tillbook.sources.tables import AppendTable, VersionedTable
+
+
+@dataclass(frozen=True)
+class Warehouse:
+    """All stored state of the daily job, under one root folder on shared storage.
+
+    Tables lie in `<root>/<namespace>/<table>`. With a `catalog_prefix`, which may be empty, they
+    are also registered in the session's catalog as `<prefix><namespace>.<table>`.
+    """
+
+    spark: SparkSession
+    root: str
+    catalog_prefix: str | None = None
+
+    @classmethod
+    def scratch(cls, spark: SparkSession, in_catalog: bool = False) -> "Warehouse":
+        """A new, empty warehouse in scratch space, if wanted with catalog names of its own."""
+        prefix = f"scratch_{uuid4().hex[:12]}_" if in_catalog else None
+        return cls(spark, scratch_folder(spark, "warehouse"), prefix)
+
+    @property
+    def staging(self) -> SnapshotStore:
+        """The source tables that passed the gate, per run date."""
+        return SnapshotStore(self.spark, f"{self.root}/staging")
+
+    @property
+    def results(self) -> SnapshotStore:
+        """The computed summaries, per run date."""
+        return SnapshotStore(self.spark, f"{self.root}/results")
+
+    @property
+    def score_history(self) -> AppendTable:
+        """The quality scores of all runs, passed or not."""
+        return self.append_table("data_quality", "dq_metrics", HISTORY_SCHEMA)
+
+    def score_report(self, run_date: date) -> str:
+        """The path of a run date's JSON report."""
+        return f"{self.root}/data_quality/reports/{run_date.isoformat()}.json"
+
+    def source_table(self, name: str) -> AppendTable:
+        """A source table that was restored from its backup."""
+        return self.append_table("source", name, SOURCE_SCHEMAS[name])
+
+    def load_log(self, target: str = SUMMARY_TABLE) -> AppendTable:
+        """Every row ever loaded into a target, with its version."""
+        return self.append_table("intermediate", f"{target}_log", MART_SCHEMA, SUMMARY_KEY)
+
+    def mart(self, target: str = SUMMARY_TABLE) -> VersionedTable:
+        """The published table: the newest row per date and category."""
+        return self.versioned_table("datamart", target, MART_SCHEMA, SUMMARY_KEY)
+
+    def append_table(
+        self, namespace: str, name: str, schema: StructType, order_by: Sequence[str] = ()
+    ) -> AppendTable:
+        """Any table of this warehouse that only grows."""
+        folder, catalog_name = self._place(namespace, name)
+        return AppendTable(self.spark, folder, schema, order_by, catalog_name)
+
+    def versioned_table(
+        self, namespace: str, name: str, schema: StructType, order_by: Sequence[str] = ()
+    ) -> VersionedTable:
+        """Any table of this warehouse that is replaced as a whole."""
+        folder, catalog_name = self._place(namespace, name)
+        return VersionedTable(self.spark, folder, schema, order_by, catalog_name)
+
+    def _place(self, namespace: str, name: str) -> tuple[str, CatalogName | None]:
+        folder = f"{self.root}/{namespace}/{name}"
+        if self.catalog_prefix is None:
+            return folder, None
+        return folder, CatalogName(self.catalog_prefix + namespace, name)
