@@ -24,15 +24,14 @@ def newest_rows(log: DataFrame) -> DataFrame:
     return latest_per_key(log, SUMMARY_KEY, VERSION)
 
 
-def publish(summary: DataFrame, version: int, log: AppendTable, mart: VersionedTable) -> None:
-    """Append a summary to the load log and upsert it into the mart, creating both if absent.
+def publish(batch: DataFrame, log: AppendTable, mart: VersionedTable) -> None:
+    """Append a batch to the load log and upsert it into the mart, creating both if absent.
 
     Keys are never deleted and measures never added, so publishing twice gives the same mart.
     Only the first load reads the ever-growing log, to start the mart from the rows already in it.
     """
     log.create_if_absent()
     current = mart.read() if mart.exists() else log.read()
-    batch = as_batch(summary, version)
     log.append(batch)
     mart.replace(upsert(current, batch, SUMMARY_KEY, VERSION))
 

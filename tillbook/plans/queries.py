@@ -4,9 +4,6 @@ Each returns what its step stored. To keep the results, call the step itself wit
 your own, or use the command line.
 """
 
-import logging
-from collections.abc import Iterator
-from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +12,7 @@ from pyspark.sql import functions as F
 from tillbook.plans.daily import extract, load, run_daily, transform
 from tillbook.plans.restore import restore_records
 from tillbook.plans.warehouse import Warehouse
-from tillbook.quality.gate import QualityGateError, passes
+from tillbook.quality.gate import gate_failure_logged, passes
 from tillbook.quality.profile import row_counts
 from tillbook.quality.recording import read_report
 from tillbook.sales.star import SUMMARY_SOURCES, daily_summary
@@ -23,20 +20,9 @@ from tillbook.schemas import SCORE_SCHEMA, SUMMARY_TABLE
 from tillbook.session import run_concurrently
 from tillbook.sources.parquet import read_named_tables, read_table, read_tables
 
-logger = logging.getLogger(__name__)
-
 RUN_DATE = date(2024, 1, 1)
 
 
-@contextmanager
-def gate_failure_logged() -> Iterator[None]:
-    """End a block quietly at a failed gate, logging every failing score instead of raising."""
-    try:
-        yield
-    except QualityGateError as error:
-        logger.error("%s", error)
-
-
 def seed_source_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the six source tables from `csv_records`, and report what each backup file added."""
     return restore_records(read_table(spark, data_dir, "csv_records"), Warehouse.scratch(spark))

@@ -58,6 +58,10 @@ class Warehouse:
         """The path of a run date's JSON report."""
         return f"{self.root}/data_quality/reports/{run_date.isoformat()}.json"
 
+    def checkpoint(self, job: str) -> str:
+        """The folder in which a streaming job saves its progress."""
+        return f"{self.root}/checkpoints/{job}"
+
     def source_table(self, name: str) -> AppendTable:
         """A source table that was restored from its backup."""
         return self.append_table("source", name, SOURCE_SCHEMAS[name])

@@ -37,8 +37,8 @@ def not_null(column: str) -> RowRule:
 
 
 def above_zero(column: str) -> RowRule:
-    """The column is above zero. Null and zero are not; NaN is, as Spark orders it."""
-    return RowRule(f"negative_{column}", column, lambda value: value > 0)
+    """The column is above zero. NaN is, as Spark orders it; null and non-numeric text are not."""
+    return RowRule(f"negative_{column}", column, lambda value: value.try_cast("double") > 0)
 
 
 @dataclass(frozen=True)
