@@ -41,7 +41,8 @@ def generate(seed: int) -> dict[str, list[dict]]:
 
     def keys(prefix: str, count: int) -> list:
         regular = [f"{prefix}{number}" for number in range(count)]
-        return [*regular * 3, *[f"{prefix}0"] * count, None, "", f" {prefix.lower()}1", ASTRAL, HIGH]
+        odd = [None, "", f" {prefix.lower()}1", ASTRAL, HIGH]
+        return [*regular * 3, *[f"{prefix}0"] * count, *odd]
 
     def dimension(key: str, prefix: str, count: int, **pools: list) -> list[dict]:
         values = [f"{prefix}{number}" for number in (*range(count - 1), 0, 2, 2)] + [None, "", HIGH]
@@ -58,7 +59,7 @@ def generate(seed: int) -> dict[str, list[dict]]:
         "item_key": keys("I", 30),
         "store_key": keys("S", 4),
         "quantity": amounts(1, 2, 3),
-        "unit": ["box", None],
+        "unit": ["box", "box ", " ", '"a", b', "two\r\nlines\n", "\tback\\", None],
         "unit_price": [*amounts(8, 10, 12), INT_MAX],
         "total_price": [*amounts(8, 10, 24), INT_MAX],
     }
@@ -111,7 +112,12 @@ def generate(seed: int) -> dict[str, list[dict]]:
             "payment_key", "P", 5, trans_type=["cash", " CARD ", "mobile", "", None], bank_name=[""]
         ),
         "dim_store": dimension(
-            "store_key", "S", 4, division=["N", None], district=["A", "a", None], upazila=["A", None]
+            "store_key",
+            "S",
+            4,
+            division=["N", None],
+            district=["A", "a", None],
+            upazila=["A", None],
         ),
         "transaction_feed": draw.sample(feed + feed[:10], 70),
         "item_snapshots": rows(

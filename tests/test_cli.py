@@ -39,7 +39,8 @@ def test_each_step_runs_alone(warehouse, tmp_path):
 
 
 def test_a_failed_gate_has_its_own_exit_status(warehouse, empty_dir, caplog):
-    assert run(warehouse, f"run --run-date 2024-01-01 --source-folder {empty_dir}") == EXIT_GATE_FAILED
+    status = run(warehouse, f"run --run-date 2024-01-01 --source-folder {empty_dir}")
+    assert status == EXIT_GATE_FAILED
     assert "dim_time_null_time_key = 0.0" in caplog.text
 
 

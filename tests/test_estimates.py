@@ -16,11 +16,12 @@ def test_merged_sketches_estimate_distinct_customers(spark, request, tables):
     exact = connect(data_dir).sql(f"""
         SELECT level, date_trunc(level, transaction_date)::DATE, item_category,
                count(DISTINCT customer_key)
-        FROM (SELECT *, unnest(['week', 'month', 'year']) AS level FROM ({statement("joined_lines")}))
+        FROM ({statement("joined_lines")}), unnest(['week', 'month', 'year']) levels (level)
         WHERE transaction_date IS NOT NULL AND customer_key IS NOT NULL
         GROUP BY ALL
     """)
-    estimates = {row[:3]: row[3] for row in queries.approx_customer_rollup(spark, data_dir).collect()}
+    result = queries.approx_customer_rollup(spark, data_dir)
+    estimates = {row[:3]: row[3] for row in result.collect()}
     assert estimates == pytest.approx({row[:3]: row[3] for row in exact.fetchall()}, rel=0.03)
 
 

@@ -6,7 +6,6 @@ from itertools import islice
 
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from tests.builders import table
 from tests.comparison import assert_same_rows, connect
@@ -32,8 +31,9 @@ def test_forecast_beats_repeating_the_last_week(spark, medium_dir):
     for category, day, quantity in lines_of(medium_dir, columns, "quantity IS NOT NULL"):
         units[category, day] += quantity
 
+    result = queries.category_demand_forecast(spark, medium_dir)
     error = naive_error = 0
-    for category, day, actual, forecast in queries.category_demand_forecast(spark, medium_dir).collect():
+    for category, day, actual, forecast in result.collect():
         assert actual == units[category, day] and forecast >= 0
         weeks_ahead = (day - queries.FORECAST_START).days // 7 + 1
         error += abs(forecast - actual)
@@ -45,7 +45,8 @@ def test_forecast_repeats_a_steady_week_and_ignores_the_future(spark):
     start, week = date(2023, 12, 6), [5, 0, 0, 1, 2, 30, 40]
     past = [(start + timedelta(day), "Tea", week[day % 7]) for day in range(-700, 0)]
     future = [(start, "Tea", 10**6), (start, "New", 1)]
-    days = small_frame(spark, past + future, "transaction_date date, item_category string, units int")
+    schema = "transaction_date date, item_category string, units int"
+    days = small_frame(spark, past + future, schema)
     expected = [("Tea", start + timedelta(day), float(week[day % 7])) for day in range(14)]
     assert_same_rows(forecast_units(days, start, weeks=2), expected)
 
@@ -69,9 +70,10 @@ def test_classifier_learns_only_from_training_rows_and_ignores_case(spark):
     assert_same_rows(classify_items(items), expected)
 
 
-def test_segments_explain_a_quarter_of_the_spread_and_report_their_means(spark, medium_dir, tmp_path):
+def test_segments_explain_the_spread_and_report_their_means(spark, medium_dir, tmp_path):
     folder = str(tmp_path / "profiles")
-    result = queries.customer_segments(spark, medium_dir, folder).toPandas().set_index("customer_key")
+    segments = queries.customer_segments(spark, medium_dir, folder)
+    result = segments.toPandas().set_index("customer_key")
 
     columns = f"customer_key, ({statement('cleaned_label')}) AS category"
     lines = lines_of(medium_dir, columns, "customer_key || category NOT NULL", "facts_with_items")
@@ -104,7 +106,8 @@ def test_churn_scores_rank_churners_first_without_seeing_the_outcome(spark, medi
 def test_recommendations_are_new_and_beat_plain_popularity(spark, medium_dir):
     earlier, later = defaultdict(set), defaultdict(set)
     condition = "quantity > 0 AND customer_key || item_key || transaction_date NOT NULL"
-    for customer, item, day in lines_of(medium_dir, "customer_key, item_key, transaction_date", condition):
+    purchases = lines_of(medium_dir, "customer_key, item_key, transaction_date", condition)
+    for customer, item, day in purchases:
         (earlier if day < queries.LAST_QUARTER_START else later)[customer].add(item)
     buyers = Counter(item for items in earlier.values() for item in items)
     by_popularity = sorted(buyers, key=lambda item: (-buyers[item], item))
@@ -135,7 +138,8 @@ def test_planted_oddities_are_found_and_lines_that_break_fixed_rules_are_not(spa
     def line(item, time, quantity, price):
         return item, time, quantity, price, quantity * price
 
-    usual = [line("tea", "noon", 2, 10), line("nails", "noon", 100, 1), line("unlisted", "noon", 1, 7)]
+    usual = [line("tea", "noon", 2, 10), line("nails", "noon", 100, 1)]
+    usual.append(line("unlisted", "noon", 1, 7))
     planted = {
         line("tea", "noon", 2, 90): "price",
         line("unlisted", "noon", 1, 700): "price",

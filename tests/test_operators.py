@@ -68,7 +68,12 @@ def test_version_ties_put_null_lowest_and_nan_highest(spark):
 @pytest.mark.parametrize("ansi", ["true", "false"])
 @pytest.mark.parametrize(
     ("value", "source", "target"),
-    [(2**31, "long", "int"), (1.5, "double", "int"), (1e39, "double", "float"), ("x", "string", "date")],
+    [
+        (2**31, "long", "int"),
+        (1.5, "double", "int"),
+        (1e39, "double", "float"),
+        ("x", "string", "date"),
+    ],
 )
 def test_conform_fails_on_a_value_that_does_not_fit(spark, ansi, value, source, target):
     rows = small_frame(spark, [(value,)], f"amount {source}")
@@ -154,7 +159,7 @@ def test_pair_counts_are_exact_whatever_the_group_sizes(spark, min_shared):
 
 def test_the_pairs_of_giant_groups_are_never_listed(spark):
     # Listing them would mean ten billion pairs.
-    giants = spark.range(200_000).select((F.col("id") % 2).alias("basket"), F.floor(F.col("id") / 2))
+    giants = spark.range(200_000).select(F.col("id") % 2, F.floor(F.col("id") / 2))
     rows = small_frame(spark, [(7, 1), (7, 2), (8, 2), (8, -3)], "basket long, item long")
     assert_same_rows(Groups.of(rows.union(giants), ["basket"], "item").pairs(3), [(1, 2, 3)])
 

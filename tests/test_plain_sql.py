@@ -24,7 +24,7 @@ def test_query_returns_the_rows_of_its_statement_on_empty_tables(spark, empty_di
 
 
 @pytest.mark.parametrize("name", UNSTATED)
-def test_estimates_and_models_cope_with_awkward_and_empty_tables(spark, awkward_dir, empty_dir, name):
+def test_other_queries_cope_with_awkward_and_empty_tables(spark, awkward_dir, empty_dir, name):
     on_awkward, on_empty = QUERIES[name](spark, awkward_dir), QUERIES[name](spark, empty_dir)
     assert on_awkward.dtypes == on_empty.dtypes
     assert all(value == value for row in on_awkward.collect() for value in row), "NaN in the result"

@@ -21,8 +21,8 @@ MONDAY, TUESDAY = date(2024, 1, 1), date(2024, 1, 2)
 
 
 def failing_rows(spark):
-    number = F.col("id")
-    return spark.range(8).select(F.when(number < 7, number).otherwise(F.raise_error("lost")).alias("id"))
+    number = F.when(F.col("id") < 7, F.col("id")).otherwise(F.raise_error("lost"))
+    return spark.range(8).select(number.alias("id"))
 
 
 def session_on(master, checkpoint_dir):

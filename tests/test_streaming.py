@@ -57,7 +57,8 @@ def test_each_line_lands_once_across_batches_and_replays(spark, outputs, tmp_pat
 def test_summary_counts_a_line_and_a_customer_once_across_batches(spark, outputs, tmp_path):
     _, items, times = star(spark, []).values()
     job = partial(jobs.maintain_summary, items=items, times=times, summary=outputs.summary)
-    stream, columns = Deliveries(tmp_path, job), "feed_id customer_key item_key time_key total_price"
+    stream = Deliveries(tmp_path, job)
+    columns = "feed_id customer_key item_key time_key total_price"
 
     stream.deliver(feed(spark, columns, [(1, "ann", "I1", "T1", 10)]))
     assert_same_rows(outputs.summary.read(), [(MAY_1, "Tea", 10, 1, 1)])
@@ -71,7 +72,8 @@ def test_summary_counts_a_line_and_a_customer_once_across_batches(spark, outputs
 def test_an_older_version_that_arrives_later_replaces_nothing(spark, warehouse, tmp_path):
     stream = Deliveries(tmp_path, partial(jobs.maintain_mart, mart=warehouse.mart()))
     first = [(MAY_1, "new", 1.0, 1, 1, 9), (None, "tie", 2.0, 1, 1, 5), (None, None, 1.0, 1, 1, 1)]
-    second = [(MAY_1, "new", 7.0, 1, 1, 8), (None, "tie", 1.0, 1, 1, 5), (None, None, None, 1, 1, 2)]
+    second = [(MAY_1, "new", 7.0, 1, 1, 8), (None, "tie", 1.0, 1, 1, 5)]
+    second.append((None, None, None, 1, 1, 2))
 
     stream.deliver(small_frame(spark, first, MART_SCHEMA))
     assert_same_rows(warehouse.mart().read(), first)

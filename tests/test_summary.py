@@ -28,8 +28,9 @@ def test_summary_merges_labels_and_keeps_unattributed_sales(spark):
     ]
     items = [("I1", "a. Drink - Soda"), ("I2", "Drink - Soda "), ("I3", "X-Large"), ("I4", None)]
     times = [("T1", 2023, 5, 1), ("T2", 2023, 5, 1), ("impossible", 2023, 2, 30)]
+    columns = "customer_key time_key item_key quantity total_price"
     summary = daily_summary(
-        table(spark, "fct_transactions", "customer_key time_key item_key quantity total_price", facts),
+        table(spark, "fct_transactions", columns, facts),
         table(spark, "dim_item", "item_key desc", items),
         table(spark, "dim_time", "time_key year month day", times),
     )
@@ -70,7 +71,8 @@ def test_repair_replaces_exactly_its_range_whatever_the_versions(spark, warehous
     inside = [(MAY_1, "Tea", 3.0, 1, 1, 99), (MAY_1, "Gone", 4.0, 1, 1, 99)]
     mart = warehouse.mart()
     mart.replace(small_frame(spark, outside + inside, MART_SCHEMA))
-    summary = daily_summary(*star(spark, [("ann", "I1", "T1", 10), ("ann", "I1", "T2", 5)]).values())
+    sources = star(spark, [("ann", "I1", "T1", 10), ("ann", "I1", "T2", 5)])
+    summary = daily_summary(*sources.values())
 
     for _ in range(2):
         repair_range(mart, summary, MAY_1, MAY_1, version=7)

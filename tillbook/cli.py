@@ -70,7 +70,7 @@ def _transform(arguments: Arguments) -> None:
 
 def _load(arguments: Arguments) -> None:
     """Publish a run date's summary to the load log and the mart."""
-    daily.load(_warehouse(arguments), arguments.run_date, _target(arguments))
+    daily.load(_warehouse(arguments), arguments.run_date, _target(arguments), arguments.version)
 
 
 def _run(arguments: Arguments) -> None:
@@ -79,9 +79,10 @@ def _run(arguments: Arguments) -> None:
         _sources(arguments),
         _warehouse(arguments),
         arguments.run_date,
-        daily.GatePolicy(pass_mark=arguments.pass_mark),
-        _target(arguments),
-        arguments.resume,
+        policy=daily.GatePolicy(pass_mark=arguments.pass_mark),
+        target=_target(arguments),
+        version=arguments.version,
+        resume=arguments.resume,
     )
 
 
@@ -177,13 +178,13 @@ def _build_parser() -> argparse.ArgumentParser:
         _restore: [_warehouse_options, _backup_options],
         _extract: [_warehouse_options, _run_date_option, _source_options],
         _transform: [_warehouse_options, _run_date_option],
-        _load: [_warehouse_options, _run_date_option, _target_option, _sink_options],
+        _load: [_warehouse_options, _run_date_option, _target_option, _load_options],
         _run: [
             _warehouse_options,
             _run_date_option,
             _source_options,
             _target_option,
-            _sink_options,
+            _load_options,
             _resume_option,
         ],
         _rebuild: [_warehouse_options, _target_option],
@@ -248,7 +249,8 @@ def _source_options(command: argparse.ArgumentParser) -> None:
     source.add_argument("--source-connections", type=int, default=CONNECTIONS, help="per table")
 
 
-def _sink_options(command: argparse.ArgumentParser) -> None:
+def _load_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--version", type=int, help="by default the run date in epoch seconds")
     sink = command.add_argument_group("sink", "a database that also receives each batch")
     sink.add_argument("--sink-url", help="JDBC URL")
     sink.add_argument("--sink-driver", help="JDBC class name")

@@ -5,6 +5,9 @@ from datetime import UTC, date, datetime, time
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+SECONDS_PER_DAY = 24 * 60 * 60
+SECONDS_PER_WEEK = 7 * SECONDS_PER_DAY
+
 
 def date_from_parts(year: Column, month: Column, day: Column) -> Column:
     """Build a date; null if a part is missing or there is no such day in the years 1 to 9999."""

@@ -17,40 +17,61 @@ from tillbook.sales.star import dated_lines, summarize
 
 TRACKED_COLUMNS = ("desc", "unit_price", "supplier")
 
-# A stand-in column with the same value in every row. It appears and vanishes with the item.
-_PRESENCE = "_present"
+_BITS_PER_MASK = 64
 
 
 def snapshot_changes(snapshots: DataFrame) -> DataFrame:
     """The items 'added', 'removed' or 'changed' in each snapshot, compared with the one before.
 
     A column has changed if the set of its values under the key has, so repeated rows don't
-    matter. Instead of pairing up snapshots, each value is given the set of snapshots that hold
-    it. Most values never change, so that shrinks the data by about the number of snapshots.
+    matter. All comparisons are made at once, each as one bit of a mask. Every value gets a mask of
+    the comparisons whose `earlier` side holds it and one for the `later` side, and its column
+    differs wherever those two do. Most rows never change, and collapse to one before the shuffle.
     """
-    calendar = _calendar(snapshots)
-    attributes = [field for field in snapshots.schema if field.name not in ("run_date", "item_key")]
-    values = [F.lit("").alias(_PRESENCE), *map(_as_text, attributes)]
-    held, held_before = F.col("held"), F.col("held_before")
-    lifetimes = (
-        _numbered(snapshots, calendar)
-        .unpivot(["item_key", "snapshot"], values, "column", "value")
-        .groupBy("item_key", "column", "value")
-        .agg(F.collect_set("snapshot").alias("held"))
-        .withColumn("held_before", F.transform(held, lambda snapshot: snapshot + 1))
+    attributes = sorted(set(snapshots.columns) - {"run_date", "item_key"})
+    number = F.col("snapshot")
+    comparisons = (
+        _calendar(snapshots)
+        .where(number > 0)
+        .withColumn("block", F.floor(number / _BITS_PER_MASK))
+        .withColumn("bit", F.expr(f"shiftleft(1L, snapshot % {_BITS_PER_MASK})"))
     )
-    appeared_or_vanished = F.concat(F.array_except(held, held_before), F.array_except(held_before, held))
-    turns = lifetimes.withColumn("snapshot", F.explode(appeared_or_vanished))
+    later_sides = comparisons.select("run_date", "block", F.lit(0), "bit")
+    earlier_sides = comparisons.select("previous_run_date", "block", "bit", F.lit(0))
+    sides = later_sides.union(earlier_sides).toDF("run_date", "block", "earlier", "later")
+
+    item = ["item_key", "block"]
+    masks = [F.bit_or(side).alias(side) for side in ("earlier", "later")]
+    values = [_as_text(snapshots.schema[name]) for name in attributes]
+    one_sided = F.col("earlier").bitwiseXOR(F.col("later"))
+    differences = [
+        F.bit_or(F.when(F.col("column") == name, one_sided)).alias(name) for name in attributes
+    ]
+    items = (
+        _with_calendar(snapshots, sides)
+        .groupBy(*item, *attributes)
+        .agg(*masks)
+        .unpivot([*item, "earlier", "later"], values, "column", "value")
+        .groupBy(*item, "column", "value")
+        .agg(*masks)
+        .groupBy(item)
+        .agg(*masks, *differences)
+    )
+
+    def is_set(mask: str) -> Column:
+        return F.col(mask).bitwiseAND(F.col("bit")) != 0
 
-    presence = F.when(F.array_contains(held, F.col("snapshot")), "added").otherwise("removed")
-    change = F.max(F.when(F.col("column") == _PRESENCE, presence))
-    columns = F.array_join(F.sort_array(F.collect_set("column")), ",")
+    changed_columns = F.concat_ws(",", *(F.when(is_set(name), name) for name in attributes))
+    change = F.when(~is_set("earlier"), "added").when(~is_set("later"), "removed")
     return (
-        turns.join(calendar.where(F.col("snapshot") > 0), "snapshot")
-        .groupBy("run_date", "item_key", "previous_run_date")
-        .agg(
-            F.coalesce(change, F.lit("changed")).alias("change"),
-            F.when(change.isNull(), columns).alias("changed_columns"),
+        items.join(F.broadcast(comparisons), "block")
+        .where(changed_columns != "")
+        .select(
+            "run_date",
+            "item_key",
+            "previous_run_date",
+            change.otherwise("changed").alias("change"),
+            F.when(change.isNull(), changed_columns).alias("changed_columns"),
         )
     )
 
@@ -61,14 +82,15 @@ def version_history(snapshots: DataFrame, tracked: Sequence[str] = TRACKED_COLUM
     `valid_to` is exclusive, and null for a version that the latest snapshot still holds. Absence
     from a snapshot ends a version. Where a snapshot repeats a key, its greatest row counts.
     """
-    states = _numbered(_one_row_per_snapshot(snapshots, tracked), _calendar(snapshots))
+    states = _with_calendar(_one_row_per_snapshot(snapshots, tracked), _calendar(snapshots))
     in_item = Window.partitionBy("item_key").orderBy("snapshot")
     state = F.struct(*tracked)
     continues = (F.lag("snapshot").over(in_item) == F.col("snapshot") - 1) & (
         F.lag(state).over(in_item) == state
     )
+    version = F.count_if(~continues.eqNullSafe(True)).over(in_item)
     return (
-        states.withColumn("version", F.count_if(~continues.eqNullSafe(True)).over(in_item).cast("int"))
+        states.withColumn("version", version.cast("int"))
         .groupBy("item_key", "version", *tracked)
         .agg(
             F.min("run_date").alias("valid_from"),
@@ -96,18 +118,19 @@ def _one_row_per_snapshot(snapshots: DataFrame, columns: Sequence[str]) -> DataF
 
 
 def _calendar(snapshots: DataFrame) -> DataFrame:
-    """The run dates, numbered and with their neighbours. One row a day at most, so broadcast."""
+    """The run dates, numbered from 0 as `snapshot` and with their neighbours."""
     dates = snapshots.agg(F.sort_array(F.collect_set("run_date")).alias("dates"))
     numbered = dates.select("dates", F.posexplode("dates").alias("snapshot", "run_date"))
     neighbours = {
         "previous_run_date": F.get("dates", F.col("snapshot") - 1),
         "next_run_date": F.get("dates", F.col("snapshot") + 1),
     }
-    return F.broadcast(numbered.withColumns(neighbours).drop("dates"))
+    return numbered.withColumns(neighbours).drop("dates")
 
 
-def _numbered(snapshots: DataFrame, calendar: DataFrame) -> DataFrame:
-    return snapshots.where(F.isnotnull("item_key")).join(calendar, "run_date")
+def _with_calendar(snapshots: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Join the rows that have a key to a calendar, whose size is bounded by the number of days."""
+    return snapshots.where(F.isnotnull("item_key")).join(F.broadcast(calendar), "run_date")
 
 
 def _as_text(field: StructField) -> Column:

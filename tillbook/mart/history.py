@@ -5,14 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import epoch_seconds, month_number
+from tillbook.functions.dates import SECONDS_PER_DAY, SECONDS_PER_WEEK, epoch_seconds, month_number
 from tillbook.operators.running import max_before, min_after, sum_before, with_running
 from tillbook.operators.versioning import latest_per_key
 from tillbook.schemas import SUMMARY_KEY, SUMMARY_MEASURES, VERSION
 from tillbook.sources.scratch import materialize
 
-_SECONDS_PER_DAY = 86_400
-
 
 def totals_at_month_starts(log: DataFrame, first: date, last: date) -> DataFrame:
     """The category totals that the mart showed as each month from `first` to `last` began.
@@ -26,7 +24,7 @@ def totals_at_month_starts(log: DataFrame, first: date, last: date) -> DataFrame
     last_cutoff = (last.year - first.year) * 12 + last.month - first.month
 
     loaded_at = F.greatest(F.col(VERSION), F.lit(epoch_seconds(first) - 1))
-    loaded_on = F.date_from_unix_date(F.floor(loaded_at / _SECONDS_PER_DAY))
+    loaded_on = F.date_from_unix_date(F.floor(loaded_at / SECONDS_PER_DAY))
     visible = log.where(F.col(VERSION) < epoch_seconds(last)).withColumn(
         "since", month_number(loaded_on) + 1 - month_number(F.lit(first))
     )
@@ -48,17 +46,17 @@ def compact(log: DataFrame) -> DataFrame:
     """Keep only the versions that changed a key's measures.
 
     Each gets its `revision` number and the version it was `superseded_at`. At any time, the
-    result gives the same newest measures as the full log. A key's versions are scanned a day at a
+    result gives the same newest measures as the full log. A key's versions are scanned a week at a
     time, so one that is reloaded all the time does not fill a task.
     """
     version = F.col(VERSION)
-    load_day = F.floor(version / _SECONDS_PER_DAY)
+    load_week = F.floor(version / SECONDS_PER_WEEK)
     measures = F.struct(*SUMMARY_MEASURES)
 
     loads = latest_per_key(log, [*SUMMARY_KEY, VERSION])
     previous = max_before(F.struct(version, measures.alias("measures")))
     changes = (
-        with_running(loads, SUMMARY_KEY, VERSION, load_day, previous=previous)
+        with_running(loads, SUMMARY_KEY, VERSION, load_week, previous=previous)
         .where(~measures.eqNullSafe(F.col("previous.measures")))
         .drop("previous")
     )
@@ -66,7 +64,7 @@ def compact(log: DataFrame) -> DataFrame:
         materialize(changes),
         SUMMARY_KEY,
         VERSION,
-        load_day,
+        load_week,
         revision=sum_before(F.lit(1)),
         superseded_at=min_after(version),
     ).withColumn("revision", (F.col("revision") + 1).cast("int"))

@@ -40,7 +40,8 @@ def stamped_summary(spark: SparkSession, data_dir: str, run_date: date = RUN_DAT
 
 def extended_log(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The load log as it would be after that load: every earlier row, and the batch."""
-    return read_table(spark, data_dir, LOAD_LOG).unionByName(stamped_summary(spark, data_dir, run_date))
+    batch = stamped_summary(spark, data_dir, run_date)
+    return read_table(spark, data_dir, LOAD_LOG).unionByName(batch)
 
 
 def newest_log_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,11 @@ def store_summary(
 
 
 def refresh(
-    table: VersionedTable, facts: DataFrame, new_facts: DataFrame, items: DataFrame, times: DataFrame
+    table: VersionedTable,
+    facts: DataFrame,
+    new_facts: DataFrame,
+    items: DataFrame,
+    times: DataFrame,
 ) -> None:
     """Turn the stored summary of `facts` into that of `facts` and `new_facts` together.
 

@@ -43,7 +43,7 @@ def suspicious_lines(
 
     chance = {aspect: F.col(f"{aspect}_chance") for aspect in _ASPECTS}
     least_chance = F.least(*chance.values())
-    reason = F.coalesce(*(F.when(value == least_chance, aspect) for aspect, value in chance.items()))
+    reason = F.coalesce(*(F.when(chance[aspect] == least_chance, aspect) for aspect in chance))
     score = -sum(F.zeroifnull(F.log2(value)) for value in chance.values())
     flagged = (
         lines.where(least_chance < max_chance)
@@ -66,7 +66,9 @@ def _binned_lines(facts: DataFrame, items: DataFrame, times: DataFrame) -> DataF
         .agg(F.max(price).cast("double").alias("list_price"))
     )
     hours = (
-        times.where(F.col("hour").between(0, 23)).groupBy("time_key").agg(F.max("hour").alias("hour"))
+        times.where(F.col("hour").between(0, 23))
+        .groupBy("time_key")
+        .agg(F.max("hour").alias("hour"))
     )
     lines = join_on_group(join_on_group(consistent, list_prices, ["item_key"]), hours, ["time_key"])
     return lines.withColumns(
@@ -84,7 +86,11 @@ def _binned_lines(facts: DataFrame, items: DataFrame, times: DataFrame) -> DataF
 def _bin_chances(lines: DataFrame) -> DataFrame:
     """The chance of each bin per aspect and key. A window holds one row per bin at most."""
     cells = [
-        F.struct(F.lit(aspect).alias("aspect"), F.col(key).alias("key"), F.col(f"{aspect}_bin").alias("bin"))
+        F.struct(
+            F.lit(aspect).alias("aspect"),
+            F.col(key).alias("key"),
+            F.col(f"{aspect}_bin").alias("bin"),
+        )
         for aspect, key in _ASPECTS.items()
     ]
     counts = materialize(
@@ -94,12 +100,15 @@ def _bin_chances(lines: DataFrame) -> DataFrame:
     chain = (
         counts.groupBy("aspect", "bin")
         .agg(F.sum(count).alias("count"))
-        .select("aspect", "bin", (count / F.sum(count).over(Window.partitionBy("aspect"))).alias("prior"))
+        .withColumn("prior", count / F.sum(count).over(Window.partitionBy("aspect")))
+        .drop("count")
     )
     # A line is left out of its own histogram, so that it cannot vouch for itself.
     others = F.sum(count).over(Window.partitionBy("aspect", "key")) - 1
     chance = (count - 1 + PRIOR_LINES * F.col("prior")) / (others + PRIOR_LINES)
-    return counts.join(chain, ["aspect", "bin"]).select("aspect", "key", "bin", chance.alias("chance"))
+    # The bins are logarithmic, so the chain's histograms have about a thousand rows at most.
+    with_priors = counts.join(F.broadcast(chain), ["aspect", "bin"])
+    return with_priors.select("aspect", "key", "bin", chance.alias("chance"))
 
 
 def _log_bin(value: Column, bins_per_doubling: int) -> Column:

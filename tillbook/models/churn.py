@@ -34,8 +34,9 @@ def churn_scores(
         )
     )
     is_example = F.isnotnull("earlier.last_date")
+    is_churner = is_example & F.col("earlier.churned")
     histories, (examples, churners) = materialize_and_measure(
-        histories, F.struct(F.count_if(is_example), F.count_if(is_example & F.col("earlier.churned")))
+        histories, F.struct(F.count_if(is_example), F.count_if(is_churner))
     )
     if 0 < churners < examples:
         score = _fit(histories.where(is_example).select("earlier.*"))

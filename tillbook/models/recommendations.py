@@ -1,9 +1,9 @@
 """Recommending items that a customer has not bought yet, by item-to-item neighbours.
 
 The model keeps each item's closest neighbours, weighted by the baskets they share. An item's
-score for a customer is the sum of its weights from everything the customer has bought, plus a
-small term that rises with its popularity. That term ranks all the other items, so every customer
-gets the exact best of all candidates without each candidate being scored.
+score for a customer is its mean weight from the items that the customer has bought, plus a term
+that falls with its popularity rank. That term alone orders all unrelated items, so every customer
+gets exactly the best of all candidates without each candidate being scored.
 """
 
 from datetime import date
@@ -11,15 +11,19 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import join_on_group
+from tillbook.functions.numbers import sum_or_zero
+from tillbook.operators.joins import union_all
 from tillbook.operators.pairs import Groups
 from tillbook.operators.ranking import rank_rows
 from tillbook.sales.star import BASKET_KEY, sale_dates
+from tillbook.session import run_concurrently
 from tillbook.sources.scratch import materialize
 
 NEIGHBOURS = 10
 MIN_SHARED_BASKETS = 2
-POPULARITY_WEIGHT = 0.001
+POPULARITY_WEIGHT = 0.1
+# Weights are kept in billionths: whole numbers sum alike in any order, so ties are reproducible.
+_WEIGHT_SCALE = 1_000_000_000
 _RANKS_PER_ARRAY = 10_000
 
 
@@ -35,56 +39,69 @@ def purchases_before(facts: DataFrame, times: DataFrame, cutoff: date) -> DataFr
 
 def recommend(purchases: DataFrame, count: int = 10) -> DataFrame:
     """Each customer's `count` best items among those that only others have bought."""
-    buyers = purchases.groupBy("item_key").agg(F.count_distinct("customer_key").alias("buyers"))
-    popularity = rank_rows(buyers, [F.desc("buyers"), F.asc("item_key")], weight="buyers")
-    # From here on an item is known by its popularity rank, which is also cheaper to shuffle.
-    ranks = materialize(popularity.rows.select("item_key", F.col("position").alias("item")))
-    lines = materialize(purchases.join(ranks, "item_key").select(*BASKET_KEY, "item"))
-    owned = materialize(lines.select("customer_key", "item").distinct())
-
-    related = owned.join(_neighbours(lines), "item").select(
-        "customer_key", F.col("neighbour").alias("item"), "weight"
+    (owned, customers, ranks), pairs = run_concurrently(
+        purchases.sparkSession,
+        lambda: _ownership(purchases),
+        lambda: materialize(Groups.of(purchases, BASKET_KEY, "item_key").pairs(MIN_SHARED_BASKETS)),
     )
-    evidence = related.unionByName(
-        _most_popular(owned, count, popularity.size), allowMissingColumns=True
-    ).unionByName(owned.withColumn("owned", F.lit(True)), allowMissingColumns=True)
+    holdings = owned.join(customers, "customer_key")
+    related = holdings.join(_neighbours(pairs, ranks), "item_key").select(
+        "customer", "rank", F.floor(F.col("share") / F.col("items") * _WEIGHT_SCALE).alias("weight")
+    )
+    excluded = holdings.join(ranks, "item_key").select("customer", "rank", F.lit(1).alias("owned"))
+    evidence = union_all([related, _most_popular(customers, count), excluded], fill_missing=True)
 
-    score = F.zeroifnull(F.sum("weight")).cast("double") + POPULARITY_WEIGHT / F.col("item")
-    best_first = Window.partitionBy("customer_key").orderBy(F.desc("score"), "item")
+    score = sum_or_zero("weight") / _WEIGHT_SCALE + POPULARITY_WEIGHT / F.col("rank")
+    best_first = Window.partitionBy("customer").orderBy(F.desc("score"), "rank")
     return (
-        evidence.groupBy("customer_key", "item")
+        evidence.groupBy("customer", "rank")
         .agg(score.alias("score"), F.max("owned").alias("owned"))
         .where(F.isnull("owned"))
         .withColumn("position", F.row_number().over(best_first))
         .where(F.col("position") <= count)
-        .join(ranks, "item")
+        .join(customers, "customer")
+        .join(ranks, "rank")
         .select("customer_key", "position", "item_key", "score")
     )
 
 
-def _neighbours(lines: DataFrame) -> DataFrame:
-    """Each item's closest neighbours, with weights that sum to 1."""
-    pairs = Groups.of(lines, BASKET_KEY, "item").pairs(MIN_SHARED_BASKETS)
-    both_ways = pairs.union(pairs.select("b", "a", "shared")).toDF("item", "neighbour", "shared")
-    in_item = Window.partitionBy("item")
-    # Decimal weights add up to the same total in any order, which keeps ties reproducible.
-    weight = (F.col("shared") / F.sum("shared").over(in_item)).cast("decimal(8, 7)")
+def _ownership(purchases: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Who has bought what, each customer's number of `items`, and each item's popularity `rank`.
+
+    The rank and a `customer` number stand in for the text keys in the large shuffle.
+    """
+    owned = materialize(purchases.select("customer_key", "item_key").distinct())
+    customers = owned.groupBy("customer_key").agg(F.count("*").alias("items"))
+    buyers = owned.groupBy("item_key").count()
+    popularity = rank_rows(buyers, [F.desc("count"), F.asc("item_key")], weight="count").rows
+    return (
+        owned,
+        materialize(customers.withColumn("customer", F.monotonically_increasing_id())),
+        materialize(popularity.select("item_key", F.col("position").alias("rank"))),
+    )
+
+
+def _neighbours(pairs: DataFrame, ranks: DataFrame) -> DataFrame:
+    """Each item's closest neighbours, known by their `rank`, with shares that sum to 1."""
+    arcs = pairs.union(pairs.select("b", "a", "shared")).join(ranks.toDF("b", "rank"), "b")
+    in_item = Window.partitionBy("a")
+    closeness = F.row_number().over(in_item.orderBy(F.desc("shared"), "rank"))
+    share = F.col("shared") / F.sum("shared").over(in_item)
     return materialize(
-        both_ways.withColumn("rank", F.row_number().over(in_item.orderBy(F.desc("shared"), "neighbour")))
-        .where(F.col("rank") <= NEIGHBOURS)
-        .select("item", "neighbour", weight.alias("weight"))
+        arcs.withColumn("closeness", closeness)
+        .where(F.col("closeness") <= NEIGHBOURS)
+        .select(F.col("a").alias("item_key"), "rank", share.alias("share"))
     )
 
 
-def _most_popular(owned: DataFrame, count: int, item_count: int) -> DataFrame:
-    """The k + `count` most popular items for a customer who owns k, so that `count` are new."""
-    depth, start = F.col("depth"), F.col("start")
-    return (
-        owned.groupBy("customer_key")
-        .agg(F.least(F.count("*") + count, F.lit(item_count)).alias("depth"))
-        .withColumn("start", F.explode(F.sequence(F.lit(1), depth, F.lit(_RANKS_PER_ARRAY))))
-        .select(
-            "customer_key",
-            F.explode(F.sequence(start, F.least(start + _RANKS_PER_ARRAY - 1, depth))).alias("item"),
-        )
+def _most_popular(customers: DataFrame, count: int) -> DataFrame:
+    """The first k + `count` ranks for a customer who owns k items, so that `count` are new.
+
+    Ranks past the last item score below all real ones, and match no item in the end.
+    """
+    depth, start = F.col("items") + count, F.col("start")
+    stop = F.least(start + _RANKS_PER_ARRAY - 1, depth)
+    starts = F.sequence(F.lit(1), depth, F.lit(_RANKS_PER_ARRAY))
+    return customers.withColumn("start", F.explode(starts)).select(
+        "customer", F.explode(F.sequence(start, stop)).alias("rank")
     )

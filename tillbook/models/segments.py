@@ -7,10 +7,13 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.keys import hash_first
+from tillbook.functions.numbers import sum_or_zero
 from tillbook.sales.star import categorized_lines
 from tillbook.sources.scratch import materialize
 
-# Categories beyond this many, the least bought, share one dimension of the clustered vectors.
+# The most widely bought categories get a dimension each in the clustered vectors. If there are
+# more than this many, the others share one.
 MAX_DIMENSIONS = 256
 MAX_ITERATIONS = 10
 
@@ -48,18 +51,20 @@ def segment_customers(
 
 
 def _profiles(counts: DataFrame, categories: list[str]) -> DataFrame:
-    dimension = F.array_position(F.lit(categories).cast("array<string>"), F.col("item_category"))
+    dimension, count = F.col("dimension"), F.col("count")
+    position = F.array_position(F.lit(categories).cast("array<string>"), F.col("item_category"))
+    own_dimensions = F.collect_list(F.when(dimension > 0, F.struct(dimension, count)))
+    shared_dimension = F.create_map(F.lit(0), sum_or_zero(F.when(dimension == 0, count)))
     shares = F.transform(
         F.sequence(F.lit(0), F.lit(len(categories))),
         lambda number: F.zeroifnull(F.try_element_at("lines", number)) / F.col("row_count"),
     )
     return (
-        counts.groupBy("customer_key", dimension.cast("int").alias("dimension"))
-        .agg(F.sum("count").alias("count"))
-        .groupBy("customer_key")
+        counts.withColumn("dimension", position.cast("int"))
+        .groupBy(hash_first("customer_key"))
         .agg(
-            F.sum("count").alias("row_count"),
-            F.map_from_entries(F.collect_list(F.struct("dimension", "count"))).alias("lines"),
+            F.sum(count).alias("row_count"),
+            F.map_concat(F.map_from_entries(own_dimensions), shared_dimension).alias("lines"),
         )
         .select("customer_key", "row_count", array_to_vector(shares).alias("features"))
     )

@@ -70,6 +70,9 @@ def join_as_of(rows: DataFrame, states: DataFrame, key: str, at: str, since: str
     return rows.join(periods, in_period, "left").drop("_key", "_from", "_until")
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """Stack DataFrames with the same columns, keeping repeated rows."""
-    return reduce(lambda stacked, frame: stacked.unionByName(frame), frames)
+def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
+    """Stack DataFrames by column name, keeping repeated rows.
+
+    With `fill_missing`, a column that some of them lack is null there; otherwise that is an error.
+    """
+    return reduce(lambda stacked, frame: stacked.unionByName(frame, fill_missing), frames)

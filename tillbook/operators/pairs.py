@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.functions.keys import hash_first
 from tillbook.operators.joins import join_on_group
 from tillbook.sources.scratch import materialize, materialize_and_measure
 
@@ -54,7 +55,7 @@ class Groups:
 
         members = F.sort_array(F.collect_set(member)).alias("members")
         small, small_count = materialize_and_measure(
-            rows.groupBy(*keys).agg(members).select("members"), F.count("*")
+            rows.groupBy(hash_first(*keys)).agg(members).select("members"), F.count("*")
         )
         return cls(small, large, small_count + large_count, size_limit)
 
@@ -66,11 +67,10 @@ class Groups:
         return members.groupBy("member").agg(F.count("*").alias("groups"))
 
     def pairs(self, min_shared: int) -> DataFrame:
-        """The members `a` < `b` that share at least `min_shared` groups, with the number `shared`."""
+        """The members `a` < `b` with at least `min_shared` groups `shared` between them."""
         later_members = F.slice("members", F.col("position") + 2, F.size("members"))
-        meetings = self.small.select("members", F.posexplode("members").alias("position", "a")).select(
-            "a", F.explode(later_members).alias("b")
-        )
+        firsts = self.small.select("members", F.posexplode("members").alias("position", "a"))
+        meetings = firsts.select("a", F.explode(later_members).alias("b"))
         if self.large is None:
             counts = _count_meetings(meetings)
         else:

@@ -30,7 +30,8 @@ def rank_rows(rows: DataFrame, order: Sequence[Column], weight: str) -> Ranking:
     that are ranked side by side; only one count and one sum per range are collected.
     """
     # Range bounds come from a sample, so the ranges are stored: a retry must see the same ones.
-    ranged = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    ranged = rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    ranged = materialize(ranged)
 
     offsets, size, total = [], 0, 0
     for number, count, amount in sorted(
@@ -66,7 +67,7 @@ def exact_cutoffs(
         .count()
     )
     value = F.col("value")
-    magnitude = F.signum(value) * F.floor(F.log1p(F.abs(value.cast("double"))) * _CHUNKS_PER_LOG_UNIT)
+    magnitude = F.signum(value) * F.log1p(F.abs(value.cast("double"))) * _CHUNKS_PER_LOG_UNIT
     running = with_running(
         counts, ["column"], "value", magnitude.cast("int"), below=sum_before(F.col("count"))
     )

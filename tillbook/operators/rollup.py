@@ -10,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.functions.keys import hash_first
+
 
 def rollup_distinct(
     rows: DataFrame, hierarchies: Sequence[Sequence[str]], member: str, sums: Sequence[str] = ()
@@ -28,8 +30,9 @@ def rollup_distinct(
     names = {level: f"_first_{number}" for number, level in enumerate(marks)}
 
     cells = rows.groupBy(*columns, member).agg(F.count("*"), *totals)
+    counted = {names[level]: mark & F.isnotnull(member) for level, mark in marks.items()}
     finest = (
-        cells.withColumns({names[level]: mark & F.isnotnull(member) for level, mark in marks.items()})
+        cells.withColumns(counted)
         .groupBy(*columns)
         .agg(*totals, *(F.count_if(name).alias(name) for name in names.values()))
     )
@@ -49,7 +52,7 @@ def rollup_distinct(
 
 
 def _first_in_group(member: str, hierarchy: tuple[str, ...]) -> dict[tuple[str, ...], Column]:
-    in_member = Window.partitionBy(member).orderBy(*hierarchy)
+    in_member = Window.partitionBy(hash_first(member)).orderBy(*hierarchy)
     is_first = F.row_number().over(in_member) == 1
     marks = {(): is_first}
     for depth, column in enumerate(hierarchy, start=1):

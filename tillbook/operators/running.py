@@ -11,6 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.functions.keys import hash_first
+
 
 @dataclass(frozen=True)
 class Running:
@@ -21,7 +23,7 @@ class Running:
     combine: Callable[[Column, Column], Column]
     looks_ahead: bool = False
 
-    def scan(self, value: Column, partition: Sequence[str], order: str) -> Column:
+    def scan(self, value: Column, partition: Sequence[Column | str], order: str) -> Column:
         """Apply the aggregate to `value` within each partition."""
         # Looking ahead reverses the order: a frame that grows is scanned in linear time, while
         # Spark recomputes a shrinking one for every row.
@@ -50,25 +52,22 @@ def with_running(
 ) -> DataFrame:
     """Add one column per running figure to the series that `keys` identify.
 
-    `order` must be unique within a series, and `chunk` must never fall as `order` rises: the day
+    `order` must be unique within a series, and `chunk` must never fall as `order` rises: the week
     of a timestamp, say. Null is a key value like any other.
     """
+    # As a struct, keys with nulls can be joined. Its hash goes in front for the sake of sorting.
+    by_chunk = ["_hash", "_chunk"]
     chunked = rows.withColumn("_chunk", F.struct(*keys, chunk.alias("_number")))
-    totals = chunked.groupBy("_chunk").agg(
-        *(figure.aggregate(figure.value).alias(name) for name, figure in figures.items())
-    )
-    series = [f"_chunk.{key}" for key in keys]
-    carried = totals.select(
-        "_chunk",
-        F.struct(
-            *(
-                figure.scan(F.col(name), series, "_chunk._number").alias(name)
-                for name, figure in figures.items()
-            )
-        ).alias("_carried"),
-    )
-    combined = {
-        name: figure.combine(F.col("_carried")[name], figure.scan(figure.value, ["_chunk"], order))
-        for name, figure in figures.items()
-    }
-    return chunked.join(carried, "_chunk").withColumns(combined).drop("_chunk", "_carried")
+    chunked = chunked.withColumn("_hash", F.xxhash64("_chunk"))
+    by_series = hash_first(*(f"_chunk.{key}" for key in keys))
+
+    totals, carries, results = [], [], {}
+    for name, figure in figures.items():
+        totals.append(figure.aggregate(figure.value).alias(name))
+        carries.append(figure.scan(F.col(name), by_series, "_chunk._number").alias(name))
+        in_chunk = figure.scan(figure.value, by_chunk, order)
+        results[name] = figure.combine(F.col("_carried")[name], in_chunk)
+
+    carried = chunked.groupBy(by_chunk).agg(*totals)
+    carried = carried.select(*by_chunk, F.struct(*carries).alias("_carried"))
+    return chunked.join(carried, by_chunk).withColumns(results).drop(*by_chunk, "_carried")

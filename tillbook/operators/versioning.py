@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.keys import hash_first
+
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], *precedence: str) -> DataFrame:
     """Keep one whole row per key: the greatest by the `precedence` columns.
@@ -16,7 +18,8 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], *precedence: str) -> Da
     any number of versions sends one row per task into the shuffle.
     """
     remaining = [name for name in rows.columns if name not in (*keys, *precedence)]
-    winners = rows.groupBy(*keys).agg(F.max(F.struct(*precedence, *remaining)).alias("_winner"))
+    winner = F.max(F.struct(*precedence, *remaining)).alias("_winner")
+    winners = rows.groupBy(hash_first(*keys)).agg(winner)
     return winners.select(*keys, "_winner.*").select(rows.columns)
 
 

@@ -4,8 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
 
+from tillbook.functions.numbers import sum_or_zero
 from tillbook.plans.warehouse import Warehouse
 from tillbook.schemas import MAX_TEXT_LENGTH, SOURCE_SCHEMAS
 from tillbook.session import map_concurrently
@@ -68,29 +68,16 @@ def _within_limit(name: str) -> Column:
 
 
 def _file_report(checked: DataFrame) -> DataFrame:
-    per_record = {
-        "rows_loaded": F.lit(1),
-        "null_fields": F.size("fields") - F.size(F.array_compact("fields")),
-        "empty_fields": F.size("fields") - F.size(F.array_remove("fields", "")),
-        "int_total": _integer_total(),
-    }
     bad_records = F.count("reason")
-    loaded = [
-        F.when(bad_records > 0, 0).otherwise(F.sum(F.when(is_header(), 0).otherwise(value))).alias(name)
-        for name, value in per_record.items()
-    ]
-    return checked.groupBy(_FILE_KEY).agg(
-        F.count_if(~is_header()).alias("records"), bad_records.alias("bad_records"), *loaded
-    )
 
+    def loaded(per_record: Column) -> Column:
+        return F.when(bad_records > 0, 0).otherwise(sum_or_zero(F.when(~is_header(), per_record)))
 
-def _integer_total() -> Column:
-    totals = []
-    for name, schema in SOURCE_SCHEMAS.items():
-        integers = [
-            F.zeroifnull(F.get("fields", position).try_cast(column.dataType)).cast("long")
-            for position, column in enumerate(schema)
-            if isinstance(column.dataType, IntegralType)
-        ]
-        totals.append(F.when(F.col("table_name") == name, sum(integers, F.lit(0))))
-    return F.coalesce(*totals)
+    return checked.groupBy(_FILE_KEY).agg(
+        F.count_if(~is_header()).alias("records"),
+        bad_records.alias("bad_records"),
+        loaded(F.lit(1)).alias("rows_loaded"),
+        loaded(F.size("fields") - F.size(F.array_compact("fields"))).alias("null_fields"),
+        loaded(F.size("fields") - F.size(F.array_remove("fields", ""))).alias("empty_fields"),
+        loaded(F.col("int_total")).alias("int_total"),
+    )

@@ -9,7 +9,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import clock_literal, seconds_between, time_slot
+from tillbook.functions.dates import SECONDS_PER_WEEK, clock_literal, seconds_between, time_slot
+from tillbook.functions.keys import hash_first
 from tillbook.functions.numbers import array_median, is_finite
 from tillbook.operators.running import min_after, with_running
 from tillbook.quality.gate import PASS_MARK, passes
@@ -64,15 +65,9 @@ def run_verdicts(
     start on one day. A run that has no failing score but too few scores is 'incomplete'.
     """
     # Slots are as wide as the longest pause, so a run can only end between two slots.
-    readings = history.groupBy(
-        *_SERIES, time_slot(F.col("processed_at"), max_gap_seconds).alias("slot")
-    ).agg(
-        F.min("processed_at").alias("first_at"),
-        F.max("processed_at").alias("last_at"),
-        F.min("value").alias("value"),
-    )
+    readings = history.withColumn("slot", time_slot(F.col("processed_at"), max_gap_seconds))
     slots = readings.groupBy("dag_id", "slot").agg(
-        F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")
+        F.min("processed_at").alias("first_at"), F.max("processed_at").alias("last_at")
     )
     in_job = Window.partitionBy("dag_id").orderBy("slot")
     pause = seconds_between(F.lag("last_at").over(in_job), F.col("first_at"))
@@ -82,7 +77,7 @@ def run_verdicts(
     runs = (
         readings.join(run_of_slot, ["dag_id", "slot"])
         .groupBy(*_SERIES, "started_at")
-        .agg(F.max("last_at").alias("last_at"), F.min("value").alias("value"))
+        .agg(F.max("processed_at").alias("last_at"), F.min("value").alias("value"))
         .groupBy("dag_id", "started_at")
         .agg(
             F.max("last_at").alias("ended_at"),
@@ -121,7 +116,7 @@ def failure_episodes(history: DataFrame, pass_mark: float = PASS_MARK) -> DataFr
             readings,
             _SERIES,
             order="processed_at",
-            chunk=at.cast("date"),
+            chunk=time_slot(at, SECONDS_PER_WEEK),
             recovered_at=min_after(F.when(passed, at)),
         )
         .where(~passed)
@@ -151,9 +146,8 @@ def metric_drift(
         .groupBy(*_SERIES, F.col("processed_at").cast("date").alias("run_day"))
         .agg(F.min("value").alias("day_value"))
     )
-    days_before = (
-        Window.partitionBy(_SERIES).orderBy(F.unix_date("run_day")).rangeBetween(-window_days, -1)
-    )
+    in_series = Window.partitionBy(hash_first(*_SERIES)).orderBy(F.unix_date("run_day"))
+    days_before = in_series.rangeBetween(-window_days, -1)
     drifted = (F.col("baseline_days") >= min_days) & (
         F.col("day_value") < F.col("baseline") - tolerance
     )

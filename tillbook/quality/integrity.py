@@ -65,7 +65,8 @@ def repeated_facts(facts: DataFrame) -> DataFrame:
 
 def _keyed(dimension: str, rows: DataFrame) -> DataFrame:
     key = F.col(DIMENSION_KEYS[dimension])
-    return rows.where(key.isNotNull()).withColumns({"dimension": F.lit(dimension), "key_value": key})
+    labels = {"dimension": F.lit(dimension), "key_value": key}
+    return rows.where(key.isNotNull()).withColumns(labels)
 
 
 def _key_usage(facts: DataFrame, dimensions: Iterable[str]) -> DataFrame:

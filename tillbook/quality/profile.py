@@ -1,12 +1,11 @@
 """Column statistics, as a basis for choosing quality rules and for spotting catch-all keys."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StructField
+from pyspark.sql.types import NumericType
 
-from tillbook.functions.numbers import sum_or_zero
 from tillbook.operators.joins import union_all
 from tillbook.session import small_frame
 
@@ -23,32 +22,26 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per table and column with exact counts of rows, nulls, empty and distinct values.
 
     Text columns also get their `max_length`, and numeric ones their extremes apart from NaN.
-    Each table is scanned once, to count how often each value occurs in each column; all figures
-    follow from those counts.
+    Each column is read once, to count how often each of its values occurs; all figures follow
+    from those counts.
     """
-    spark = next(iter(tables.values())).sparkSession
-    columns, cells = [], []
-    for table, rows in tables.items():
-        structs = []
-        for column in rows.schema:
-            structs.append(_cell(len(columns), column))
-            columns.append((len(columns), table, column.name))
-        cells.append(rows.select(F.inline(F.array(*structs))))
-
     text, number, rows = F.col("text"), F.col("number"), F.col("count")
     is_null = text.isNull() & number.isNull()
     comparable = F.when(~F.isnan(number), number)
     counts = {
         "row_count": F.sum(rows),
-        "null_count": sum_or_zero(F.when(is_null, rows)),
-        "empty_count": sum_or_zero(F.when(text == "", rows)),
+        "null_count": F.sum(F.when(is_null, rows)),
+        "empty_count": F.sum(F.when(text == "", rows)),
         "distinct_count": F.count_if(~is_null),
     }
+    key = ["table_name", "column_name"]
     figures = (
-        union_all(cells)
-        .groupBy("column_id", "text", "number")
-        .count()
-        .groupBy("column_id")
+        union_all(
+            value_counts.withColumn("table_name", F.lit(name))
+            for name, table in tables.items()
+            for value_counts in _value_counts(table)
+        )
+        .groupBy(key)
         .agg(
             *(count.alias(name) for name, count in counts.items()),
             F.max(F.length(text)).alias("max_length"),
@@ -56,8 +49,9 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
             F.max(comparable).alias("max_number"),
         )
     )
-    names = small_frame(spark, columns, "column_id int, table_name string, column_name string")
-    return names.join(figures, "column_id", "left").fillna(0, list(counts)).drop("column_id")
+    columns = [(name, column) for name, table in tables.items() for column in table.columns]
+    all_columns = small_frame(figures.sparkSession, columns, figures.select(key).schema)
+    return all_columns.join(figures, key, "left").fillna(0, list(counts))
 
 
 def heavy_values(rows: DataFrame, columns: Sequence[str], min_share: float = 0.01) -> DataFrame:
@@ -80,7 +74,8 @@ def heavy_values(rows: DataFrame, columns: Sequence[str], min_share: float = 0.0
         .groupBy("column_name", "key_value")
         .agg(F.count("*").alias("estimated_rows"))
     )
-    share = F.col("estimated_rows") / F.sum("estimated_rows").over(Window.partitionBy("column_name"))
+    count = F.col("estimated_rows")
+    share = count / F.sum(count).over(Window.partitionBy("column_name"))
     return (
         counts.withColumn("share", share)
         .where(F.isnotnull("key_value") & (F.col("share") >= min_share))
@@ -88,11 +83,13 @@ def heavy_values(rows: DataFrame, columns: Sequence[str], min_share: float = 0.0
     )
 
 
-def _cell(column_id: int, column: StructField) -> Column:
-    value, nothing = F.col(column.name), F.lit(None)
-    text, number = (nothing, value) if isinstance(column.dataType, NumericType) else (value, nothing)
-    return F.struct(
-        F.lit(column_id).alias("column_id"),
-        text.cast("string").alias("text"),
-        number.cast("double").alias("number"),
-    )
+def _value_counts(table: DataFrame) -> Iterator[DataFrame]:
+    """The `count` per `column_name` and `text` or `number`, for each of those two kinds."""
+    numeric = [field.name for field in table.schema if isinstance(field.dataType, NumericType)]
+    textual = [name for name in table.columns if name not in numeric]
+    for kind, data_type, names in (("text", "string", textual), ("number", "double", numeric)):
+        if names:
+            values = [F.col(name).cast(data_type).alias(name) for name in names]
+            cells = table.unpivot([], values, "column_name", kind)
+            counts = cells.groupBy("column_name", kind).count()
+            yield counts.withColumn("number" if kind == "text" else "text", F.lit(None))

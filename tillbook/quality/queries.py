@@ -59,7 +59,8 @@ def positivity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gate_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the gate: each score, whether it `passed`, and whether the whole run would."""
-    scores, run_passed = materialize_and_measure(source_scores(spark, data_dir), F.bool_and(passes()))
+    scores = source_scores(spark, data_dir)
+    scores, run_passed = materialize_and_measure(scores, F.bool_and(passes()))
     return scores.withColumns({"passed": passes(), "run_passed": F.lit(run_passed)})
 
 

@@ -64,5 +64,6 @@ class ScoreTap:
         good_rows = dict(self._counts.get)
         total = good_rows.pop("row_count")
         values = {rules.metric(SCHEMA_RULE): rules.schema_score(self.rows)}
-        values |= {metric: good / total * 100 if total else 0.0 for metric, good in good_rows.items()}
+        for metric, good in good_rows.items():
+            values[metric] = good / total * 100 if total else 0.0
         return [(rules.table, metric, value) for metric, value in values.items()]

@@ -6,7 +6,8 @@ SELECT * FROM (
     UNION ALL
     SELECT 'dim_time', time_key, count(*), count(DISTINCT d) FROM dim_time d GROUP BY ALL
     UNION ALL
-    SELECT 'dim_customer', customer_key, count(*), count(DISTINCT d) FROM dim_customer d GROUP BY ALL
+    SELECT 'dim_customer', customer_key, count(*), count(DISTINCT d)
+    FROM dim_customer d GROUP BY ALL
     UNION ALL
     SELECT 'dim_payment', payment_key, count(*), count(DISTINCT d) FROM dim_payment d GROUP BY ALL
     UNION ALL

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillbook.quality.gate import PASS_MARK, failing_scores
 from tillbook.quality.rules import FACT_RULES, TableRules
 from tillbook.quality.scoring import score_groups
-from tillbook.sales.star import dated_lines
+from tillbook.sales.star import dated_lines, sale_month
 
 # On this many rows, a score near the pass mark has a standard error of 0.2 points.
 PREVIEW_ROWS = 20_000
@@ -27,7 +27,7 @@ def failing_store_months(
     facts: DataFrame, times: DataFrame, pass_mark: float = PASS_MARK
 ) -> DataFrame:
     """The fact rules that fail within a store and month, which table-wide scores average away."""
-    lines = dated_lines(facts, times).withColumn("month_start", F.trunc("transaction_date", "month"))
+    lines = dated_lines(facts, times).select("*", sale_month())
     return failing_scores(score_groups(lines, FACT_RULES, ["store_key", "month_start"]), pass_mark)
 
 

@@ -6,6 +6,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.keys import hash_first
 from tillbook.operators.graphs import page_rank
 from tillbook.operators.joins import join_on_group
 from tillbook.operators.pairs import Groups
@@ -52,7 +53,7 @@ def category_sets(
     baskets, basket_count = materialize_and_measure(
         categorized_lines(facts, items)
         .dropna(subset=[*BASKET_KEY, "item_category"])
-        .groupBy(*BASKET_KEY)
+        .groupBy(hash_first(*BASKET_KEY))
         .agg(F.collect_set("item_category").alias("items"))
         .select("items"),
         F.count("*"),
@@ -89,6 +90,6 @@ def basket_value_percentiles(facts: DataFrame) -> DataFrame:
         .groupBy("store_key")
         .agg(
             F.count("*").alias("baskets"),
-            *(estimates[at].alias(f"p{percentile}") for at, percentile in enumerate(BASKET_PERCENTILES)),
+            *(estimates[at].alias(f"p{rank}") for at, rank in enumerate(BASKET_PERCENTILES)),
         )
     )

@@ -9,7 +9,7 @@ from tillbook.functions.text import significant_digits
 from tillbook.operators.graphs import component_roots
 from tillbook.operators.joins import join_on_group
 from tillbook.operators.ranking import exact_cutoffs
-from tillbook.sales.star import customer_activity
+from tillbook.sales.star import customer_activity, sale_month
 from tillbook.sources.scratch import materialize_and_measure
 
 IDENTIFIERS = ("contact_no", "nid")
@@ -55,13 +55,13 @@ def cohort_retention(facts: DataFrame, times: DataFrame) -> DataFrame:
 
     Both windows hold one row per month at most, even for the walk-in account.
     """
-    months_since = month_number("month") - month_number("cohort_month")
+    months_since = month_number("month_start") - month_number("cohort_month")
     in_cohort = Window.partitionBy("cohort_month").orderBy("months_since")
     return (
         customer_activity(facts, times)
-        .groupBy("customer_key", F.trunc("transaction_date", "month").alias("month"))
+        .groupBy("customer_key", sale_month())
         .agg(F.sum("total_price").alias("revenue"))
-        .withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_key")))
+        .withColumn("cohort_month", F.min("month_start").over(Window.partitionBy("customer_key")))
         .groupBy("cohort_month", months_since.alias("months_since"))
         .agg(F.count("*").alias("active_customers"), F.sum("revenue").alias("revenue"))
         .withColumn("cohort_size", F.first("active_customers").over(in_cohort))

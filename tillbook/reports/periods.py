@@ -10,8 +10,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_number
+from tillbook.functions.keys import hash_first
 from tillbook.functions.numbers import share_of_positive, sum_or_zero
 from tillbook.operators.rollup import rollup_distinct
+from tillbook.sales.star import sale_month
 from tillbook.schemas import SUMMARY_KEY
 from tillbook.sources.scratch import materialize_and_measure
 
@@ -50,7 +52,7 @@ def monthly_growth(lines: DataFrame) -> DataFrame:
     """
     months = (
         lines.where(F.isnotnull("transaction_date"))
-        .groupBy("item_category", F.trunc("transaction_date", "month").alias("month_start"))
+        .groupBy("item_category", sale_month())
         .agg(sum_or_zero("total_price").alias("revenue"))
         .withColumns({"month": month_number("month_start"), "year": F.year("month_start")})
     )
@@ -60,12 +62,12 @@ def monthly_growth(lines: DataFrame) -> DataFrame:
         base = F.sum("revenue").over(in_category.rangeBetween(-months_back, -months_back))
         return share_of_positive(F.col("revenue") - base, base)
 
-    year_to_date = F.sum("revenue").over(Window.partitionBy("item_category", "year").orderBy("month"))
+    in_year = Window.partitionBy("item_category", "year").orderBy("month")
     return months.withColumns({"month_growth": growth(1), "year_growth": growth(12)}).select(
         "item_category",
         "month_start",
         "revenue",
-        year_to_date.alias("revenue_ytd"),
+        F.sum("revenue").over(in_year).alias("revenue_ytd"),
         "month_growth",
         "year_growth",
     )
@@ -78,8 +80,8 @@ def trailing_totals(lines: DataFrame, spans: Sequence[int] = (7, 28)) -> DataFra
     sales. Lines are not copied into every window they fall in. Each day's sales instead step the
     totals up when they enter a window and down when they leave it, and the steps are summed.
     """
-    day = F.col("day")
-    in_customer = Window.partitionBy("item_category", "customer_key").orderBy(day)
+    day, figure = F.col("day"), F.col("figure")
+    in_customer = Window.partitionBy(hash_first("item_category", "customer_key")).orderBy(day)
     days_away = F.least(day - F.lag(day).over(in_customer), F.lit(max(spans)))
     arrivals, last_day = materialize_and_measure(
         lines.where(F.isnotnull("transaction_date"))
@@ -108,7 +110,7 @@ def trailing_totals(lines: DataFrame, spans: Sequence[int] = (7, 28)) -> DataFra
     levels = (
         arrivals.select("item_category", F.inline(F.array(*steps)))
         .groupBy("item_category", "day")
-        .agg(*(sum_or_zero(F.when(F.col("figure") == name, F.col("step"))).alias(name) for name in figures))
+        .agg(*(sum_or_zero(F.when(figure == name, F.col("step"))).alias(name) for name in figures))
         .withColumns({name: F.sum(name).over(in_category) for name in figures})
         .withColumn("until", F.least(F.lead(day).over(in_category) - 1, F.lit(last_day)))
         .where((F.col("active") > 0) & (day <= F.col("until")))
@@ -125,8 +127,9 @@ def customer_sketches(lines: DataFrame) -> DataFrame:
     sketch = F.hll_sketch_agg(F.xxhash64("customer_key"), SKETCH_LOG_BUCKETS)
     return (
         lines.dropna(subset=["transaction_date", "customer_key"])
-        .groupBy(*SUMMARY_KEY)
+        .groupBy(hash_first(*SUMMARY_KEY))
         .agg(sketch.alias("sketch"))
+        .select(*SUMMARY_KEY, "sketch")
     )
 
 

@@ -7,7 +7,7 @@ from tillbook.functions.numbers import share_of_positive, sum_or_zero
 from tillbook.functions.text import fold_ascii
 from tillbook.operators.joins import join_star
 from tillbook.operators.ranking import rank_rows
-from tillbook.sales.star import categorized_lines, dated_lines
+from tillbook.sales.star import categorized_lines, dated_lines, sale_month
 
 
 def origin_cube(facts: DataFrame, items: DataFrame) -> DataFrame:
@@ -50,7 +50,7 @@ def best_sellers(facts: DataFrame, items: DataFrame, times: DataFrame, top: int
         dated_lines(facts, times)
         .dropna(subset=["transaction_date", "item_key", "total_price"])
         .withColumnsRenamed({"total_price": "revenue", "quantity": "units"})
-        .groupBy(F.trunc("transaction_date", "month").alias("month_start"), "item_key")
+        .groupBy(sale_month(), "item_key")
         .agg(*totals)
     )
     group = ["month_start", "item_category"]

@@ -7,7 +7,7 @@ from tillbook.functions.numbers import share_of_positive, sum_or_zero
 from tillbook.functions.text import fold_ascii
 from tillbook.operators.joins import join_on_group, join_star
 from tillbook.operators.rollup import rollup_distinct
-from tillbook.sales.star import BASKET_KEY, sale_dates
+from tillbook.sales.star import BASKET_KEY, sale_dates, sale_month
 
 PLACE_HIERARCHY = ("division", "district", "upazila")
 PAYMENT_TYPES = ("cash", "card", "mobile")
@@ -48,7 +48,7 @@ def revenue_by_payment_type(facts: DataFrame, times: DataFrame, payments: DataFr
         for kind in (*PAYMENT_TYPES, "other")
     }
     cashless_share = share_of_positive(revenue["card"] + revenue["mobile"], F.sum("total_price"))
-    return lines.groupBy("store_key", F.trunc("transaction_date", "month").alias("month_start")).agg(
+    return lines.groupBy("store_key", sale_month()).agg(
         *(amount.alias(f"{kind}_revenue") for kind, amount in revenue.items()),
         cashless_share.alias("cashless_share"),
     )

@@ -1,4 +1,4 @@
-"""The daily summary's intermediate results over a folder of Parquet tables, for tracing a figure."""
+"""The daily summary's intermediate results over a folder of Parquet tables, to trace a figure."""
 
 from pyspark.sql import DataFrame, SparkSession
 

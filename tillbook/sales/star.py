@@ -24,6 +24,11 @@ def sale_date() -> Column:
     return date_from_parts(F.col("year"), F.col("month"), F.col("day"))
 
 
+def sale_month() -> Column:
+    """`month_start`: the first day of a dated line's month."""
+    return F.trunc("transaction_date", "month").alias("month_start")
+
+
 def sale_dates(times: DataFrame, *extra: str) -> DataFrame:
     """`time_key` and `transaction_date` of each `dim_time` row."""
     return times.select("time_key", sale_date().alias("transaction_date"), *extra)

@@ -63,7 +63,9 @@ def run_concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> lis
     return map_concurrently(spark, lambda action: action(), actions)
 
 
-def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+def small_frame(
+    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
+) -> DataFrame:
     """Turn a few Python rows into a DataFrame that can be read without starting Python workers."""
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)

@@ -4,16 +4,16 @@ Spark's CSV reader guesses its way past stray quotes and cannot say what is wron
 A restore has to know, so records are split and judged here with built-in string functions.
 """
 
-from functools import reduce
-from operator import or_
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, NumericType, StringType, StructField, StructType
+from pyspark.sql.types import FloatType, IntegerType, StringType, StructField, StructType
 
 from tillbook.functions.numbers import is_finite
 from tillbook.functions.text import matches_whole
 from tillbook.schemas import MAX_TEXT_LENGTH, SOURCE_SCHEMAS, UNLIMITED_TEXT_COLUMNS
+from tillbook.session import small_frame
 
 # One RFC 4180 field after its comma. The quantifiers are possessive, which keeps matching linear
 # and off the stack however long the field is.
@@ -43,22 +43,30 @@ def is_header() -> Column:
 
 
 def check_records(records: DataFrame) -> DataFrame:
-    """Split the `raw_text` of the source tables' records into `fields` and add a `reason`.
+    """Split each record's `raw_text` into `fields`, and add its `int_total` and a `reason`.
 
     The reason is null for good records and for headers, which are not judged. Otherwise it is the
-    first that applies of 'quoting', 'field_count', 'number' and 'length'. Records of unknown
-    tables are left out.
+    first that applies of 'quoting', 'field_count', 'number' and 'length'. `int_total`, the sum of
+    the integer fields, serves as a control total. Records of unknown tables are left out.
     """
-    table = F.col("table_name")
-    # Exploding a one-element array stops later filters from being pushed below the split, where
-    # each of their conditions would repeat it.
-    split = records.where(table.isin(*SOURCE_SCHEMAS)).withColumn(
-        "fields", F.explode(F.array(split_fields(F.col("raw_text"))))
+    reason = (
+        F.when(is_header(), None)
+        .when(F.isnull("fields"), "quoting")
+        .when(F.size("fields") != F.col("width"), "field_count")
+        .when(_any_field("integers", lambda text: _is_bad_number(text, _INTEGER, "int")), "number")
+        .when(_any_field("floats", lambda text: _is_bad_number(text, _DECIMAL, "float")), "number")
+        .when(_any_field("limited", lambda text: F.length(text) > MAX_TEXT_LENGTH), "length")
+    )
+    int_total = F.aggregate(
+        "integers",
+        F.lit(0).cast("long"),
+        lambda total, position: total + F.zeroifnull(F.get("fields", position).try_cast("int")),
+    )
+    return (
+        records.withColumn("fields", split_fields(F.col("raw_text")))
+        .join(F.broadcast(_layouts(records.sparkSession)), "table_name")
+        .select(*records.columns, "fields", int_total.alias("int_total"), reason.alias("reason"))
     )
-    reason = F.when(is_header(), None).when(F.isnull("fields"), "quoting")
-    for name, schema in SOURCE_SCHEMAS.items():
-        reason = reason.when(table == name, _reason_to_reject(schema))
-    return split.withColumn("reason", reason)
 
 
 def good_records(checked: DataFrame) -> DataFrame:
@@ -68,7 +76,7 @@ def good_records(checked: DataFrame) -> DataFrame:
 
 def bad_records(checked: DataFrame) -> DataFrame:
     """The checked records that cannot be loaded, with their raw text and the reason."""
-    return checked.where(F.isnotnull("reason")).drop("fields")
+    return checked.where(F.isnotnull("reason")).drop("fields", "int_total")
 
 
 def typed_fields(schema: StructType) -> list[Column]:
@@ -89,23 +97,27 @@ def _unquote(token: Column) -> Column:
     return F.when(token.startswith('"'), inner).when(token != "", token)
 
 
-def _reason_to_reject(schema: StructType) -> Column:
-    bad_numbers, long_texts = [], []
-    for position, column in enumerate(schema):
-        text = F.get("fields", position)
-        if isinstance(column.dataType, NumericType):
-            bad_numbers.append(text.isNotNull() & ~_is_number(text, column.dataType))
-        elif has_length_limit(column):
-            long_texts.append(F.length(text) > MAX_TEXT_LENGTH)
-    return (
-        F.when(F.size("fields") != len(schema), "field_count")
-        .when(reduce(or_, bad_numbers, F.lit(False)), "number")
-        .when(reduce(or_, long_texts, F.lit(False)), "length")
-    )
+def _layouts(spark: SparkSession) -> DataFrame:
+    """One row per source table: its number of columns and the positions of each kind of them."""
+    layouts = [
+        (
+            name,
+            len(schema),
+            [at for at, column in enumerate(schema) if column.dataType == IntegerType()],
+            [at for at, column in enumerate(schema) if column.dataType == FloatType()],
+            [at for at, column in enumerate(schema) if has_length_limit(column)],
+        )
+        for name, schema in SOURCE_SCHEMAS.items()
+    ]
+    positions = "integers array<int>, floats array<int>, limited array<int>"
+    return small_frame(spark, layouts, f"table_name string, width int, {positions}")
+
+
+def _any_field(positions: str, condition: Callable[[Column], Column]) -> Column:
+    return F.exists(positions, lambda position: condition(F.get("fields", position)))
 
 
-def _is_number(text: Column, data_type: NumericType) -> Column:
+def _is_bad_number(text: Column, pattern: str, data_type: str) -> Column:
     # A cast alone is too kind: it accepts outer spaces, "1f" and "NaN".
-    pattern = _INTEGER if isinstance(data_type, IntegralType) else _DECIMAL
-    value = text.try_cast(data_type)
-    return matches_whole(text, pattern) & value.isNotNull() & is_finite(value.cast("double"))
+    fits = is_finite(text.try_cast(data_type).cast("double")).eqNullSafe(True)
+    return text.isNotNull() & ~(matches_whole(text, pattern) & fits)

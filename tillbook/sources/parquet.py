@@ -32,8 +32,9 @@ def in_key_order(rows: DataFrame, keys: Sequence[str], files: int | None = None)
     A read of a key range then skips the other files by their Parquet statistics. Nulls come
     first. Without a number of `files`, adaptive execution chooses it from the size of the data.
     """
-    # The partition that a row comes from breaks ties, which lets one hot key span several files.
-    tagged = rows.withColumn("_origin", F.spark_partition_id())
-    bounds = [*keys, "_origin"]
-    ranged = tagged.repartitionByRange(files, *bounds) if files else tagged.repartitionByRange(*bounds)
-    return ranged.drop("_origin").sortWithinPartitions(*keys)
+    # The tie-breaker lets one hot key span several files, even if its rows are all copies. Unlike
+    # a random number, it is the same when a task is retried.
+    tagged = rows.withColumn("_tie", F.xxhash64(F.spark_partition_id(), *rows.columns))
+    file_count = [files] if files else []
+    ranged = tagged.repartitionByRange(*file_count, *keys, "_tie")
+    return ranged.drop("_tie").sortWithinPartitions(*keys)

@@ -10,6 +10,8 @@ from tillbook.session import map_concurrently
 from tillbook.sources import files
 from tillbook.sources.versions import finished_versions, new_version
 
+_ORIGIN_PREFIX = "_MADE_FROM_"
+
 
 class MissingSnapshotError(LookupError):
     """A step needs a snapshot that the step before it has not finished."""
@@ -27,11 +29,13 @@ class SnapshotStore:
         run_date: date,
         tables: Mapping[str, DataFrame],
         approve: Callable[[], object] | None = None,
+        made_from: str | None = None,
     ) -> None:
         """Replace these tables' snapshots of one run date, all together or not at all.
 
         `approve` is called once the data is written and before any reader can see it. If it
-        raises, the data is discarded and the earlier snapshots stay current.
+        raises, the data is discarded and the earlier snapshots stay current. `made_from` records
+        the version of another store from which the tables were computed.
         """
         with new_version(self.spark, self.day_folder(run_date)) as draft:
             map_concurrently(
@@ -39,6 +43,19 @@ class SnapshotStore:
             )
             if approve:
                 approve()
+            if made_from:
+                files.write_text(self.spark, f"{draft}/{_ORIGIN_PREFIX}{made_from}", "")
+
+    def version(self, run_date: date) -> str | None:
+        """The name of a run date's latest finished write, if there is one."""
+        path = next(finished_versions(self.spark, self.day_folder(run_date)), None)
+        return path and path.rpartition("/")[2]
+
+    def is_made_from(self, run_date: date, origin: str | None) -> bool:
+        """Whether a run date's latest finished write recorded this `made_from`."""
+        version = self.version(run_date)
+        note = f"{self.day_folder(run_date)}/{version}/{_ORIGIN_PREFIX}{origin}"
+        return bool(version and origin) and files.exists(self.spark, note)
 
     def find(self, run_date: date, name: str) -> str | None:
         """The path of a table's current snapshot; none if no write of it has finished."""

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillbook.functions.dates import seconds_between
+from tillbook.functions.dates import SECONDS_PER_DAY, seconds_between
 from tillbook.mart.publishing import newest_rows
 from tillbook.operators.conform import conform
 from tillbook.quality.gate import PASS_MARK, passes
@@ -22,8 +22,6 @@ from tillbook.schemas import SUMMARY_KEY
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import AppendTable, VersionedTable
 
-SILENCE_SECONDS = 24 * 60 * 60
-
 
 def land_feed(feed: DataFrame, lines: AppendTable) -> DataStreamWriter:
     """Append each line of the feed once, with its `arrival_date`, to a table of this job's own."""
@@ -107,7 +105,7 @@ def _silences_between(store_days: DataFrame) -> DataFrame:
     return (
         store_days.where(F.isnotnull("store_key"))
         .select("store_key", "last_seen_at", resumed_at.alias("resumed_at"))
-        .where(length > SILENCE_SECONDS)
+        .where(length > SECONDS_PER_DAY)
         .withColumn("silent_seconds", F.floor(length).cast("long"))
     )
 

@@ -28,7 +28,8 @@ def stream_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily summary of the feed, with exact distinct customers."""
     table = FeedOutputs.of(Warehouse.scratch(spark)).summary
     items, times = read_tables(spark, data_dir, "dim_item", "dim_time")
-    _replay_feed(spark, data_dir, partial(jobs.maintain_summary, items=items, times=times, summary=table))
+    job = partial(jobs.maintain_summary, items=items, times=times, summary=table)
+    _replay_feed(spark, data_dir, job)
     return table.read()
 
 
@@ -50,7 +51,8 @@ def stream_mart_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mart that results from applying the load log as a stream."""
     mart = Warehouse.scratch(spark).mart()
     log = read_table(spark, data_dir, "summary_load_log")
-    replay(partial(jobs.maintain_mart, mart=mart), log, MART_SCHEMA, scratch_folder(spark, "replay"))
+    job = partial(jobs.maintain_mart, mart=mart)
+    replay(job, log, MART_SCHEMA, scratch_folder(spark, "replay"))
     return mart.read()
 
 
