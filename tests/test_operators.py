@@ -92,7 +92,8 @@ def test_conform_orders_converts_and_fills(spark):
         conform(rows, target, {"typo": 0})
 
 
-def test_running_figures_carry_across_chunks(spark):
+@pytest.mark.parametrize("chunked", [True, False])
+def test_running_figures_are_the_same_with_and_without_chunks(spark, chunked):
     draw = random.Random(2)
     rows, expected = [], []
     for key in ("a", "", None):
@@ -110,7 +111,7 @@ def test_running_figures_carry_across_chunks(spark):
         small_frame(spark, rows, "key string, step int, value int"),
         ["key"],
         order="step",
-        chunk=F.floor(F.col("step") / 7),
+        chunk=F.floor(F.col("step") / 7) if chunked else None,
         total=sum_before(value),
         high=max_before(value),
         low=min_after(value),

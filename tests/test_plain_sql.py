@@ -23,6 +23,12 @@ def test_query_returns_the_rows_of_its_statement_on_empty_tables(spark, empty_di
     assert_matches_sql(QUERIES[name](spark, empty_dir), statement(name), empty_dir)
 
 
+@pytest.mark.parametrize("name", ["load_log_compaction", "dq_failure_episodes"])
+def test_long_series_give_the_same_rows(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr("tillbook.operators.running.SHORT_SERIES_ROWS", 1)
+    assert_matches_sql(QUERIES[name](spark, awkward_dir), statement(name), awkward_dir)
+
+
 @pytest.mark.parametrize("name", UNSTATED)
 def test_other_queries_cope_with_awkward_and_empty_tables(spark, awkward_dir, empty_dir, name):
     on_awkward, on_empty = QUERIES[name](spark, awkward_dir), QUERIES[name](spark, empty_dir)

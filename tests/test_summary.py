@@ -7,7 +7,7 @@ import pytest
 from tests.builders import star, table
 from tests.comparison import assert_same_rows
 from tillbook.mart.publishing import repair_range
-from tillbook.mart.refresh import REFRESHED_SCHEMA, refresh, store_summary
+from tillbook.mart.refresh import IncrementalSummary
 from tillbook.sales.star import daily_summary
 from tillbook.schemas import MART_SCHEMA
 from tillbook.session import small_frame
@@ -45,25 +45,30 @@ def test_summary_merges_labels_and_keeps_unattributed_sales(spark):
     )
 
 
-def test_refresh_recomputes_only_touched_dates_and_can_be_repeated(spark, warehouse):
-    old = [("ann", "I1", "T1", 10), ("bob", "I2", "T1", 20)]
-    facts, items, times = star(spark, [*old, ("ann", "I1", "T2", 30)]).values()
-    new_facts = star(spark, [("ann", "I1", "T1", 5), ("cy", "I1", None, 7)])["fct_transactions"]
-    stored = warehouse.versioned_table("datamart", "summary", REFRESHED_SCHEMA)
-    store_summary(stored, facts, items, times)
+def test_refreshes_build_on_each_other_and_count_no_line_or_customer_twice(spark, warehouse):
+    old = [("ann", "I1", "T1", 10), ("bob", "I2", "T1", 20), ("ann", "I1", "T2", 30)]
+    facts, items, times = star(spark, old).values()
+    stored = IncrementalSummary.of(warehouse)
+    stored.create(facts, items, times)
+    with pytest.raises(FileExistsError):
+        stored.create(facts, items, times)
 
-    # The facts of 2 May are withheld, so its row can only come from the stored summary.
+    def refreshed(*lines):
+        columns = "feed_id customer_key item_key time_key total_price"
+        stored.refresh(table(spark, "transaction_feed", columns, list(lines)), items, times)
+        return stored.summary.read()
+
+    again, undated = (1, "ann", "I1", "T1", 5), (2, "cy", "I1", None, 7)
+    kept = [(MAY_1, "Soap", 20, 1, 1, "kept"), (MAY_2, "Tea", 30, 1, 1, "kept")]
     for _ in range(2):
-        refresh(stored, star(spark, old)["fct_transactions"], new_facts, items, times)
         assert_same_rows(
-            stored.read(),
-            [
-                (MAY_1, "Tea", 15, 2, 1, "restated"),
-                (MAY_1, "Soap", 20, 1, 1, "kept"),
-                (MAY_2, "Tea", 30, 1, 1, "kept"),
-                (None, "Tea", 7, 1, 1, "inserted"),
-            ],
+            refreshed(again, again, undated),
+            [*kept, (MAY_1, "Tea", 15, 2, 1, "restated"), (None, "Tea", 7, 1, 1, "inserted")],
         )
+    assert_same_rows(
+        refreshed((3, "cy", "I1", "T1", 1)),
+        [*kept, (MAY_1, "Tea", 16, 3, 2, "restated"), (None, "Tea", 7, 1, 1, "kept")],
+    )
 
 
 def test_repair_replaces_exactly_its_range_whatever_the_versions(spark, warehouse):

@@ -6,10 +6,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import SECONDS_PER_DAY, SECONDS_PER_WEEK, epoch_seconds, month_number
-from tillbook.operators.running import max_before, min_after, sum_before, with_running
+from tillbook.operators.running import (
+    chunk_if_needed,
+    max_before,
+    min_after,
+    sum_before,
+    with_running,
+)
 from tillbook.operators.versioning import latest_per_key
 from tillbook.schemas import SUMMARY_KEY, SUMMARY_MEASURES, VERSION
-from tillbook.sources.scratch import materialize
 
 
 def totals_at_month_starts(log: DataFrame, first: date, last: date) -> DataFrame:
@@ -46,11 +51,11 @@ def compact(log: DataFrame) -> DataFrame:
     """Keep only the versions that changed a key's measures.
 
     Each gets its `revision` number and the version it was `superseded_at`. At any time, the
-    result gives the same newest measures as the full log. A key's versions are scanned a week at a
-    time, so one that is reloaded all the time does not fill a task.
+    result gives the same newest measures as the full log. If some key is reloaded all the time,
+    versions are scanned a week at a time, so that it does not fill a task.
     """
     version = F.col(VERSION)
-    load_week = F.floor(version / SECONDS_PER_WEEK)
+    load_week = chunk_if_needed(log, SUMMARY_KEY, F.floor(version / SECONDS_PER_WEEK))
     measures = F.struct(*SUMMARY_MEASURES)
 
     loads = latest_per_key(log, [*SUMMARY_KEY, VERSION])
@@ -61,7 +66,7 @@ def compact(log: DataFrame) -> DataFrame:
         .drop("previous")
     )
     return with_running(
-        materialize(changes),
+        changes,
         SUMMARY_KEY,
         VERSION,
         load_week,

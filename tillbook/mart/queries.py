@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.functions.dates import epoch_seconds
 from tillbook.mart import audit, history
 from tillbook.mart.publishing import as_batch, newest_rows, rebuild, repair_range
-from tillbook.mart.refresh import REFRESHED_SCHEMA, refresh, store_summary
+from tillbook.mart.refresh import IncrementalSummary, lateness_report
 from tillbook.operators.conform import conform
 from tillbook.operators.versioning import upsert
 from tillbook.plans.queries import RUN_DATE
 from tillbook.plans.warehouse import Warehouse
 from tillbook.sales.queries import joined_lines
-from tillbook.sales.star import SUMMARY_SOURCES, feed_lines, summarize
+from tillbook.sales.star import SUMMARY_SOURCES, summarize
 from tillbook.schemas import SUMMARY_KEY, SUMMARY_MEASURES, TARGET_SCHEMA, VERSION
 from tillbook.sources.parquet import read_table, read_tables
 from tillbook.sources.scratch import materialize
@@ -80,10 +80,15 @@ def mart_range_repair(
 def incremental_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the summary of the facts, refresh it with the feed's lines, and return it."""
     facts, items, times, feed = read_tables(spark, data_dir, *SUMMARY_SOURCES, "transaction_feed")
-    table = Warehouse.scratch(spark).versioned_table("datamart", "summary", REFRESHED_SCHEMA)
-    store_summary(table, facts, items, times)
-    refresh(table, facts, feed_lines(feed), items, times)
-    return table.read()
+    stored = IncrementalSummary.of(Warehouse.scratch(spark))
+    stored.create(facts, items, times)
+    stored.refresh(feed, items, times)
+    return stored.summary.read()
+
+
+def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late the feed's sales reached the source, per arrival day."""
+    return lateness_report(*read_tables(spark, data_dir, "transaction_feed", "dim_time"))
 
 
 def mart_as_of_month_ends(

@@ -1,53 +1,130 @@
-"""Bringing a stored summary up to date without recomputing all of it."""
+"""Bringing a stored summary up to date with late and new sales, without rereading the facts."""
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DateType, LongType, StringType, StructType
 
-from tillbook.sales.star import categorized_lines, daily_summary, dated_lines, summarize
-from tillbook.schemas import SUMMARY_SCHEMA
+from tillbook.plans.warehouse import Warehouse
+from tillbook.sales.star import dated_lines, feed_lines, sale_lines, sales_totals, summarize
+from tillbook.schemas import SUMMARY_KEY, SUMMARY_SCHEMA, table_schema
+from tillbook.session import run_concurrently
 from tillbook.sources.scratch import materialize_and_measure
-from tillbook.sources.tables import VersionedTable
+from tillbook.sources.tables import AppendTable, VersionedTable
+
+_FEED_COLUMNS = ["feed_id", "item_key", "time_key", "customer_key", "total_price", "quantity"]
+_CONTRIBUTION_SCHEMA = table_schema(
+    transaction_date=DateType(),
+    item_category=StringType(),
+    customer_key=StringType(),
+    total_price=LongType(),
+    quantity=LongType(),
+    feed_id=LongType(),
+)
+_REFRESHED_SCHEMA = StructType([*SUMMARY_SCHEMA, *table_schema(status=StringType())])
 
-# `status` says what the latest refresh did to a row: 'inserted', 'restated' or 'kept'.
-REFRESHED_SCHEMA = StructType([*SUMMARY_SCHEMA, StructField("status", StringType())])
 
+@dataclass(frozen=True)
+class IncrementalSummary:
+    """A daily summary whose refresh costs only as much as the dates it touches.
 
-def store_summary(
-    table: VersionedTable, facts: DataFrame, items: DataFrame, times: DataFrame
-) -> None:
-    """Fill a table with the full summary of the facts, as the base for later refreshes."""
-    table.replace(daily_summary(facts, items, times).withColumn("status", F.lit("inserted")))
+    Distinct customers don't add up, so a touched date has to be recomputed. For that, what each
+    customer contributed to each group is kept beside the summary, sorted by date. The summary's
+    `status` says what the latest refresh did to a row: 'inserted', 'restated' or 'kept'.
+    """
 
+    summary: VersionedTable
+    contributions: AppendTable
 
-def refresh(
-    table: VersionedTable,
-    facts: DataFrame,
-    new_facts: DataFrame,
-    items: DataFrame,
-    times: DataFrame,
-) -> None:
-    """Turn the stored summary of `facts` into that of `facts` and `new_facts` together.
+    @classmethod
+    def of(cls, warehouse: Warehouse, name: str = "incremental_summary") -> "IncrementalSummary":
+        """Locate the two tables in a warehouse."""
+        return cls(
+            warehouse.versioned_table("datamart", name, _REFRESHED_SCHEMA),
+            warehouse.append_table("intermediate", f"{name}_contributions", _CONTRIBUTION_SCHEMA),
+        )
 
-    Distinct customers don't add up, so the dates that the new facts touch, the null date
-    included, are recomputed from old and new facts. Old facts of other dates are dropped before
-    the item join and the aggregation, and their summary rows stay as stored. Since nothing is
-    added to stored figures, applying the same new facts again changes none.
-    """
-    day, is_new = F.col("transaction_date"), F.col("is_new")
+    def create(self, facts: DataFrame, items: DataFrame, times: DataFrame) -> None:
+        """Store the summary of the facts so far. This is the only pass over them."""
+        if not self.contributions.read().isEmpty():
+            raise FileExistsError(f"{self.contributions.folder} already holds facts")
+        self._contribute(
+            sale_lines(facts, items, times)
+            .groupBy(*SUMMARY_KEY, "customer_key")
+            .agg(F.sum("total_price").alias("total_price"), F.sum("quantity").alias("quantity"))
+            .withColumn("feed_id", F.lit(None))
+        )
+        # So far a customer has one row per group, so a plain count is a distinct one.
+        customers = F.count("customer_key").alias("count_transacting_customer")
+        summary = self.contributions.read().groupBy(*SUMMARY_KEY).agg(*sales_totals(), customers)
+        self.summary.replace(summary.withColumn("status", F.lit("inserted")))
+
+    def refresh(self, feed: DataFrame, items: DataFrame, times: DataFrame) -> None:
+        """Add the feed's lines and recompute their dates, the null date included.
+
+        Lines are known by their `feed_id`, so a feed that is applied again, or that overlaps an
+        earlier one, counts nothing twice.
+        """
+        lines = sale_lines(feed.select(_FEED_COLUMNS).distinct(), items, times)
+        lines, is_touched = _with_touched_dates(lines.select(_CONTRIBUTION_SCHEMA.names))
+        stored = self.contributions.read()
+        known = stored.where(F.isnotnull("feed_id"))
+        unseen = lines.join(known, "feed_id", "left_anti")
+
+        older = stored.where(F.isnull("feed_id")).unionByName(known.join(lines, "feed_id", "anti"))
+        recomputed = _summarize_with_status(older.where(is_touched), lines)
+        untouched = self.summary.read().where(~is_touched.eqNullSafe(True))
+        refreshed = untouched.withColumn("status", F.lit("kept")).unionByName(recomputed)
+        run_concurrently(
+            feed.sparkSession,
+            lambda: self._contribute(unseen),
+            lambda: self.summary.replace(refreshed),
+        )
+
+    def _contribute(self, rows: DataFrame) -> None:
+        self.contributions.append(rows.sortWithinPartitions("transaction_date"))
+
+
+def lateness_report(feed: DataFrame, times: DataFrame) -> DataFrame:
+    """Per arrival day, how late its sales were, which shows how far back a refresh reaches."""
+    arrival_date = F.col("arrived_at").cast("date")
+    delay = F.datediff(arrival_date, "transaction_date")
+    lateness = (
+        F.when(delay.isNull(), "undated")
+        .when(delay < 0, "early")
+        .when(delay == 0, "same_day")
+        .when(delay <= 7, "week")
+        .when(delay <= 30, "month")
+        .otherwise("older")
+    )
+    return (
+        dated_lines(feed_lines(feed, "arrived_at", "time_key", "total_price"), times)
+        .groupBy(arrival_date.alias("arrival_date"), lateness.alias("lateness"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.sum("total_price").alias("revenue"),
+            F.count_distinct("transaction_date").alias("days_touched"),
+            F.max(delay).alias("max_delay_days"),
+        )
+    )
+
+
+def _with_touched_dates(lines: DataFrame) -> tuple[DataFrame, Column]:
+    """Store the lines, and return them with a filter for their dates that a scan can skip by."""
+    day = F.col("transaction_date")
     # The set holds one entry per calendar day at most.
-    new_lines, (dates, undated_lines) = materialize_and_measure(
-        dated_lines(new_facts, times), F.struct(F.collect_set(day), F.count_if(day.isNull()))
+    lines, (dates, undated_lines) = materialize_and_measure(
+        lines, F.struct(F.collect_set(day.cast("string")), F.count_if(day.isNull()))
     )
-    is_touched = F.when(day.isNull(), undated_lines > 0).otherwise(day.isin(dates))
+    literals = ", ".join(f"DATE '{text}'" for text in dates) or "NULL"
+    is_listed = F.expr(f"transaction_date IN ({literals})")
+    return lines, is_listed | day.isNull() if undated_lines else is_listed
 
-    old_lines = dated_lines(facts, times).where(is_touched)
+
+def _summarize_with_status(old_lines: DataFrame, new_lines: DataFrame) -> DataFrame:
     lines = old_lines.withColumn("is_new", F.lit(False)).unionByName(
         new_lines.withColumn("is_new", F.lit(True))
     )
-    status = (
-        F.when(F.bool_and(is_new), "inserted").when(F.bool_or(is_new), "restated").otherwise("kept")
-    )
-    recomputed = summarize(categorized_lines(lines, items), status.alias("status"))
-    untouched = table.read().where(~is_touched).withColumn("status", F.lit("kept"))
-    table.replace(untouched.unionByName(recomputed))
+    status = F.when(F.bool_and("is_new"), "inserted").when(F.bool_or("is_new"), "restated")
+    return summarize(lines, status.otherwise("kept").alias("status"))

@@ -8,7 +8,7 @@ a few hundred labelled items this is far more accurate than naive Bayes, which t
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.text import clean_category
+from tillbook.functions.text import clean_category, fold_ascii
 from tillbook.operators.joins import join_on_group
 
 HELD_OUT_KEY_ENDINGS = ("0", "5")
@@ -33,7 +33,7 @@ def classify_items(items: DataFrame) -> DataFrame:
         items.dropna(subset=["item_key", "item_name"])
         .select("item_key", "item_name", known_category)
         .distinct()
-        .withColumns({"role": role, "name": F.lower("item_name")})
+        .withColumns({"role": role, "name": fold_ascii("item_name")})
     )
     examples = rows.where(F.col("role") == "train").select(
         "name", F.col("known_category").alias("category")

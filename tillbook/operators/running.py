@@ -12,6 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.keys import hash_first
+from tillbook.sources.scratch import materialize
+
+SHORT_SERIES_ROWS = 10_000
 
 
 @dataclass(frozen=True)
@@ -47,17 +50,35 @@ def min_after(value: Column) -> Running:
     return Running(value, F.min, F.least, looks_ahead=True)
 
 
+def chunk_if_needed(rows: DataFrame, keys: Sequence[str], chunk: Column) -> Column | None:
+    """The `chunk` for `with_running` if any key has more than `SHORT_SERIES_ROWS` rows, else none.
+
+    Counting the keys costs far less than chunking series that don't need it.
+    """
+    long_series = rows.groupBy(*keys).count().where(F.col("count") > SHORT_SERIES_ROWS)
+    return chunk if long_series.count() else None
+
+
 def with_running(
-    rows: DataFrame, keys: Sequence[str], order: str, chunk: Column, **figures: Running
+    rows: DataFrame, keys: Sequence[str], order: str, chunk: Column | None, **figures: Running
 ) -> DataFrame:
     """Add one column per running figure to the series that `keys` identify.
 
     `order` must be unique within a series, and `chunk` must never fall as `order` rises: the week
-    of a timestamp, say. Null is a key value like any other.
+    of a timestamp, say. Without a chunk, each series is one window. Null is a key value like any
+    other.
     """
+    if chunk is None:
+        return rows.withColumns(
+            {
+                name: figure.combine(F.lit(None), figure.scan(figure.value, keys, order))
+                for name, figure in figures.items()
+            }
+        )
+
     # As a struct, keys with nulls can be joined. Its hash goes in front for the sake of sorting.
     by_chunk = ["_hash", "_chunk"]
-    chunked = rows.withColumn("_chunk", F.struct(*keys, chunk.alias("_number")))
+    chunked = materialize(rows).withColumn("_chunk", F.struct(*keys, chunk.alias("_number")))
     chunked = chunked.withColumn("_hash", F.xxhash64("_chunk"))
     by_series = hash_first(*(f"_chunk.{key}" for key in keys))
 

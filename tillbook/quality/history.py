@@ -1,7 +1,7 @@
 """What the stored history of quality scores says about runs, failures and trends.
 
-One job or one metric may own much of the history, so no window here spans all rows of either.
-Windows run over one row per time slot or day, which the calendar bounds.
+One job or one metric may own much of the history, so a window here either runs over one row per
+time slot or day, which the calendar bounds, or has the length of its series checked first.
 """
 
 from datetime import datetime
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.dates import SECONDS_PER_WEEK, clock_literal, seconds_between, time_slot
 from tillbook.functions.keys import hash_first
 from tillbook.functions.numbers import array_median, is_finite
-from tillbook.operators.running import min_after, with_running
+from tillbook.operators.running import chunk_if_needed, min_after, with_running
 from tillbook.quality.gate import PASS_MARK, passes
 from tillbook.quality.rules import RETAIL_RULES
 from tillbook.sales.star import SUMMARY_SOURCES
@@ -116,7 +116,7 @@ def failure_episodes(history: DataFrame, pass_mark: float = PASS_MARK) -> DataFr
             readings,
             _SERIES,
             order="processed_at",
-            chunk=time_slot(at, SECONDS_PER_WEEK),
+            chunk=chunk_if_needed(history, _SERIES, time_slot(at, SECONDS_PER_WEEK)),
             recovered_at=min_after(F.when(passed, at)),
         )
         .where(~passed)
