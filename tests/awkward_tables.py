@@ -98,7 +98,7 @@ def generate(seed: int) -> dict[str, list[dict]]:
             week=["W01"],
             month=[2, 3, 3, 3, 4, 11, 13],
             quarter=["Q1", "q1", None],
-            year=[*[2022, 2023, 2023] * 4, 0, 10_000],
+            year=[*[2022, 2023, 2023] * 4, 0, 1, 9999, 10_000],
         ),
         "dim_customer": dimension(
             "customer_key",

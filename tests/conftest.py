@@ -6,18 +6,24 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import awkward_tables
-from tillbook.plans.warehouse import Warehouse
+from tillbook.warehouse import Warehouse
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
+    # The jobs are too short for the optimizing compiler to pay off.
+    java_options = (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m "
+        f"-Dderby.stream.error.file={scratch}/derby.log"
+    )
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", f"-Dderby.stream.error.file={scratch}/derby.log")
+        .config("spark.driver.extraJavaOptions", java_options)
         .config("spark.sql.warehouse.dir", str(scratch / "catalog"))
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         # A zone with daylight saving, to show that no result depends on the session's.

@@ -11,9 +11,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
+from tillbook.scratch import scratch_folder
 from tillbook.session import map_concurrently, small_frame
 from tillbook.sources.parquet import in_key_order
-from tillbook.sources.scratch import scratch_folder
 from tillbook.sources.snapshots import MissingSnapshotError
 from tillbook.sources.versions import FINISHED_MARKER
 

@@ -14,7 +14,6 @@ from tillbook.functions.dates import epoch_seconds
 from tillbook.mart.publishing import rebuild, repair_range
 from tillbook.plans import daily
 from tillbook.plans.restore import restore_files
-from tillbook.plans.warehouse import Warehouse
 from tillbook.quality.gate import PASS_MARK, QualityGateError
 from tillbook.registry import all_queries
 from tillbook.sales.star import SUMMARY_SOURCES
@@ -24,6 +23,7 @@ from tillbook.sources.jdbc import CONNECTIONS, Database
 from tillbook.sources.parquet import read_named_tables, read_tables
 from tillbook.streaming import jobs, runner
 from tillbook.streaming.outputs import FeedOutputs
+from tillbook.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.items import history, labels
 from tillbook.schemas import FACT_TABLE
+from tillbook.scratch import materialize
 from tillbook.sources.parquet import read_table, read_tables
-from tillbook.sources.scratch import materialize
 
 SNAPSHOTS = "item_snapshots"
 

@@ -11,12 +11,12 @@ from tillbook.mart.refresh import IncrementalSummary, lateness_report
 from tillbook.operators.conform import conform
 from tillbook.operators.versioning import upsert
 from tillbook.plans.queries import RUN_DATE
-from tillbook.plans.warehouse import Warehouse
 from tillbook.sales.queries import joined_lines
 from tillbook.sales.star import SUMMARY_SOURCES, summarize
 from tillbook.schemas import SUMMARY_KEY, SUMMARY_MEASURES, TARGET_SCHEMA, VERSION
+from tillbook.scratch import materialize
 from tillbook.sources.parquet import read_table, read_tables
-from tillbook.sources.scratch import materialize
+from tillbook.warehouse import Warehouse
 
 LOAD_LOG = "summary_load_log"
 

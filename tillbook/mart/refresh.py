@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructType
 
-from tillbook.plans.warehouse import Warehouse
 from tillbook.sales.star import dated_lines, feed_lines, sale_lines, sales_totals, summarize
 from tillbook.schemas import SUMMARY_KEY, SUMMARY_SCHEMA, table_schema
+from tillbook.scratch import materialize_and_measure
 from tillbook.session import run_concurrently
-from tillbook.sources.scratch import materialize_and_measure
 from tillbook.sources.tables import AppendTable, VersionedTable
+from tillbook.warehouse import Warehouse
 
 _FEED_COLUMNS = ["feed_id", "item_key", "time_key", "customer_key", "total_price", "quantity"]
 _CONTRIBUTION_SCHEMA = table_schema(

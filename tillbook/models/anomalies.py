@@ -13,7 +13,7 @@ from tillbook.operators.joins import join_on_group
 from tillbook.operators.ranking import rank_rows
 from tillbook.quality.rules import FACT_RULES
 from tillbook.quality.triage import split_by_rules
-from tillbook.sources.scratch import materialize
+from tillbook.scratch import materialize
 
 PRICE_BINS_PER_DOUBLING = 3
 QUANTITY_BINS_PER_DOUBLING = 1

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.sales.star import customer_activity
-from tillbook.sources.scratch import materialize_and_measure
+from tillbook.scratch import materialize_and_measure
 
 # Days added to a customer's active span when their pace is estimated, so one visit is no pace.
 _PACE_PADDING_DAYS = 30

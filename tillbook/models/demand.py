@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.numbers import share_of_positive, sum_or_zero
 from tillbook.sales.star import item_categories
 from tillbook.schemas import SUMMARY_KEY
-from tillbook.sources.scratch import materialize
+from tillbook.scratch import materialize
 
 WEEKS_PER_YEAR = 52
 # The weight of the latest week in the level; each earlier week gets that share of what is left.

@@ -13,8 +13,8 @@ from tillbook.models.segments import segment_customers
 from tillbook.sales.queries import joined_lines
 from tillbook.sales.star import SUMMARY_SOURCES
 from tillbook.schemas import FACT_TABLE
+from tillbook.scratch import scratch_folder
 from tillbook.sources.parquet import read_table, read_tables
-from tillbook.sources.scratch import scratch_folder
 
 # The models learn from sales before these dates, which holds out the end of 2023 for judging them.
 FORECAST_START = date(2023, 12, 4)

@@ -16,8 +16,8 @@ from tillbook.operators.joins import union_all
 from tillbook.operators.pairs import Groups
 from tillbook.operators.ranking import rank_rows
 from tillbook.sales.star import BASKET_KEY, sale_dates
+from tillbook.scratch import materialize
 from tillbook.session import run_concurrently
-from tillbook.sources.scratch import materialize
 
 NEIGHBOURS = 10
 MIN_SHARED_BASKETS = 2

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.keys import hash_first
 from tillbook.functions.numbers import sum_or_zero
 from tillbook.sales.star import categorized_lines
-from tillbook.sources.scratch import materialize
+from tillbook.scratch import materialize
 
 # The most widely bought categories get a dimension each in the clustered vectors. If there are
 # more than this many, the others share one.

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import join_on_group
-from tillbook.sources.scratch import materialize, materialize_and_measure
+from tillbook.scratch import materialize, materialize_and_measure
 
 EDGES_PER_SLICE = 50_000
 _ITERATIONS_PER_TABLE = 5

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.keys import hash_first
 from tillbook.operators.joins import join_on_group
-from tillbook.sources.scratch import materialize, materialize_and_measure
+from tillbook.scratch import materialize, materialize_and_measure
 
 SMALL_GROUP_ROWS = 256
 _PAIR = ["a", "b"]

@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.operators.running import sum_before, with_running
+from tillbook.scratch import materialize
 from tillbook.session import small_frame
-from tillbook.sources.scratch import materialize
 
 # Values share a chunk when they lie within about 1/64 of each other, which makes fewer than
 # 6,000 chunks over the whole range of a 64-bit integer.

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.keys import hash_first
-from tillbook.sources.scratch import materialize
+from tillbook.scratch import materialize
 
 SHORT_SERIES_ROWS = 10_000
 

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from tillbook.plans.daily import extract, load, run_daily, transform
 from tillbook.plans.restore import restore_records
-from tillbook.plans.warehouse import Warehouse
 from tillbook.quality.gate import gate_failure_logged, passes
 from tillbook.quality.profile import row_counts
 from tillbook.quality.recording import read_report
@@ -19,6 +18,7 @@ from tillbook.sales.star import SUMMARY_SOURCES, daily_summary
 from tillbook.schemas import SCORE_SCHEMA, SUMMARY_TABLE
 from tillbook.session import run_concurrently
 from tillbook.sources.parquet import read_named_tables, read_table, read_tables
+from tillbook.warehouse import Warehouse
 
 RUN_DATE = date(2024, 1, 1)
 

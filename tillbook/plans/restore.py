@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.numbers import sum_or_zero
-from tillbook.plans.warehouse import Warehouse
 from tillbook.schemas import MAX_TEXT_LENGTH, SOURCE_SCHEMAS
+from tillbook.scratch import materialize
 from tillbook.session import map_concurrently
 from tillbook.sources.csv_files import read_backup
 from tillbook.sources.csv_records import (
@@ -17,7 +17,7 @@ from tillbook.sources.csv_records import (
     is_header,
     typed_fields,
 )
-from tillbook.sources.scratch import materialize
+from tillbook.warehouse import Warehouse
 
 _FILE_KEY = ["table_name", "file_name"]
 

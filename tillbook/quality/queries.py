@@ -5,17 +5,17 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.plans.warehouse import Warehouse
-from tillbook.quality import consistency, history, integrity, profile, triage
+from tillbook.quality import cleansing, consistency, history, integrity, profile, triage
 from tillbook.quality.gate import passes
 from tillbook.quality.recording import DAILY_JOB_ID, as_history_rows, read_report, write_report
 from tillbook.quality.rules import FACT_RULES, SCHEMA_RULE, above_zero, not_null
 from tillbook.quality.scoring import score_tables
 from tillbook.sales.star import SUMMARY_SOURCES
 from tillbook.schemas import DIMENSION_KEYS, FACT_TABLE, SOURCE_SCHEMAS
+from tillbook.scratch import materialize, materialize_and_measure
 from tillbook.session import map_concurrently, run_concurrently
 from tillbook.sources.parquet import read_named_tables, read_table, read_tables
-from tillbook.sources.scratch import materialize, materialize_and_measure
+from tillbook.warehouse import Warehouse
 
 SCORED_AT = datetime(2024, 1, 1)
 
@@ -145,6 +145,11 @@ def dq_repeated_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.repeated_facts(read_table(spark, data_dir, FACT_TABLE))
 
 
+def summary_with_repaired_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily summary as it would be without mistyped and repeated keys."""
+    return cleansing.cleansed_summary(*read_tables(spark, data_dir, *SUMMARY_SOURCES))
+
+
 def dq_price_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sale lines whose total is not quantity times unit price."""
     return consistency.price_mismatches(read_table(spark, data_dir, FACT_TABLE))

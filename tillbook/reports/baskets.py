@@ -11,7 +11,7 @@ from tillbook.operators.graphs import page_rank
 from tillbook.operators.joins import join_on_group
 from tillbook.operators.pairs import Groups
 from tillbook.sales.star import BASKET_KEY, categorized_lines
-from tillbook.sources.scratch import materialize_and_measure
+from tillbook.scratch import materialize_and_measure
 
 BASKET_PERCENTILES = (50, 90, 99)
 # An estimated percentile is at most 1 / 1000 of the baskets away from its true rank.

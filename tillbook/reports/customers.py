@@ -10,7 +10,7 @@ from tillbook.operators.graphs import component_roots
 from tillbook.operators.joins import join_on_group
 from tillbook.operators.ranking import exact_cutoffs
 from tillbook.sales.star import customer_activity, sale_month
-from tillbook.sources.scratch import materialize_and_measure
+from tillbook.scratch import materialize_and_measure
 
 IDENTIFIERS = ("contact_no", "nid")
 

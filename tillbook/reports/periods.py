@@ -15,7 +15,7 @@ from tillbook.functions.numbers import share_of_positive, sum_or_zero
 from tillbook.operators.rollup import rollup_distinct
 from tillbook.sales.star import sale_month
 from tillbook.schemas import SUMMARY_KEY
-from tillbook.sources.scratch import materialize_and_measure
+from tillbook.scratch import materialize_and_measure
 
 # 2^14 buckets: at most 16 kB per sketch, for a standard error of 0.8%.
 SKETCH_LOG_BUCKETS = 14

@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.reports import baskets, customers, export, periods, products, stores
+from tillbook.reports import baskets, customers, export, periods, products, returns, stores
 from tillbook.sales.queries import joined_lines
 from tillbook.sales.star import SUMMARY_SOURCES
 from tillbook.schemas import FACT_TABLE, SOURCE_SCHEMAS
+from tillbook.scratch import materialize
 from tillbook.sources.parquet import read_named_tables, read_table, read_tables
-from tillbook.sources.scratch import materialize
 
 
 def star_wide_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,6 +83,11 @@ def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.identity_clusters(read_table(spark, data_dir, "dim_customer"))
 
 
+def traced_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each return with the customer's last purchase of the item and the units they still hold."""
+    return returns.trace_returns(*read_tables(spark, data_dir, FACT_TABLE, "dim_time"))
+
+
 def basket_item_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items that are bought together, with each pair's support, confidence and lift."""
     return baskets.item_pairs(read_table(spark, data_dir, FACT_TABLE))

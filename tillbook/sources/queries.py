@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.plans.queries import RUN_DATE
-from tillbook.plans.warehouse import Warehouse
 from tillbook.quality.profile import row_counts
 from tillbook.sales.star import SUMMARY_SOURCES
 from tillbook.schemas import FACT_TABLE, SOURCE_SCHEMAS, SUMMARY_KEY
+from tillbook.scratch import materialize
 from tillbook.session import map_concurrently
 from tillbook.sources.csv_records import bad_records, check_records, good_records, typed_fields
 from tillbook.sources.parquet import in_key_order, read_named_tables, read_table
-from tillbook.sources.scratch import materialize
+from tillbook.warehouse import Warehouse
 
 
 def csv_item_load(spark: SparkSession, data_dir: str) -> DataFrame:

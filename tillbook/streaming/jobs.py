@@ -19,7 +19,7 @@ from tillbook.quality.rules import FACT_RULES, TableRules
 from tillbook.quality.scoring import counts_to_scores, rule_counts
 from tillbook.sales.star import sale_lines, sales_totals
 from tillbook.schemas import SUMMARY_KEY
-from tillbook.sources.scratch import materialize
+from tillbook.scratch import materialize
 from tillbook.sources.tables import AppendTable, VersionedTable
 
 

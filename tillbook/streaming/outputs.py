@@ -12,9 +12,9 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-from tillbook.plans.warehouse import Warehouse
 from tillbook.schemas import FEED_SCHEMA, SUMMARY_SCHEMA, table_schema
 from tillbook.sources.tables import AppendTable, VersionedTable
+from tillbook.warehouse import Warehouse
 
 NAMESPACE = "feed"
 

@@ -8,13 +8,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.plans.warehouse import Warehouse
 from tillbook.schemas import FEED_SCHEMA, MART_SCHEMA
+from tillbook.scratch import scratch_folder
 from tillbook.sources.parquet import read_table, read_tables
-from tillbook.sources.scratch import scratch_folder
 from tillbook.streaming import jobs
 from tillbook.streaming.outputs import FeedOutputs
 from tillbook.streaming.runner import StreamingJob, replay
+from tillbook.warehouse import Warehouse
 
 
 def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,8 +15,8 @@ from tillbook.schemas import (
     SUMMARY_KEY,
     SUMMARY_TABLE,
 )
+from tillbook.scratch import scratch_folder
 from tillbook.sources.catalog import CatalogName
-from tillbook.sources.scratch import scratch_folder
 from tillbook.sources.snapshots import SnapshotStore
 from tillbook.sources.tables import AppendTable, VersionedTable
 
