@@ -5,7 +5,10 @@ from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from tillbook.registry import Query
+from tillbook.session import map_concurrently
 
 _SPARK_TYPES = {
     "VARCHAR": "string",
@@ -24,6 +27,19 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def assert_query_matches(spark: SparkSession, query: Query, sql: str, folders: list[str]) -> None:
+    """Run a query on several folders of tables side by side, and compare it with SQL on each."""
+
+    def check(data_dir: str) -> None:
+        try:
+            assert_matches_sql(query(spark, data_dir), sql, data_dir)
+        except Exception as error:
+            error.add_note(f"on the tables in {data_dir}")
+            raise
+
+    map_concurrently(spark, check, folders)
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """Require the same column names, types and rows, in any order."""
     expected = connect(data_dir).sql(sql)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_query_matches
 from tillbook.plain_sql import statement, statement_files
 from tillbook.registry import all_queries
 
@@ -12,21 +12,14 @@ UNSTATED = [name for name in QUERIES if name not in STATED]
 
 
 @pytest.mark.parametrize("name", STATED)
-@pytest.mark.parametrize("tables", ["small_dir", "awkward_dir"])
-def test_query_returns_the_rows_of_its_statement(spark, request, tables, name):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(QUERIES[name](spark, data_dir), statement(name), data_dir)
-
-
-@pytest.mark.parametrize("name", [name for name in STATED if name != "dq_column_profile"])
-def test_query_returns_the_rows_of_its_statement_on_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(QUERIES[name](spark, empty_dir), statement(name), empty_dir)
+def test_query_returns_the_rows_of_its_statement(spark, small_dir, awkward_dir, empty_dir, name):
+    assert_query_matches(spark, QUERIES[name], statement(name), [small_dir, awkward_dir, empty_dir])
 
 
 @pytest.mark.parametrize("name", ["load_log_compaction", "dq_failure_episodes"])
 def test_long_series_give_the_same_rows(spark, awkward_dir, monkeypatch, name):
     monkeypatch.setattr("tillbook.operators.running.SHORT_SERIES_ROWS", 1)
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), statement(name), awkward_dir)
+    assert_query_matches(spark, QUERIES[name], statement(name), [awkward_dir])
 
 
 @pytest.mark.parametrize("name", UNSTATED)

@@ -20,15 +20,18 @@ WITH text_cells AS (
     UNION ALL SELECT 'dim_item', 'unit_price', unit_price::DOUBLE FROM dim_item
     UNION ALL SELECT 'dim_time', column_name, value::DOUBLE
     FROM dim_time UNPIVOT INCLUDE NULLS (value FOR column_name IN (hour, day, month, year))
+), cells AS (
+    SELECT table_name, column_name, value AS text, NULL::DOUBLE AS number FROM text_cells
+    UNION ALL SELECT table_name, column_name, NULL, value FROM number_cells
 )
-SELECT table_name, column_name, count(*) AS row_count, count(*) - count(value) AS null_count,
-       count(*) FILTER (value = '') AS empty_count, count(DISTINCT value) AS distinct_count,
-       max(length(value))::INTEGER AS max_length,
-       NULL::DOUBLE AS min_number, NULL::DOUBLE AS max_number
-FROM text_cells
-GROUP BY table_name, column_name
-UNION ALL
-SELECT table_name, column_name, count(*), count(*) - count(value), 0, count(DISTINCT value), NULL,
-       min(value) FILTER (NOT isnan(value)), max(value) FILTER (NOT isnan(value))
-FROM number_cells
-GROUP BY table_name, column_name
+SELECT c.table_name, c.column_name, count(cells.column_name) AS row_count,
+       row_count - count(text) - count(number) AS null_count,
+       count(*) FILTER (text = '') AS empty_count,
+       count(DISTINCT text) + count(DISTINCT number) AS distinct_count,
+       max(length(text))::INTEGER AS max_length,
+       min(number) FILTER (NOT isnan(number)) AS min_number,
+       max(number) FILTER (NOT isnan(number)) AS max_number
+FROM information_schema.columns c
+LEFT JOIN cells ON cells.table_name = c.table_name AND cells.column_name = c.column_name
+WHERE c.table_name = 'fct_transactions' OR starts_with(c.table_name, 'dim_')
+GROUP BY c.table_name, c.column_name

@@ -1,6 +1,7 @@
 """Running streaming jobs on an inbox: a folder into which Parquet files are delivered."""
 
 from collections.abc import Callable
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = Lock()
 
 
 def read_inbox(spark: SparkSession, inbox: str, schema: StructType) -> DataFrame:
@@ -43,10 +45,9 @@ def start(
     partitions = state_partitions or spark.sparkContext.defaultParallelism
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = job(stream).option("checkpointLocation", checkpoint).trigger(**trigger)
-    # A query takes a copy of the session's settings as it starts.
-    with temporary_settings(
-        spark, {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)}
-    ):
+    settings = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)}
+    # A query takes a copy of the session's settings as it starts, so starts must not interleave.
+    with _STARTING, temporary_settings(spark, settings):
         return writer.start()
 
 
