@@ -60,13 +60,16 @@ def test_refreshes_build_on_each_other_and_count_no_line_or_customer_twice(spark
 
     again, undated = (1, "ann", "I1", "T1", 5), (2, "cy", "I1", None, 7)
     kept = [(MAY_1, "Soap", 20, 1, 1, "kept"), (MAY_2, "Tea", 30, 1, 1, "kept")]
-    for _ in range(2):
-        assert_same_rows(
-            refreshed(again, again, undated),
-            [*kept, (MAY_1, "Tea", 15, 2, 1, "restated"), (None, "Tea", 7, 1, 1, "inserted")],
-        )
     assert_same_rows(
-        refreshed((3, "cy", "I1", "T1", 1)),
+        refreshed(again, again, undated),
+        [*kept, (MAY_1, "Tea", 15, 2, 1, "restated"), (None, "Tea", 7, 1, 1, "inserted")],
+    )
+    assert_same_rows(
+        refreshed(again, undated),
+        [*kept, (MAY_1, "Tea", 15, 2, 1, "kept"), (None, "Tea", 7, 1, 1, "kept")],
+    )
+    assert_same_rows(
+        refreshed(again, (3, "cy", "I1", "T1", 1)),
         [*kept, (MAY_1, "Tea", 16, 3, 2, "restated"), (None, "Tea", 7, 1, 1, "kept")],
     )
 

@@ -9,7 +9,6 @@ from pyspark.sql.types import DateType, LongType, StringType, StructType
 from tillbook.sales.star import dated_lines, feed_lines, sale_lines, sales_totals, summarize
 from tillbook.schemas import SUMMARY_KEY, SUMMARY_SCHEMA, table_schema
 from tillbook.scratch import materialize_and_measure
-from tillbook.session import run_concurrently
 from tillbook.sources.tables import AppendTable, VersionedTable
 from tillbook.warehouse import Warehouse
 
@@ -27,7 +26,7 @@ _REFRESHED_SCHEMA = StructType([*SUMMARY_SCHEMA, *table_schema(status=StringType
 
 @dataclass(frozen=True)
 class IncrementalSummary:
-    """A daily summary whose refresh costs only as much as the dates it touches.
+    """A daily summary whose refresh recomputes only the dates that new lines touch.
 
     Distinct customers don't add up, so a touched date has to be recomputed. For that, what each
     customer contributed to each group is kept beside the summary, sorted by date. The summary's
@@ -66,21 +65,16 @@ class IncrementalSummary:
         Lines are known by their `feed_id`, so a feed that is applied again, or that overlaps an
         earlier one, counts nothing twice.
         """
-        lines = sale_lines(feed.select(_FEED_COLUMNS).distinct(), items, times)
-        lines, is_touched = _with_touched_dates(lines.select(_CONTRIBUTION_SCHEMA.names))
         stored = self.contributions.read()
-        known = stored.where(F.isnotnull("feed_id"))
-        unseen = lines.join(known, "feed_id", "left_anti")
-
-        older = stored.where(F.isnull("feed_id")).unionByName(known.join(lines, "feed_id", "anti"))
-        recomputed = _summarize_with_status(older.where(is_touched), lines)
-        untouched = self.summary.read().where(~is_touched.eqNullSafe(True))
-        refreshed = untouched.withColumn("status", F.lit("kept")).unionByName(recomputed)
-        run_concurrently(
-            feed.sparkSession,
-            lambda: self._contribute(unseen),
-            lambda: self.summary.replace(refreshed),
+        unseen = feed.select(_FEED_COLUMNS).distinct().join(stored, "feed_id", "left_anti")
+        lines, is_touched = _with_touched_dates(
+            sale_lines(unseen, items, times).select(_CONTRIBUTION_SCHEMA.names)
         )
+        recomputed = _summarize_with_status(stored.where(is_touched), lines)
+        untouched = self.summary.read().where(~is_touched.eqNullSafe(True))
+        self.summary.replace(untouched.withColumn("status", F.lit("kept")).unionByName(recomputed))
+        # This comes last, so that the retry of a stopped refresh still finds its lines unseen.
+        self._contribute(lines)
 
     def _contribute(self, rows: DataFrame) -> None:
         self.contributions.append(rows.sortWithinPartitions("transaction_date"))
@@ -119,7 +113,7 @@ def _with_touched_dates(lines: DataFrame) -> tuple[DataFrame, Column]:
     )
     literals = ", ".join(f"DATE '{text}'" for text in dates) or "NULL"
     is_listed = F.expr(f"transaction_date IN ({literals})")
-    return lines, is_listed | day.isNull() if undated_lines else is_listed
+    return lines, is_listed | (day.isNull() & F.lit(undated_lines > 0))
 
 
 def _summarize_with_status(old_lines: DataFrame, new_lines: DataFrame) -> DataFrame:

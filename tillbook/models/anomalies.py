@@ -22,8 +22,6 @@ PRIOR_LINES = 50
 
 # What is judged, and the key whose habits it is judged by.
 _ASPECTS = {"price": "item_key", "quantity": "item_key", "hour": "store_key"}
-# Without a list price the price itself is binned. This offset keeps those bins apart from ratios.
-_UNLISTED_BIN_OFFSET = 1_000
 
 
 def suspicious_lines(
@@ -47,7 +45,7 @@ def suspicious_lines(
     score = -sum(F.zeroifnull(F.log2(value)) for value in chance.values())
     flagged = (
         lines.where(least_chance < max_chance)
-        .groupBy(*facts.columns, "list_price", "hour", *chance.values())
+        .groupBy(*facts.columns, "usual_price", "hour", *chance.values())
         .agg(F.count("*").alias("copies"))
         .withColumns({"reason": reason, "score": score})
     )
@@ -57,32 +55,37 @@ def suspicious_lines(
 
 def _binned_lines(facts: DataFrame, items: DataFrame, times: DataFrame) -> DataFrame:
     """The lines that pass the fixed rules, with their bins. Repeated keys don't multiply them."""
+    price, quantity = F.col("unit_price"), F.col("quantity")
     clean, _ = split_by_rules(facts, FACT_RULES)
-    price = F.col("unit_price")
-    consistent = clean.where(F.col("quantity").cast("long") * price == F.col("total_price"))
-    list_prices = (
-        items.where((price > 0) & is_finite(price))
-        .groupBy("item_key")
-        .agg(F.max(price).cast("double").alias("list_price"))
-    )
+    lines = clean.where(quantity.cast("long") * price == F.col("total_price"))
     hours = (
         times.where(F.col("hour").between(0, 23))
         .groupBy("time_key")
         .agg(F.max("hour").alias("hour"))
     )
-    lines = join_on_group(join_on_group(consistent, list_prices, ["item_key"]), hours, ["time_key"])
-    return lines.withColumns(
+    lines = join_on_group(lines, _usual_prices(facts, items), ["item_key"])
+    return join_on_group(lines, hours, ["time_key"]).withColumns(
         {
-            "price_bin": F.coalesce(
-                _log_bin(price / F.col("list_price"), PRICE_BINS_PER_DOUBLING),
-                _log_bin(price, PRICE_BINS_PER_DOUBLING) + _UNLISTED_BIN_OFFSET,
-            ),
-            "quantity_bin": _log_bin(F.col("quantity"), QUANTITY_BINS_PER_DOUBLING),
+            "price_bin": _log_bin(price / F.col("usual_price"), PRICE_BINS_PER_DOUBLING),
+            "quantity_bin": _log_bin(quantity, QUANTITY_BINS_PER_DOUBLING),
             "hour_bin": F.col("hour"),
         }
     )
 
 
+def _usual_prices(facts: DataFrame, items: DataFrame) -> DataFrame:
+    """Each item's list price, or without one the geometric mean of the prices paid for it."""
+    price = F.col("unit_price")
+    listed = items.where((price > 0) & is_finite(price)).select("item_key", price.alias("listed"))
+    paid = facts.where(price > 0).select("item_key", price.alias("paid"))
+    usual_price = F.coalesce(F.max("listed"), F.round(F.exp(F.avg(F.log("paid"))), 2))
+    return (
+        listed.unionByName(paid, allowMissingColumns=True)
+        .groupBy("item_key")
+        .agg(usual_price.alias("usual_price"))
+    )
+
+
 def _bin_chances(lines: DataFrame) -> DataFrame:
     """The chance of each bin per aspect and key. A window holds one row per bin at most."""
     cells = [

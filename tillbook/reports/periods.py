@@ -116,9 +116,8 @@ def trailing_totals(lines: DataFrame, spans: Sequence[int] = (7, 28)) -> DataFra
         .where((F.col("active") > 0) & (day <= F.col("until")))
     )
     every_day = F.sequence(F.date_from_unix_date(day), F.date_from_unix_date("until"))
-    return levels.select("item_category", F.explode(every_day).alias("window_end"), *figures).drop(
-        "active"
-    )
+    reported = [name for name in figures if name != "active"]
+    return levels.select("item_category", F.explode(every_day).alias("window_end"), *reported)
 
 
 def customer_sketches(lines: DataFrame) -> DataFrame:
