@@ -6,11 +6,11 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from tests.builders import star
 from tillbook.operators.joins import join_as_of, join_on_group, join_star
 from tillbook.quality.queries import source_scores
 from tillbook.reports.queries import top_items_per_category
-from tillbook.sales.queries import joined_lines
-from tillbook.sales.star import summarize
+from tillbook.sales.star import daily_summary, read_sale_lines, summarize
 from tillbook.session import temporary_settings
 from tillbook.sources.queries import clustered_log_range_read
 
@@ -48,25 +48,31 @@ def hot_facts(spark):
         yield spark.range(0, 30_000, 1, 8).select(key.alias("key"), F.hash(number).alias("value"))
 
 
-def test_summary_reads_only_its_columns_and_shuffles_twice(spark, small_dir):
-    plan = executed_plan(summarize(joined_lines(spark, small_dir)))
+def test_summary_reads_only_its_columns_and_shuffles_the_facts_twice(spark, small_dir):
+    plan = executed_plan(summarize(read_sale_lines(spark, small_dir)))
     assert columns_read(plan) == [
         ["customer_key", "time_key", "item_key", "quantity", "total_price"],
         ["item_key", "desc"],
         ["time_key", "day", "month", "year"],
     ]
-    assert plan.count("Exchange hashpartitioning") == 2
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*?)\)", plan)
+    assert sorted(re.findall(r"(\w+)#", keys) for keys in shuffles) == [
+        ["item_key", "item_category"],
+        ["time_key", "transaction_date"],
+        ["transaction_date", "item_category"],
+        ["transaction_date", "item_category", "customer_key"],
+    ]
     assert "Python" not in plan
 
 
 def test_summary_never_forces_a_dimension_to_be_broadcast(spark, small_dir):
     with temporary_settings(spark, AS_IF_LARGE):
-        assert "Broadcast" not in executed_plan(summarize(joined_lines(spark, small_dir)))
+        assert "Broadcast" not in executed_plan(summarize(read_sale_lines(spark, small_dir)))
 
 
 def test_a_date_range_on_the_summary_filters_facts_before_they_are_aggregated(spark, small_dir):
     in_range = F.col("transaction_date").between(date(2023, 3, 1), date(2023, 5, 31))
-    plan = executed_plan(summarize(joined_lines(spark, small_dir)).where(in_range))
+    plan = executed_plan(summarize(read_sale_lines(spark, small_dir)).where(in_range))
     assert re.search(r"Join \[time_key#\d+\], \[time_key#\d+\], Inner", plan)
 
 
@@ -85,6 +91,14 @@ def test_best_sellers_are_cut_down_before_their_shuffle(spark, small_dir):
     assert re.search("WindowGroupLimit .* 5, Partial", plan)
 
 
+def test_keys_that_are_hot_in_facts_and_dimensions_alike_make_no_copies(spark):
+    # A plain join of these tables has 10^12 rows.
+    tables = star(spark, [("ann", "I1", "T1", 3)]).values()
+    repeat = F.explode(F.sequence(F.lit(1), F.lit(10_000)))
+    summary = daily_summary(*(rows.withColumn("copy", repeat) for rows in tables))
+    assert summary.collect() == [(date(2023, 5, 1), "Tea", 3 * 10**12, 10**12, 1)]
+
+
 def test_a_star_join_splits_a_hot_key(spark, hot_facts):
     dimension = spark.range(500).select(F.col("id").cast("string").alias("key"), "id")
     assert "skew=true" in executed_plan(join_star(hot_facts, {"key": dimension}))

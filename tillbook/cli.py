@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 
@@ -150,10 +150,14 @@ def _target(arguments: Arguments) -> daily.Target:
 
 
 def _database(arguments: Arguments, role: str) -> Database | None:
-    url, driver, user = (getattr(arguments, f"{role}_{part}") for part in ("url", "driver", "user"))
-    if url and not driver:
-        raise argparse.ArgumentError(None, f"--{role}-url needs --{role}-driver")
-    return Database(url, driver, user, os.environ.get(PASSWORD_VARIABLES[role])) if url else None
+    url, jdbc_class, user, options = (
+        getattr(arguments, f"{role}_{part}") for part in ("url", "class", "user", "option")
+    )
+    if not url:
+        return None
+    if not jdbc_class:
+        raise argparse.ArgumentError(None, f"--{role}-url needs --{role}-class")
+    return Database(url, jdbc_class, user, os.environ.get(PASSWORD_VARIABLES[role]), dict(options))
 
 
 def _streaming_job(arguments: Arguments, warehouse: Warehouse) -> runner.StreamingJob:
@@ -243,8 +247,7 @@ def _source_options(command: argparse.ArgumentParser) -> None:
     place = source.add_mutually_exclusive_group()
     place.add_argument("--source-folder", help="folder of <table>.parquet tables")
     place.add_argument("--source-url", help="JDBC URL")
-    source.add_argument("--source-driver", help="JDBC class name")
-    source.add_argument("--source-user", help=f"its password is ${PASSWORD_VARIABLES['source']}")
+    _connection_options(source.add_argument, "source")
     source.add_argument("--source-schema", default="public")
     source.add_argument("--source-connections", type=int, default=CONNECTIONS, help="per table")
 
@@ -253,11 +256,23 @@ def _load_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--version", type=int, help="by default the run date in epoch seconds")
     sink = command.add_argument_group("sink", "a database that also receives each batch")
     sink.add_argument("--sink-url", help="JDBC URL")
-    sink.add_argument("--sink-driver", help="JDBC class name")
-    sink.add_argument("--sink-user", help=f"its password is ${PASSWORD_VARIABLES['sink']}")
+    _connection_options(sink.add_argument, "sink")
     sink.add_argument("--sink-table", help="by default the name of the mart")
 
 
+def _connection_options(add_option: Callable, role: str) -> None:
+    add_option(f"--{role}-class", help="name of the database's JDBC class")
+    add_option(f"--{role}-user", help=f"its password is ${PASSWORD_VARIABLES[role]}")
+    add_option(
+        f"--{role}-option",
+        nargs=2,
+        metavar=("NAME", "VALUE"),
+        action="append",
+        default=[],
+        help="any other option of Spark's JDBC source, such as createTableOptions",
+    )
+
+
 def _stream_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("job", choices=["lines", "summary", "scores", "silences", "mart"])
     command.add_argument("--inbox", required=True, help="feed files, or load log files for 'mart'")

@@ -1,5 +1,8 @@
 """Grouping keys."""
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,3 +14,12 @@ def hash_first(*keys: str) -> list[Column | str]:
     first eight bytes tell rows apart. Those of codes like 'CU00-0009623' don't.
     """
     return [F.xxhash64(*keys), *keys]
+
+
+def all_present(*columns: str) -> Column:
+    """Whether none of the columns is null.
+
+    Unlike `dropna`, this is one condition per column, so Spark can push each down to its scan and
+    turn outer joins into inner ones.
+    """
+    return reduce(and_, map(F.isnotnull, columns))

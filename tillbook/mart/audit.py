@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.functions.keys import all_present
 from tillbook.functions.numbers import sum_or_zero
 from tillbook.operators.joins import join_on_group
 from tillbook.sales.star import item_categories, sale_dates
@@ -62,7 +63,7 @@ def outlier_days(lines: DataFrame, max_deviations: float = 5.0) -> DataFrame:
     themselves barely move. A median is taken over one row per week, however many sales there are.
     """
     days = (
-        lines.dropna(subset=["transaction_date", "total_price"])
+        lines.where(all_present("transaction_date", "total_price"))
         .groupBy(*SUMMARY_KEY)
         .agg(F.sum("total_price").alias("revenue"))
         .withColumn("weekday", F.weekday("transaction_date"))

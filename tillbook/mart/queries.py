@@ -11,8 +11,7 @@ from tillbook.mart.refresh import IncrementalSummary, lateness_report
 from tillbook.operators.conform import conform
 from tillbook.operators.versioning import upsert
 from tillbook.plans.queries import RUN_DATE
-from tillbook.sales.queries import joined_lines
-from tillbook.sales.star import SUMMARY_SOURCES, summarize
+from tillbook.sales.star import SUMMARY_SOURCES, read_sale_lines, summarize
 from tillbook.schemas import SUMMARY_KEY, SUMMARY_MEASURES, TARGET_SCHEMA, VERSION
 from tillbook.scratch import materialize
 from tillbook.sources.parquet import read_table, read_tables
@@ -30,12 +29,12 @@ NULL_STAND_INS = {
 
 def conform_to_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily summary for a target with narrower types and no nulls."""
-    return conform(summarize(joined_lines(spark, data_dir)), TARGET_SCHEMA, NULL_STAND_INS)
+    return conform(summarize(read_sale_lines(spark, data_dir)), TARGET_SCHEMA, NULL_STAND_INS)
 
 
 def stamped_summary(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The batch that a run date's load would publish: the summary with its version."""
-    return as_batch(summarize(joined_lines(spark, data_dir)), epoch_seconds(run_date))
+    return as_batch(summarize(read_sale_lines(spark, data_dir)), epoch_seconds(run_date))
 
 
 def extended_log(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
@@ -72,7 +71,7 @@ def mart_range_repair(
     """Build the mart from the load log, backfill a range of dates from the facts, and return it."""
     mart = Warehouse.scratch(spark).mart()
     rebuild(read_table(spark, data_dir, LOAD_LOG), mart)
-    summary = summarize(joined_lines(spark, data_dir))
+    summary = summarize(read_sale_lines(spark, data_dir))
     repair_range(mart, summary, first, last, epoch_seconds(repaired_on))
     return mart.read()
 
@@ -108,7 +107,7 @@ def load_log_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys on which the logged mart disagrees with a fresh summary of the sources."""
-    summary = summarize(joined_lines(spark, data_dir))
+    summary = summarize(read_sale_lines(spark, data_dir))
     return audit.disagreements(newest_log_rows(spark, data_dir), summary)
 
 
@@ -119,4 +118,4 @@ def summary_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def summary_outlier_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days whose category revenue is far from usual for the weekday."""
-    return audit.outlier_days(joined_lines(spark, data_dir))
+    return audit.outlier_days(read_sale_lines(spark, data_dir))

@@ -93,10 +93,10 @@ def lateness_report(feed: DataFrame, times: DataFrame) -> DataFrame:
         .otherwise("older")
     )
     return (
-        dated_lines(feed_lines(feed, "arrived_at", "time_key", "total_price"), times)
+        dated_lines(feed_lines(feed, "arrived_at", "time_key", "quantity", "total_price"), times)
         .groupBy(arrival_date.alias("arrival_date"), lateness.alias("lateness"))
         .agg(
-            F.count("*").alias("row_count"),
+            F.sum("line_count").alias("row_count"),
             F.sum("total_price").alias("revenue"),
             F.count_distinct("transaction_date").alias("days_touched"),
             F.max(delay).alias("max_delay_days"),

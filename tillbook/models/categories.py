@@ -8,6 +8,7 @@ a few hundred labelled items this is far more accurate than naive Bayes, which t
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.keys import all_present
 from tillbook.functions.text import clean_category, fold_ascii
 from tillbook.operators.joins import join_on_group
 
@@ -30,7 +31,7 @@ def classify_items(items: DataFrame) -> DataFrame:
     )
     known_category = F.nullif(clean_category("desc"), F.lit("")).alias("known_category")
     rows = (
-        items.dropna(subset=["item_key", "item_name"])
+        items.where(all_present("item_key", "item_name"))
         .select("item_key", "item_name", known_category)
         .distinct()
         .withColumns({"role": role, "name": fold_ascii("item_name")})

@@ -5,7 +5,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.keys import all_present
 from tillbook.functions.numbers import share_of_positive, sum_or_zero
+from tillbook.operators.joins import join_for_sums
 from tillbook.sales.star import item_categories
 from tillbook.schemas import SUMMARY_KEY
 from tillbook.scratch import materialize
@@ -22,7 +24,7 @@ MAX_SEASON_FACTOR = 2.0
 def daily_units(lines: DataFrame) -> DataFrame:
     """The `units` sold per date and category, for lines that have both."""
     return (
-        lines.dropna(subset=list(SUMMARY_KEY))
+        lines.where(all_present(*SUMMARY_KEY))
         .groupBy(*SUMMARY_KEY)
         .agg(sum_or_zero("quantity").alias("units"))
     )
@@ -95,16 +97,26 @@ def elasticities(
     listed = item_categories(items, F.col("unit_price").cast("double").alias("list_price")).where(
         F.isnotnull("item_category") & (F.col("list_price") > 0)
     )
+    # The line needs only sums, so the facts shrink to one row per item and price before the join.
+    price_points = (
+        facts.where(F.col("quantity") > 0)
+        .groupBy("item_key", "unit_price")
+        .agg(F.count("*").alias("sales"), F.sum(F.log("quantity")).alias("log_quantities"))
+    )
     ratio = F.try_divide("unit_price", "list_price")
-    log_quantity, log_ratio = F.log("quantity"), F.log(ratio)
+    x, sales, ys = F.log(ratio), F.col("sales"), F.col("log_quantities")
+    count = F.sum(sales)
+    mean_x, mean_y = F.sum(sales * x) / count, F.sum(ys) / count
+    covariance = F.sum(x * ys) / count - mean_x * mean_y
+    slope = F.try_divide(covariance, F.sum(sales * x * x) / count - mean_x * mean_x)
     return (
-        facts.join(listed, "item_key")
-        .where((F.col("quantity") > 0) & ratio.between(1 / max_ratio, max_ratio))
+        join_for_sums(price_points, listed, "item_key", ["sales", "log_quantities"])
+        .where(ratio.between(1 / max_ratio, max_ratio))
         .groupBy("item_category")
         .agg(
-            F.count("*").alias("observations"),
-            F.regr_slope(log_quantity, log_ratio).alias("elasticity"),
-            F.regr_intercept(log_quantity, log_ratio).alias("intercept"),
+            count.alias("observations"),
+            slope.alias("elasticity"),
+            (mean_y - slope * mean_x).alias("intercept"),
             (F.min(ratio) < F.max(ratio)).alias("varies"),
         )
         .where((F.col("observations") >= min_observations) & F.col("varies"))

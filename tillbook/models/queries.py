@@ -10,8 +10,7 @@ from tillbook.models.churn import churn_scores
 from tillbook.models.demand import backtest_forecast, elasticities
 from tillbook.models.recommendations import purchases_before, recommend
 from tillbook.models.segments import segment_customers
-from tillbook.sales.queries import joined_lines
-from tillbook.sales.star import SUMMARY_SOURCES
+from tillbook.sales.star import SUMMARY_SOURCES, read_sale_lines
 from tillbook.schemas import FACT_TABLE
 from tillbook.scratch import scratch_folder
 from tillbook.sources.parquet import read_table, read_tables
@@ -25,7 +24,7 @@ def category_demand_forecast(
     spark: SparkSession, data_dir: str, start: date = FORECAST_START
 ) -> DataFrame:
     """A four-week forecast of each category's daily units, beside what was really sold."""
-    return backtest_forecast(joined_lines(spark, data_dir), start)
+    return backtest_forecast(read_sale_lines(spark, data_dir), start)
 
 
 def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,8 +11,9 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.functions.keys import all_present
 from tillbook.functions.numbers import sum_or_zero
-from tillbook.operators.joins import union_all
+from tillbook.operators.joins import join_on_group, union_all
 from tillbook.operators.pairs import Groups
 from tillbook.operators.ranking import rank_rows
 from tillbook.sales.star import BASKET_KEY, sale_dates
@@ -29,12 +30,9 @@ _RANKS_PER_ARRAY = 10_000
 
 def purchases_before(facts: DataFrame, times: DataFrame, cutoff: date) -> DataFrame:
     """The facts with a customer, an item and a quantity above zero, dated before `cutoff`."""
-    earlier = sale_dates(times).where(F.col("transaction_date") < cutoff)
-    return (
-        facts.dropna(subset=["customer_key", "item_key"])
-        .where(F.col("quantity") > 0)
-        .join(earlier, "time_key", "left_semi")
-    )
+    earlier = sale_dates(times).where(F.col("transaction_date") < cutoff).select("time_key")
+    is_purchase = all_present("customer_key", "item_key", "time_key") & (F.col("quantity") > 0)
+    return join_on_group(facts.where(is_purchase), earlier.distinct(), ["time_key"], "left_semi")
 
 
 def recommend(purchases: DataFrame, count: int = 10) -> DataFrame:

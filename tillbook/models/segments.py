@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.keys import hash_first
+from tillbook.functions.keys import all_present, hash_first
 from tillbook.functions.numbers import sum_or_zero
 from tillbook.sales.star import categorized_lines
 from tillbook.scratch import materialize
@@ -34,9 +34,9 @@ def segment_customers(
     """
     counts = materialize(
         categorized_lines(facts, items)
-        .dropna(subset=["customer_key", "item_category"])
+        .where(all_present("customer_key", "item_category"))
         .groupBy("customer_key", "item_category")
-        .count()
+        .agg(F.sum("line_count").alias("count"))
     )
     by_reach = counts.groupBy("item_category").count().orderBy(F.desc("count"), "item_category")
     categories = [row.item_category for row in by_reach.take(MAX_DIMENSIONS)]

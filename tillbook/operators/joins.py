@@ -23,6 +23,20 @@ def join_star(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFram
     return facts
 
 
+def join_for_sums(
+    facts: DataFrame, dimension: DataFrame, key: str, amounts: Iterable[str]
+) -> DataFrame:
+    """A left join that multiplies a fact's `amounts` where a plain one would repeat the fact.
+
+    Sums of the amounts and distinct counts come out the same either way. But equal dimension rows
+    are folded into a count first, so a key that is hot on both sides does not yield every pair of
+    their rows. Pass only the dimension's columns that are needed.
+    """
+    counted = dimension.groupBy(dimension.columns).agg(F.count("*").alias("_copies"))
+    scaled = {name: F.col(name) * F.coalesce("_copies", F.lit(1)) for name in amounts}
+    return facts.join(counted, key, "left").withColumns(scaled).drop("_copies")
+
+
 def join_on_group(
     rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.keys import hash_first
+from tillbook.functions.keys import all_present, hash_first
 from tillbook.operators.joins import join_on_group
 from tillbook.scratch import materialize, materialize_and_measure
 
@@ -42,7 +42,8 @@ class Groups:
         """Group rows by `keys`, ignoring those with a null key or member."""
         # Sizes are counted by hash, which is cheaper to shuffle than the keys. A collision can
         # only send a small group down the path for large ones, which is just as exact.
-        rows = rows.select(*keys, member).dropna().withColumn("_hash", F.xxhash64(*keys))
+        rows = rows.where(all_present(*keys, member)).select(*keys, member)
+        rows = rows.withColumn("_hash", F.xxhash64(*keys))
         oversized, large_hashes = materialize_and_measure(
             rows.groupBy("_hash").count().where(F.col("count") > size_limit), F.count("*")
         )

@@ -18,6 +18,7 @@ def orphan_keys(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFr
     An orphan is `repairable` if it differs from a real key only in outer spaces and ASCII case.
     """
     known = union_all(_keyed(name, rows).select(_KEY) for name, rows in dimensions.items())
+    known = known.distinct()
     folded = fold_ascii("key_value").alias("folded")
     near_misses = known.select("dimension", folded).distinct().withColumn("found", F.lit(True))
     return (

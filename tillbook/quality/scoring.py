@@ -5,15 +5,22 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tillbook.functions.numbers import percent
+from tillbook.functions.numbers import percent, sum_or_zero
 from tillbook.operators.joins import union_all
 from tillbook.quality.rules import RETAIL_RULES, SCHEMA_RULE, TableRules
 
 
-def rule_counts(rows: DataFrame, rules: TableRules) -> list[Column]:
-    """Aggregates: `row_count`, and under each metric's name the rows that meet its rule."""
-    good = [F.count_if(rule.holds(rows)).alias(rules.metric(rule.name)) for rule in rules.row_rules]
-    return [F.count("*").alias("row_count"), *good]
+def rule_counts(rows: DataFrame, rules: TableRules, weight: str | None = None) -> list[Column]:
+    """Aggregates: `row_count`, and under each metric's name the rows that meet its rule.
+
+    `weight` may name a column that says how many rows each row stands for.
+    """
+
+    def count(condition: Column) -> Column:
+        return sum_or_zero(F.when(condition, F.col(weight))) if weight else F.count_if(condition)
+
+    good = [count(rule.holds(rows)).alias(rules.metric(rule.name)) for rule in rules.row_rules]
+    return [count(F.lit(True)).alias("row_count"), *good]
 
 
 def counts_to_scores(counts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -23,9 +30,11 @@ def counts_to_scores(counts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def score_groups(rows: DataFrame, rules: TableRules, keys: Sequence[str] = ()) -> DataFrame:
+def score_groups(
+    rows: DataFrame, rules: TableRules, keys: Sequence[str] = (), weight: str | None = None
+) -> DataFrame:
     """Score the row rules within each group of `keys`, or over all rows if there are no keys."""
-    return counts_to_scores(rows.groupBy(*keys).agg(*rule_counts(rows, rules)), keys)
+    return counts_to_scores(rows.groupBy(*keys).agg(*rule_counts(rows, rules, weight)), keys)
 
 
 def score_table(rows: DataFrame, rules: TableRules) -> DataFrame:

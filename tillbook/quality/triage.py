@@ -28,7 +28,8 @@ def failing_store_months(
 ) -> DataFrame:
     """The fact rules that fail within a store and month, which table-wide scores average away."""
     lines = dated_lines(facts, times).select("*", sale_month())
-    return failing_scores(score_groups(lines, FACT_RULES, ["store_key", "month_start"]), pass_mark)
+    scores = score_groups(lines, FACT_RULES, ["store_key", "month_start"], weight="line_count")
+    return failing_scores(scores, pass_mark)
 
 
 def preview_scores(

@@ -6,7 +6,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.keys import hash_first
+from tillbook.functions.keys import all_present, hash_first
 from tillbook.operators.graphs import page_rank
 from tillbook.operators.joins import join_on_group
 from tillbook.operators.pairs import Groups
@@ -52,7 +52,7 @@ def category_sets(
     """
     baskets, basket_count = materialize_and_measure(
         categorized_lines(facts, items)
-        .dropna(subset=[*BASKET_KEY, "item_category"])
+        .where(all_present(*BASKET_KEY, "item_category"))
         .groupBy(hash_first(*BASKET_KEY))
         .agg(F.collect_set("item_category").alias("items"))
         .select("items"),
@@ -84,7 +84,7 @@ def basket_value_percentiles(facts: DataFrame) -> DataFrame:
     fractions = [percentile / 100 for percentile in BASKET_PERCENTILES]
     estimates = F.percentile_approx("value", fractions, PERCENTILE_ACCURACY)
     return (
-        facts.dropna(subset=[*BASKET_KEY, "total_price"])
+        facts.where(all_present(*BASKET_KEY, "total_price"))
         .groupBy(*BASKET_KEY)
         .agg(F.sum("total_price").alias("value"))
         .groupBy("store_key")

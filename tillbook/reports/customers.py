@@ -85,7 +85,8 @@ def identity_clusters(customers: DataFrame) -> DataFrame:
     """
     accounts = customers.where(F.isnotnull("customer_key"))
     digits = [significant_digits(name).alias(name) for name in IDENTIFIERS]
-    holders = accounts.unpivot(F.col("customer_key").alias("a"), digits, "kind", "number").dropna()
+    holders = accounts.unpivot(F.col("customer_key").alias("a"), digits, "kind", "number")
+    holders = holders.where(F.isnotnull("number"))
     least_holders = holders.groupBy("kind", "number").agg(F.min("a").alias("b"))
     merged = component_roots(join_on_group(holders, least_holders, ["kind", "number"]))
 

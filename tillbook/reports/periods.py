@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_number
-from tillbook.functions.keys import hash_first
+from tillbook.functions.keys import all_present, hash_first
 from tillbook.functions.numbers import share_of_positive, sum_or_zero
 from tillbook.operators.rollup import rollup_distinct
 from tillbook.sales.star import sale_month
@@ -125,7 +125,7 @@ def customer_sketches(lines: DataFrame) -> DataFrame:
     # The keys are hashed first, because a sketch of text would skip the empty key.
     sketch = F.hll_sketch_agg(F.xxhash64("customer_key"), SKETCH_LOG_BUCKETS)
     return (
-        lines.dropna(subset=["transaction_date", "customer_key"])
+        lines.where(all_present("transaction_date", "customer_key"))
         .groupBy(hash_first(*SUMMARY_KEY))
         .agg(sketch.alias("sketch"))
         .select(*SUMMARY_KEY, "sketch")

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.functions.keys import all_present
 from tillbook.functions.numbers import share_of_positive, sum_or_zero
 from tillbook.functions.text import fold_ascii
-from tillbook.operators.joins import join_star
+from tillbook.operators.joins import join_for_sums
 from tillbook.operators.ranking import rank_rows
 from tillbook.sales.star import categorized_lines, dated_lines, sale_month
 
@@ -27,7 +28,7 @@ def origin_cube(facts: DataFrame, items: DataFrame) -> DataFrame:
     origins = items.select("item_key", "supplier", fold_ascii("man_country").alias("country"))
     names_by_grouping_id = F.lit(["both", "supplier", "country", "total"])
     return (
-        join_star(per_item, {"item_key": origins})
+        join_for_sums(per_item, origins, "item_key", amounts)
         .cube("supplier", "country")
         .agg(
             F.get(names_by_grouping_id, F.grouping_id().cast("int")).alias("grouped_by"),
@@ -45,20 +46,18 @@ def best_sellers(facts: DataFrame, items: DataFrame, times: DataFrame, top: int
     Spark cuts each task's rows down to the top before it shuffles them for the ranking, so a
     large category does not land in one task.
     """
-    totals = [F.sum("revenue").alias("revenue"), F.sum("units").alias("units")]
     item_months = (
         dated_lines(facts, times)
-        .dropna(subset=["transaction_date", "item_key", "total_price"])
-        .withColumnsRenamed({"total_price": "revenue", "quantity": "units"})
+        .where(all_present("transaction_date", "item_key", "total_price"))
         .groupBy(sale_month(), "item_key")
-        .agg(*totals)
+        .agg(F.sum("total_price").alias("total_price"), F.sum("quantity").alias("quantity"))
     )
     group = ["month_start", "item_category"]
     ranking = Window.partitionBy(group).orderBy(F.desc("revenue"), "item_key")
     return (
         categorized_lines(item_months, items)
         .groupBy(*group, "item_key")
-        .agg(*totals)
+        .agg(F.sum("total_price").alias("revenue"), F.sum("quantity").alias("units"))
         .withColumn("position", F.row_number().over(ranking))
         .where(F.col("position") <= top)
         .select(*group, "position", "item_key", "revenue", "units")

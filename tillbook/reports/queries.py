@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.reports import baskets, customers, export, periods, products, returns, stores
-from tillbook.sales.queries import joined_lines
-from tillbook.sales.star import SUMMARY_SOURCES
+from tillbook.sales.star import SUMMARY_SOURCES, read_sale_lines
 from tillbook.schemas import FACT_TABLE, SOURCE_SCHEMAS
 from tillbook.scratch import materialize
 from tillbook.sources.parquet import read_named_tables, read_table, read_tables
@@ -18,22 +17,22 @@ def star_wide_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calendar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, units and exact distinct customers per month, quarter, year and all time."""
-    return periods.calendar_totals(joined_lines(spark, data_dir))
+    return periods.calendar_totals(read_sale_lines(spark, data_dir))
 
 
 def rolling_category_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trailing 7-day and 28-day revenue and exact distinct customers per category and day."""
-    return periods.trailing_totals(joined_lines(spark, data_dir))
+    return periods.trailing_totals(read_sale_lines(spark, data_dir))
 
 
 def category_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue per category, with its year to date and its growth."""
-    return periods.monthly_growth(joined_lines(spark, data_dir))
+    return periods.monthly_growth(read_sale_lines(spark, data_dir))
 
 
 def approx_customer_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a customer sketch per day and category, and estimate longer periods from those."""
-    stored_sketches = materialize(periods.customer_sketches(joined_lines(spark, data_dir)))
+    stored_sketches = materialize(periods.customer_sketches(read_sale_lines(spark, data_dir)))
     return periods.estimate_customers(stored_sketches)
 
 

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.numbers import share_of_positive, sum_or_zero
 from tillbook.functions.text import fold_ascii
-from tillbook.operators.joins import join_on_group, join_star
+from tillbook.operators.joins import join_on_group
 from tillbook.operators.rollup import rollup_distinct
-from tillbook.sales.star import BASKET_KEY, sale_dates, sale_month
+from tillbook.sales.star import BASKET_KEY, dated_lines, join_dimension, sale_dates, sale_month
 
 PLACE_HIERARCHY = ("division", "district", "upazila")
 PAYMENT_TYPES = ("cash", "card", "mobile")
@@ -18,11 +18,12 @@ def geography_totals(facts: DataFrame, stores: DataFrame) -> DataFrame:
 
     Equal names under different parents stay apart, and unknown stores have null places.
     """
-    places = {"store_key": stores.select("store_key", *PLACE_HIERARCHY)}
+    places = stores.select("store_key", *PLACE_HIERARCHY)
     amounts = ["total_price", "quantity"]
     per_store = facts.groupBy("store_key").agg(*(F.sum(name).alias(name) for name in amounts))
-    totals = rollup_distinct(join_star(per_store, places), [PLACE_HIERARCHY], "store_key", amounts)
-    customers = rollup_distinct(join_star(facts, places), [PLACE_HIERARCHY], "customer_key")
+    store_lines, lines = (join_dimension(rows, places, "store_key") for rows in (per_store, facts))
+    totals = rollup_distinct(store_lines, [PLACE_HIERARCHY], "store_key", amounts)
+    customers = rollup_distinct(lines, [PLACE_HIERARCHY], "customer_key")
     return join_on_group(
         totals.withColumnRenamed("members", "stores"), customers, ["grouped_by", *PLACE_HIERARCHY]
     ).select(
@@ -41,7 +42,7 @@ def revenue_by_payment_type(facts: DataFrame, times: DataFrame, payments: DataFr
     Unknown, unmatched and null types count as 'other'.
     """
     types = payments.select("payment_key", fold_ascii("trans_type").alias("type"))
-    lines = join_star(facts, {"time_key": sale_dates(times), "payment_key": types})
+    lines = join_dimension(dated_lines(facts, times), types, "payment_key")
     paid_by = F.when(F.col("type").isin(*PAYMENT_TYPES), F.col("type")).otherwise("other")
     revenue = {
         kind: sum_or_zero(F.when(paid_by == kind, F.col("total_price")))

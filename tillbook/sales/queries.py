@@ -26,7 +26,9 @@ def facts_with_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def joined_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fact, whole, with its category and date."""
-    return star.sale_lines(*read_tables(spark, data_dir, *star.SUMMARY_SOURCES))
+    facts, items, times = read_tables(spark, data_dir, *star.SUMMARY_SOURCES)
+    dimensions = {"item_key": star.item_categories(items), "time_key": star.sale_dates(times)}
+    return join_star(facts, dimensions)
 
 
 def summary_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,10 +39,10 @@ def summary_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue and units per date and category. Without the customer count, one shuffle does."""
-    return joined_lines(spark, data_dir).groupBy(*SUMMARY_KEY).agg(*star.sales_totals())
+    """Revenue and units per date and category."""
+    return star.read_sale_lines(spark, data_dir).groupBy(*SUMMARY_KEY).agg(*star.sales_totals())
 
 
 def daily_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact number of distinct customers per date and category."""
-    return joined_lines(spark, data_dir).groupBy(*SUMMARY_KEY).agg(star.customer_count())
+    return star.read_sale_lines(spark, data_dir).groupBy(*SUMMARY_KEY).agg(star.customer_count())

@@ -2,15 +2,21 @@
 
 Every job and report takes its definitions of a sale's date, its category and the three summary
 measures from here.
+
+A key that a dimension repeats multiplies its facts. Lines are meant for aggregation, so equal
+copies of a fact stay one row: `line_count` is their number, and `quantity` and `total_price` are
+their sums.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import date_from_parts
+from tillbook.functions.keys import all_present
 from tillbook.functions.text import clean_category
-from tillbook.operators.joins import join_star
+from tillbook.operators.joins import join_for_sums
 from tillbook.schemas import FACT_COLUMNS, FACT_TABLE, SUMMARY_KEY
+from tillbook.sources.parquet import read_tables
 
 # The tables that the daily summary reads, in the order in which the functions below take them.
 SUMMARY_SOURCES = (FACT_TABLE, "dim_item", "dim_time")
@@ -18,6 +24,8 @@ SUMMARY_SOURCES = (FACT_TABLE, "dim_item", "dim_time")
 # The lines of one visit to a till share these keys.
 BASKET_KEY = ("customer_key", "time_key", "store_key")
 
+_ADDITIVE_COLUMNS = ("line_count", "quantity", "total_price")
+
 
 def sale_date() -> Column:
     """The day that a `dim_time` row stands for. Its numeric parts decide, not its date text."""
@@ -39,14 +47,21 @@ def item_categories(items: DataFrame, *extra: Column | str) -> DataFrame:
     return items.select("item_key", clean_category("desc").alias("item_category"), *extra)
 
 
+def join_dimension(lines: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+    """Give facts or lines the columns of a dimension, null where their key has no match."""
+    if "line_count" not in lines.columns:
+        lines = lines.withColumn("line_count", F.lit(1))
+    return join_for_sums(lines, dimension, key, _ADDITIVE_COLUMNS)
+
+
 def dated_lines(facts: DataFrame, times: DataFrame) -> DataFrame:
     """Facts with their `transaction_date`, null if it is unknown or impossible."""
-    return join_star(facts, {"time_key": sale_dates(times)})
+    return join_dimension(facts, sale_dates(times), "time_key")
 
 
 def categorized_lines(facts: DataFrame, items: DataFrame) -> DataFrame:
     """Facts with their `item_category`, null if the item is unknown or has no label."""
-    return join_star(facts, {"item_key": item_categories(items)})
+    return join_dimension(facts, item_categories(items), "item_key")
 
 
 def sale_lines(facts: DataFrame, items: DataFrame, times: DataFrame) -> DataFrame:
@@ -58,9 +73,14 @@ def sale_lines(facts: DataFrame, items: DataFrame, times: DataFrame) -> DataFram
     return dated_lines(categorized_lines(facts, items), times)
 
 
+def read_sale_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sale lines of a folder of Parquet tables."""
+    return sale_lines(*read_tables(spark, data_dir, *SUMMARY_SOURCES))
+
+
 def customer_activity(facts: DataFrame, times: DataFrame) -> DataFrame:
     """The dated facts that belong to a customer account."""
-    return dated_lines(facts, times).dropna(subset=["customer_key", "transaction_date"])
+    return dated_lines(facts, times).where(all_present("customer_key", "transaction_date"))
 
 
 def feed_lines(feed: DataFrame, *columns: str) -> DataFrame:
