@@ -10,8 +10,9 @@ from tests.builders import star
 from tillbook.operators.joins import join_as_of, join_on_group, join_star
 from tillbook.quality.queries import source_scores
 from tillbook.reports.queries import top_items_per_category
-from tillbook.sales.star import daily_summary, read_sale_lines, summarize
+from tillbook.sales.star import customer_activity, daily_summary, read_sale_lines, summarize
 from tillbook.session import temporary_settings
+from tillbook.sources.parquet import read_tables
 from tillbook.sources.queries import clustered_log_range_read
 
 # Limits shrunk until a few thousand rows are too many to broadcast or to leave in one partition.
@@ -70,6 +71,12 @@ def test_summary_never_forces_a_dimension_to_be_broadcast(spark, small_dir):
         assert "Broadcast" not in executed_plan(summarize(read_sale_lines(spark, small_dir)))
 
 
+def test_the_dimension_is_broadcast_and_not_the_facts_when_both_would_fit(spark, medium_dir):
+    activity = customer_activity(*read_tables(spark, medium_dir, "fct_transactions", "dim_time"))
+    plan = executed_plan(activity.groupBy("transaction_date").sum("quantity"))
+    assert "Inner, BuildRight" in plan
+
+
 def test_a_date_range_on_the_summary_filters_facts_before_they_are_aggregated(spark, small_dir):
     in_range = F.col("transaction_date").between(date(2023, 3, 1), date(2023, 5, 31))
     plan = executed_plan(summarize(read_sale_lines(spark, small_dir)).where(in_range))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import join_on_group
+from tillbook.operators.joins import fits_broadcast, join_on_group
 from tillbook.scratch import materialize, materialize_and_measure
 
 EDGES_PER_SLICE = 50_000
@@ -46,14 +46,19 @@ def page_rank(
     degree = [F.count("*").alias("neighbours"), F.sum("weight").alias("strength")]
     slices = F.ceil(F.col("neighbours") / edges_per_slice)
 
-    nodes, node_count = materialize_and_measure(arcs.groupBy("node").agg(*degree), F.count("*"))
-    even_share = 1 / max(node_count, 1)
-    sliced_arcs = materialize(
-        arcs.join(nodes.withColumnRenamed("node", "source"), "source").select(
-            *arcs.columns, F.pmod(F.xxhash64("node"), slices).alias("slice")
-        )
+    nodes, (node_count, hub_count) = materialize_and_measure(
+        arcs.groupBy("node").agg(*degree), F.struct(F.count("*"), F.count_if(slices > 1))
     )
-
+    if hub_count:
+        with_degree = arcs.join(nodes.withColumnRenamed("node", "source"), "source")
+        arc_slice = F.pmod(F.xxhash64("node"), slices).alias("slice")
+        arcs = materialize(with_degree.select(*arcs.columns, arc_slice))
+    else:
+        arcs = arcs.withColumn("slice", F.lit(0))
+
+    even_share, few_nodes = 1 / max(node_count, 1), fits_broadcast(nodes)
+    inflow = F.sum(F.col("per_weight") * F.col("weight"))
+    new_score = ((1 - damping) * even_share + damping * inflow).alias("score")
     scores = nodes.withColumn("score", F.lit(even_share))
     for iteration in range(1, iterations + 1):
         offers = scores.select(
@@ -61,12 +66,8 @@ def page_rank(
             F.explode(F.sequence(F.lit(0), slices - 1)).alias("slice"),
             (F.col("score") / F.col("strength")).alias("per_weight"),
         )
-        inflow = F.sum(F.col("per_weight") * F.col("weight"))
-        scores = (
-            sliced_arcs.join(offers, ["source", "slice"])
-            .groupBy("node")
-            .agg(*degree, ((1 - damping) * even_share + damping * inflow).alias("score"))
-        )
+        received = arcs.join(F.broadcast(offers) if few_nodes else offers, ["source", "slice"])
+        scores = received.groupBy("node").agg(*degree, new_score)
         if iteration % _ITERATIONS_PER_TABLE == 0:
             scores = materialize(scores)
     return scores.drop("strength")

@@ -1,8 +1,8 @@
 """Joins and unions.
 
-No dimension carries a broadcast hint, because items, customers and till times all grow with the
-business. Spark broadcasts a side that it finds small and shuffles otherwise; adaptive execution
-then splits the partitions of hot keys.
+Items, customers and till times all grow with the business, so a dimension is broadcast only while
+its size is within the session's threshold. Beyond that the join shuffles, and adaptive execution
+splits the partitions of hot keys.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
@@ -12,6 +12,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the estimated size of the rows is within `spark.sql.autoBroadcastJoinThreshold`."""
+    estimate = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return estimate <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def join_star(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
     """Left-join facts to dimensions, given by their key columns, in that order.
 
@@ -33,6 +39,10 @@ def join_for_sums(
     their rows. Pass only the dimension's columns that are needed.
     """
     counted = dimension.groupBy(dimension.columns).agg(F.count("*").alias("_copies"))
+    if fits_broadcast(counted):
+        # Without the hint, adaptive execution weighs the aggregate's true size against the facts'
+        # compressed one, and may choose to broadcast the facts.
+        counted = F.broadcast(counted)
     scaled = {name: F.col(name) * F.coalesce("_copies", F.lit(1)) for name in amounts}
     return facts.join(counted, key, "left").withColumns(scaled).drop("_copies")
 
