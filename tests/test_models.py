@@ -7,7 +7,7 @@ from itertools import islice
 import pandas as pd
 import pytest
 
-from tests.builders import table
+from tests.builders import star, table
 from tests.comparison import assert_same_rows, connect
 from tillbook.models import queries
 from tillbook.models.anomalies import suspicious_lines
@@ -15,6 +15,7 @@ from tillbook.models.categories import classify_items
 from tillbook.models.churn import churn_scores
 from tillbook.models.demand import forecast_units
 from tillbook.models.recommendations import recommend
+from tillbook.models.segments import segment_customers
 from tillbook.plain_sql import statement
 from tillbook.session import small_frame
 from tillbook.sources.parquet import read_tables
@@ -90,6 +91,13 @@ def test_segments_explain_the_spread_and_report_their_means(spark, medium_dir, t
     assert written.to_dict() == pytest.approx(means[means > 0].to_dict())
 
 
+@pytest.mark.parametrize("customers", [["ann"], ["ann", "bob", "bob"]], ids=len)
+def test_equal_profiles_share_a_segment_however_few_they_are(spark, customers):
+    facts, items, _ = star(spark, [(customer, "I1", "T1", 1) for customer in customers]).values()
+    assigned = segment_customers(facts, items).customers
+    assert_same_rows(assigned, [(*customer, 0) for customer in Counter(customers).items()])
+
+
 def test_churn_scores_rank_churners_first_without_seeing_the_outcome(spark, medium_dir):
     scores = queries.customer_churn_scores(spark, medium_dir)
     result = scores.toPandas()

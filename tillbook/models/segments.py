@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.keys import all_present, hash_first
 from tillbook.functions.numbers import sum_or_zero
 from tillbook.sales.star import categorized_lines
-from tillbook.scratch import materialize
+from tillbook.scratch import materialize, materialize_and_measure
 
 # The most widely bought categories get a dimension each in the clustered vectors. If there are
 # more than this many, the others share one.
@@ -40,8 +40,8 @@ def segment_customers(
     )
     by_reach = counts.groupBy("item_category").count().orderBy(F.desc("count"), "item_category")
     categories = [row.item_category for row in by_reach.take(MAX_DIMENSIONS)]
-    profiles = materialize(_profiles(counts, categories))
-    if categories:
+    profiles, customer_count = materialize_and_measure(_profiles(counts, categories), F.count("*"))
+    if customer_count > 1:
         k_means = KMeans(k=segments, maxIter=MAX_ITERATIONS, seed=seed, predictionCol="segment")
         assigned = k_means.fit(profiles).transform(profiles)
     else:
