@@ -54,6 +54,18 @@ def test_each_line_lands_once_across_batches_and_replays(spark, outputs, tmp_pat
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
+def test_a_replay_hands_over_every_row_once_in_several_batches(spark, tmp_path):
+    seen = {}
+
+    def job(stream):
+        return stream.writeStream.foreachBatch(lambda rows, at: seen.update({at: rows.collect()}))
+
+    numbers = spark.range(0, 30, 1, 2)
+    runner.replay(job, numbers, numbers.schema, str(tmp_path))
+    assert list(seen) == [0, 1, 2]
+    assert_same_rows(numbers, sum(seen.values(), []))
+
+
 def test_summary_counts_a_line_and_a_customer_once_across_batches(spark, outputs, tmp_path):
     _, items, times = star(spark, []).values()
     job = partial(jobs.maintain_summary, items=items, times=times, summary=outputs.summary)

@@ -1,6 +1,6 @@
 """The streaming jobs, backfilled from a folder of Parquet tables into a scratch warehouse.
 
-Each table is replayed in several batches, with a stop and a restart between them. The functions
+Each table is replayed in several batches, with a stop and a restart midway. The functions
 return the job's stored output.
 """
 

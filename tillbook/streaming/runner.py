@@ -24,9 +24,12 @@ STATE_SETTINGS = {
 _STARTING = Lock()
 
 
-def read_inbox(spark: SparkSession, inbox: str, schema: StructType) -> DataFrame:
+def read_inbox(
+    spark: SparkSession, inbox: str, schema: StructType, files_per_batch: int | None = None
+) -> DataFrame:
     """Read the files that arrive anywhere under a folder as a stream with a declared schema."""
-    return spark.readStream.schema(schema).parquet(inbox, recursiveFileLookup=True)
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    return spark.readStream.schema(schema).options(**limit).parquet(inbox, recursiveFileLookup=True)
 
 
 def start(
@@ -52,21 +55,30 @@ def start(
 
 
 def replay(
-    job: StreamingJob, rows: DataFrame, schema: StructType, folder: str, deliveries: int = 3
+    job: StreamingJob, rows: DataFrame, schema: StructType, folder: str, batches: int = 3
 ) -> None:
     """Backfill a job's output from a stored table, using a new folder for inbox and checkpoint.
 
-    The rows are dealt out over several deliveries. The job stops after each one and resumes from
-    its checkpoint for the next, as it does when a scheduler runs it.
+    The rows are dealt out over several batches. The job stops after the first and resumes from its
+    checkpoint for the others, as it does between two scheduled runs.
     """
     spark = rows.sparkSession
-    waiting, inbox = f"{folder}/waiting", f"{folder}/inbox"
-    dealt = rows.withColumn("delivery", F.pmod(F.monotonically_increasing_id(), F.lit(deliveries)))
-    dealt.write.partitionBy("delivery").parquet(waiting)
+    waiting, inbox, checkpoint = (f"{folder}/{name}" for name in ("waiting", "inbox", "checkpoint"))
+    dealt = rows.withColumn("batch", F.pmod(F.monotonically_increasing_id(), F.lit(batches)))
+    dealt.write.partitionBy("batch").parquet(waiting)
+    deliveries = [name for name in files.child_names(spark, waiting) if name.startswith("batch=")]
+    if not deliveries:
+        return
+
+    # A batch has one file per split of the table. Every state partition costs a checkpoint file
+    # per batch, so a table of few splits gets fewer partitions than there are cores.
+    first_batch = files.child_names(spark, f"{waiting}/{deliveries[0]}")
+    splits = sum(name.endswith(".parquet") for name in first_batch)
+    partitions = min(2 * splits, spark.sparkContext.defaultParallelism)
 
     files.make_folder(spark, inbox)
-    stream = read_inbox(spark, inbox, schema)
-    for name in files.child_names(spark, waiting):
-        if name.startswith("delivery="):
+    stream = read_inbox(spark, inbox, schema, files_per_batch=splits)
+    for wave in (deliveries[:1], deliveries[1:]):
+        for name in wave:
             files.move(spark, f"{waiting}/{name}", f"{inbox}/{name}")
-            start(job, stream, f"{folder}/checkpoint").awaitTermination()
+        start(job, stream, checkpoint, state_partitions=partitions).awaitTermination()
