@@ -1,14 +1,15 @@
 """Exact ranks over a whole table, without sorting it in one task."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.functions.arrays import long_array
 from tillbook.operators.running import sum_before, with_running
 from tillbook.scratch import materialize
-from tillbook.session import small_frame
 
 # Values share a chunk when they lie within about 1/64 of each other, which makes fewer than
 # 6,000 chunks over the whole range of a 64-bit integer.
@@ -26,28 +27,25 @@ class Ranking(NamedTuple):
 def rank_rows(rows: DataFrame, order: Sequence[Column], weight: str) -> Ranking:
     """Add each row's `position`, from 1, and `weight_before`, the weight of the rows ahead of it.
 
-    `order` must have no ties and `weight` must be a whole number. The rows are cut into ranges
-    that are ranked side by side; only one count and one sum per range are collected.
+    Only equal rows may tie in `order`, and `weight` must be a whole number. The rows are cut into
+    ranges that are ranked side by side; only one count and one sum per range are collected.
     """
     # Range bounds come from a sample, so the ranges are stored: a retry must see the same ones.
     ranged = rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
     ranged = materialize(ranged)
 
-    offsets, size, total = [], 0, 0
-    for number, count, amount in sorted(
-        ranged.groupBy("_range").agg(F.count("*"), F.sum(weight)).collect()
-    ):
-        offsets.append((number, size, total))
-        size += count
-        total += amount
-    ahead = small_frame(rows.sparkSession, offsets, "_range int, _rows long, _weight long")
+    totals = ranged.groupBy("_range").agg(F.count("*"), F.sum(weight)).collect()
+    by_range = {number: (count, amount) for number, count, amount in totals}
+    ranges = [by_range.get(number, (0, 0)) for number in range(max(by_range, default=0) + 1)]
+    *rows_ahead, size = accumulate((count for count, _ in ranges), initial=0)
+    *weight_ahead, total = accumulate((amount for _, amount in ranges), initial=0)
 
     in_range = Window.partitionBy("_range").orderBy(*order)
-    so_far = in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = ranged.join(ahead, "_range").select(
+    so_far = F.sum(weight).over(in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ranked = ranged.repartitionById(len(ranges), "_range").select(
         *rows.columns,
-        (F.col("_rows") + F.row_number().over(in_range)).alias("position"),
-        (F.col("_weight") + F.sum(weight).over(so_far) - F.col(weight)).alias("weight_before"),
+        (long_array(rows_ahead)[F.col("_range")] + F.row_number().over(in_range)).alias("position"),
+        (long_array(weight_ahead)[F.col("_range")] + so_far - F.col(weight)).alias("weight_before"),
     )
     return Ranking(ranked, size, total)
 
