@@ -3,12 +3,60 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.llm.line_dedup import dedup_lines
 from tillbook.llm.mixing import plan_mix
+from tillbook.llm.near_dedup import Similarity, near_duplicates
+from tillbook.llm.neighbours import build_index, search
 from tillbook.llm.secret_scan import RULES, scan_secrets, span_list
+from tillbook.llm.segmentation import load_vocabulary, sample_segmentations
 from tillbook.llm.sharding import shard_documents
+from tillbook.llm.toxicity import THRESHOLD, score_toxicity, train_toxicity
 from tillbook.sources.parquet import read_table
 
 SHARDS = 8
+NEIGHBOURS = 10
+QUERY_ID_STEP = 100
+
+
+def is_held_out() -> Column:
+    """Whether a document is in the third whose labels are kept for evaluation."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that a model may learn from."""
+    return read_table(spark, data_dir, "labels").where(~is_held_out())
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that has not seen the held-out labels."""
+    docs = read_table(spark, data_dir, "documents")
+    scores = score_toxicity(docs, train_toxicity(docs, training_labels(spark, data_dir)))
+    predicted = (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
+    return scores.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text without the lines that an earlier line matches up to one edit."""
+    return dedup_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group under a Jaccard index of 0.85 on three-word shingles."""
+    docs = read_table(spark, data_dir, "documents")
+    return near_duplicates(docs, Similarity(words_per_shingle=3, percent=85))
+
+
+def sampled_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct random SentencePiece encodings of each document, each checked by decoding it."""
+    return sample_segmentations(read_table(spark, data_dir, "documents"), load_vocabulary())
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest embeddings of each one whose id is divisible by 100."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    queries = embeddings.where(F.col("vec_id") % QUERY_ID_STEP == 0)
+    return search(build_index(embeddings, NEIGHBOURS), queries, NEIGHBOURS)
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
