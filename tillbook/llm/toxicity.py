@@ -26,11 +26,11 @@ DIMENSIONS = 8
 _SLICE_BYTES = 4_000_000
 _CONTRAST = np.array([-1, 1], np.float32)
 _PHASES = (24, 56)
-_EMBEDDING_RATE, _SOFTMAX_RATE, _BIAS_RATE, _MOMENTUM = 0.2, 0.01, 1.0, 0.8
+_EMBEDDING_RATE, _SOFTMAX_RATE, _BIAS_RATE, _MOMENTUM = 0.1, 0.01, 1.0, 0.8
 # A window averages some 20 n-grams per word; embeddings move in units that make up for that.
 _EMBEDDING_UNIT = 20 * WINDOW_WORDS
 # What a unit of evidence costs, in documents' worth of loss. It keeps accidental n-grams at zero.
-_SPARSITY = 0.3
+_SPARSITY = 0.03
 
 
 @dataclass(frozen=True)
