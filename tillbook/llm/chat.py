@@ -122,12 +122,12 @@ def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> Data
         "seq", F.array_position(F.lit(list(EVENT_KINDS)), kind), "role", "text"
     )
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    numbered = log.repartition("conv_id", "part").withColumns(
-        {
-            "step": F.row_number().over(in_order),
-            "place": F.count_if(kind == "message").over(so_far),
-            "redelivered": F.isnotnull("seq") & event.eqNullSafe(F.lag(event).over(in_order)),
-        }
+    redelivered = F.isnotnull("seq") & event.eqNullSafe(F.lag(event).over(in_order))
+    numbered = (
+        log.repartition("conv_id", "part")
+        .withColumns({"step": F.row_number().over(in_order), "redelivered": redelivered})
+        .where(~F.col("redelivered"))
+        .withColumn("place", F.count_if(kind == "message").over(so_far))
     )
 
     # Only the last event that set the text, and the deltas after it, reach the aggregate.
@@ -137,7 +137,7 @@ def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> Data
             "restart": F.max(F.when(kind != "delta", F.col("step")).otherwise(0)).over(message),
             "role": F.min_by("role", "step").over(message),
         }
-    ).where((F.col("step") == F.col("restart")) | F.expr("step > restart AND NOT redelivered"))
+    ).where(F.col("step") >= F.col("restart"))
     pieces = F.sort_array(F.collect_list(F.struct("step", "text")))
     return (
         current.groupBy(*turn_key, "place", "role")
