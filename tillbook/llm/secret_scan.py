@@ -101,10 +101,12 @@ def _scan(document: str, rules: Sequence[Rule], unwrapped_chars: int) -> dict:
             if allowance < 0:
                 break
 
-    secrets = [
-        {"kind": rules[number].kind, "start": start, "end": end, "layers": layers}
-        for (start, number, end), layers in sorted(found.items())
-    ]
+    # A wrapped finding that lies within an earlier one of its kind says nothing new.
+    secrets, covered_to = [], [0] * len(rules)
+    for (start, number, end), layers in sorted(found.items()):
+        if not layers or end > covered_to[number]:
+            secrets.append((rules[number].kind, start, end, layers))
+            covered_to[number] = max(end, covered_to[number])
     return {"secrets": secrets, "complete": allowance >= 0}
 
 
