@@ -63,8 +63,10 @@ def snapshot_changes(snapshots: DataFrame) -> DataFrame:
 
     changed_columns = F.concat_ws(",", *(F.when(is_set(name), name) for name in attributes))
     change = F.when(~is_set("earlier"), "added").when(~is_set("later"), "removed")
+    ever_changed = F.exists(F.array(*attributes), lambda mask: mask != 0)
     return (
-        items.join(F.broadcast(comparisons), "block")
+        items.where(ever_changed)
+        .join(F.broadcast(comparisons), "block")
         .where(changed_columns != "")
         .select(
             "run_date",

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.keys import all_present
 from tillbook.functions.text import clean_category, fold_ascii
 from tillbook.operators.joins import join_on_group
+from tillbook.scratch import materialize
 
 HELD_OUT_KEY_ENDINGS = ("0", "5")
 # Occurrences in other categories that every word is assumed to have, so rare words stay modest.
@@ -30,7 +31,7 @@ def classify_items(items: DataFrame) -> DataFrame:
         .otherwise("train")
     )
     known_category = F.nullif(clean_category("desc"), F.lit("")).alias("known_category")
-    rows = (
+    rows = materialize(
         items.where(all_present("item_key", "item_name"))
         .select("item_key", "item_name", known_category)
         .distinct()

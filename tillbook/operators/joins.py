@@ -11,11 +11,17 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_ROWS = 500_000
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the estimated size of the rows is within `spark.sql.autoBroadcastJoinThreshold`."""
+    """Whether the rows are within `spark.sql.autoBroadcastJoinThreshold` and `MAX_BROADCAST_ROWS`.
+
+    Spark estimates the size of compressed files, which alone could hide millions of rows.
+    """
     estimate = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return estimate <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    is_small = estimate <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return is_small and rows.count() <= MAX_BROADCAST_ROWS
 
 
 def join_star(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
@@ -29,6 +35,13 @@ def join_star(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFram
     return facts
 
 
+def fold_copies(dimension: DataFrame) -> DataFrame:
+    """One of each set of equal rows, with their number. `join_for_sums` takes this as it is."""
+    if "_copies" in dimension.columns:
+        return dimension
+    return dimension.groupBy(dimension.columns).agg(F.count("*").alias("_copies"))
+
+
 def join_for_sums(
     facts: DataFrame, dimension: DataFrame, key: str, amounts: Iterable[str]
 ) -> DataFrame:
@@ -38,8 +51,8 @@ def join_for_sums(
     are folded into a count first, so a key that is hot on both sides does not yield every pair of
     their rows. Pass only the dimension's columns that are needed.
     """
-    counted = dimension.groupBy(dimension.columns).agg(F.count("*").alias("_copies"))
-    if fits_broadcast(counted):
+    counted = fold_copies(dimension)
+    if fits_broadcast(dimension):
         # Without the hint, adaptive execution weighs the aggregate's true size against the facts'
         # compressed one, and may choose to broadcast the facts.
         counted = F.broadcast(counted)

@@ -24,28 +24,29 @@ class Ranking(NamedTuple):
     total: int
 
 
-def rank_rows(rows: DataFrame, order: Sequence[Column], weight: str) -> Ranking:
+def rank_rows(rows: DataFrame, order: Sequence[Column], weight: str | None = None) -> Ranking:
     """Add each row's `position`, from 1, and `weight_before`, the weight of the rows ahead of it.
 
-    Only equal rows may tie in `order`, and `weight` must be a whole number. The rows are cut into
-    ranges that are ranked side by side; only one count and one sum per range are collected.
+    Only equal rows may tie in `order`. Weights are whole numbers, 1 by default. The rows are cut
+    into ranges that are ranked side by side; only one count and one sum per range are collected.
     """
+    weights = F.col(weight) if weight else F.lit(1)
     # Range bounds come from a sample, so the ranges are stored: a retry must see the same ones.
     ranged = rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
     ranged = materialize(ranged)
 
-    totals = ranged.groupBy("_range").agg(F.count("*"), F.sum(weight)).collect()
+    totals = ranged.groupBy("_range").agg(F.count("*"), F.sum(weights)).collect()
     by_range = {number: (count, amount) for number, count, amount in totals}
     ranges = [by_range.get(number, (0, 0)) for number in range(max(by_range, default=0) + 1)]
     *rows_ahead, size = accumulate((count for count, _ in ranges), initial=0)
     *weight_ahead, total = accumulate((amount for _, amount in ranges), initial=0)
 
     in_range = Window.partitionBy("_range").orderBy(*order)
-    so_far = F.sum(weight).over(in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    so_far = F.sum(weights).over(in_range.rowsBetween(Window.unboundedPreceding, 0))
     ranked = ranged.repartitionById(len(ranges), "_range").select(
         *rows.columns,
         (long_array(rows_ahead)[F.col("_range")] + F.row_number().over(in_range)).alias("position"),
-        (long_array(weight_ahead)[F.col("_range")] + so_far - F.col(weight)).alias("weight_before"),
+        (long_array(weight_ahead)[F.col("_range")] + so_far - weights).alias("weight_before"),
     )
     return Ranking(ranked, size, total)
 

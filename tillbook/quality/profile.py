@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from tillbook.operators.joins import union_all
-from tillbook.session import small_frame
+from tillbook.session import shuffle_partitions, small_frame
 
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -61,9 +61,9 @@ def heavy_values(rows: DataFrame, columns: Sequence[str], min_share: float = 0.0
     which cannot miss such a value but may name others. A second pass counts just those
     candidates. Neither shuffles the table, and memory does not grow with the number of values.
     """
-    # One task merges all sets of counters, so there should be one per core and not one per split.
-    per_core = rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
-    candidates = per_core.freqItems(list(columns), min_share / 2).first()
+    # One task merges all sets of counters, so their number must not grow with the splits.
+    narrowed = rows.coalesce(shuffle_partitions(rows.sparkSession))
+    candidates = narrowed.freqItems(list(columns), min_share / 2).first()
     # Other values fold into null, so that each column's counts still add up to all rows.
     folded = rows.select(
         [

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from tillbook.session import temporary_settings
+from tillbook.session import shuffle_partitions, temporary_settings
 from tillbook.sources import files
 
 StreamingJob = Callable[[DataFrame], DataStreamWriter]
@@ -42,10 +42,11 @@ def start(
     """Start a job, or resume it from its checkpoint, which must lie on shared storage.
 
     It works through what has arrived and stops, unless `every` names an interval such as
-    '1 minute'. Its first start fixes the number of state partitions, one per core by default.
+    '1 minute'. Its first start fixes the number of state partitions for good. The default is the
+    session's shuffle partitions, which does not depend on how many executors are up just then.
     """
     spark = stream.sparkSession
-    partitions = state_partitions or spark.sparkContext.defaultParallelism
+    partitions = state_partitions or shuffle_partitions(spark)
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = job(stream).option("checkpointLocation", checkpoint).trigger(**trigger)
     settings = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)}
@@ -71,10 +72,10 @@ def replay(
         return
 
     # A batch has one file per split of the table. Every state partition costs a checkpoint file
-    # per batch, so a table of few splits gets fewer partitions than there are cores.
+    # per batch, so a table of few splits gets few partitions.
     first_batch = files.child_names(spark, f"{waiting}/{deliveries[0]}")
     splits = sum(name.endswith(".parquet") for name in first_batch)
-    partitions = min(2 * splits, spark.sparkContext.defaultParallelism)
+    partitions = min(2 * splits, shuffle_partitions(spark))
 
     files.make_folder(spark, inbox)
     stream = read_inbox(spark, inbox, schema, files_per_batch=splits)
