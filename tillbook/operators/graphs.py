@@ -13,19 +13,17 @@ _ITERATIONS_PER_TABLE = 5
 def component_roots(edges: DataFrame) -> DataFrame:
     """Each `node` with the `root`, or least node, of its component. Roots themselves are left out.
 
-    Alternates the large-star and small-star steps of Kiveris et al. (2014) until no edge moves.
-    Chains about halve each time, the edges never grow in number, and no node's neighbours are
-    ever gathered in one place.
+    Alternates the large-star and small-star steps of Kiveris et al. (2014) until only stars are
+    left. Chains about halve each time, the edges never grow in number, and no node's neighbours
+    are ever gathered in one place.
     """
     links = edges.where(F.col("a") != F.col("b")).select(
         F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")
     )
-    links, unsettled = materialize_and_measure(links, F.count("*"))
-    while unsettled:
-        links, unsettled = materialize_and_measure(
-            _small_star(_large_star(links)), F.count_if("moved")
-        )
-    return links.select("node", "root")
+    links = materialize(links)
+    while not _are_stars(links):
+        links = materialize(_small_star(_large_star(links)))
+    return links
 
 
 def page_rank(
@@ -73,6 +71,13 @@ def page_rank(
     return scores.drop("strength")
 
 
+def _are_stars(links: DataFrame) -> bool:
+    """Whether each node that has a lower neighbour has no other link. This takes one shuffle."""
+    ends = links.select(F.posexplode(F.array("node", "root")).alias("side", "end"))
+    per_end = ends.groupBy("end").agg(F.min("side").alias("side"), F.count("*").alias("links"))
+    return per_end.where("side = 0 AND links > 1").count() == 0
+
+
 def _lowest_neighbours(links: DataFrame) -> DataFrame:
     return links.groupBy("node").agg(F.min("root").alias("lowest"))
 
@@ -81,7 +86,7 @@ def _large_star(links: DataFrame) -> DataFrame:
     """Move the lower end of each link on to that end's own lowest neighbour."""
     onward = _lowest_neighbours(links).withColumnRenamed("node", "root")
     return join_on_group(links, onward, ["root"]).select(
-        "node", F.coalesce("lowest", "root").alias("root"), F.isnotnull("lowest").alias("moved")
+        "node", F.coalesce("lowest", "root").alias("root")
     )
 
 
@@ -90,9 +95,9 @@ def _small_star(links: DataFrame) -> DataFrame:
     displaced = F.col("root") != F.col("lowest")
     return (
         join_on_group(links, _lowest_neighbours(links), ["node"])
-        .groupBy(
+        .select(
             F.when(displaced, F.col("root")).otherwise(F.col("node")).alias("node"),
             F.col("lowest").alias("root"),
         )
-        .agg(F.bool_or(F.col("moved") | displaced).alias("moved"))
+        .distinct()
     )
