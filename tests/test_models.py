@@ -98,6 +98,24 @@ def test_equal_profiles_share_a_segment_however_few_they_are(spark, customers):
     assert_same_rows(assigned, [(*customer, 0) for customer in Counter(customers).items()])
 
 
+def shoppers(spark, baskets):
+    """The segment of each customer who buys once from each of some numbered categories."""
+    bought = [(name, str(number)) for name, numbers in baskets.items() for number in numbers]
+    facts = table(spark, "fct_transactions", "customer_key item_key", bought)
+    items = table(spark, "dim_item", "item_key desc", list({(key, key) for _, key in bought}))
+    return dict(segment_customers(facts, items).customers.drop("row_count").collect())
+
+
+def test_rare_categories_tell_customers_apart_however_many_there_are(spark):
+    baskets = {f"broad {number}": range(256) for number in range(3)}
+    segments = shoppers(spark, baskets | {"ann": [256], "amy": [256], "bob": [257], "bo": [257]})
+    assert segments["ann"] == segments["amy"] != segments["bob"] == segments["bo"]
+
+
+def test_two_customers_over_thirty_categories_get_two_segments(spark):
+    assert sorted(shoppers(spark, {"ann": range(30), "bob": [0]}).values()) == [0, 1]
+
+
 def test_churn_scores_rank_churners_first_without_seeing_the_outcome(spark, medium_dir):
     scores = queries.customer_churn_scores(spark, medium_dir)
     result = scores.toPandas()
@@ -142,6 +160,19 @@ def test_a_customer_who_owns_nearly_everything_gets_what_is_left(spark):
     assert_same_rows(result.drop("score"), [("ann", 1, "I30"), ("ann", 2, "I31")])
 
 
+def test_items_that_never_share_a_basket_are_recommended_by_taste_over_popularity(spark):
+    rows = [
+        (f"{taste} {person}", f"{taste} {item}", f"visit {item}")
+        for taste, people in (("tea", 14), ("toys", 42))
+        for person in range(people)
+        for item in range(14)
+        if item != person % 14
+    ]
+    purchases = table(spark, "fct_transactions", "customer_key item_key time_key", rows)
+    result = recommend(purchases, count=1, tastes=2).where("customer_key LIKE 'tea%'")
+    assert_same_rows(result.drop("score"), [(f"tea {n}", 1, f"tea {n}") for n in range(14)])
+
+
 def test_planted_oddities_are_found_and_lines_that_break_fixed_rules_are_not(spark):
     def line(item, time, quantity, price):
         return item, time, quantity, price, quantity * price

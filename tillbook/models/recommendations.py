@@ -1,31 +1,33 @@
-"""Recommending items that a customer has not bought yet, by item-to-item neighbours.
+"""Recommending items that a customer has not bought yet, by tastes learned from all purchases.
 
-The model keeps each item's closest neighbours, weighted by the baskets they share. An item's
-score for a customer is its mean weight from the items that the customer has bought, plus a term
-that falls with its popularity rank. That term alone orders all unrelated items, so every customer
-gets exactly the best of all candidates without each candidate being scored.
+Items that the same customers buy are clustered into tastes. An item's score for a customer is its
+number of buyers times the customer's appetite for its taste. Within a taste all customers thus
+rank the items alike, so each gets exactly the best of all candidates from the heads of a few
+ranked shelves. The work is linear in the purchases: no pairs of items are listed.
 """
 
 from datetime import date
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.keys import all_present
-from tillbook.functions.numbers import sum_or_zero
+from tillbook.models.clustering import with_cluster
 from tillbook.operators.joins import join_on_group, union_all
-from tillbook.operators.pairs import Groups
 from tillbook.operators.ranking import rank_rows
-from tillbook.sales.star import BASKET_KEY, sale_dates
-from tillbook.scratch import materialize
-from tillbook.session import run_concurrently
+from tillbook.sales.star import sale_dates
+from tillbook.scratch import materialize, materialize_and_measure
+from tillbook.session import run_concurrently, shuffle_partitions
 
-NEIGHBOURS = 10
-MIN_SHARED_BASKETS = 2
-POPULARITY_WEIGHT = 0.1
-# Weights are kept in billionths: whole numbers sum alike in any order, so ties are reproducible.
-_WEIGHT_SCALE = 1_000_000_000
-_RANKS_PER_ARRAY = 10_000
+TASTES = 24
+# Every customer is credited with this many purchases of average taste.
+PRIOR_PURCHASES = 10
+
+_AXES = [f"axis_{number}" for number in range(16)]
+_DIFFUSION_STEPS = 3
+_PLACES_PER_CHUNK = 10_000
+_ALL_TASTES = -1
 
 
 def purchases_before(facts: DataFrame, times: DataFrame, cutoff: date) -> DataFrame:
@@ -35,71 +37,117 @@ def purchases_before(facts: DataFrame, times: DataFrame, cutoff: date) -> DataFr
     return join_on_group(facts.where(is_purchase), earlier.distinct(), ["time_key"], "left_semi")
 
 
-def recommend(purchases: DataFrame, count: int = 10) -> DataFrame:
+def recommend(purchases: DataFrame, count: int = 10, tastes: int = TASTES) -> DataFrame:
     """Each customer's `count` best items among those that only others have bought."""
-    (owned, customers, ranks), pairs = run_concurrently(
-        purchases.sparkSession,
-        lambda: _ownership(purchases),
-        lambda: materialize(Groups.of(purchases, BASKET_KEY, "item_key").pairs(MIN_SHARED_BASKETS)),
-    )
-    holdings = owned.join(customers, "customer_key")
-    related = holdings.join(_neighbours(pairs, ranks), "item_key").select(
-        "customer", "rank", F.floor(F.col("share") / F.col("items") * _WEIGHT_SCALE).alias("weight")
+    holdings, customers, items = _numbered(purchases)
+    item_tastes = materialize(_learn_tastes(holdings, items, tastes))
+    shelves = _shelves(item_tastes)
+    offers = wanted_places(_appetites(holdings, item_tastes, customers, shelves), count)
+    offers = offers.join(shelves.drop("taste"), "place").select(
+        "customer", "item", (F.col("appetite") * F.col("buyers")).alias("score")
     )
-    excluded = holdings.join(ranks, "item_key").select("customer", "rank", F.lit(1).alias("owned"))
-    evidence = union_all([related, _most_popular(customers, count), excluded], fill_missing=True)
 
-    score = sum_or_zero("weight") / _WEIGHT_SCALE + POPULARITY_WEIGHT / F.col("rank")
-    best_first = Window.partitionBy("customer").orderBy(F.desc("score"), "rank")
+    best_first = Window.partitionBy("customer").orderBy(F.desc("score"), "item")
     return (
-        evidence.groupBy("customer", "rank")
-        .agg(score.alias("score"), F.max("owned").alias("owned"))
+        union_all([offers, holdings.withColumn("owned", F.lit(True))], fill_missing=True)
+        .groupBy("customer", "item")
+        .agg(F.max("score").alias("score"), F.max("owned").alias("owned"))
         .where(F.isnull("owned"))
         .withColumn("position", F.row_number().over(best_first))
         .where(F.col("position") <= count)
         .join(customers, "customer")
-        .join(ranks, "rank")
+        .join(items, "item")
         .select("customer_key", "position", "item_key", "score")
     )
 
 
-def _ownership(purchases: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Who has bought what, each customer's number of `items`, and each item's popularity `rank`.
-
-    The rank and a `customer` number stand in for the text keys in the large shuffle.
-    """
+def _numbered(purchases: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Who has bought what, by numbers: any for a `customer`, its popularity rank for an `item`."""
     owned = materialize(purchases.select("customer_key", "item_key").distinct())
-    customers = owned.groupBy("customer_key").agg(F.count("*").alias("items"))
-    buyers = owned.groupBy("item_key").count()
-    popularity = rank_rows(buyers, [F.desc("count"), F.asc("item_key")], weight="count").rows
-    return (
-        owned,
-        materialize(customers.withColumn("customer", F.monotonically_increasing_id())),
-        materialize(popularity.select("item_key", F.col("position").alias("rank"))),
-    )
 
+    def customers() -> DataFrame:
+        counts = owned.groupBy("customer_key").agg(F.count("*").alias("bought"))
+        return materialize(counts.withColumn("customer", F.monotonically_increasing_id()))
 
-def _neighbours(pairs: DataFrame, ranks: DataFrame) -> DataFrame:
-    """Each item's closest neighbours, known by their `rank`, with shares that sum to 1."""
-    arcs = pairs.union(pairs.select("b", "a", "shared")).join(ranks.toDF("b", "rank"), "b")
-    in_item = Window.partitionBy("a")
-    closeness = F.row_number().over(in_item.orderBy(F.desc("shared"), "rank"))
-    share = F.col("shared") / F.sum("shared").over(in_item)
-    return materialize(
-        arcs.withColumn("closeness", closeness)
-        .where(F.col("closeness") <= NEIGHBOURS)
-        .select(F.col("a").alias("item_key"), "rank", share.alias("share"))
+    def items() -> DataFrame:
+        counts = owned.groupBy("item_key").agg(F.count("*").alias("buyers"))
+        ranked = rank_rows(counts, [F.desc("buyers"), F.asc("item_key")], "buyers").rows
+        return materialize(ranked.select("item_key", F.col("position").alias("item"), "buyers"))
+
+    who, what = run_concurrently(purchases.sparkSession, customers, items)
+    holdings = owned.join(who, "customer_key").join(what, "item_key")
+    return materialize(holdings.select("customer", "item")), who, what
+
+
+def _learn_tastes(holdings: DataFrame, items: DataFrame, tastes: int) -> DataFrame:
+    """Each `item` with its `buyers` and its `taste`.
+
+    Items start at random points, and move a few times to the mean of what else their buyers have
+    bought. That draws the items of one taste together, and k-means then groups the directions.
+    """
+    buyers = F.col("buyers")
+    noise = [(F.hash("item", F.lit(axis)) / 2**31 / F.sqrt(buyers)).alias(axis) for axis in _AXES]
+    points = items.select("item", "buyers", *noise)
+    for _ in range(_DIFFUSION_STEPS):
+        by_customer = (
+            holdings.join(points, "item")
+            .groupBy("customer")
+            .agg((1 / F.count("*")).alias("own_share"), *(F.avg(a).alias(a) for a in _AXES))
+        )
+        by_item = (
+            join_on_group(holdings, by_customer, ["customer"], "inner")
+            .groupBy("item")
+            .agg(F.struct(*(F.avg(a).alias(a) for a in ["own_share", *_AXES])).alias("mean"))
+        )
+        mean = F.col("mean")
+        moved = [(mean[axis] - mean.own_share * F.col(axis)).alias(axis) for axis in _AXES]
+        points, centre = materialize_and_measure(
+            by_item.join(points, "item").select("item", "buyers", *moved),
+            F.array(*(F.zeroifnull(F.sum(buyers * F.col(a)) / F.sum(buyers)) for a in _AXES)),
+        )
+        points = points.withColumns({a: F.col(a) - c for a, c in zip(_AXES, centre, strict=True)})
+
+    length = F.sqrt(sum(F.col(axis) * F.col(axis) for axis in _AXES))
+    direction = F.array(*(F.zeroifnull(F.try_divide(axis, length)) for axis in _AXES))
+    features = points.select("item", "buyers", array_to_vector(direction).alias("features"))
+    return with_cluster(features, "taste", tastes, weight="buyers").drop("features")
+
+
+def _shelves(item_tastes: DataFrame) -> DataFrame:
+    """All items by popularity and then those of each taste, at consecutive `place`s from 1."""
+    ranking = rank_rows(item_tastes, [F.col("taste"), F.col("item")], "buyers")
+    by_taste = ranking.rows.withColumn("place", F.col("position") + ranking.size)
+    overall = item_tastes.withColumns({"taste": F.lit(_ALL_TASTES), "place": F.col("item")})
+    return materialize(overall.unionByName(by_taste.select(overall.columns)))
+
+
+def _appetites(
+    holdings: DataFrame, item_tastes: DataFrame, customers: DataFrame, shelves: DataFrame
+) -> DataFrame:
+    """For each shelf that a customer has `bought` from, its ends and their `appetite` for it."""
+    extents, total = materialize_and_measure(
+        shelves.groupBy("taste").agg(
+            F.min("place").alias("first"), F.max("place").alias("last"), F.sum("buyers").alias("n")
+        ),
+        F.coalesce(F.max("n"), F.lit(1)),
     )
+    by_taste = holdings.join(item_tastes, "item").groupBy("customer", "taste").count()
+    overall = customers.select("customer", F.lit(_ALL_TASTES).alias("taste"), "bought")
+    shown = F.when(F.col("taste") != _ALL_TASTES, F.col("bought") / F.col("n")).otherwise(0)
+    bought = overall.union(by_taste).join(F.broadcast(extents), "taste")
+    return bought.withColumn("appetite", shown + PRIOR_PURCHASES / total)
 
 
-def _most_popular(customers: DataFrame, count: int) -> DataFrame:
-    """The first k + `count` ranks for a customer who owns k items, so that `count` are new.
+def wanted_places(appetites: DataFrame, count: int) -> DataFrame:
+    """The first k + `count` places of a shelf from which k items are owned, so `count` are new.
 
-    Ranks past the last item score below all real ones, and match no item in the end.
+    The chunks are shuffled before they are expanded, so a catch-all account spreads over tasks.
     """
-    depth, start = F.col("items") + count, F.col("start")
-    stop = F.least(start + _RANKS_PER_ARRAY - 1, depth)
-    starts = F.sequence(F.lit(1), depth, F.lit(_RANKS_PER_ARRAY))
-    return customers.withColumn("start", F.explode(starts)).select(
-        "customer", F.explode(F.sequence(start, stop)).alias("rank")
+    last, start = F.least("last", F.col("first") + F.col("bought") + count - 1), F.col("start")
+    places = F.sequence(start, F.least(start + _PLACES_PER_CHUNK - 1, last))
+    starts = F.sequence("first", last, F.lit(_PLACES_PER_CHUNK))
+    return (
+        appetites.withColumn("start", F.explode(starts))
+        .repartition(shuffle_partitions(appetites.sparkSession), "customer", "start")
+        .select("customer", "appetite", F.explode(places).alias("place"))
     )

@@ -2,20 +2,14 @@
 
 from typing import NamedTuple
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.keys import all_present, hash_first
-from tillbook.functions.numbers import sum_or_zero
+from tillbook.models.clustering import sparse_vector, with_cluster
+from tillbook.operators.ranking import rank_rows
 from tillbook.sales.star import categorized_lines
-from tillbook.scratch import materialize, materialize_and_measure
-
-# The most widely bought categories get a dimension each in the clustered vectors. If there are
-# more than this many, the others share one.
-MAX_DIMENSIONS = 256
-MAX_ITERATIONS = 10
+from tillbook.scratch import materialize
 
 
 class Segmentation(NamedTuple):
@@ -38,35 +32,25 @@ def segment_customers(
         .groupBy("customer_key", "item_category")
         .agg(F.sum("line_count").alias("count"))
     )
-    by_reach = counts.groupBy("item_category").count().orderBy(F.desc("count"), "item_category")
-    categories = [row.item_category for row in by_reach.take(MAX_DIMENSIONS)]
-    profiles, customer_count = materialize_and_measure(_profiles(counts, categories), F.count("*"))
-    if customer_count > 1:
-        k_means = KMeans(k=segments, maxIter=MAX_ITERATIONS, seed=seed, predictionCol="segment")
-        assigned = k_means.fit(profiles).transform(profiles)
-    else:
-        assigned = profiles.withColumn("segment", F.lit(0))
+    assigned = with_cluster(_profiles(counts), "segment", segments, seed=seed)
     customers = assigned.select("customer_key", "row_count", "segment")
     return Segmentation(customers, _mean_profiles(counts, customers))
 
 
-def _profiles(counts: DataFrame, categories: list[str]) -> DataFrame:
-    dimension, count = F.col("dimension"), F.col("count")
-    position = F.array_position(F.lit(categories).cast("array<string>"), F.col("item_category"))
-    own_dimensions = F.collect_list(F.when(dimension > 0, F.struct(dimension, count)))
-    shared_dimension = F.create_map(F.lit(0), sum_or_zero(F.when(dimension == 0, count)))
-    shares = F.transform(
-        F.sequence(F.lit(0), F.lit(len(categories))),
-        lambda number: F.zeroifnull(F.try_element_at("lines", number)) / F.col("row_count"),
-    )
+def _profiles(counts: DataFrame) -> DataFrame:
+    """Each customer's shares as a sparse vector, in which every category has a dimension."""
+    categories = rank_rows(counts.select("item_category").distinct(), [F.col("item_category")])
+    dimensions = categories.rows.select("item_category", (F.col("position") - 1).alias("dimension"))
+    shares = F.transform("cells.count", lambda count: count / F.col("row_count"))
     return (
-        counts.withColumn("dimension", position.cast("int"))
+        counts.join(dimensions, "item_category")
         .groupBy(hash_first("customer_key"))
         .agg(
-            F.sum(count).alias("row_count"),
-            F.map_concat(F.map_from_entries(own_dimensions), shared_dimension).alias("lines"),
+            F.sum("count").alias("row_count"),
+            F.sort_array(F.collect_list(F.struct("dimension", "count"))).alias("cells"),
         )
-        .select("customer_key", "row_count", array_to_vector(shares).alias("features"))
+        .withColumn("features", sparse_vector(categories.size, F.col("cells.dimension"), shares))
+        .select("customer_key", "row_count", "features")
     )
 
 
