@@ -3,35 +3,45 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.keys import hash_first
-from tillbook.functions.numbers import sum_or_zero
-from tillbook.sales.star import customer_activity
+from tillbook.functions.keys import all_present, hash_first
+from tillbook.operators.joins import join_on_group
+from tillbook.sales.star import sale_dates
+
+_HOLDING = ["customer_key", "item_key"]
 
 
 def trace_returns(facts: DataFrame, times: DataFrame) -> DataFrame:
     """One row per customer, item and day with a return, beside what that customer had bought.
 
-    `last_bought_on` is the latest purchase of the item up to that day. `units_held` is all units
-    bought minus all returned by the end of it; below zero, more came back than was sold. A window
-    holds one row per day, even for the walk-in account and the best-selling item.
+    Every returned unit is listed once. A fact has one date, the earliest of its `time_key`. In
+    doubt the customer is right: undated purchases come before all else, and undated returns after.
+    `last_bought_on` is the latest purchase up to the return, and `units_held` all units bought
+    minus all returned by then. The `status` is 'covered', 'unmatched' if more came back than was
+    sold, or 'untraceable' without a customer or item.
+
+    A window holds two rows per day at most, even for the walk-in account and the best seller.
     """
-    quantity, day = F.col("quantity").cast("long"), F.col("transaction_date")
-    so_far = Window.partitionBy(hash_first("customer_key", "item_key")).orderBy(day)
+    quantity, day, is_return = F.col("quantity"), F.col("transaction_date"), F.col("is_return")
+    traceable = all_present(*_HOLDING)
+    returns = facts.where(quantity < 0)
+    purchases = facts.where(quantity > 0).join(returns.select(_HOLDING), _HOLDING, "left_semi")
+    dates = sale_dates(times).where(F.isnotnull("time_key")).groupBy("time_key")
+    dates = dates.agg(F.min(day).alias("transaction_date"))
+
+    so_far = Window.partitionBy(hash_first(*_HOLDING)).orderBy(is_return & day.isNull(), day)
+    held = F.when(traceable, F.sum("units").over(so_far))
+    status = F.when(~traceable, "untraceable").when(F.col("units_held") < 0, "unmatched")
     return (
-        customer_activity(facts, times)
-        .where(F.isnotnull("item_key") & (quantity != 0))
-        .groupBy("customer_key", "item_key", day)
-        .agg(
-            sum_or_zero(F.when(quantity > 0, quantity)).alias("bought"),
-            sum_or_zero(F.when(quantity < 0, -quantity)).alias("units_returned"),
-        )
+        join_on_group(returns.unionByName(purchases), dates, ["time_key"])
+        .groupBy(*_HOLDING, day, (quantity < 0).alias("is_return"))
+        .agg(F.sum(quantity).alias("units"))
         .select(
-            "customer_key",
-            "item_key",
+            *_HOLDING,
             day.alias("returned_on"),
-            "units_returned",
-            F.max(F.when(F.col("bought") > 0, day)).over(so_far).alias("last_bought_on"),
-            F.sum(F.col("bought") - F.col("units_returned")).over(so_far).alias("units_held"),
+            (-F.col("units")).alias("units_returned"),
+            F.max(F.when(~is_return, day)).over(so_far).alias("last_bought_on"),
+            held.alias("units_held"),
         )
         .where(F.col("units_returned") > 0)
+        .withColumn("status", status.otherwise("covered"))
     )
