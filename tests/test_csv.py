@@ -77,6 +77,7 @@ def test_one_bad_record_rejects_its_file_and_no_other(spark, warehouse):
             ("dim_store", "header.csv", 0, 0, 0, 0, 0, 0),
         ],
     )
+    restore_records(records, warehouse)
     restored = {
         "dim_time": [("T1", "", 9, 1, None, 5, "Q2", 2023)] * 2,
         "dim_payment": [("P1", "cash", "None")],
@@ -104,3 +105,18 @@ def test_a_bad_backup_file_adds_no_row_and_stops_no_other_table(warehouse, tmp_p
         restore_files(backups, warehouse)
     assert warehouse.source_table("dim_payment").read().count() == 0
     assert_same_rows(warehouse.source_table("dim_store").read(), [("S1", "", None, "a, b")])
+
+    (tmp_path / "dim_payment").write_text(f"{HEADER}P1,cash,\n")
+    restore_files(backups, warehouse)
+    assert [warehouse.source_table(name).read().count() for name in backups] == [1, 1]
+
+
+@pytest.mark.parametrize("number", ["1f", "1e99"])
+def test_a_malformed_number_rejects_its_file_on_both_paths(spark, warehouse, tmp_path, number):
+    record = f"I1,,,{number},,,"
+    (tmp_path / "dim_item").write_text(f"{HEADER}{record}\n")
+    with pytest.raises(PySparkException, match="unit_price holds a malformed number"):
+        restore_files({"dim_item": str(tmp_path / "dim_item")}, warehouse)
+    rows = [("dim_item", 2, record)]
+    restore_records(table(spark, "csv_records", "table_name record_no raw_text", rows), warehouse)
+    assert warehouse.source_table("dim_item").read().isEmpty()

@@ -1,11 +1,18 @@
-"""Restoring the source tables from CSV backups. A file loads wholly or not at all."""
+"""Restoring the source tables from CSV backups. A file loads wholly or not at all, and only once.
+
+Beside its declared columns, a stored row names the file that it came from. A restore passes over
+the files that its table already holds, so it is safe to repeat.
+"""
 
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tillbook.functions.numbers import sum_or_zero
+from tillbook.operators.joins import join_on_group
 from tillbook.schemas import MAX_TEXT_LENGTH, SOURCE_SCHEMAS
 from tillbook.scratch import materialize
 from tillbook.session import map_concurrently
@@ -17,6 +24,7 @@ from tillbook.sources.csv_records import (
     is_header,
     typed_fields,
 )
+from tillbook.sources.tables import AppendTable
 from tillbook.warehouse import Warehouse
 
 _FILE_KEY = ["table_name", "file_name"]
@@ -33,10 +41,10 @@ def restore_files(
 
     def restore(name: str) -> None:
         table = warehouse.source_table(name)
-        table.create_if_absent()
         rows = read_backup(warehouse.spark, backups[name], table.schema, line_breaks_in_text)
         limited = [column.name for column in table.schema if has_length_limit(column)]
-        table.append(rows.withColumns({name: _within_limit(name) for name in limited}))
+        rows = rows.withColumn("file_name", F.col("_metadata.file_path"))
+        _append_new_files(table, rows.withColumns({name: _within_limit(name) for name in limited}))
 
     map_concurrently(warehouse.spark, restore, backups)
 
@@ -55,13 +63,20 @@ def restore_records(records: DataFrame, warehouse: Warehouse) -> DataFrame:
 
     def restore(name: str) -> None:
         table = warehouse.source_table(name)
-        table.create_if_absent()
-        table.append(accepted.where(F.col("table_name") == name).select(typed_fields(table.schema)))
+        own = accepted.where(F.col("table_name") == name)
+        _append_new_files(table, own.select("file_name", *typed_fields(table.schema)))
 
     map_concurrently(warehouse.spark, restore, SOURCE_SCHEMAS)
     return report
 
 
+def _append_new_files(table: AppendTable, rows: DataFrame) -> None:
+    with_origin = StructType([*table.schema, StructField("file_name", StringType())])
+    traced = replace(table, schema=with_origin)
+    restored = traced.read().select("file_name").distinct()
+    traced.append(join_on_group(rows, restored, ["file_name"], "left_anti"))
+
+
 def _within_limit(name: str) -> Column:
     too_long = F.raise_error(f"{name} holds more than {MAX_TEXT_LENGTH} characters")
     return F.when(F.length(name) > MAX_TEXT_LENGTH, too_long).otherwise(F.col(name))

@@ -1,7 +1,10 @@
 """CSV backup files: a header, then comma-separated fields with RFC 4180 quoting."""
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType, StringType, StructField, StructType
+
+from tillbook.sources.csv_records import is_bad_number
 
 _DIALECT = {
     "header": True,
@@ -13,6 +16,8 @@ _DIALECT = {
 # Spark reads a quoted empty field as null unless null is given some other spelling. This one is a
 # pair of Unicode noncharacters, which are reserved for such internal use.
 _UNUSED_NULL_SPELLING = "\ufdd0\ufdd1"
+# How a backup spells the floats that have no digits.
+_NAMED_FLOATS = ("NaN", "Infinity", "-Infinity")
 
 
 def read_backup(
@@ -25,17 +30,28 @@ def read_backup(
     breaks cannot be split between tasks: switch that off for a single large file, or back the
     table up as many files.
     """
-    return spark.read.csv(
+    texts = spark.read.csv(
         path,
-        schema,
+        StructType([StructField(name, StringType()) for name in schema.names]),
         mode="FAILFAST",
         multiLine=line_breaks_in_text,
         nullValue=_UNUSED_NULL_SPELLING,
         unescapedQuoteHandling="RAISE_ERROR",
         **_DIALECT,
     )
+    return texts.select([_parsed(column).alias(column.name) for column in schema])
 
 
 def write_backup(rows: DataFrame, folder: str) -> None:
     """Write a table to a new folder of CSV files from which `read_backup` restores it exactly."""
     rows.write.csv(folder, **_DIALECT)
+
+
+def _parsed(column: StructField) -> Column:
+    text = F.col(column.name)
+    if column.dataType == StringType():
+        return text
+    is_named = text.isin(*_NAMED_FLOATS) & F.lit(column.dataType == FloatType())
+    is_bad = is_bad_number(text, column.dataType.simpleString()) & ~is_named
+    complaint = F.concat(F.lit(f"{column.name} holds a malformed number: "), text)
+    return F.when(is_bad, F.raise_error(complaint)).otherwise(text.try_cast(column.dataType))

@@ -18,8 +18,10 @@ from tillbook.session import small_frame
 # One RFC 4180 field after its comma. The quantifiers are possessive, which keeps matching linear
 # and off the stack however long the field is.
 _FIELD = r',("(?:[^"]++|"")*+"|[^",]*+)'
-_INTEGER = "[+-]?[0-9]++"
-_DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+_NUMBER_PATTERNS = {
+    "int": "[+-]?[0-9]++",
+    "float": r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?",
+}
 
 HEADER_RECORD_NO = 1
 
@@ -53,8 +55,8 @@ def check_records(records: DataFrame) -> DataFrame:
         F.when(is_header(), None)
         .when(F.isnull("fields"), "quoting")
         .when(F.size("fields") != F.col("width"), "field_count")
-        .when(_any_field("integers", lambda text: _is_bad_number(text, _INTEGER, "int")), "number")
-        .when(_any_field("floats", lambda text: _is_bad_number(text, _DECIMAL, "float")), "number")
+        .when(_any_field("integers", lambda text: is_bad_number(text, "int")), "number")
+        .when(_any_field("floats", lambda text: is_bad_number(text, "float")), "number")
         .when(_any_field("limited", lambda text: F.length(text) > MAX_TEXT_LENGTH), "length")
     )
     int_total = F.aggregate(
@@ -92,6 +94,13 @@ def has_length_limit(column: StructField) -> bool:
     return isinstance(column.dataType, StringType) and column.name not in UNLIMITED_TEXT_COLUMNS
 
 
+def is_bad_number(text: Column, data_type: str) -> Column:
+    """Whether a field holds anything but a plain decimal number that fits 'int' or 'float'."""
+    # A cast alone is too kind: it accepts outer spaces, "1f" and "NaN".
+    fits = is_finite(text.try_cast(data_type).cast("double")).eqNullSafe(True)
+    return text.isNotNull() & ~(matches_whole(text, _NUMBER_PATTERNS[data_type]) & fits)
+
+
 def _unquote(token: Column) -> Column:
     inner = F.replace(F.substr(token, F.lit(2), F.length(token) - 2), F.lit('""'), F.lit('"'))
     return F.when(token.startswith('"'), inner).when(token != "", token)
@@ -115,9 +124,3 @@ def _layouts(spark: SparkSession) -> DataFrame:
 
 def _any_field(positions: str, condition: Callable[[Column], Column]) -> Column:
     return F.exists(positions, lambda position: condition(F.get("fields", position)))
-
-
-def _is_bad_number(text: Column, pattern: str, data_type: str) -> Column:
-    # A cast alone is too kind: it accepts outer spaces, "1f" and "NaN".
-    fits = is_finite(text.try_cast(data_type).cast("double")).eqNullSafe(True)
-    return text.isNotNull() & ~(matches_whole(text, pattern) & fits)
