@@ -1,6 +1,7 @@
 """The command line, from CSV backups to the mart."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -33,7 +34,7 @@ def test_each_step_runs_alone(warehouse, tmp_path):
     assert_same_rows(warehouse.mart().read(), MART)
 
     for fix in ("rebuild", "repair --run-date 2024-01-01 --first 2023-05-01 --last 2023-05-31"):
-        warehouse.mart().replace(warehouse.mart().read().limit(0))
+        warehouse.mart().table.replace(warehouse.mart().table.read().limit(0))
         assert run(warehouse, fix) == 0
         assert_same_rows(warehouse.mart().read(), MART)
 
@@ -46,8 +47,10 @@ def test_a_failed_gate_has_its_own_exit_status(warehouse, empty_dir, caplog):
 
 def test_a_stream_works_through_its_inbox(spark, warehouse, small_dir, tmp_path):
     read_table(spark, small_dir, "transaction_feed").write.parquet(f"{tmp_path}/inbox")
-    assert run(warehouse, f"stream summary --inbox {tmp_path}/inbox --dimensions {small_dir}") == 0
-    summary = FeedOutputs.of(warehouse).summary.read()
+    command = f"stream summary --inbox {tmp_path}/inbox --dimensions {small_dir}"
+    assert run(warehouse, f"{command} --state-partitions 3") == 0
+    assert len(list(Path(warehouse.checkpoint("summary")).glob("state/0/[0-9]*"))) == 3
+    summary = FeedOutputs.of(warehouse).daily.summary.read().drop("status")
     assert_matches_sql(summary, statement("stream_daily_summary"), small_dir)
 
 

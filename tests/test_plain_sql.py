@@ -9,6 +9,7 @@ from tillbook.registry import all_queries
 QUERIES = all_queries()
 STATED = [name for name in QUERIES if name in statement_files()]
 UNSTATED = [name for name in QUERIES if name not in STATED]
+ROWS_ON_EMPTY_TABLES = {"approx_quality_scores": 9, "warehouse_star_load": 5}
 
 
 @pytest.mark.parametrize("name", STATED)
@@ -27,4 +28,4 @@ def test_other_queries_cope_with_awkward_and_empty_tables(spark, awkward_dir, em
     on_awkward, on_empty = QUERIES[name](spark, awkward_dir), QUERIES[name](spark, empty_dir)
     assert on_awkward.dtypes == on_empty.dtypes
     assert all(value == value for row in on_awkward.collect() for value in row), "NaN in the result"
-    assert len(on_empty.collect()) == (9 if name == "approx_quality_scores" else 0)
+    assert len(on_empty.collect()) == ROWS_ON_EMPTY_TABLES.get(name, 0)

@@ -2,18 +2,23 @@
 
 import re
 from datetime import date
+from functools import partial
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import star
-from tillbook.operators.joins import join_as_of, join_on_group, join_star
+from tillbook.models.recommendations import wanted_places
+from tillbook.operators.joins import fits_broadcast, join_as_of, join_on_group, join_star
 from tillbook.quality.queries import source_scores
 from tillbook.reports.queries import top_items_per_category
 from tillbook.sales.star import customer_activity, daily_summary, read_sale_lines, summarize
+from tillbook.scratch import materialize
 from tillbook.session import temporary_settings
 from tillbook.sources.parquet import read_tables
 from tillbook.sources.queries import clustered_log_range_read
+from tillbook.streaming import jobs, runner
 
 # Limits shrunk until a few thousand rows are too many to broadcast or to leave in one partition.
 AS_IF_LARGE = {
@@ -120,3 +125,28 @@ def test_an_as_of_join_splits_a_hot_key(spark, hot_facts):
     number = F.col("id")
     states = spark.range(1000).select((number % 500).cast("string").alias("key"), "id", -number)
     assert "skew=true" in executed_plan(join_as_of(hot_facts, states, "key", "value", "id"))
+
+
+def test_a_small_file_of_very_many_rows_is_not_broadcast(spark):
+    assert not fits_broadcast(materialize(spark.range(2_000_000).select(F.lit("same"))))
+
+
+def test_a_stream_joins_each_dimension_once_per_batch_and_splits_a_hot_key(hot_facts, tmp_path):
+    _, items, times = star(hot_facts.sparkSession, []).values()
+    keys = [F.col("key").alias(name) for name in ("item_key", "time_key", "customer_key")]
+    numbers = [F.col("value").alias(name) for name in ("feed_id", "quantity", "total_price")]
+    feed, plans = hot_facts.select(*keys, *numbers), []
+    recorder = SimpleNamespace(add_lines=lambda lines: plans.append(executed_plan(lines)))
+    job = partial(jobs.maintain_summary, items=items, times=times, summary=recorder)
+    runner.replay(job, feed, feed.schema, str(tmp_path), batches=1)
+
+    (plan,) = plans
+    assert len(columns_read(plan)) == 3 and "Aggregate" not in plan
+    assert plan.count("Join") == plan.count("Join(skew=true)") == 2
+
+
+def test_a_catch_all_accounts_candidates_are_spread_over_tasks(spark):
+    walk_in = "SELECT 1 AS customer, 1 AS appetite, 1 AS first, 9000000 AS last, 2000000 AS bought"
+    places = wanted_places(spark.sql(walk_in), 10)
+    sizes = [size for _, size in places.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 2_000_010 and max(sizes) < sum(sizes) / 4

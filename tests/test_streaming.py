@@ -68,17 +68,18 @@ def test_a_replay_hands_over_every_row_once_in_several_batches(spark, tmp_path):
 
 def test_summary_counts_a_line_and_a_customer_once_across_batches(spark, outputs, tmp_path):
     _, items, times = star(spark, []).values()
-    job = partial(jobs.maintain_summary, items=items, times=times, summary=outputs.summary)
+    job = partial(jobs.maintain_summary, items=items, times=times, summary=outputs.daily)
     stream = Deliveries(tmp_path, job)
     columns = "feed_id customer_key item_key time_key total_price"
 
     stream.deliver(feed(spark, columns, [(1, "ann", "I1", "T1", 10)]))
-    assert_same_rows(outputs.summary.read(), [(MAY_1, "Tea", 10, 1, 1)])
+    assert_same_rows(outputs.daily.summary.read(), [(MAY_1, "Tea", 10, 1, 1, "inserted")])
 
     stream.forget_last_commit()
     later = [(1, "ann", "I1", "T1", 10), (2, "ann", "I1", "T1", 5), (3, None, None, None, None)]
     stream.deliver(feed(spark, columns, later))
-    assert_same_rows(outputs.summary.read(), [(MAY_1, "Tea", 15, 2, 1), (None, None, None, 1, 0)])
+    expected = [(MAY_1, "Tea", 15, 2, 1, "restated"), (None, None, None, 1, 0, "inserted")]
+    assert_same_rows(outputs.daily.summary.read(), expected)
 
 
 def test_an_older_version_that_arrives_later_replaces_nothing(spark, warehouse, tmp_path):
@@ -92,6 +93,8 @@ def test_an_older_version_that_arrives_later_replaces_nothing(spark, warehouse,
     stream.forget_last_commit()
     stream.deliver(small_frame(spark, second, MART_SCHEMA))
     assert_same_rows(warehouse.mart().read(), [*first[:2], second[2]])
+    warehouse.mart().rebuild()
+    assert_same_rows(warehouse.mart().read(), [*first[:2], second[2]])
 
 
 def test_a_failing_day_passes_once_enough_good_lines_arrive(spark, outputs, tmp_path):

@@ -1,16 +1,17 @@
 """The daily summary and its upkeep, on worked examples."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
 from tests.builders import star, table
 from tests.comparison import assert_same_rows
-from tillbook.mart.publishing import repair_range
 from tillbook.mart.refresh import IncrementalSummary
 from tillbook.sales.star import daily_summary
 from tillbook.schemas import MART_SCHEMA
 from tillbook.session import small_frame
+from tillbook.sources.tables import AppendTable, VersionedTable
 
 MAY_1, MAY_2 = date(2023, 5, 1), date(2023, 5, 2)
 
@@ -74,16 +75,59 @@ def test_refreshes_build_on_each_other_and_count_no_line_or_customer_twice(spark
     )
 
 
+def test_a_stop_after_any_write_still_ends_in_the_full_recomputation(spark, warehouse, monkeypatch):
+    facts, items, times = star(spark, [("ann", "I1", "T1", 10), ("ann", "I1", "T2", 30)]).values()
+    feed = table(spark, "transaction_feed", "feed_id item_key time_key", [(1, "I1", "T1")])
+    stored = IncrementalSummary.of(warehouse)
+
+    def stop_after(kind, method, step, rows):
+        write = getattr(kind, method)
+
+        def write_and_stop(*arguments):
+            write(*arguments)
+            raise ConnectionError
+
+        with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+            patch.setattr(kind, method, write_and_stop)
+            step(rows, items, times)
+
+    stop_after(AppendTable, "append", stored.create, facts)
+    with pytest.raises(FileNotFoundError):
+        stored.refresh(feed, items, times)
+    stored.create(facts, items, times)
+    stop_after(VersionedTable, "replace", stored.refresh, feed)
+    stop_after(AppendTable, "append", stored.refresh, feed)
+    stored.refresh(feed, items, times)
+
+    expected = [(MAY_1, "Tea", 11, 2, 2), (MAY_2, "Tea", 30, 1, 1)]
+    assert_same_rows(stored.summary.read().drop("status"), expected)
+    assert stored.contributions.read().count() == 3
+
+
+def test_a_feed_of_one_day_opens_no_other_days_files(spark, warehouse):
+    facts, items, times = star(spark, [("ann", "I1", "T1", 10), ("ann", "I1", "T2", 30)]).values()
+    stored = IncrementalSummary.of(warehouse)
+    stored.create(facts, items, times)
+    # The other day's file is deliberately corrupted, so that reading it would fail.
+    (other_day,) = Path(stored.contributions.folder).glob(f"*={MAY_2}/*.parquet")
+    other_day.write_text("not Parquet")
+
+    feed = table(spark, "transaction_feed", "feed_id item_key time_key", [(1, "I1", "T1")])
+    stored.refresh(feed, items, times)
+    expected = [(MAY_1, "Tea", 11, 2, 2, "restated"), (MAY_2, "Tea", 30, 1, 1, "kept")]
+    assert_same_rows(stored.summary.read(), expected)
+
+
 def test_repair_replaces_exactly_its_range_whatever_the_versions(spark, warehouse):
     outside = [(MAY_2, "Tea", 1.0, 1, 1, 99), (None, "Tea", 2.0, 1, 1, 99)]
     inside = [(MAY_1, "Tea", 3.0, 1, 1, 99), (MAY_1, "Gone", 4.0, 1, 1, 99)]
     mart = warehouse.mart()
-    mart.replace(small_frame(spark, outside + inside, MART_SCHEMA))
+    mart.upsert(small_frame(spark, outside + inside, MART_SCHEMA))
     sources = star(spark, [("ann", "I1", "T1", 10), ("ann", "I1", "T2", 5)])
     summary = daily_summary(*sources.values())
 
     for _ in range(2):
-        repair_range(mart, summary, MAY_1, MAY_1, version=7)
+        mart.repair(summary, MAY_1, MAY_1, version=7)
         assert_same_rows(mart.read(), [*outside, (MAY_1, "Tea", 10.0, 1, 1, 7)])
     with pytest.raises(ValueError, match="after its end"):
-        repair_range(mart, summary, MAY_2, MAY_1, version=7)
+        mart.repair(summary, MAY_2, MAY_1, version=7)

@@ -11,8 +11,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.functions.dates import epoch_seconds
-from tillbook.mart.publishing import rebuild, repair_range
 from tillbook.plans import daily
+from tillbook.plans.database import read_sources
 from tillbook.plans.restore import restore_files
 from tillbook.quality.gate import PASS_MARK, QualityGateError
 from tillbook.registry import all_queries
@@ -52,7 +52,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _restore(arguments: Arguments) -> None:
-    """Append the CSV backups `<table>.csv` of a folder to the warehouse's source tables."""
+    """Append the CSV backups `<table>.csv` of a folder to the source tables, each file once."""
     backups = {name: f"{arguments.backups}/{name}.csv" for name in arguments.tables}
     restore_files(backups, _warehouse(arguments), not arguments.one_line_records)
 
@@ -60,7 +60,8 @@ def _restore(arguments: Arguments) -> None:
 def _extract(arguments: Arguments) -> None:
     """Score the source tables, record the scores, and stage the tables if all pass."""
     policy = daily.GatePolicy(pass_mark=arguments.pass_mark)
-    daily.extract(_sources(arguments), _warehouse(arguments), arguments.run_date, policy)
+    sources, warehouse = _sources(arguments), _warehouse(arguments)
+    daily.extract(sources, warehouse, arguments.run_date, policy, _target(arguments))
 
 
 def _transform(arguments: Arguments) -> None:
@@ -88,16 +89,16 @@ def _run(arguments: Arguments) -> None:
 
 def _rebuild(arguments: Arguments) -> None:
     """Rebuild the mart from its whole load log."""
-    warehouse = _warehouse(arguments)
-    rebuild(warehouse.load_log(arguments.target).read(), warehouse.mart(arguments.target))
+    for mart in _target(arguments).marts(_warehouse(arguments)):
+        mart.rebuild()
 
 
 def _repair(arguments: Arguments) -> None:
     """Replace a range of the mart's dates by the figures of a run date's summary."""
     warehouse = _warehouse(arguments)
     summary = warehouse.results.read(arguments.run_date, SUMMARY_TABLE)
-    mart, version = warehouse.mart(arguments.target), epoch_seconds(arguments.run_date)
-    repair_range(mart, summary, arguments.first, arguments.last, version)
+    for mart in _target(arguments).marts(warehouse):
+        mart.repair(summary, arguments.first, arguments.last, epoch_seconds(arguments.run_date))
 
 
 def _stream(arguments: Arguments) -> None:
@@ -106,12 +107,18 @@ def _stream(arguments: Arguments) -> None:
     schema = MART_SCHEMA if arguments.job == "mart" else FEED_SCHEMA
     stream = runner.read_inbox(warehouse.spark, arguments.inbox, schema)
     job, checkpoint = _streaming_job(arguments, warehouse), warehouse.checkpoint(arguments.job)
-    runner.start(job, stream, checkpoint, arguments.every).awaitTermination()
+    query = runner.start(job, stream, checkpoint, arguments.every, arguments.state_partitions)
+    query.awaitTermination()
 
 
 def _query(arguments: Arguments) -> None:
     """Run a ready-made query on a folder of Parquet tables."""
-    result = all_queries()[arguments.name](_session(arguments), arguments.data)
+    query = all_queries()[arguments.name]
+    if arguments.warehouse:
+        if "warehouse" not in inspect.signature(query).parameters:
+            raise argparse.ArgumentError(None, f"{arguments.name} takes no --warehouse")
+        query = partial(query, warehouse=Warehouse(_session(arguments), arguments.warehouse))
+    result = query(_session(arguments), arguments.data)
     if arguments.output:
         result.write.parquet(arguments.output)
     else:
@@ -137,16 +144,14 @@ def _sources(arguments: Arguments) -> dict[str, DataFrame]:
     if arguments.source_folder:
         return read_named_tables(spark, arguments.source_folder, arguments.tables)
     if database := _database(arguments, "source"):
-        schema, shares = arguments.source_schema, arguments.source_connections
-        return {
-            name: database.read(spark, f"{schema}.{name}", SPLIT_COLUMNS[name], shares)
-            for name in arguments.tables
-        }
+        own = dict(arguments.table_schema)
+        schemas = {name: own.get(name, arguments.source_schema) for name in arguments.tables}
+        return read_sources(spark, database, schemas, arguments.source_connections)
     return {name: _warehouse(arguments).source_table(name).read() for name in arguments.tables}
 
 
 def _target(arguments: Arguments) -> daily.Target:
-    return daily.Target(arguments.target, _database(arguments, "sink"), arguments.sink_table)
+    return daily.Target(arguments.target, _database(arguments, "sink"))
 
 
 def _database(arguments: Arguments, role: str) -> Database | None:
@@ -166,7 +171,7 @@ def _streaming_job(arguments: Arguments, warehouse: Warehouse) -> runner.Streami
         if not arguments.dimensions:
             raise argparse.ArgumentError(None, "the summary job needs --dimensions")
         items, times = read_tables(warehouse.spark, arguments.dimensions, "dim_item", "dim_time")
-        return partial(jobs.maintain_summary, items=items, times=times, summary=outputs.summary)
+        return partial(jobs.maintain_summary, items=items, times=times, summary=outputs.daily)
     return {
         "lines": partial(jobs.land_feed, lines=outputs.lines),
         "scores": partial(jobs.maintain_day_scores, scores=outputs.day_scores),
@@ -180,19 +185,19 @@ def _build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     options_by_handler = {
         _restore: [_warehouse_options, _backup_options],
-        _extract: [_warehouse_options, _run_date_option, _source_options],
+        _extract: [_warehouse_options, _run_date_option, _source_options, _sink_options],
         _transform: [_warehouse_options, _run_date_option],
-        _load: [_warehouse_options, _run_date_option, _target_option, _load_options],
+        _load: [_warehouse_options, _run_date_option, _sink_options, _version_option],
         _run: [
             _warehouse_options,
             _run_date_option,
             _source_options,
-            _target_option,
-            _load_options,
+            _sink_options,
+            _version_option,
             _resume_option,
         ],
-        _rebuild: [_warehouse_options, _target_option],
-        _repair: [_warehouse_options, _run_date_option, _target_option, _range_options],
+        _rebuild: [_warehouse_options, _sink_options],
+        _repair: [_warehouse_options, _run_date_option, _sink_options, _range_options],
         _stream: [_warehouse_options, _target_option, _stream_options],
         _query: [_query_options],
         _list: [],
@@ -221,6 +226,13 @@ def _target_option(command: argparse.ArgumentParser) -> None:
     command.add_argument("--target", default=SUMMARY_TABLE, help="name of the mart")
 
 
+def _sink_options(command: argparse.ArgumentParser) -> None:
+    _target_option(command)
+    sink = command.add_argument_group("sink", "a database that keeps scores, log and mart as well")
+    sink.add_argument("--sink-url", help="JDBC URL")
+    _connection_options(sink.add_argument, "sink")
+
+
 def _resume_option(command: argparse.ArgumentParser) -> None:
     command.add_argument("--resume", action="store_true", help="reuse finished staging snapshots")
 
@@ -249,15 +261,19 @@ def _source_options(command: argparse.ArgumentParser) -> None:
     place.add_argument("--source-url", help="JDBC URL")
     _connection_options(source.add_argument, "source")
     source.add_argument("--source-schema", default="public")
+    source.add_argument(
+        "--table-schema",
+        nargs=2,
+        metavar=("TABLE", "SCHEMA"),
+        action="append",
+        default=[],
+        help="for a table that lies in another schema",
+    )
     source.add_argument("--source-connections", type=int, default=CONNECTIONS, help="per table")
 
 
-def _load_options(command: argparse.ArgumentParser) -> None:
+def _version_option(command: argparse.ArgumentParser) -> None:
     command.add_argument("--version", type=int, help="by default the run date in epoch seconds")
-    sink = command.add_argument_group("sink", "a database that also receives each batch")
-    sink.add_argument("--sink-url", help="JDBC URL")
-    _connection_options(sink.add_argument, "sink")
-    sink.add_argument("--sink-table", help="by default the name of the mart")
 
 
 def _connection_options(add_option: Callable, role: str) -> None:
@@ -278,9 +294,11 @@ def _stream_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--inbox", required=True, help="feed files, or load log files for 'mart'")
     command.add_argument("--dimensions", help="folder with dim_item and dim_time, for 'summary'")
     command.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+    command.add_argument("--state-partitions", type=int, help="fixed by the job's first start")
 
 
 def _query_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("name", choices=all_queries(), metavar="name", help="see `tillbook list`")
     command.add_argument("--data", required=True, help="folder of <table>.parquet tables")
+    command.add_argument("--warehouse", help="where a query that writes named tables keeps them")
     command.add_argument("--output", help="new folder for the result; without it, rows are shown")

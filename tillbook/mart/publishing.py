@@ -1,14 +1,29 @@
-"""Writing to the mart. Each write replaces it in one step, so a failure leaves it as it was."""
+"""The mart and its load log, kept in agreement.
 
+Every change is first appended to the log under the next load number. The mart is what the log
+amounts to: per date and category, the row with the highest version that no later repair has
+voided. A tie goes to the later load, and then to the greater measures. A merge brings in all loads
+that the mart has not seen, so one that stopped after its append arrives with the next, and a
+rebuild from the log gives the same mart.
+"""
+
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.conform import conform
-from tillbook.operators.versioning import latest_per_key, upsert
-from tillbook.schemas import MART_SCHEMA, SUMMARY_KEY, VERSION
-from tillbook.sources.tables import AppendTable, VersionedTable
+from tillbook.operators.joins import union_all
+from tillbook.operators.versioning import latest_per_key
+from tillbook.schemas import LOAD_NO, MART_SCHEMA, NUMBERED_MART_SCHEMA, SUMMARY_KEY, VERSION
+from tillbook.session import small_frame
+from tillbook.sources.tables import Appendable, Replaceable
+
+# The load number of rows that come from elsewhere, in no known order.
+UNNUMBERED = 0
+
+_VOIDED_RANGE = ("voids_from", "voids_to")
 
 
 def as_batch(summary: DataFrame, version: int) -> DataFrame:
@@ -19,40 +34,93 @@ def as_batch(summary: DataFrame, version: int) -> DataFrame:
     return conform(summary.withColumn(VERSION, F.lit(version)), MART_SCHEMA)
 
 
-def newest_rows(log: DataFrame) -> DataFrame:
-    """The mart that a load log amounts to: its newest row per date and category."""
-    return latest_per_key(log, SUMMARY_KEY, VERSION)
+def newest_rows(rows: DataFrame) -> DataFrame:
+    """The newest of some versioned rows per date and category, as rows of no numbered load."""
+    return latest_per_key(rows, SUMMARY_KEY, VERSION).withColumn(LOAD_NO, F.lit(UNNUMBERED))
 
 
-def publish(batch: DataFrame, log: AppendTable, mart: VersionedTable) -> None:
-    """Append a batch to the load log and upsert it into the mart, creating both if absent.
+@dataclass(frozen=True)
+class Mart:
+    """A published `table` and its `log`, in files or in a database. Both are created on first use.
 
-    Keys are never deleted and measures never added, so publishing twice gives the same mart.
-    Only the first load reads the ever-growing log, to start the mart from the rows already in it.
+    The table is replaced in one step, so a failure leaves it as it was.
     """
-    log.create_if_absent()
-    current = mart.read() if mart.exists() else log.read()
-    log.append(batch)
-    mart.replace(upsert(current, batch, SUMMARY_KEY, VERSION))
-
 
-def rebuild(log: DataFrame, mart: VersionedTable) -> None:
-    """Replace the mart, or create it, from the whole load log."""
-    mart.replace(newest_rows(log))
-
-
-def repair_range(
-    mart: VersionedTable, summary: DataFrame, first: date, last: date, version: int
-) -> None:
-    """Replace the mart's rows dated `first` to `last`, inclusive, by those of a fresh summary.
-
-    Unlike a load this ignores versions and removes the range's keys that the summary lacks.
-    Pass the summary unevaluated: Spark pushes the range down to the time dimension and
-    aggregates only the facts inside it.
-    """
-    if first > last:
-        raise ValueError(f"the range starts on {first}, after its end on {last}")
-    day = F.col("transaction_date")
-    in_range = day.between(first, last)
-    untouched = mart.read().where(day.isNull() | ~in_range)
-    mart.replace(untouched.unionByName(as_batch(summary.where(in_range), version)))
+    log: Appendable
+    table: Replaceable
+
+    def read(self) -> DataFrame:
+        """The published rows, without their load numbers."""
+        return self.table.read().select(MART_SCHEMA.names)
+
+    def logged_rows(self) -> DataFrame:
+        """Every row that was ever loaded, in the same columns."""
+        return self.log.read().where(F.isnull("voids_from")).select(MART_SCHEMA.names)
+
+    def publish(self, batch: DataFrame) -> None:
+        """Log a batch and merge it. Keys are never deleted and measures never added."""
+        self.record(batch)
+        self.merge()
+
+    def record(self, batch: DataFrame) -> None:
+        """Append a batch to the log as the next load, without merging it yet."""
+        self._append(batch, max(_last_load(self.log), UNNUMBERED) + 1)
+
+    def merge(self) -> None:
+        """Bring in the loads after the last one that the mart has a row of. Twice does no harm."""
+        self.table.replace(_settled(self._unsettled()))
+
+    def rebuild(self) -> None:
+        """Replace the mart by what the whole log amounts to, without reading the mart."""
+        self.table.replace(_settled(self.log.read()))
+
+    def repair(self, summary: DataFrame, first: date, last: date, version: int) -> None:
+        """Replace the rows dated `first` to `last`, inclusive, by those of a fresh summary.
+
+        Unlike a plain load this ignores versions and removes the range's keys that the summary
+        lacks. Pass the summary unevaluated: Spark pushes the range down to the time dimension and
+        aggregates only the facts inside it.
+        """
+        if first > last:
+            raise ValueError(f"the range starts on {first}, after its end on {last}")
+        batch = as_batch(summary.where(F.col("transaction_date").between(first, last)), version)
+        void = small_frame(summary.sparkSession, [(first, last)], "voids_from date, voids_to date")
+        self.publish(union_all([batch, void], fill_missing=True))
+
+    def seed(self, rows: DataFrame) -> None:
+        """Start the log with the rows of an older one. The first merge publishes them."""
+        if self.table.exists():
+            raise FileExistsError("the mart is already published; use `upsert`")
+        self._append(rows, UNNUMBERED)
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Log and merge rows as unnumbered, so that their order of arrival does not matter."""
+        self._append(rows, UNNUMBERED)
+        arrived = rows.withColumn(LOAD_NO, F.lit(UNNUMBERED))
+        self.table.replace(_settled(union_all([self._unsettled(), arrived], fill_missing=True)))
+
+    def _append(self, rows: DataFrame, load_no: int) -> None:
+        absent = {name: F.lit(None) for name in _VOIDED_RANGE if name not in rows.columns}
+        self.log.append(rows.withColumns({LOAD_NO: F.lit(load_no), **absent}))
+
+    def _unsettled(self) -> DataFrame:
+        pending = self.log.read().where(F.col(LOAD_NO) > _last_load(self.table))
+        return union_all([pending, self.table.read()], fill_missing=True)
+
+
+def _last_load(table: Appendable | Replaceable) -> int:
+    last = table.read().agg(F.max(LOAD_NO)).first()[0] if table.exists() else None
+    return UNNUMBERED - 1 if last is None else last
+
+
+def _settled(entries: DataFrame) -> DataFrame:
+    """The winning row per key of some log entries."""
+    day, is_void = F.col("transaction_date"), F.isnotnull("voids_from")
+    # There is one of these entries per repair.
+    voids = entries.where(is_void).agg(F.collect_set(F.struct(LOAD_NO, *_VOIDED_RANGE))).scalar()
+    is_voided = F.exists(
+        "voids",
+        lambda void: (void[LOAD_NO] > F.col(LOAD_NO)) & day.between(void.voids_from, void.voids_to),
+    )
+    valid = entries.where(~is_void).withColumn("voids", voids).where(day.isNull() | ~is_voided)
+    return latest_per_key(valid.select(NUMBERED_MART_SCHEMA.names), SUMMARY_KEY, VERSION, LOAD_NO)

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.functions.dates import epoch_seconds
 from tillbook.mart import audit, history
-from tillbook.mart.publishing import as_batch, newest_rows, rebuild, repair_range
+from tillbook.mart.publishing import as_batch, newest_rows
 from tillbook.mart.refresh import IncrementalSummary, lateness_report
 from tillbook.operators.conform import conform
 from tillbook.operators.versioning import upsert
 from tillbook.plans.queries import RUN_DATE
 from tillbook.sales.star import SUMMARY_SOURCES, read_sale_lines, summarize
-from tillbook.schemas import SUMMARY_KEY, SUMMARY_MEASURES, TARGET_SCHEMA, VERSION
+from tillbook.schemas import LOAD_NO, SUMMARY_KEY, SUMMARY_MEASURES, TARGET_SCHEMA, VERSION
 from tillbook.scratch import materialize
 from tillbook.sources.parquet import read_table, read_tables
 from tillbook.warehouse import Warehouse
@@ -45,7 +45,7 @@ def extended_log(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE)
 
 def newest_log_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The load log's newest row per date and category."""
-    return newest_rows(read_table(spark, data_dir, LOAD_LOG))
+    return newest_rows(read_table(spark, data_dir, LOAD_LOG)).drop(LOAD_NO)
 
 
 def upserted_mart(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
@@ -57,7 +57,7 @@ def upserted_mart(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE)
 def mart_rebuild_from_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the mart from the whole load log, and return it as stored."""
     mart = Warehouse.scratch(spark).mart()
-    rebuild(read_table(spark, data_dir, LOAD_LOG), mart)
+    mart.table.replace(newest_rows(read_table(spark, data_dir, LOAD_LOG)))
     return mart.read()
 
 
@@ -70,9 +70,9 @@ def mart_range_repair(
 ) -> DataFrame:
     """Build the mart from the load log, backfill a range of dates from the facts, and return it."""
     mart = Warehouse.scratch(spark).mart()
-    rebuild(read_table(spark, data_dir, LOAD_LOG), mart)
+    mart.upsert(read_table(spark, data_dir, LOAD_LOG))
     summary = summarize(read_sale_lines(spark, data_dir))
-    repair_range(mart, summary, first, last, epoch_seconds(repaired_on))
+    mart.repair(summary, first, last, epoch_seconds(repaired_on))
     return mart.read()
 
 

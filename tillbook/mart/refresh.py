@@ -1,25 +1,30 @@
 """Bringing a stored summary up to date with late and new sales, without rereading the facts."""
 
 from dataclasses import dataclass
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructType
 
+from tillbook.operators.joins import join_on_group
 from tillbook.sales.star import dated_lines, feed_lines, sale_lines, sales_totals, summarize
 from tillbook.schemas import SUMMARY_KEY, SUMMARY_SCHEMA, table_schema
-from tillbook.scratch import materialize_and_measure
-from tillbook.sources.tables import AppendTable, VersionedTable
+from tillbook.scratch import materialize, materialize_and_measure
+from tillbook.sources.tables import AppendTable, DatedTable, VersionedTable
 from tillbook.warehouse import Warehouse
 
-_FEED_COLUMNS = ["feed_id", "item_key", "time_key", "customer_key", "total_price", "quantity"]
+FEED_COLUMNS = ["feed_id", "item_key", "time_key", "customer_key", "total_price", "quantity"]
+
+_CONTRIBUTION_KEY = [*SUMMARY_KEY, "customer_key", "feed_id"]
 _CONTRIBUTION_SCHEMA = table_schema(
     transaction_date=DateType(),
     item_category=StringType(),
     customer_key=StringType(),
+    feed_id=LongType(),
     total_price=LongType(),
     quantity=LongType(),
-    feed_id=LongType(),
+    period=DateType(),
 )
 _REFRESHED_SCHEMA = StructType([*SUMMARY_SCHEMA, *table_schema(status=StringType())])
 
@@ -29,34 +34,48 @@ class IncrementalSummary:
     """A daily summary whose refresh recomputes only the dates that new lines touch.
 
     Distinct customers don't add up, so a touched date has to be recomputed. For that, what each
-    customer contributed to each group is kept beside the summary, sorted by date. The summary's
-    `status` says what the latest refresh did to a row: 'inserted', 'restated' or 'kept'.
+    customer contributed to each group is kept beside the summary, in a folder per `period`. The
+    summary's `status` says what the latest refresh did to a row: 'inserted', 'restated' or 'kept'.
+    A step that stopped after any of its writes is completed by repeating it with the same input.
     """
 
     summary: VersionedTable
-    contributions: AppendTable
+    contributions: DatedTable
+    applied_ids: AppendTable
+    period: Literal["day", "month"]
 
     @classmethod
-    def of(cls, warehouse: Warehouse, name: str = "incremental_summary") -> "IncrementalSummary":
-        """Locate the two tables in a warehouse."""
+    def of(
+        cls,
+        warehouse: Warehouse,
+        name: str = "incremental_summary",
+        period: Literal["day", "month"] = "day",
+    ) -> "IncrementalSummary":
+        """Locate the tables in a warehouse."""
+        ids = table_schema(feed_id=LongType())
         return cls(
             warehouse.versioned_table("datamart", name, _REFRESHED_SCHEMA),
-            warehouse.append_table("intermediate", f"{name}_contributions", _CONTRIBUTION_SCHEMA),
+            warehouse.dated_table(
+                "intermediate", f"{name}_contributions", _CONTRIBUTION_SCHEMA, ["transaction_date"]
+            ),
+            warehouse.append_table("intermediate", f"{name}_feed_ids", ids),
+            period,
         )
 
     def create(self, facts: DataFrame, items: DataFrame, times: DataFrame) -> None:
         """Store the summary of the facts so far. This is the only pass over them."""
-        if not self.contributions.read().isEmpty():
-            raise FileExistsError(f"{self.contributions.folder} already holds facts")
-        self._contribute(
+        if self.summary.exists():
+            raise FileExistsError(f"{self.summary.folder} already holds a summary")
+        contributions = materialize(
             sale_lines(facts, items, times)
             .groupBy(*SUMMARY_KEY, "customer_key")
             .agg(F.sum("total_price").alias("total_price"), F.sum("quantity").alias("quantity"))
-            .withColumn("feed_id", F.lit(None))
+            .withColumns({"feed_id": F.lit(None).cast("long"), "period": self._period()})
         )
+        self.contributions.append(_not_among(contributions, self.contributions.read()))
         # So far a customer has one row per group, so a plain count is a distinct one.
         customers = F.count("customer_key").alias("count_transacting_customer")
-        summary = self.contributions.read().groupBy(*SUMMARY_KEY).agg(*sales_totals(), customers)
+        summary = contributions.groupBy(*SUMMARY_KEY).agg(*sales_totals(), customers)
         self.summary.replace(summary.withColumn("status", F.lit("inserted")))
 
     def refresh(self, feed: DataFrame, items: DataFrame, times: DataFrame) -> None:
@@ -65,19 +84,36 @@ class IncrementalSummary:
         Lines are known by their `feed_id`, so a feed that is applied again, or that overlaps an
         earlier one, counts nothing twice.
         """
-        stored = self.contributions.read()
-        unseen = feed.select(_FEED_COLUMNS).distinct().join(stored, "feed_id", "left_anti")
-        lines, is_touched = _with_touched_dates(
-            sale_lines(unseen, items, times).select(_CONTRIBUTION_SCHEMA.names)
+        if not self.summary.exists():
+            raise FileNotFoundError(f"{self.summary.folder} holds no summary yet; finish `create`")
+        once = feed.select(FEED_COLUMNS).distinct()
+        unseen = once.join(self.applied_ids.read(), "feed_id", "left_anti")
+        self.applied_ids.append(self.add_lines(sale_lines(unseen, items, times)))
+
+    def add_lines(self, lines: DataFrame) -> DataFrame:
+        """Add dated, categorized lines that no finished call has added, and return them as stored.
+
+        Only the folders of their periods are read.
+        """
+        day, period = F.col("transaction_date"), F.col("period")
+        # The set holds one entry per calendar day at most.
+        lines, touched = materialize_and_measure(
+            lines.withColumn("period", self._period()).select(_CONTRIBUTION_SCHEMA.names),
+            F.collect_set(F.struct(day.cast("string"), period.cast("string"))),
         )
-        recomputed = _summarize_with_status(stored.where(is_touched), lines)
+        is_touched = _is_among([text for text, _ in touched])
+        stored = self.contributions.read_dates(text for _, text in touched).where(is_touched)
+        new = _not_among(lines, stored.where(F.isnotnull("feed_id")))
+
         untouched = self.summary.read().where(~is_touched.eqNullSafe(True))
+        recomputed = _summarize_with_status(stored, new)
         self.summary.replace(untouched.withColumn("status", F.lit("kept")).unionByName(recomputed))
-        # This comes last, so that the retry of a stopped refresh still finds its lines unseen.
-        self._contribute(lines)
+        self.contributions.append(new)
+        return lines
 
-    def _contribute(self, rows: DataFrame) -> None:
-        self.contributions.append(rows.sortWithinPartitions("transaction_date"))
+    def _period(self) -> Column:
+        day = F.col("transaction_date")
+        return day if self.period == "day" else F.trunc(day, self.period)
 
 
 def lateness_report(feed: DataFrame, times: DataFrame) -> DataFrame:
@@ -104,16 +140,16 @@ def lateness_report(feed: DataFrame, times: DataFrame) -> DataFrame:
     )
 
 
-def _with_touched_dates(lines: DataFrame) -> tuple[DataFrame, Column]:
-    """Store the lines, and return them with a filter for their dates that a scan can skip by."""
-    day = F.col("transaction_date")
-    # The set holds one entry per calendar day at most.
-    lines, (dates, undated_lines) = materialize_and_measure(
-        lines, F.struct(F.collect_set(day.cast("string")), F.count_if(day.isNull()))
-    )
-    literals = ", ".join(f"DATE '{text}'" for text in dates) or "NULL"
+def _not_among(contributions: DataFrame, stored: DataFrame) -> DataFrame:
+    """Leave out what an earlier, stopped attempt has already stored."""
+    return join_on_group(contributions, stored, _CONTRIBUTION_KEY, "left_anti")
+
+
+def _is_among(dates: list[str | None]) -> Column:
+    """A filter for some dates, perhaps with the null date, that a scan can skip by."""
+    literals = ", ".join(f"DATE '{text}'" for text in dates if text) or "NULL"
     is_listed = F.expr(f"transaction_date IN ({literals})")
-    return lines, is_listed | (day.isNull() & F.lit(undated_lines > 0))
+    return is_listed | (F.isnull("transaction_date") & F.lit(None in dates))
 
 
 def _summarize_with_status(old_lines: DataFrame, new_lines: DataFrame) -> DataFrame:

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from tillbook.plans.daily import extract, load, run_daily, transform
 from tillbook.plans.restore import restore_records
+from tillbook.plans.star_load import Star
 from tillbook.quality.gate import gate_failure_logged, passes
 from tillbook.quality.profile import row_counts
 from tillbook.quality.recording import read_report
 from tillbook.sales.star import SUMMARY_SOURCES, daily_summary
-from tillbook.schemas import SCORE_SCHEMA, SUMMARY_TABLE
+from tillbook.schemas import FACT_TABLE, SCORE_SCHEMA, SOURCE_SCHEMAS, SUMMARY_TABLE
 from tillbook.session import run_concurrently
 from tillbook.sources.parquet import read_named_tables, read_table, read_tables
 from tillbook.warehouse import Warehouse
@@ -62,7 +63,7 @@ def publish_summary(spark: SparkSession, data_dir: str, run_date: date = RUN_DAT
     run_concurrently(
         spark,
         lambda: warehouse.results.write(run_date, {SUMMARY_TABLE: daily_summary(*sources)}),
-        lambda: warehouse.load_log().append(log),
+        lambda: warehouse.mart().seed(log),
     )
     load(warehouse, run_date)
     return warehouse.mart().read()
@@ -78,6 +79,18 @@ def daily_run_end_to_end(
     return warehouse.mart().read()
 
 
+def warehouse_star_load(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Load the sources and then the feed into a star. Returns each member with its sales."""
+    dimensions = read_named_tables(spark, data_dir, [*SOURCE_SCHEMAS, "transaction_feed"])
+    facts, feed = dimensions.pop(FACT_TABLE), dimensions.pop("transaction_feed")
+    star = Star(warehouse or Warehouse.scratch(spark))
+    star.load(1, facts, dimensions)
+    star.load(2, feed, {})
+    return star.member_figures()
+
+
 def _extracted(spark: SparkSession, data_dir: str, run_date: date) -> Warehouse:
     warehouse = Warehouse.scratch(spark)
     with gate_failure_logged():

@@ -100,10 +100,20 @@ def dq_metric_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.metric_drift(read_table(spark, data_dir, "dq_metrics"))
 
 
-def dq_row_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the clean facts and the rule breakers to two tables, and return the second."""
-    parts = triage.split_by_rules(read_table(spark, data_dir, FACT_TABLE), FACT_RULES)
-    _clean, quarantine = map_concurrently(spark, materialize, parts)
+def dq_row_quarantine(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Split the facts into `clean.fct_transactions` and `quarantine.fct_transactions`.
+
+    Returns the second, in which each row names the rules that it breaks.
+    """
+    warehouse = warehouse or Warehouse.scratch(spark)
+    clean, broken = triage.split_by_rules(read_table(spark, data_dir, FACT_TABLE), FACT_RULES)
+    _, quarantine = run_concurrently(
+        spark,
+        lambda: warehouse.save("clean", FACT_TABLE, clean),
+        lambda: warehouse.save("quarantine", FACT_TABLE, broken),
+    )
     return quarantine
 
 

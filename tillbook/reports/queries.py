@@ -3,16 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.reports import baskets, customers, export, periods, products, returns, stores
+from tillbook.reports.price_volume import price_volume_split
 from tillbook.sales.star import SUMMARY_SOURCES, read_sale_lines
 from tillbook.schemas import FACT_TABLE, SOURCE_SCHEMAS
-from tillbook.scratch import materialize
 from tillbook.sources.parquet import read_named_tables, read_table, read_tables
+from tillbook.warehouse import Warehouse
 
 
-def star_wide_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write every sale line with all five dimensions to one wide table, and return it."""
+def star_wide_export(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Write every sale line with all five dimensions to `reports.wide_sales`, and return it."""
     tables = read_named_tables(spark, data_dir, SOURCE_SCHEMAS)
-    return materialize(export.wide_sales(tables.pop(FACT_TABLE), tables))
+    wide = export.wide_sales(tables.pop(FACT_TABLE), tables)
+    return (warehouse or Warehouse.scratch(spark)).save("reports", "wide_sales", wide)
 
 
 def calendar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,10 +34,18 @@ def category_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return periods.monthly_growth(read_sale_lines(spark, data_dir))
 
 
-def approx_customer_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a customer sketch per day and category, and estimate longer periods from those."""
-    stored_sketches = materialize(periods.customer_sketches(read_sale_lines(spark, data_dir)))
-    return periods.estimate_customers(stored_sketches)
+def revenue_price_volume_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's revenue change over a year, by prices, volume and items that came or went."""
+    return price_volume_split(*read_tables(spark, data_dir, *SUMMARY_SOURCES))
+
+
+def approx_customer_rollup(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Store `reports.customer_sketches` per day and category, and estimate longer periods."""
+    sketches = periods.customer_sketches(read_sale_lines(spark, data_dir))
+    stored = (warehouse or Warehouse.scratch(spark)).save("reports", "customer_sketches", sketches)
+    return periods.estimate_customers(stored)
 
 
 def store_geography_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -108,7 +108,16 @@ TARGET_SCHEMA = table_schema(
 VERSION = "updated_at"
 MART_SCHEMA = StructType([*TARGET_SCHEMA, StructField(VERSION, LongType())])
 
+# As stored, a row also has the number of its load. In the log, a repair adds one entry that holds
+# nothing but its number and the range of dates in which it voids all earlier loads.
+LOAD_NO = "load_no"
+NUMBERED_MART_SCHEMA = StructType([*MART_SCHEMA, StructField(LOAD_NO, _INT)])
+LOG_SCHEMA = StructType(
+    [*NUMBERED_MART_SCHEMA, *table_schema(voids_from=DateType(), voids_to=DateType())]
+)
+
 SCORE_SCHEMA = table_schema(table_name=_TEXT, metric=_TEXT, value=DoubleType())
+HISTORY_KEY = ("dag_id", "table_name", "processed_at")
 HISTORY_SCHEMA = StructType(
     [StructField("dag_id", _TEXT), *SCORE_SCHEMA, StructField("processed_at", TimestampNTZType())]
 )

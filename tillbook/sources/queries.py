@@ -10,27 +10,37 @@ from tillbook.quality.profile import row_counts
 from tillbook.sales.star import SUMMARY_SOURCES
 from tillbook.schemas import FACT_TABLE, SOURCE_SCHEMAS, SUMMARY_KEY
 from tillbook.scratch import materialize
-from tillbook.session import map_concurrently
+from tillbook.session import run_concurrently
 from tillbook.sources.csv_records import bad_records, check_records, good_records, typed_fields
 from tillbook.sources.parquet import in_key_order, read_named_tables, read_table
 from tillbook.warehouse import Warehouse
 
 
-def csv_item_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the catalogue's good backup records into a typed table, which is returned.
+def csv_item_load(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Load the catalogue's good backup records into `clean.dim_item`, which is returned.
 
-    Bad records go to a second table with their raw text, and don't reject their files.
+    Bad records go to `quarantine.dim_item` with their raw text, and don't reject their files.
     """
+    warehouse = warehouse or Warehouse.scratch(spark)
     records = read_table(spark, data_dir, "csv_records")
     checked = check_records(records.where(F.col("table_name") == "dim_item"))
     items = good_records(checked).select("record_id", *typed_fields(SOURCE_SCHEMAS["dim_item"]))
-    loaded, _set_aside = map_concurrently(spark, materialize, [items, bad_records(checked)])
+    loaded, _ = run_concurrently(
+        spark,
+        lambda: warehouse.save("clean", "dim_item", items),
+        lambda: warehouse.save("quarantine", "dim_item", bad_records(checked)),
+    )
     return loaded
 
 
-def csv_record_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the bad backup records of all source tables to a quarantine table, and list them."""
-    quarantine = materialize(bad_records(check_records(read_table(spark, data_dir, "csv_records"))))
+def csv_record_quarantine(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Write the bad backup records of all tables to `quarantine.csv_records`, and list them."""
+    bad = bad_records(check_records(read_table(spark, data_dir, "csv_records")))
+    quarantine = (warehouse or Warehouse.scratch(spark)).save("quarantine", "csv_records", bad)
     return quarantine.select("record_id", "table_name", "file_name", "record_no", "reason")
 
 
@@ -58,8 +68,9 @@ def history_in_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clustered_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the score history by job, table and time, so that one job's scores lie together."""
-    history = read_table(spark, data_dir, "dq_metrics")
-    return materialize(in_key_order(history, ["dag_id", "table_name", "processed_at"]))
+    history = Warehouse.scratch(spark).score_history
+    history.append(read_table(spark, data_dir, "dq_metrics"))
+    return history.read()
 
 
 def clustered_log_range_read(

@@ -13,13 +13,21 @@ from tillbook.sources.versions import finished_versions, new_version
 _ORIGIN_PREFIX = "_MADE_FROM_"
 
 
+def unqualified(name: str) -> str:
+    """A table's name without its schema."""
+    return name.rpartition(".")[2]
+
+
 class MissingSnapshotError(LookupError):
     """A step needs a snapshot that the step before it has not finished."""
 
 
 @dataclass(frozen=True)
 class SnapshotStore:
-    """Full copies of tables, laid out as `<root>/run_date=<date>/<version>/<table>`."""
+    """Full copies of tables, laid out as `<root>/run_date=<date>/<version>/<table>`.
+
+    A table that was written as `<schema>.<table>` is also found without its schema.
+    """
 
     spark: SparkSession
     root: str
@@ -59,9 +67,11 @@ class SnapshotStore:
 
     def find(self, run_date: date, name: str) -> str | None:
         """The path of a table's current snapshot; none if no write of it has finished."""
-        versions = finished_versions(self.spark, self.day_folder(run_date))
-        paths = (f"{version}/{name}" for version in versions)
-        return next((path for path in paths if files.exists(self.spark, path)), None)
+        for version in finished_versions(self.spark, self.day_folder(run_date)):
+            for stored in files.child_names(self.spark, version):
+                if name in (stored, unqualified(stored)):
+                    return f"{version}/{stored}"
+        return None
 
     def read(self, run_date: date, name: str) -> DataFrame:
         """Read a table's current snapshot of one run date."""

@@ -1,18 +1,43 @@
 """Typed Parquet tables that live on between runs."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillbook.operators.conform import conform
-from tillbook.session import small_frame
+from tillbook.session import small_frame, temporary_settings
 from tillbook.sources import files
 from tillbook.sources.catalog import CatalogName
 from tillbook.sources.parquet import in_key_order
 from tillbook.sources.versions import finished_versions, new_version
 
+# How Spark names the folder of a null partition value.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_FOLDERS_PER_LISTING_TASK = 100
+
+
+class Readable(Protocol):
+    """A table in files or in a database, which reads as empty until it exists."""
+
+    def exists(self) -> bool: ...
+
+    def read(self) -> DataFrame: ...
+
+
+class Appendable(Readable, Protocol):
+    """A table that takes more rows."""
+
+    def append(self, rows: DataFrame) -> None: ...
+
+
+class Replaceable(Readable, Protocol):
+    """A table whose content is replaced in one step."""
+
+    def replace(self, rows: DataFrame) -> None: ...
+
 
 @dataclass(frozen=True)
 class _StoredTable:
@@ -40,6 +65,10 @@ class _StoredTable:
 class AppendTable(_StoredTable):
     """A table that only grows, such as a log. Each append is sorted by `order_by`."""
 
+    def exists(self) -> bool:
+        """Whether the table has been created."""
+        return files.exists(self.spark, self.folder)
+
     def create_if_absent(self) -> None:
         """Create the empty table; an existing one keeps its rows."""
         files.make_folder(self.spark, self.folder)
@@ -52,7 +81,31 @@ class AppendTable(_StoredTable):
 
     def read(self) -> DataFrame:
         """The rows appended so far. Later appends don't show in the returned DataFrame."""
-        return self._read(self.folder if files.exists(self.spark, self.folder) else None)
+        return self._read(self.folder if self.exists() else None)
+
+
+class DatedTable(AppendTable):
+    """A growing table with a folder for each value of its last column, which is a date."""
+
+    def read_dates(self, dates: Iterable[str | None]) -> DataFrame:
+        """The rows of some ISO dates. The other dates' folders are neither listed nor opened."""
+        wanted = {f"{self.schema.names[-1]}={day or _NULL_PARTITION}" for day in dates}
+        present = sorted(wanted.intersection(files.child_names(self.spark, self.folder)))
+        if not present:
+            return self._read(None)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.folder)
+        # By default, Spark starts a task for each folder that it lists.
+        tasks = str(1 + len(present) // _FOLDERS_PER_LISTING_TASK)
+        listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}
+        with temporary_settings(self.spark, listing):
+            return reader.parquet(*(f"{self.folder}/{name}" for name in present))
+
+    def _write(self, rows: DataFrame, path: str) -> None:
+        # Rebalancing gives a small date one file, and splits a very large one.
+        column = self.schema.names[-1]
+        balanced = conform(rows, self.schema).hint("rebalance", column)
+        ordered = balanced.sortWithinPartitions(column, *self.order_by)
+        ordered.write.partitionBy(column).mode("append").parquet(path)
 
 
 class VersionedTable(_StoredTable):

@@ -12,14 +12,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillbook.functions.dates import SECONDS_PER_DAY, seconds_between
-from tillbook.mart.publishing import newest_rows
+from tillbook.mart.publishing import Mart
+from tillbook.mart.refresh import FEED_COLUMNS, IncrementalSummary
 from tillbook.operators.conform import conform
+from tillbook.operators.joins import fold_copies
 from tillbook.quality.gate import PASS_MARK, passes
 from tillbook.quality.rules import FACT_RULES, TableRules
 from tillbook.quality.scoring import counts_to_scores, rule_counts
-from tillbook.sales.star import sale_lines, sales_totals
-from tillbook.schemas import SUMMARY_KEY
+from tillbook.sales.star import item_categories, join_dimension, sale_dates
 from tillbook.scratch import materialize
+from tillbook.session import map_concurrently
 from tillbook.sources.tables import AppendTable, VersionedTable
 
 
@@ -31,37 +33,33 @@ def land_feed(feed: DataFrame, lines: AppendTable) -> DataStreamWriter:
 
 
 def maintain_summary(
-    feed: DataFrame, items: DataFrame, times: DataFrame, summary: VersionedTable
+    feed: DataFrame, items: DataFrame, times: DataFrame, summary: IncrementalSummary
 ) -> DataStreamWriter:
     """Keep the daily summary of the feed current, with exact distinct customers.
 
-    A stream cannot count distinct values. Each customer's first line in a group is let through a
-    second time instead, and those are counted. The state has one small entry per group and
-    customer, never a group's customers in one value.
+    The stream itself only drops redeliveries. Each batch is landed and then joined, once, to
+    dimensions that were folded at the start. That happens in the caller's session, where adaptive
+    execution can split a hot key, as it cannot in a stateful stream. Only the dates that the batch
+    touches are recomputed.
     """
-    amounts = sale_lines(_first_deliveries(feed), items, times).select(
-        *SUMMARY_KEY, "total_price", "quantity"
-    )
-    newcomers = sale_lines(feed, items, times).select(*SUMMARY_KEY, "customer_key").dropDuplicates()
-    totals = (
-        amounts.unionByName(newcomers, allowMissingColumns=True)
-        .groupBy(*SUMMARY_KEY)
-        .agg(*sales_totals(), F.count("customer_key").alias("count_transacting_customer"))
-    )
-    return _replace_after_each_batch(totals, summary)
+    spark = feed.sparkSession
+    folded = [fold_copies(item_categories(items)), fold_copies(sale_dates(times))]
+    categories, dates = map_concurrently(spark, materialize, folded)
+
+    def add(batch: DataFrame, _batch_id: int) -> None:
+        lines = join_dimension(materialize(batch, spark), categories, "item_key")
+        summary.add_lines(join_dimension(lines, dates, "time_key"))
 
+    return _first_deliveries(feed.select(FEED_COLUMNS)).writeStream.foreachBatch(add)
 
-def maintain_mart(log: DataFrame, mart: VersionedTable) -> DataStreamWriter:
-    """Upsert a stream of versioned summary rows into the mart.
+
+def maintain_mart(log: DataFrame, mart: Mart) -> DataStreamWriter:
+    """Upsert a stream of versioned summary rows into the mart, and add them to its log.
 
     A tie goes to the greater measures and not, as in a daily load, to the later batch. That makes
     the mart independent of the order of arrival, and a replayed batch changes nothing.
     """
-
-    def merge(batch: DataFrame, _batch_id: int) -> None:
-        mart.replace(newest_rows(mart.read().unionByName(batch)))
-
-    return log.writeStream.foreachBatch(merge)
+    return log.writeStream.foreachBatch(lambda batch, _batch_id: mart.upsert(batch))
 
 
 def maintain_day_scores(
@@ -119,9 +117,7 @@ def _arrival_date() -> Column:
 
 
 def _replace_after_each_batch(
-    aggregate: DataFrame,
-    table: VersionedTable,
-    finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    aggregate: DataFrame, table: VersionedTable, finish: Callable[[DataFrame], DataFrame]
 ) -> DataStreamWriter:
     """Store the whole of an aggregate whose size follows the calendar, not the stream."""
     return aggregate.writeStream.outputMode("complete").foreachBatch(

@@ -12,7 +12,8 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-from tillbook.schemas import FEED_SCHEMA, SUMMARY_SCHEMA, table_schema
+from tillbook.mart.refresh import IncrementalSummary
+from tillbook.schemas import FEED_SCHEMA, table_schema
 from tillbook.sources.tables import AppendTable, VersionedTable
 from tillbook.warehouse import Warehouse
 
@@ -39,7 +40,7 @@ class FeedOutputs(NamedTuple):
     """A warehouse's tables for the feed."""
 
     lines: AppendTable
-    summary: VersionedTable
+    daily: IncrementalSummary
     day_scores: VersionedTable
     silences: VersionedTable
 
@@ -48,7 +49,8 @@ class FeedOutputs(NamedTuple):
         """Locate the tables. Each is created by its job's first batch."""
         return cls(
             warehouse.append_table(NAMESPACE, "lines", LANDED_SCHEMA),
-            warehouse.versioned_table(NAMESPACE, "summary", SUMMARY_SCHEMA),
+            # A batch is small and scattered over years, so a folder per day would get tiny files.
+            IncrementalSummary.of(warehouse, "feed_summary", period="month"),
             warehouse.versioned_table(NAMESPACE, "day_scores", DAY_SCORE_SCHEMA),
             warehouse.versioned_table(NAMESPACE, "silences", SILENCE_SCHEMA),
         )

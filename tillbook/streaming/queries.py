@@ -26,11 +26,11 @@ def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily summary of the feed, with exact distinct customers."""
-    table = FeedOutputs.of(Warehouse.scratch(spark)).summary
+    daily = FeedOutputs.of(Warehouse.scratch(spark)).daily
     items, times = read_tables(spark, data_dir, "dim_item", "dim_time")
-    job = partial(jobs.maintain_summary, items=items, times=times, summary=table)
+    job = partial(jobs.maintain_summary, items=items, times=times, summary=daily)
     _replay_feed(spark, data_dir, job)
-    return table.read()
+    return daily.summary.read().drop("status")
 
 
 def stream_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,20 +5,27 @@ from dataclasses import dataclass
 from datetime import date
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillbook.mart.publishing import Mart
 from tillbook.schemas import (
+    HISTORY_KEY,
     HISTORY_SCHEMA,
-    MART_SCHEMA,
+    LOAD_NO,
+    LOG_SCHEMA,
+    NUMBERED_MART_SCHEMA,
     SOURCE_SCHEMAS,
     SUMMARY_KEY,
     SUMMARY_TABLE,
 )
 from tillbook.scratch import scratch_folder
 from tillbook.sources.catalog import CatalogName
+from tillbook.sources.database_tables import DatabaseTable
+from tillbook.sources.jdbc import Database
 from tillbook.sources.snapshots import SnapshotStore
-from tillbook.sources.tables import AppendTable, VersionedTable
+from tillbook.sources.tables import AppendTable, DatedTable, VersionedTable
+from tillbook.sources.versions import finished_versions
 
 
 @dataclass(frozen=True)
@@ -52,7 +59,7 @@ class Warehouse:
     @property
     def score_history(self) -> AppendTable:
         """The quality scores of all runs, passed or not."""
-        return self.append_table("data_quality", "dq_metrics", HISTORY_SCHEMA)
+        return self.append_table("data_quality", "dq_metrics", HISTORY_SCHEMA, HISTORY_KEY)
 
     def score_report(self, run_date: date) -> str:
         """The path of a run date's JSON report."""
@@ -66,13 +73,25 @@ class Warehouse:
         """A source table that was restored from its backup."""
         return self.append_table("source", name, SOURCE_SCHEMAS[name])
 
-    def load_log(self, target: str = SUMMARY_TABLE) -> AppendTable:
-        """Every row ever loaded into a target, with its version."""
-        return self.append_table("intermediate", f"{target}_log", MART_SCHEMA, SUMMARY_KEY)
-
-    def mart(self, target: str = SUMMARY_TABLE) -> VersionedTable:
-        """The published table: the newest row per date and category."""
-        return self.versioned_table("datamart", target, MART_SCHEMA, SUMMARY_KEY)
+    def mart(self, target: str = SUMMARY_TABLE) -> Mart:
+        """The published table of the newest row per date and category, with its load log."""
+        return Mart(
+            self.append_table("intermediate", f"{target}_log", LOG_SCHEMA, SUMMARY_KEY),
+            self.versioned_table("datamart", target, NUMBERED_MART_SCHEMA, SUMMARY_KEY),
+        )
+
+    def save(self, namespace: str, name: str, rows: DataFrame) -> DataFrame:
+        """Replace a job's output table by these rows, and return them as stored."""
+        table = self.versioned_table(namespace, name, rows.schema)
+        table.replace(rows)
+        return table.read()
+
+    def saved(self, namespace: str, name: str) -> DataFrame:
+        """The current rows of a table that `save` wrote."""
+        folder, _ = self._place(namespace, name)
+        for version in finished_versions(self.spark, folder):
+            return self.spark.read.parquet(version)
+        raise FileNotFoundError(f"{folder} holds no finished table")
 
     def append_table(
         self, namespace: str, name: str, schema: StructType, order_by: Sequence[str] = ()
@@ -81,6 +100,13 @@ class Warehouse:
         folder, catalog_name = self._place(namespace, name)
         return AppendTable(self.spark, folder, schema, order_by, catalog_name)
 
+    def dated_table(
+        self, namespace: str, name: str, schema: StructType, order_by: Sequence[str] = ()
+    ) -> DatedTable:
+        """Any table of this warehouse that only grows and is partitioned by a date."""
+        folder, _ = self._place(namespace, name)
+        return DatedTable(self.spark, folder, schema, order_by)
+
     def versioned_table(
         self, namespace: str, name: str, schema: StructType, order_by: Sequence[str] = ()
     ) -> VersionedTable:
@@ -93,3 +119,37 @@ class Warehouse:
         if self.catalog_prefix is None:
             return folder, None
         return folder, CatalogName(self.catalog_prefix + namespace, name)
+
+
+@dataclass(frozen=True)
+class DatabaseWarehouse:
+    """The tables that reporting tools read, under the same names in a relational database."""
+
+    spark: SparkSession
+    database: Database
+    target: str = SUMMARY_TABLE
+
+    @property
+    def score_history(self) -> DatabaseTable:
+        """The quality scores of all runs, passed or not."""
+        return self._table("data_quality", "dq_metrics", HISTORY_SCHEMA)
+
+    def mart(self) -> Mart:
+        """The published table with its load log."""
+        return Mart(*self._mart_tables())
+
+    def create_if_absent(self) -> None:
+        """Create the namespaces and the typed tables; existing ones keep their rows."""
+        for table in (self.score_history, *self._mart_tables()):
+            table.create_if_absent()
+
+    def _mart_tables(self) -> tuple[DatabaseTable, DatabaseTable]:
+        return (
+            self._table("intermediate", f"{self.target}_log", LOG_SCHEMA, LOAD_NO),
+            self._table("datamart", self.target, NUMBERED_MART_SCHEMA, LOAD_NO),
+        )
+
+    def _table(
+        self, namespace: str, name: str, schema: StructType, split_on: str | None = None
+    ) -> DatabaseTable:
+        return DatabaseTable(self.spark, self.database, namespace, name, schema, split_on)
