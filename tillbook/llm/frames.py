@@ -31,8 +31,3 @@ def or_empty(text: Column | str) -> Column:
 def document_key() -> Column:
     """What identifies a document in a join, even if ids are null or repeat with other texts."""
     return F.struct(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("version"))
-
-
-def shuffle_partitions(rows: DataFrame) -> int:
-    """The session's number of shuffle partitions."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -24,8 +24,9 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from tillbook.functions.arrays import bind
 from tillbook.llm.batches import small_batches
-from tillbook.llm.frames import document_key, shuffle_partitions, store
+from tillbook.llm.frames import document_key, store
 from tillbook.operators.joins import join_on_group
+from tillbook.session import shuffle_partitions
 
 MAX_EDITS = 1
 
@@ -111,7 +112,7 @@ def _fetch_lines(texts: DataFrame, places: DataFrame) -> DataFrame:
 
 def _near_repeats(lines: DataFrame, max_edits: int) -> DataFrame:
     """The places of the lines that are within the edit bound of an earlier one of these lines."""
-    variants = lines.repartition(shuffle_partitions(lines), "place").mapInArrow(
+    variants = lines.repartition(shuffle_partitions(lines.sparkSession), "place").mapInArrow(
         partial(_emit_variants, max_edits), lines.select("place").schema.add("variant", "long")
     )
     # Few variants are shared, and a count finds those more cheaply than a minimum of places.

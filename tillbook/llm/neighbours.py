@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.batches import matrix
 from tillbook.llm.centroids import Centroids, fit_centroids, nearest_rows, squared_distances
-from tillbook.llm.frames import shuffle_partitions, store
+from tillbook.llm.frames import store
+from tillbook.session import shuffle_partitions
 
 # The sample holds at most this many numbers: 62,500 vectors of 64 dimensions.
 SAMPLE_VALUES = 4_000_000
@@ -81,7 +82,7 @@ def search(index: VectorIndex, queries: DataFrame, k: int) -> DataFrame:
     """
     probes = _usable(queries).where(F.size("vector") == index.centroids.points.shape[1])
     probe = partial(_probe, _ship(queries, index.centroids), index.ratio, k + 1)
-    spread = probes.repartition(shuffle_partitions(probes), "id")
+    spread = probes.repartition(shuffle_partitions(probes.sparkSession), "id")
     return _nearest_in_lists(store(spread.mapInArrow(probe, _LISTED)), index.postings, k)
 
 
