@@ -17,7 +17,7 @@ from tillbook.plans.restore import restore_files
 from tillbook.quality.gate import PASS_MARK, QualityGateError
 from tillbook.registry import all_queries
 from tillbook.sales.star import SUMMARY_SOURCES
-from tillbook.schemas import FEED_SCHEMA, MART_SCHEMA, SOURCE_SCHEMAS, SPLIT_COLUMNS, SUMMARY_TABLE
+from tillbook.schemas import FEED_SCHEMA, MART_SCHEMA, SOURCE_SCHEMAS, SUMMARY_TABLE
 from tillbook.session import build_session
 from tillbook.sources.jdbc import CONNECTIONS, Database
 from tillbook.sources.parquet import read_named_tables, read_tables
