@@ -2,8 +2,12 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables.
 All but the last return the columns of the documents.
+
+    spark-submit corpus_pipeline.py /data/corpus /data/out/token_ids
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +18,7 @@ from tillbook.llm.near_dedup import drop_near_duplicates
 from tillbook.llm.queries import diverging_schedule, training_labels
 from tillbook.llm.segmentation import load_vocabulary, sample_segmentations
 from tillbook.llm.toxicity import drop_toxic, train_toxicity
+from tillbook.session import build_session
 from tillbook.sources.parquet import read_table
 
 
@@ -61,3 +66,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in filters:
         docs = store(stage(spark, docs, sf_dir))
     return last(spark, docs, sf_dir)
+
+
+def main() -> None:
+    """Run the pipeline from the command line and write its result."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into token ids.")
+    parser.add_argument("data", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the result")
+    arguments = parser.parse_args()
+    run(build_session("corpus pipeline"), arguments.data).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
