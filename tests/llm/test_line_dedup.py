@@ -1,12 +1,13 @@
 """Line deduplication against comparing every line with all earlier ones."""
 
 import random
+from itertools import product
 
 import pytest
 
 from tests.comparison import assert_same_rows
 from tests.llm.builders import documents, numbered
-from tillbook.llm.line_dedup import dedup_lines, drop_repeated_lines
+from tillbook.llm.line_dedup import dedup_lines, drop_repeated_lines, within_edits
 
 
 def edit_distance(left, right):
@@ -48,8 +49,14 @@ def test_exactly_the_lines_near_an_earlier_one_are_removed(spark, max_edits):
     assert_same_rows(result, brute_force(texts, max_edits))
 
 
+def test_the_edit_check_agrees_with_the_full_table():
+    texts = ["".join(letters) for size in range(5) for letters in product("ab", repeat=size)]
+    for left, right, edits in product(texts, texts, range(3)):
+        assert within_edits(left, right, edits) == (edit_distance(left, right) <= edits)
+
+
 def test_odd_rows_long_lines_and_a_hot_neighbourhood(spark):
-    long = "".join(random.Random(0).choices("abcdefgh", k=60_000))
+    long = "".join(random.Random(0).choices("abcdefgh", k=200_000))
     crowd = [f"price {chr(0x4E00 + number)} only" for number in range(3000)]
     expected = [
         (None, "header\nbody", "header\nbody"),

@@ -14,6 +14,7 @@ the right classes are deleted from both. A line that shares no such remnant need
 from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import combinations
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -76,6 +77,15 @@ def repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     return copies.union(_near_repeats(_fetch_lines(texts, _suspects(distinct)), max_edits))
 
 
+def within_edits(left: str, right: str, edits: int) -> bool:
+    """Whether so many edits suffice. Unlike Spark's `levenshtein`, this is linear in the length."""
+    if left == right or not edits:
+        return left == right
+    same = len(commonprefix([left, right]))
+    steps = (same + 1, same + 1), (same + 1, same), (same, same + 1)
+    return any(within_edits(left[a:], right[b:], edits - 1) for a, b in steps)
+
+
 def _rewritten(docs: DataFrame, max_edits: int) -> DataFrame:
     """Each `row` with its new text, and the `numbers` of the lines that it lost, if any."""
     removed = _numbers_by_document(repeated_lines(docs, max_edits))
@@ -126,8 +136,13 @@ def _near_repeats(lines: DataFrame, max_edits: int) -> DataFrame:
         .distinct()
     )
     texts = pairs.join(lines, "place").join(lines.toDF("earlier", "earlier_text"), "earlier")
-    verified = texts.where(F.levenshtein("text", "earlier_text", max_edits) >= 0)
-    return store(verified.select("place").distinct())
+
+    @F.arrow_udf("boolean")
+    def are_close(left: pa.Array, right: pa.Array) -> pa.Array:
+        both = zip(left.to_pylist(), right.to_pylist(), strict=True)
+        return pa.array([within_edits(a, b, max_edits) for a, b in both], pa.bool_())
+
+    return store(texts.where(are_close("text", "earlier_text")).select("place").distinct())
 
 
 def _numbers_by_document(places: DataFrame) -> DataFrame:
