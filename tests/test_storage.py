@@ -11,8 +11,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
-from tillbook.scratch import scratch_folder
+from tillbook.scratch import materialize, materialize_steps, scratch_folder
 from tillbook.session import map_concurrently, small_frame
+from tillbook.sources import files
 from tillbook.sources.parquet import in_key_order
 from tillbook.sources.snapshots import MissingSnapshotError
 from tillbook.sources.versions import FINISHED_MARKER
@@ -114,3 +115,16 @@ def test_concurrent_actions_inherit_the_callers_job_properties(spark):
         assert map_concurrently(spark, context.getLocalProperty, ["owner"]) == ["nightly"]
     finally:
         context.setLocalProperty("owner", None)
+
+
+def test_steps_leave_only_their_result_in_scratch_space(spark):
+    earlier, made = materialize(spark.range(3)), []
+
+    def steps():
+        doubled = materialize(earlier.selectExpr("2 * id AS id"))
+        made.extend(doubled.inputFiles())
+        return doubled.where("id > 0")
+
+    assert_same_rows(materialize_steps(spark, steps), [(2,), (4,)])
+    assert made and not any(files.exists(spark, path) for path in made)
+    assert earlier.count() == 3

@@ -1,17 +1,23 @@
 """Intermediate tables in the shared folder that the cluster names in `spark.checkpoint.dir`."""
 
 import tempfile
+from collections.abc import Callable
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from tillbook.sources.files import draft_folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_work_folder: ContextVar[str | None] = ContextVar("work_folder", default=None)
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Name a new folder that every executor can reach and that outlives any of them."""
-    return f"{_scratch_root(spark).rstrip('/')}/tillbook/{purpose}-{uuid4().hex}"
+    return f"{_parent_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
@@ -33,6 +39,23 @@ def materialize_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame
     return table, observation.get["measure"]
 
 
+def materialize_steps(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """Store the result of some steps, and then remove the scratch tables that they made."""
+    result = scratch_folder(spark, "table")
+    with draft_folder(spark, _parent_folder(spark), "steps", keep=False) as folder:
+        outer = _work_folder.set(folder)
+        try:
+            rows = steps()
+        finally:
+            _work_folder.reset(outer)
+        rows.write.parquet(result)
+    return spark.read.schema(rows.schema).parquet(result)
+
+
+def _parent_folder(spark: SparkSession) -> str:
+    return _work_folder.get() or f"{_scratch_root(spark).rstrip('/')}/tillbook"
+
+
 def _scratch_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()

@@ -48,16 +48,19 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 @contextmanager
-def draft_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
+def draft_folder(spark: SparkSession, parent: str, prefix: str, keep: bool = True) -> Iterator[str]:
     """Create a folder with a new, unique name, and take it away again if the block fails.
 
-    This is the only place where the library removes anything.
+    Without `keep` it goes in any case. This is the only place where the library removes files.
     """
     folder = f"{parent}/{prefix}-{uuid4().hex}"
     make_folder(spark, folder)
     try:
         yield folder
     except Exception:
-        file_system, location = _locate(spark, folder)
-        file_system.delete(location, True)
+        keep = False
         raise
+    finally:
+        if not keep:
+            file_system, location = _locate(spark, folder)
+            file_system.delete(location, True)
