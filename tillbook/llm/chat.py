@@ -104,7 +104,7 @@ def format_chats(
 
 
 def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
-    """The final messages of a log: `conv_id`, `part`, `turn`, `place` in it, `role` and `text`."""
+    """The final messages of a log: `conv_id`, `part`, `turn`, `place`, `role` and `text`."""
     turn = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
     log = events.where(F.col("kind").isin(*EVENT_KINDS)).select(
         "conv_id",
@@ -116,16 +116,16 @@ def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> Data
         or_empty("text").alias("text"),
     )
 
-    kind, event = F.col("kind"), F.struct("seq", "kind", "role", "text")
+    # All later steps group by more than this window does, so they share its shuffle.
+    kind, event = F.col("kind"), F.struct("turn", "seq", "kind", "role", "text")
     turn_key = ["conv_id", "part", "turn"]
-    in_order = Window.partitionBy(turn_key).orderBy(
-        "seq", F.array_position(F.lit(list(EVENT_KINDS)), kind), "role", "text"
+    in_order = Window.partitionBy("conv_id", "part").orderBy(
+        "turn", "seq", F.array_position(F.lit(list(EVENT_KINDS)), kind), "role", "text"
     )
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     redelivered = F.isnotnull("seq") & event.eqNullSafe(F.lag(event).over(in_order))
     numbered = (
-        log.repartition("conv_id", "part")
-        .withColumns({"step": F.row_number().over(in_order), "redelivered": redelivered})
+        log.withColumns({"step": F.row_number().over(in_order), "redelivered": redelivered})
         .where(~F.col("redelivered"))
         .withColumn("place", F.count_if(kind == "message").over(so_far))
     )
