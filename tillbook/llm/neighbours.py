@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillbook.llm.batches import matrix
 from tillbook.llm.centroids import Centroids, fit_centroids, nearest_rows, squared_distances
@@ -33,7 +34,6 @@ TILE_VECTORS, TILE_QUERIES = 4_000, 500
 _SAMPLE_PER_LIST = 4
 _TRIAL_QUERIES = 300
 _ROWS_AT_ONCE = 2_000
-_LISTED = "id long, vector array<double>, list int"
 
 
 class VectorIndex(NamedTuple):
@@ -65,11 +65,12 @@ def build_index(
     wanted, drawn = max(1, sample_values // width), F.pmod(F.xxhash64(F.lit(seed), "id"), 2**40)
     likely = vectors.where(drawn < 2**40 * min(1, (2 * wanted + 100) / max(size, 1)))
     table = likely.orderBy(drawn, "id").limit(wanted).toArrow()
-    sample = matrix(table["vector"].combine_chunks(), width) if len(table) else np.ones((1, width))
+    sample = _doubles(table) if len(table) else np.ones((1, width))
 
     lists = max(1, min(math.isqrt(size), len(sample) // _SAMPLE_PER_LIST))
     centroids = fit_centroids(sample, lists, seed)
-    postings = store(vectors.mapInArrow(partial(_post, _ship(vectors, centroids)), _LISTED))
+    post = partial(_post, _ship(vectors, centroids))
+    postings = store(vectors.mapInArrow(post, _with_list(vectors)))
     return VectorIndex(centroids, postings, _pruning_ratio(centroids, sample, k, target_recall))
 
 
@@ -83,7 +84,7 @@ def search(index: VectorIndex, queries: DataFrame, k: int) -> DataFrame:
     probes = _usable(queries).where(F.size("vector") == index.centroids.points.shape[1])
     probe = partial(_probe, _ship(queries, index.centroids), index.ratio, k + 1)
     spread = probes.repartition(shuffle_partitions(probes.sparkSession), "id")
-    return _nearest_in_lists(store(spread.mapInArrow(probe, _LISTED)), index.postings, k)
+    return _nearest_in_lists(store(spread.mapInArrow(probe, _with_list(probes))), index.postings, k)
 
 
 def exact_search(embeddings: DataFrame, queries: DataFrame, k: int) -> DataFrame:
@@ -102,14 +103,21 @@ def recall(found: DataFrame, exact: DataFrame) -> float:
 
 
 def _usable(embeddings: DataFrame) -> DataFrame:
-    rows = embeddings.select(
-        F.col("vec_id").cast("long").alias("id"),
-        F.col("embedding").cast("array<double>").alias("vector"),
-    )
+    """Vectors travel in their own precision, and become doubles only inside a task."""
+    rows = embeddings.select(F.col("vec_id").cast("long"), "embedding").toDF("id", "vector")
     finite = F.forall("vector", lambda value: F.abs(value) < math.inf)
     return rows.where(F.isnotnull("id") & finite & F.exists("vector", lambda value: value != 0))
 
 
+def _with_list(vectors: DataFrame) -> StructType:
+    return StructType(list(vectors.schema)).add("list", "integer")
+
+
+def _doubles(rows: pa.Table) -> np.ndarray:
+    vectors = rows["vector"].combine_chunks()
+    return matrix(vectors, len(vectors[0])).astype(float)
+
+
 def _ship(rows: DataFrame, centroids: Centroids) -> Broadcast:
     return rows.sparkSession.sparkContext.broadcast(tuple(centroids))
 
@@ -131,7 +139,7 @@ def _pruning_ratio(centroids: Centroids, sample: np.ndarray, k: int, target: flo
 
 def _post(shipped: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     centroids = Centroids(*shipped.value)
-    for batch, vectors in _with_vectors(batches, centroids):
+    for batch, vectors in _with_vectors(batches):
         rows, lists = centroids.lists_of(vectors)
         yield batch.take(rows).append_column("list", pa.array(lists))
 
@@ -140,19 +148,17 @@ def _probe(
     shipped: Broadcast, ratio: float, at_least: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     centroids = Centroids(*shipped.value)
-    for batch, vectors in _with_vectors(batches, centroids):
+    for batch, vectors in _with_vectors(batches):
         for row, query in enumerate(vectors):
             lists = centroids.lists_to_read(query, ratio, at_least)
             yield batch.take([row] * len(lists)).append_column("list", pa.array(lists, pa.int32()))
 
 
-def _with_vectors(
-    batches: Iterable[pa.RecordBatch], centroids: Centroids
-) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+def _with_vectors(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     for batch in batches:
         for start in range(0, len(batch), _ROWS_AT_ONCE):
             part = batch[start : start + _ROWS_AT_ONCE]
-            yield part, matrix(part["vector"], centroids.points.shape[1])
+            yield part, _doubles(pa.table(part))
 
 
 def _nearest_in_lists(probes: DataFrame, postings: DataFrame, k: int) -> DataFrame:
@@ -190,9 +196,7 @@ def _nearest_in_lists(probes: DataFrame, postings: DataFrame, k: int) -> DataFra
 def _nearest_in_tile(queries: pa.Table, vectors: pa.Table, k: int) -> pa.Table:
     found = {"query_id": [], "vec_id": [], "score": []}
     if len(queries) and len(vectors):
-        width = len(queries["vector"][0])
-        points, probes = (matrix(t["vector"].combine_chunks(), width) for t in (vectors, queries))
-        ids = vectors["id"].to_numpy()
+        ids, points, probes = vectors["id"].to_numpy(), _doubles(vectors), _doubles(queries)
         if len(np.unique(ids)) < len(ids):
             whole_rows = np.column_stack([ids, points.view(np.int64)])
             distinct = np.unique(whole_rows, axis=0, return_index=True)[1]
