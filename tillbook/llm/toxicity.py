@@ -25,7 +25,7 @@ DIMENSIONS = 8
 
 _SLICE_BYTES = 4_000_000
 _CONTRAST = np.array([-1, 1], np.float32)
-_PHASES = (24, 56)
+_BROAD_EPOCHS, _NARROW_EPOCHS = 24, 56
 _EMBEDDING_RATE, _SOFTMAX_RATE, _BIAS_RATE, _MOMENTUM = 0.1, 0.01, 1.0, 0.8
 # A window averages some 20 n-grams per word; embeddings move in units that make up for that.
 _EMBEDDING_UNIT = 20 * WINDOW_WORDS
@@ -125,14 +125,14 @@ def _fit(texts: pa.Array, toxic: np.ndarray, seed: int) -> ToxicityModel:
     model = ToxicityModel(np.zeros((DIMENSIONS, BUCKETS), np.float32), weights, -_CONTRAST)
     if 0 < toxic.sum() < len(toxic):
         bags = subword_bags(texts)
-        alive = np.flatnonzero(bags.spread(np.ones(len(bags.window_starts)), BUCKETS))
-        model.embeddings[:, alive] = random.random((DIMENSIONS, len(alive)), np.float32)
-        # Nearly all buckets soon fall to zero, and only the others enter the next phase.
-        for epochs in _PHASES:
-            part = replace(model, embeddings=model.embeddings.take(alive, axis=1))
-            _descend(part, bags.restricted_to(alive), toxic, epochs)
-            model.embeddings[:, alive] = part.embeddings
-            alive = alive[part.embeddings.any(axis=0)]
+        pa.default_memory_pool().release_unused()
+        random.random(dtype=np.float32, out=model.embeddings)
+        _descend(model, bags, toxic, _BROAD_EPOCHS)
+        # By now nearly all buckets have fallen to zero, and only the others are trained further.
+        alive = np.flatnonzero(model.embeddings.any(axis=0))
+        part = replace(model, embeddings=model.embeddings.take(alive, axis=1))
+        _descend(part, bags.restricted_to(alive), toxic, _NARROW_EPOCHS)
+        model.embeddings[:, alive] = part.embeddings
     return model
 
 
