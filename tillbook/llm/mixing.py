@@ -72,16 +72,12 @@ def plan_mix(
 
 def in_training_order(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """The rows of `docs`, each as often as their plan takes it, range-sorted by position."""
+    # As text, the key is the same on both sides, so the window and the join share one shuffle.
+    document = F.to_json(F.struct("key", "source")).alias("document")
     keyed = docs.select(document_key().alias("key"), "source", F.struct("*").alias("row"))
     one_of_equals = F.row_number().over(Window.partitionBy("document").orderBy("document")) == 1
-    documents = (
-        keyed.select(F.struct("key", "source").alias("document"), "row")
-        .withColumn("chosen", one_of_equals)
-        .where("chosen")
-    )
-    copies = plan.select(
-        F.struct("key", "source").alias("document"), F.explode("positions").alias("position")
-    )
+    documents = keyed.select(document, "row").withColumn("chosen", one_of_equals).where("chosen")
+    copies = plan.select(document, F.explode("positions").alias("position"))
     return documents.join(copies, "document").orderBy("position", "document").select("row.*")
 
 
