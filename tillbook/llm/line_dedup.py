@@ -106,7 +106,7 @@ def _suspects(distinct: DataFrame) -> DataFrame:
     """The first places of the lines that share a remnant with a different line."""
     remnants = distinct.select(F.col("first").alias("place"), F.explode("remnants").alias("key"))
     shared = remnants.groupBy("key").count().where(F.col("count") > 1)
-    return join_on_group(remnants, shared, ["key"], "semi").select("place")
+    return store(join_on_group(remnants, shared, ["key"], "semi").select("place"))
 
 
 def _fetch_lines(texts: DataFrame, places: DataFrame) -> DataFrame:
