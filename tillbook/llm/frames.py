@@ -1,9 +1,11 @@
 """DataFrame helpers that the corpus operators share."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.scratch import materialize, materialize_and_measure
+from tillbook.scratch import materialize, materialize_and_measure, materialize_steps
 from tillbook.session import temporary_settings
 
 # A stored table needs none of the shuffle files behind it. Without this setting they stay on the
@@ -23,6 +25,12 @@ def store_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame, obje
         return materialize_and_measure(rows, measure)
 
 
+def store_steps(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """Like `store` for the result of some steps, whose own scratch tables are then removed."""
+    with temporary_settings(spark, _RELEASE_SHUFFLES):
+        return materialize_steps(spark, steps)
+
+
 def or_empty(text: Column | str) -> Column:
     """The text, with null read as empty."""
     return F.coalesce(text, F.lit(""))

@@ -25,7 +25,7 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from tillbook.functions.arrays import bind
 from tillbook.llm.batches import small_batches
-from tillbook.llm.frames import document_key, store
+from tillbook.llm.frames import document_key, store, store_steps
 from tillbook.operators.joins import join_on_group
 from tillbook.session import shuffle_partitions
 
@@ -88,7 +88,8 @@ def within_edits(left: str, right: str, edits: int) -> bool:
 
 def _rewritten(docs: DataFrame, max_edits: int) -> DataFrame:
     """Each `row` with its new text, and the `numbers` of the lines that it lost, if any."""
-    removed = _numbers_by_document(repeated_lines(docs, max_edits))
+    spark = docs.sparkSession
+    removed = store_steps(spark, lambda: _numbers_by_document(repeated_lines(docs, max_edits)))
     keyed = docs.select(document_key().alias("document"), F.struct("*").alias("row"))
     text, numbers = F.col("row.text"), F.col("numbers")
 

@@ -28,7 +28,7 @@ from tillbook.llm.chosen_path import (
     plan_forest,
     spanning_links,
 )
-from tillbook.llm.frames import or_empty, store, store_and_measure
+from tillbook.llm.frames import or_empty, store, store_and_measure, store_steps
 from tillbook.llm.shingles import SIGNATURE_SIZE, shingle_set, signature, similar_sets
 from tillbook.operators.graphs import component_roots
 from tillbook.operators.joins import join_on_group
@@ -58,6 +58,16 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     is a row with a null id, which is kept. Rows that repeat an id are one document, linked by any
     of its texts. Other columns are ignored.
     """
+    return store_steps(docs.sparkSession, lambda: _groups(docs, similarity))
+
+
+def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """The rows that `near_duplicates` keeps, with all their columns."""
+    dropped = near_duplicates(docs, similarity).where(~F.col("kept")).select("doc_id")
+    return docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "anti")
+
+
+def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), or_empty("text").cast("binary").alias("text"))
     sketches = store(
         texts.mapInArrow(
