@@ -29,8 +29,6 @@ BRANCHES = 2
 TASK_NODE_DOCS = 10_000
 SMALL_NODE_DOCS = 250
 
-LINK_SCHEMA = "a long, b long"
-
 
 class Forest(NamedTuple):
     """How many trees are grown, and in how many tokens a candidate pair must agree."""
@@ -75,7 +73,7 @@ def candidate_links(
         task_nodes.append(sized.where(fits))
         if not too_large:
             break
-        large = _judge_density(store(sized.where(~fits).join(signatures, "doc_id")))
+        large = _with_density(store(sized.where(~fits).join(signatures, "doc_id")))
         links.append(large.where("dense").select("doc_id", "pivot").toDF("a", "b"))
         members = _children(large.where(~F.col("dense")))
 
@@ -86,7 +84,7 @@ def candidate_links(
         .sortWithinPartitions("node", "doc_id")
         .select("node", "doc_id", "signature")
     )
-    return union_all([*links, nodes.mapInArrow(partial(_finish_nodes, forest), LINK_SCHEMA)])
+    return union_all([*links, nodes.mapInArrow(partial(_finish_nodes, forest), "a long, b long")])
 
 
 def spanning_links(
@@ -109,12 +107,6 @@ def spanning_links(
             yield from ((vertex, other) for other in reached)
 
 
-def link_batch(links: Iterable[tuple[int, int]]) -> pa.RecordBatch:
-    """Pairs of ids as a batch of `LINK_SCHEMA`."""
-    ends = np.array(list(links), np.int64).reshape(-1, 2)
-    return pa.record_batch({"a": ends[:, 0], "b": ends[:, 1]})
-
-
 def _children(nodes: DataFrame) -> DataFrame:
     def child(branch: int) -> Column:
         path = F.xxhash64("node", F.lit(branch))
@@ -123,7 +115,7 @@ def _children(nodes: DataFrame) -> DataFrame:
     return nodes.select(F.explode(F.array(*map(child, range(BRANCHES)))).alias("node"), "doc_id")
 
 
-def _judge_density(members: DataFrame) -> DataFrame:
+def _with_density(members: DataFrame) -> DataFrame:
     """Add each node's random `pivot`, and whether nearly all its documents resemble that one.
 
     All documents of such a `dense` node are candidates of each other.
@@ -143,13 +135,13 @@ def _finish_nodes(forest: Forest, batches: Iterable[pa.RecordBatch]) -> Iterator
     for batch in _whole_nodes(batches):
         ids, tokens = batch["doc_id"].to_numpy(), matrix(batch["signature"], SIGNATURE_SIZE)
         nodes, firsts = np.unique(batch["node"].to_numpy(), return_index=True)
-        yield link_batch(
-            {
-                (ids[a], ids[b])
-                for node, rows in zip(nodes.tolist(), np.split(np.arange(len(ids)), firsts[1:]))
-                for a, b in _descend(tokens, rows, node % 2**64, forest.min_agreement)
-            }
-        )
+        links = {
+            link
+            for node, rows in zip(nodes, np.split(np.arange(len(ids)), firsts[1:]), strict=True)
+            for link in _descend(tokens, rows, int(node) % 2**64, forest.min_agreement)
+        }
+        ends = ids[np.array(sorted(links), np.intp).reshape(-1, 2)]
+        yield pa.record_batch({"a": ends[:, 0], "b": ends[:, 1]})
 
 
 def _whole_nodes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

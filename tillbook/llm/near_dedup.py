@@ -20,20 +20,14 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from tillbook.llm.batches import small_batches
-from tillbook.llm.chosen_path import (
-    LINK_SCHEMA,
-    TASK_NODE_DOCS,
-    candidate_links,
-    link_batch,
-    plan_forest,
-    spanning_links,
-)
+from tillbook.llm.chosen_path import TASK_NODE_DOCS, candidate_links, plan_forest, spanning_links
 from tillbook.llm.frames import or_empty, store, store_and_measure, store_steps
 from tillbook.llm.shingles import SIGNATURE_SIZE, shingle_set, signature, similar_sets
 from tillbook.operators.graphs import component_roots
-from tillbook.operators.joins import join_on_group
 
 _SLICE_BYTES = 2_000_000
+# A large cluster's anchors are its first document and one in this many of its first block.
+_ANCHOR_STRIDE = 8
 
 
 @dataclass(frozen=True)
@@ -82,7 +76,7 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
     signatures = store(signatures.select("doc_id", "digest", "signature").distinct().drop("digest"))
 
     forest = plan_forest(similarity.percent / 100, similarity.recall)
-    clusters = _labels(candidate_links(signatures, forest, similarity.task_node_docs), "cluster")
+    clusters = _clusters(candidate_links(signatures, forest, similarity.task_node_docs))
     sizes = classes.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
     members = store(texts.join(clusters.join(sizes, "doc_id"), "doc_id").distinct())
     links = _confirmed_links(members, similarity).union(copies.select("a", "doc_id"))
@@ -96,40 +90,39 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The rows that `near_duplicates` keeps, with all their columns."""
-    dropped = near_duplicates(docs, similarity).where(~F.col("kept")).select("doc_id")
-    return docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "anti")
-
-
-def _labels(links: DataFrame, name: str) -> DataFrame:
-    """Every linked `doc_id` with the least id that it is connected to."""
-    roots = component_roots(links)
-    return roots.union(roots.select("root").distinct().select("root", "root")).toDF("doc_id", name)
+def _clusters(links: DataFrame) -> DataFrame:
+    """Every linked `doc_id` with its `cluster`, the least id that it is connected to."""
+    roots = component_roots(links).toDF("doc_id", "cluster")
+    return roots.union(roots.select("cluster").distinct().select("cluster", "cluster"))
 
 
 def _confirmed_links(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Links that connect, within each cluster, all documents that are truly similar.
 
     Nearly all clusters are one block. In a larger one, each block is first compared with itself
-    and the next, which connects a true group of copies in linear time. The blocks are then formed
-    anew by group, and only those that are not yet known to be connected are compared.
+    and with a few anchors that all blocks share. That connects the cluster's core, its main group
+    of copies, in linear time. Only the documents outside the core then meet the other blocks.
     """
     blocks, split = store_and_measure(
         members.groupBy("cluster").agg(_block_count(similarity)), F.count_if(F.col("blocks") > 1)
     )
-    block = F.pmod(F.xxhash64("doc_id", "text"), "blocks")
-    placed = members.join(blocks, "cluster").withColumn("block", block)
-    tile = F.explode(F.sequence(F.greatest(F.col("block") - 1, F.lit(0)), "block"))
-    tiles = placed.withColumn("tile", tile).withColumn("is_left", F.col("tile") == F.col("block"))
+    drawn, count = F.xxhash64("doc_id", "text"), F.col("blocks")
+    is_drawn = F.pmod(drawn, count * _ANCHOR_STRIDE) == 0
+    is_anchor = (count > 1) & (is_drawn | (F.col("doc_id") == F.col("cluster")))
+    places = F.when(is_anchor, F.sequence(F.lit(0), count - 1))
+    tiles = members.join(blocks, "cluster").select(
+        "*",
+        F.explode(places.otherwise(F.array(F.pmod(drawn, count)))).alias("tile"),
+        F.lit(True).alias("is_left"),
+        is_anchor.alias("is_anchor"),
+    )
     links = store(_compare(tiles, similarity))
-    if not split:
-        return links
-
-    large = placed.where(F.col("blocks") > 1).select(members.columns)
-    ends = links.join(large.select(F.col("doc_id").alias("a")), "a", "semi")
-    grouped = store(large.join(_labels(ends, "group"), "doc_id", "left"))
-    return links.union(_compare(_open_tiles(grouped, similarity), similarity))
+    if split:
+        core = links.where("in_core").select(F.col("a").alias("doc_id"), "in_core").distinct()
+        large = members.join(blocks.where(count > 1), "cluster", "semi")
+        marked = store(large.join(core, "doc_id", "left").fillna(False, "in_core"))
+        links = links.union(_compare(_open_tiles(marked, similarity), similarity))
+    return links.select("a", "b")
 
 
 def _block_count(similarity: Similarity) -> Column:
@@ -138,15 +131,9 @@ def _block_count(similarity: Similarity) -> Column:
     return F.least(F.ceil(F.greatest(by_docs, by_shingles)), F.count("*")).alias("blocks")
 
 
-def _open_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Tiles in which each document outside its cluster's largest group meets all the others."""
-    sizes = members.where(F.isnotnull("group")).groupBy("cluster", "group").count()
-    cores = sizes.groupBy("cluster").agg(F.max(F.struct("count", "group")).group.alias("core"))
-    marked = members.join(store(cores), "cluster", "left").withColumn(
-        "in_core", F.coalesce(F.col("group") == F.col("core"), F.lit(False))
-    )
-
-    # The blocks of the outsiders are numbered first, and then those of the largest group.
+def _open_tiles(marked: DataFrame, similarity: Similarity) -> DataFrame:
+    """Tiles in which each document outside its cluster's core meets all the others."""
+    # The blocks of the outsiders are numbered first, and then those of the core.
     in_core, blocks, outer = F.col("in_core"), F.col("blocks"), F.col("outer")
     counts = marked.groupBy("cluster", "in_core").agg(_block_count(similarity))
     counts = counts.groupBy("cluster").agg(
@@ -161,24 +148,38 @@ def _open_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
         .withColumn("partner", partner)
         .withColumn("tile", F.sort_array(F.array("block", "partner")))
         .withColumn("is_left", F.col("block") <= F.col("partner"))
+        .withColumn("is_anchor", F.lit(False))
     )
 
 
 def _compare(tiles: DataFrame, similarity: Similarity) -> DataFrame:
-    """Spanning links from comparing, in each tile, its left documents with all of its documents."""
+    """Compare each tile's left documents with all of its documents, on their full sets.
+
+    Each linked document `a` comes back once, with the least id `b` that it reaches in the tile,
+    and whether it is `in_core`: connected to the anchor that has the most links to other anchors.
+    """
 
     def compare(tile: pa.Table) -> pa.Table:
-        ids, left = tile["doc_id"].to_numpy(), np.flatnonzero(tile["is_left"].to_numpy())
-        sets = [shingle_set(text, similarity.words_per_shingle) for text in tile["text"].to_numpy()]
+        tile = tile.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+        ids, texts = tile["doc_id"].to_numpy(), tile["text"].to_pylist()
+        left, anchors = (np.flatnonzero(tile[flag].to_numpy()) for flag in ("is_left", "is_anchor"))
+        sets = [shingle_set(text, similarity.words_per_shingle) for text in texts]
         linked = np.zeros((len(ids), len(ids)), bool)
         if len(left):
             linked[left] = similar_sets([sets[row] for row in left], sets, similarity.percent)
         linked |= linked.T
-        forest = spanning_links(len(ids), lambda row, others: linked[row, others])
-        return pa.table(link_batch((ids[a], ids[b]) for a, b in forest))
 
-    keyed = tiles.select(F.xxhash64("cluster", "tile").alias("key"), "doc_id", "is_left", "text")
-    return keyed.groupBy("key").applyInArrow(compare, LINK_SCHEMA)
+        roots = np.arange(len(ids))
+        for row, reached in spanning_links(len(ids), lambda row, others: linked[row, others]):
+            roots[reached] = roots[row]
+        hub = max(anchors, key=lambda row: linked[row, anchors].sum(), default=None)
+        in_core = roots == (-1 if hub is None else roots[hub])
+        found = pa.table({"a": ids, "b": ids[roots], "in_core": in_core})
+        return found.filter(in_core | (ids != ids[roots]))
+
+    key = F.xxhash64("cluster", "tile").alias("key")
+    keyed = tiles.select(key, "doc_id", "is_left", "is_anchor", "text")
+    return keyed.groupBy("key").applyInArrow(compare, "a long, b long, in_core boolean")
 
 
 def _sketch(similarity: Similarity, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
