@@ -13,25 +13,24 @@ the right classes are deleted from both. A line that shares no such remnant need
 
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import combinations
+from itertools import combinations, pairwise
 from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from tillbook.functions.arrays import bind
-from tillbook.llm.batches import small_batches
+from tillbook.llm.batches import offsets_of, small_batches
 from tillbook.llm.frames import document_key, store, store_steps
 from tillbook.operators.joins import join_on_group
 from tillbook.session import shuffle_partitions
 
 MAX_EDITS = 1
 
-_SLICE_BYTES = 2_000_000
+_SLICE_BYTES = 250_000
 _VARIANT_SLICE_BYTES = 50_000
 # Variants are hashed as polynomials over their code points. A gap is a symbol beyond Unicode.
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -152,36 +151,40 @@ def _numbers_by_document(places: DataFrame) -> DataFrame:
 
 def _hash_lines(max_edits: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row per line that is not blank, with a digest and the hashes of its remnants."""
-    # A remnant keeps two classes. A character's class goes by the low byte of its code point.
-    classes = 2 * max_edits + 2
-    deletions = [
-        bytes(byte for byte in range(256) if byte % classes not in kept)
-        for kept in combinations(range(classes), 2)
-    ]
     for batch in small_batches(batches, _SLICE_BYTES):
-        rows, numbers, digests, remnants = [], [], [], []
-        for row, lines in enumerate(pc.split_pattern(batch["text"].fill_null(""), "\n").tolist()):
-            for number, line in enumerate(lines):
+        rows, numbers, lines = [], [], []
+        for row, text in enumerate(batch["text"].fill_null("").to_pylist()):
+            for number, line in enumerate(text.split("\n")):
                 if line and not line.isspace():
                     rows.append(row)
                     numbers.append(number)
-                    digests.append(xxh3_128_digest(line.encode()))
-                    low_bytes = line.encode("utf-32-le")[::4]
-                    for seed, deleted in enumerate(deletions):
-                        remnants.append(xxh3_64_intdigest(low_bytes.translate(None, deleted), seed))
+                    lines.append(line)
+        remnants = _remnant_hashes(lines, 2 * max_edits + 2)
+        offsets = np.arange(len(lines) + 1, dtype=np.int32) * len(remnants)
         yield pa.record_batch(
             {
                 "document": batch["document"].take(pa.array(rows, pa.int32())),
                 "number": pa.array(numbers, pa.int32()),
-                "digest": pa.array(digests, pa.binary()),
-                "remnants": pa.ListArray.from_arrays(
-                    np.arange(len(rows) + 1, dtype=np.int32) * len(deletions),
-                    np.array(remnants, np.uint64).view(np.int64),
-                ),
+                "digest": pa.array([xxh3_128_digest(line.encode()) for line in lines], pa.binary()),
+                "remnants": pa.ListArray.from_arrays(offsets, remnants.T.ravel()),
             }
         )
 
 
+def _remnant_hashes(lines: list[str], classes: int) -> np.ndarray:
+    """For each pair of classes, the hash of every line without the characters of all others."""
+    # A character's class goes by the low byte of its code point.
+    low_bytes = np.frombuffer("".join(lines).encode("utf-32-le"), np.uint32).astype(np.uint8)
+    class_of_byte = bytes(byte % classes for byte in range(256))
+    own_classes = np.frombuffer(low_bytes.tobytes().translate(class_of_byte), np.uint8)
+    line_offsets, hashes = offsets_of(np.fromiter(map(len, lines), np.int64)), []
+    for seed, (first, second) in enumerate(combinations(range(classes), 2)):
+        kept = np.flatnonzero((own_classes == first) | (own_classes == second))
+        remnants, offsets = low_bytes[kept].tobytes(), kept.searchsorted(line_offsets).tolist()
+        hashes.append([xxh3_64_intdigest(remnants[a:b], seed) for a, b in pairwise(offsets)])
+    return np.array(hashes, np.uint64).view(np.int64)
+
+
 def _emit_variants(max_edits: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches, int(_VARIANT_SLICE_BYTES ** (1 / max_edits))):
         hashes = [
