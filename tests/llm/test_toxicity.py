@@ -59,6 +59,28 @@ def test_the_gradient_is_the_transpose_of_the_average():
     assert bags.average(per_bucket) @ per_window == pytest.approx(backward, rel=1e-4)
 
 
+def test_a_stutter_counts_as_one_word_but_only_within_its_text(model):
+    once, stuttered, again = model.scores(pa.array(["snarl", " ".join(["snarl"] * 300), "snarl"]))
+    assert model.scores(pa.array([""]))[0] < once == stuttered == again < THRESHOLD
+
+
+def test_uses_count_a_word_once_in_each_chosen_text():
+    bags = subword_bags(pa.array(["ab cd ab", None, "ab", "cd ab"]))
+    ab, cd = (subword_bags(pa.array([word])).uses(np.array([True])) for word in ("ab", "cd"))
+    assert (bags.uses(np.array([True, True, True, False])) == 2 * ab + cd).all()
+
+
+def test_copies_of_a_toxic_text_do_not_make_its_other_words_toxic(spark):
+    draw = random.Random(5)
+    harmless = prose(draw)
+    texts = [prose(draw, *draw.choices(INSULTS, k=2 * (number % 2))) for number in range(100)]
+    texts += [f"{harmless} snarglewump"] * 100
+    known = labels(spark, [(number, int(number % 2 or number >= 100)) for number in range(200)])
+    model = train_toxicity(numbered(spark, texts), known)
+    clean, toxic = model.scores(pa.array([harmless, prose(draw, *INSULTS)]))
+    assert clean < THRESHOLD <= toxic
+
+
 def test_odd_rows_are_scored_and_only_toxic_ones_dropped(spark, model):
     rude = " ".join(INSULTS)
     docs = documents(spark, [(None, None), (1, ""), (1, ""), (2, " \n"), (3, "😀"), (4, rude)])

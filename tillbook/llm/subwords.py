@@ -8,11 +8,13 @@ import pyarrow.compute as pc
 
 from tillbook.llm.batches import offsets_of, ranges, slices
 
-NGRAM_SIZES = (3, 4, 5, 6)
-BUCKET_BITS = 19
+NGRAM_SIZES = (3, 4, 5, 6, 7)
+BUCKET_BITS = 22
 BUCKETS = 1 << BUCKET_BITS
 # Windows begin every half window, so that no phrase is only ever seen cut in two.
 WINDOW_WORDS = 128
+# Smaller bags are padded, so that one n-gram shared with an insult does not decide a short word.
+LEAST_BAG = 35
 
 _PUNCTUATION = ".,;:!?\"'()[]{}<>«»“”‘’¿¡…"
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -58,6 +60,18 @@ class SubwordBags(NamedTuple):
             np.add.at(per_bucket, buckets, (per_word[span] / sizes)[owners])
         return per_bucket
 
+    def uses(self, chosen_texts: np.ndarray) -> np.ndarray:
+        """How often each bucket occurs in the texts of a mask, counting a word once per text."""
+        lengths = np.diff(self.window_starts[self.first_windows], append=len(self.words))
+        texts = np.repeat(np.flatnonzero(chosen_texts), lengths[chosen_texts])
+        pairs = np.sort(texts * self.distinct_words + self.words[chosen_texts.repeat(lengths)])
+        words = pairs[np.diff(pairs, prepend=-1) > 0] % self.distinct_words
+        per_word = np.bincount(words, minlength=self.distinct_words).astype(np.uint32)
+        per_bucket = np.zeros(BUCKETS, np.uint32)
+        for span, buckets, owners, _ in self.chunks:
+            np.add.at(per_bucket, buckets, per_word[span][owners])
+        return per_bucket
+
     def restricted_to(self, buckets: np.ndarray) -> "SubwordBags":
         """The same bags with only these buckets, numbered from 0; the others count as zero."""
         numbers = np.full(BUCKETS, -1, np.int32)
@@ -73,20 +87,26 @@ class SubwordBags(NamedTuple):
 def subword_bags(texts: pa.Array) -> SubwordBags:
     """Split texts at white space into lower-case words without outer punctuation.
 
-    Every text has at least one window, which for a null text is empty.
+    A word that is repeated back to back counts once, or a faint likeness to an insult would add
+    up. Every text has at least one window, which for a null text is empty.
     """
     split = pc.utf8_split_whitespace(texts.fill_null(""))
     encoded = split.flatten().dictionary_encode()
     distinct = pc.utf8_trim(pc.utf8_lower(encoded.dictionary), _PUNCTUATION)
 
-    stride = WINDOW_WORDS // 2
-    counts = pc.list_value_length(split).to_numpy()
-    text_starts, windows = offsets_of(counts), np.maximum(1, (counts - 1) // stride)
+    # Even an empty text is split into one word.
+    words, offsets = encoded.indices.to_numpy(), split.offsets.to_numpy()
+    counted = np.diff(words, prepend=-1) != 0
+    counted[offsets[:-1]] = True
+    counted = np.flatnonzero(counted)
+
+    stride, text_starts = WINDOW_WORDS // 2, counted.searchsorted(offsets)
+    windows = np.maximum(1, (np.diff(text_starts) - 1) // stride)
     starts = np.repeat(text_starts[:-1], windows) + stride * ranges(0, windows)
     return SubwordBags(
         chunks=[_ngrams(distinct, span) for span in slices(distinct, _CHUNK_BYTES)],
         distinct_words=len(distinct),
-        words=encoded.indices.to_numpy().astype(np.intp),
+        words=words[counted].astype(np.intp),
         window_starts=starts,
         window_ends=np.minimum(starts + WINDOW_WORDS, np.repeat(text_starts[1:], windows)),
         first_windows=offsets_of(windows)[:-1],
@@ -106,5 +126,5 @@ def _ngrams(distinct: pa.Array, span: slice) -> _Chunk:
             buckets.append((hashes.compress(in_word) >> 64 - BUCKET_BITS).astype(np.int32))
             bucket_owners.append(owners[size - 1 :].compress(in_word))
     owners = np.concatenate(bucket_owners)
-    sizes = np.maximum(1, np.bincount(owners, minlength=len(words)))
+    sizes = np.maximum(LEAST_BAG, np.bincount(owners, minlength=len(words)))
     return _Chunk(span, np.concatenate(buckets), owners, sizes)

@@ -4,10 +4,13 @@ A word is a bag of hashed character n-grams, so a misspelling that was never see
 most of its vectors with the word it imitates. The bags of a window of words are averaged, and a
 linear softmax classifies the average. A text scores as its worst window: averaged over a whole
 long text, a few insults would vanish. Embeddings and softmax are trained jointly from document
-labels alone, on a bounded sample. Scoring needs no shuffle, and the model has a fixed size.
+labels alone, on a bounded sample. Scoring needs no shuffle, and the model's size is bounded.
+
+A few hundred labels are easily explained by whatever rare words the toxic texts happen to hold. So
+the better the counts show that an n-gram belongs to that class, the less its embedding is shrunk.
 """
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -25,25 +28,34 @@ DIMENSIONS = 8
 
 _SLICE_BYTES = 1_000_000
 _CONTRAST = np.array([-1, 1], np.float32)
-_BROAD_EPOCHS, _NARROW_EPOCHS = 24, 56
+_EPOCHS = 60
 _EMBEDDING_RATE, _SOFTMAX_RATE, _BIAS_RATE, _MOMENTUM = 0.1, 0.01, 1.0, 0.8
-# A window averages some 20 n-grams per word; embeddings move in units that make up for that.
-_EMBEDDING_UNIT = 20 * WINDOW_WORDS
+# A window averages thousands of n-grams; embeddings move in units that make up for that.
+_EMBEDDING_UNIT = 25 * WINDOW_WORDS
 # What a unit of evidence costs, in documents' worth of loss. It keeps accidental n-grams at zero.
 _SPARSITY = 0.03
+# The log likelihood ratio and the log rate ratio that an n-gram needs to be trained at all, and
+# those at which it pays just that cost.
+_LEAST_SURPRISE, _LEAST_LIFT = 5, 1.5
+_USUAL_SURPRISE, _USUAL_LIFT = 10, 4
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A column of embeddings per bucket, and weights and biases for the classes clean and toxic."""
+    """Embeddings, a column for each of the `buckets`, and a softmax over clean and toxic.
+
+    The embeddings of all other buckets are zero.
+    """
 
+    buckets: np.ndarray
     embeddings: np.ndarray
     weights: np.ndarray
     biases: np.ndarray
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The probability of the toxic class in each text's worst window."""
-        evidence, prior = self.log_odds()
+        evidence = np.zeros(BUCKETS, np.float32)
+        evidence[self.buckets], prior = self.log_odds()
         scores = np.empty(len(texts))
         for rows in slices(texts, _SLICE_BYTES):
             bags = subword_bags(texts[rows])
@@ -122,28 +134,44 @@ def _fit(texts: pa.Array, toxic: np.ndarray, seed: int) -> ToxicityModel:
     """
     random = np.random.default_rng(seed)
     weights = np.sort(random.standard_normal((DIMENSIONS, 2), np.float32)) / DIMENSIONS**0.5
-    model = ToxicityModel(np.zeros((DIMENSIONS, BUCKETS), np.float32), weights, -_CONTRAST)
-    if 0 < toxic.sum() < len(toxic):
-        bags = subword_bags(texts)
-        pa.default_memory_pool().release_unused()
-        random.random(dtype=np.float32, out=model.embeddings)
-        _descend(model, bags, toxic, _BROAD_EPOCHS)
-        # By now nearly all buckets have fallen to zero, and only the others are trained further.
-        alive = np.flatnonzero(model.embeddings.any(axis=0))
-        part = replace(model, embeddings=model.embeddings.take(alive, axis=1))
-        _descend(part, bags.restricted_to(alive), toxic, _NARROW_EPOCHS)
-        model.embeddings[:, alive] = part.embeddings
+
+    def untrained(buckets: np.ndarray) -> ToxicityModel:
+        embeddings = random.random((DIMENSIONS, len(buckets)), np.float32)
+        return ToxicityModel(buckets, embeddings, weights, -_CONTRAST)
+
+    if not 0 < toxic.sum() < len(toxic):
+        return untrained(np.arange(0))
+    # Copies of a text are one example, or all its words would look typical of its class.
+    examples = 2 * texts.dictionary_encode().indices.to_numpy() + toxic
+    distinct = np.unique(examples, return_index=True)[1]
+    bags, toxic = subword_bags(texts.take(distinct)), toxic[distinct]
+    pa.default_memory_pool().release_unused()
+    buckets, trust = _telling_buckets(bags.uses(toxic == 0), bags.uses(toxic == 1))
+    model = untrained(buckets)
+    _descend(model, bags.restricted_to(buckets), toxic, trust)
     return model
 
 
-def _descend(model: ToxicityModel, bags: SubwordBags, toxic: np.ndarray, epochs: int) -> None:
-    """Update a model in place, with momentum and a step size for each bucket."""
+def _telling_buckets(in_clean: np.ndarray, in_toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets that toxic texts use far more than chance allows, and the trust in each."""
+    totals, used = np.array([[in_clean.sum()], [in_toxic.sum()]]) + 1, np.flatnonzero(in_toxic)
+    shares, counts = totals / totals.sum(), np.stack([in_clean[used], in_toxic[used]])
+    surprise = (counts * np.log(np.maximum(counts, 1) / (shares * counts.sum(axis=0)))).sum(axis=0)
+    lift = _CONTRAST @ np.log1p(counts / shares)
+    telling = (surprise > _LEAST_SURPRISE) & (lift > _LEAST_LIFT)
+    trust = (surprise / _USUAL_SURPRISE * lift / _USUAL_LIFT) ** 2
+    return used[telling], trust[telling].astype(np.float32)
+
+
+def _descend(model: ToxicityModel, bags: SubwordBags, toxic: np.ndarray, trust: np.ndarray) -> None:
+    """Update a model in place, with momentum and a penalty and step size for each bucket."""
     embeddings, weights, biases = model.embeddings, model.weights, model.biases
     class_sizes = np.bincount(toxic)
     windows = np.diff(bags.first_windows, append=len(bags.window_starts))
-    penalty = _SPARSITY / int(class_sizes[1])
+    penalty = _SPARSITY / int(class_sizes[1]) / trust
+    rates = _EMBEDDING_RATE * _EMBEDDING_UNIT * np.minimum(trust, 2)
     velocity = squares = 0
-    for epoch in range(1, epochs + 1):
+    for epoch in range(1, _EPOCHS + 1):
         evidence, prior = model.log_odds()
         logits = bags.average(evidence) + prior
         worst = np.maximum.reduceat(logits, bags.first_windows)
@@ -155,7 +183,7 @@ def _descend(model: ToxicityModel, bags: SubwordBags, toxic: np.ndarray, epochs:
 
         velocity = _MOMENTUM * velocity + (1 - _MOMENTUM) * (gradient + penalty)
         squares = squares + gradient**2
-        steps = _EMBEDDING_RATE * _EMBEDDING_UNIT * velocity / (np.sqrt(squares / epoch) + penalty)
+        steps = rates * velocity / (np.sqrt(squares / epoch) + penalty)
         by_dimension = np.einsum("db,b->d", embeddings, gradient + penalty) / _EMBEDDING_UNIT
         embeddings -= np.outer(weights @ _CONTRAST, steps)
         weights -= np.outer(_SOFTMAX_RATE * np.tanh(by_dimension), _CONTRAST)
