@@ -4,13 +4,14 @@ import math
 import os
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tests.comparison import assert_same_rows
 from tests.llm.builders import documents, numbered
-from tillbook.llm import queries
+from tillbook.llm import lattice, queries
 from tillbook.llm.segmentation import DEFAULT_MODEL, decode, load_vocabulary, sample_segmentations
 from tillbook.session import small_frame
 from tillbook.sources.parquet import read_table
@@ -68,6 +69,17 @@ def test_odd_and_very_long_texts_decode_exactly(spark, vocabulary):
     assert_same_rows(decoded, [(*row, True) for row in enumerate(texts)] * 2)
 
 
+def test_plain_loops_and_array_steps_give_the_same_paths(vocabulary, monkeypatch):
+    def drawn(long_stretch, few_stretches):
+        monkeypatch.setattr(lattice, "_LONG_STRETCH", long_stretch)
+        monkeypatch.setattr(lattice, "_FEW_STRETCHES", few_stretches)
+        built = lattice.Lattice(vocabulary, [text.encode() for text in ODD_TEXTS], 0.5)
+        return built.log_probs, built.draw_paths(np.random.default_rng(0).random(len(built.states)))
+
+    (loop_logs, loop_path), (array_logs, array_path) = drawn(0, math.inf), drawn(math.inf, 0)
+    assert np.allclose(loop_logs, array_logs) and (loop_path == array_path).all()
+
+
 def test_the_sentencepiece_library_reads_the_ids_back(spark, small_dir):
     library = SentencePieceProcessor(os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL))
     samples = queries.sampled_segmentations(spark, small_dir)

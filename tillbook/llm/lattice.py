@@ -5,7 +5,8 @@ a distinct word, and an edge is a piece that begins there. So a word's states ar
 serve all its occurrences.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -17,6 +18,9 @@ from sentencepiece import SentencePieceProcessor
 from tillbook.llm.batches import offsets_of, ranges
 
 _SPACE_MARK = "▁"
+# Array steps pay off only over many stretches. A very long one, such as a run of one character, is
+# left to a plain loop, and so are the last few of a walk.
+_LONG_STRETCH, _FEW_STRETCHES = 500, 16
 
 
 @dataclass(frozen=True)
@@ -125,9 +129,18 @@ class Lattice:
         state = self.states[offset]
         return range(self.first_edges[state], self.first_edges[state + 1])
 
-    def draw_edge(self, offset: int, uniform: float) -> int:
-        """The edge at a byte of the texts that a uniform number selects."""
-        return next(edge for edge in self.edges_at(offset) if uniform < self._cumulative[edge])
+    def walk(self, offset: int, uniform_at: Callable[[int], float]) -> Iterator[tuple[int, int]]:
+        """Each byte and edge of a random path from a byte of the texts to its stretch's end."""
+        arrays = self.states, self.first_edges, self._cumulative, self.lengths, self.ends_stretch
+        states, first_edges, cumulative, lengths, ends_stretch = map(memoryview, arrays)
+        while True:
+            edge, drawn = first_edges[states[offset]], uniform_at(offset)
+            while drawn >= cumulative[edge]:
+                edge += 1
+            yield offset, edge
+            if ends_stretch[edge]:
+                return
+            offset += lengths[edge]
 
     def draw_paths(self, uniforms: np.ndarray) -> np.ndarray:
         """A random path through all texts, from a uniform number per byte.
@@ -137,7 +150,7 @@ class Lattice:
         """
         chosen = np.full(len(self.states), -1, np.int32)
         offsets = self._stretch_starts
-        while len(offsets):
+        while len(offsets) > _FEW_STRETCHES:
             edges, drawn = self.first_edges[self.states[offsets]], uniforms[offsets]
             further = np.flatnonzero(drawn >= self._cumulative[edges])
             while len(further):
@@ -145,6 +158,9 @@ class Lattice:
                 further = further[drawn[further] >= self._cumulative[edges[further]]]
             chosen[offsets] = edges
             offsets = (offsets + self.lengths[edges]).compress(~self.ends_stretch[edges])
+        for start in offsets.tolist():
+            for offset, edge in self.walk(start, uniforms.item):
+                chosen[offset] = edge
         return chosen
 
     def _conditioned(self, sources: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -154,6 +170,10 @@ class Lattice:
         # The last total belongs to no state and stays 0. It stands for the end of any stretch.
         totals = np.zeros(len(self.is_junction))
         targets = np.where(self.ends_stretch, -1, sources + self.lengths)
+        is_long = states - starts >= _LONG_STRETCH
+        for first, last in zip(starts[is_long], states[is_long], strict=True):
+            self._sum_in_turn(range(last, first - 1, -1), weights, targets, totals)
+        starts, states = starts[~is_long], states[~is_long]
         while len(states):
             firsts = self.first_edges[states]
             counts = self.first_edges[states + 1] - firsts
@@ -164,6 +184,16 @@ class Lattice:
             starts, states = starts[inner], states[inner] - 1
         return weights + totals[targets] - totals[sources]
 
+    def _sum_in_turn(
+        self, states: range, weights: np.ndarray, targets: np.ndarray, totals: np.ndarray
+    ) -> None:
+        """Fill in the totals of some states, one after the other."""
+        firsts, logs, ends, sums = map(memoryview, (self.first_edges, weights, targets, totals))
+        for state in states:
+            masses = [logs[n] + sums[ends[n]] for n in range(firsts[state], firsts[state + 1])]
+            top = max(masses)
+            sums[state] = top + math.log(sum([math.exp(mass - top) for mass in masses]))
+
     def _cumulative_probs(self, sources: np.ndarray) -> np.ndarray:
         """The probability of each edge and those before it in its state; the last one's is 1."""
         # In fixed point, a state's sums do not depend on the states that come before it.

@@ -118,10 +118,10 @@ class _Search:
             allowed = [edge for edge in lattice.edges_at(offset) if edge not in branch.barred]
             perturbed = lattice.log_probs[allowed] + self.random.gumbel(size=len(allowed))
             detour.append(allowed[perturbed.argmax()])
-            offset += int(lattice.lengths[detour[-1]])
-            while not lattice.ends_stretch[detour[-1]]:
-                detour.append(lattice.draw_edge(offset, self.random.random()))
-                offset += int(lattice.lengths[detour[-1]])
+            if not lattice.ends_stretch[detour[0]]:
+                onward = offset + int(lattice.lengths[detour[0]])
+                detour += (edge for _, edge in lattice.walk(onward, lambda _: self.random.random()))
+            offset += int(lattice.lengths[detour].sum())
         tail = descent[offset : self.end]
         return np.concatenate([branch.head, np.array(detour, np.int32), tail.compress(tail >= 0)])
 
