@@ -5,12 +5,13 @@ import bz2
 import gzip
 import hashlib
 import lzma
+import random
 import re
 import zlib
 from urllib.parse import quote
 
 from tests.comparison import assert_same_rows
-from tests.llm.builders import documents, numbered
+from tests.llm.builders import documents, numbered, words
 from tillbook.llm import queries
 from tillbook.llm.secret_scan import scan_secrets
 from tillbook.sources.parquet import read_table
@@ -91,10 +92,22 @@ def test_a_decompression_bomb_is_flagged_and_its_plain_secrets_stay(spark):
     assert not row.complete and row.secrets == [("assign", 0, len(SECRET), [])]
 
 
+def test_a_long_stream_is_scanned_to_its_end_or_as_far_as_it_is_intact(spark):
+    filler = " ".join(words(random.Random(0), 2000))
+    packers = {"gzip": gzip, "zlib": zlib, "bzip2": bz2, "xz": lzma}
+    wrapped = {b64(p.compress(f"{filler} {SECRET}".encode())): name for name, p in packers.items()}
+    # This stream's checksum is deliberately corrupted.
+    wrapped[b64(gzip.compress(f"{SECRET} {filler}".encode())[:-8] + bytes(8))] = "gzip"
+    *intact, [(kind, carrier, layers)] = findings(spark, list(wrapped))
+    assert intact == [[("assign", text, ["base64", name])] for text, name in wrapped.items()][:-1]
+    assert (kind, layers) == ("assign", ["base64", "gzip"]) and [*wrapped][-1].startswith(carrier)
+
+
 def test_odd_rows_and_broken_wrappings(spark):
     broken = "%ff%e2%82 \\ud800 &#xD800; &#0; \u200b " + b64(gzip.compress(b"x" * 99)[:14])
     long = "plain words " * 200_000
-    rows = [(None, None), (1, ""), (1, ""), (2, broken), (3, "\u200b"), (4, long + ACCESS_KEY)]
+    rows = [(None, None), (1, ""), (1, ""), (2, broken), (3, "\u200b"), (3, "x^2 + y " * 20_000)]
+    rows.append((4, long + ACCESS_KEY))
     expected = [(doc_id, [], True) for doc_id, _ in rows[:-1]]
     expected.append((4, [("access", len(long), len(long) + 20, [])], True))
     assert_same_rows(scan_secrets(documents(spark, rows)), expected)

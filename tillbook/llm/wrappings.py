@@ -13,6 +13,7 @@ import unicodedata
 import zlib
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
+from contextlib import suppress
 from functools import cache, partial
 from itertools import accumulate
 from typing import NamedTuple
@@ -39,6 +40,7 @@ _COMPRESSED = {
     "bzip2": (re.compile(rb"BZh[1-9]1AY&SY"), bz2.BZ2Decompressor),
     "xz": (re.compile(rb"\xfd7zXZ\x00"), lzma.LZMADecompressor),
 }
+_PORTION_BYTES = 256
 
 
 class Layer(NamedTuple):
@@ -150,10 +152,22 @@ def _compressed_layers(text: str, max_bytes: int) -> Iterator[Layer]:
 
     for name, (magic, new_decompressor) in _COMPRESSED.items():
         for header in magic.finditer(data):
-            decompressor = new_decompressor()
-            try:
-                inner = decompressor.decompress(memoryview(data)[header.start() :], max_bytes)
-            except (zlib.error, lzma.LZMAError, OSError):
-                continue
-            end = len(data) - len(decompressor.unused_data)
-            yield Layer(name, _to_text(inner), partial(whole_stream, header.start(), end))
+            start = header.start()
+            inner, length = _decompressed(new_decompressor, memoryview(data)[start:], max_bytes)
+            if inner:
+                yield Layer(name, _to_text(inner), partial(whole_stream, start, start + length))
+
+
+def _decompressed(new_decompressor: Callable, data: memoryview, limit: int) -> tuple[bytes, int]:
+    """The content of the stream that begins the data, up to any damage, and the stream's length.
+
+    A decompressor copies what it is given and does not use. Fed the whole rest of a text at every
+    false header, such as the `x^` of a formula, it would take quadratic time.
+    """
+    decompressor, content, length = new_decompressor(), bytearray(), 0
+    with suppress(zlib.error, lzma.LZMAError, OSError):
+        while length < len(data) and len(content) < limit and not decompressor.eof:
+            portion = data[length : length + _PORTION_BYTES]
+            content += decompressor.decompress(portion, limit - len(content))
+            length += len(portion) - len(decompressor.unused_data)
+    return bytes(content), length
