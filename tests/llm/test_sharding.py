@@ -5,13 +5,14 @@ import zlib
 from collections import Counter, defaultdict
 from itertools import accumulate
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
 from tests.llm.builders import documents, uses_python
 from tillbook.llm import queries
-from tillbook.llm.sharding import assign_shards, shard_documents
+from tillbook.llm.sharding import assign_shards, shard_documents, write_shards
 from tillbook.session import small_frame
 
 
@@ -80,6 +81,20 @@ def test_odd_rows_get_sizes_and_equal_texts_share_a_shard(spark):
     assert shard_documents(documents(spark, []), 8).collect() == []
 
 
+@pytest.mark.parametrize("count", [0, 90])
+def test_the_written_files_hold_the_rows_in_the_order_of_the_manifest(spark, tmp_path, count):
+    rows = [(n or None, ["copy", None, "x" * n][n % 3]) for n in range(count)]
+    docs = documents(spark, rows + rows[:5])
+    write_shards(docs, 4, f"{tmp_path}/shards")
+
+    files = sorted(tmp_path.glob("shards/*/*.parquet"))
+    tables = [(file.parent.name, pq.ParquetFile(file).read()) for file in files]
+    assert all(table.column_names == docs.columns for _, table in tables)
+    manifest = shard_documents(docs, 4).orderBy("shard", "slot").collect()
+    written = [(name, doc_id) for name, table in tables for doc_id in table["doc_id"].to_pylist()]
+    assert written == [(f"shard={row.shard}", row.doc_id) for row in manifest]
+
+
 def test_the_corpus_is_spread_evenly(spark, medium_dir):
     sizes = shard_sizes(queries.document_shards(spark, medium_dir).collect())
     assert set(sizes) == set(range(8)) and max(sizes.values()) < 1.1 * min(sizes.values())

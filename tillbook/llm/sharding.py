@@ -10,7 +10,7 @@ a better answer. The outline grows with the shard count, and only logarithmicall
 
 from bisect import bisect_left, bisect_right
 from collections.abc import Sequence
-from itertools import accumulate
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -40,16 +40,30 @@ def shard_documents(docs: DataFrame, shards: int) -> DataFrame:
     `slot`. Groups are ordered by a hash of their text, which also mixes the corpus. A null text
     counts as empty, each repeated row gets its own slot, and other columns are ignored.
     """
-    text = or_empty("text")
     entries = docs.select(
         "doc_id",
-        (F.octet_length(text).cast("long") + 1).alias("size"),
-        F.crc32(text.cast("binary")).alias("text_crc32"),
-        F.xxhash64(text).alias("text_hash"),
+        _text_size().alias("size"),
+        F.crc32(or_empty("text").cast("binary")).alias("text_crc32"),
+        _text_group().alias("text_hash"),
     )
     return assign_shards(entries, F.col("text_hash"), F.col("size"), shards).drop("text_hash")
 
 
+def write_shards(docs: DataFrame, shards: int, folder: str) -> None:
+    """Write the shards of `shard_documents` as Parquet, under `shard=<n>` in a new folder.
+
+    A shard's files, in the order of their names, hold its rows in slot order with all their
+    columns, except one named `shard`. Many tasks share a shard, and an empty shard has no folder.
+    A row's shard follows from its own text, so the documents are joined to nothing.
+    """
+    entries = store(docs.select(_text_group().alias("group"), _text_size().alias("size")))
+    firsts = [span.first for span in _shard_spans(entries, shards, OUTLINE_BITS)]
+    order = [F.col("shard"), _text_group(), F.col("doc_id")]
+    placed = docs.withColumn("shard", count_not_above(firsts[1:], _text_group()))
+    ordered = placed.repartitionByRange(*order).sortWithinPartitions(*order)
+    ordered.write.partitionBy("shard").parquet(folder)
+
+
 def assign_shards(
     rows: DataFrame, group: Column, size: Column, shards: int, outline_bits: int = OUTLINE_BITS
 ) -> DataFrame:
@@ -60,8 +74,6 @@ def assign_shards(
     few groups, or groups too large, to fill them. The rows are stored on the way, so pass a
     manifest and not the payload.
     """
-    if shards < 1:
-        raise ValueError("there must be at least one shard")
     entries = store(
         rows.select(
             F.struct("*").alias("row"),
@@ -70,22 +82,42 @@ def assign_shards(
         )
     )
 
+    # The first row of each shard, counted from 0 over all rows in order.
+    starts = [0, *accumulate(span.rows for span in _shard_spans(entries, shards, outline_bits))]
+    ranked = rank_rows(entries, [F.col("group"), F.col("row")], "size").rows
+    shard = count_not_above(starts[1:], F.col("position") - 1)
+    slot = F.col("position") - 1 - long_array(starts)[shard]
+    placed = F.col("row").withField("shard", shard).withField("slot", slot)
+    return ranked.select(placed.alias("row")).select("row.*")
+
+
+def _text_group() -> Column:
+    return F.xxhash64(or_empty("text"))
+
+
+def _text_size() -> Column:
+    return F.octet_length(or_empty("text")).cast("long") + 1
+
+
+def _shard_spans(entries: DataFrame, shards: int, bits: int) -> list[_Span]:
+    """The span of each shard, for stored `group` and `size`. Only the last shards may have none."""
+    if shards < 1:
+        raise ValueError("there must be at least one shard")
     spans: list[_Span] = []
     coarse = [_Span(-(2**63), 2**63 - 1, 0, 0)]
     while coarse:
-        spans = sorted({*spans} - {*coarse} | _finer_spans(entries, coarse, outline_bits))
+        spans = sorted({*spans} - {*coarse} | _finer_spans(entries, coarse, bits))
         outline = _Outline(spans)
         cuts = outline.cuts(shards)
         coarse = outline.spans_cut_by(cuts)
 
-    # The first row of each shard, counted from 0 over all rows in order.
-    rows_ahead = list(accumulate((span.rows for span in spans), initial=0))
-    starts = [0, *(rows_ahead[bisect_left(outline.edges, cut)] for cut in cuts)]
-    ranked = rank_rows(entries, [F.col("group"), F.col("row")], "size").rows
-    shard = count_not_above(starts[1:], F.col("position") - 1)
-    slot = F.col("position") - 1 - long_array(starts)[shard]
-    placed = F.col("row").withField("shard", shard).withField("slot", slot)
-    return ranked.select(placed.alias("row")).select("row.*")
+    ends = sorted({0, len(spans), *(bisect_left(outline.edges, cut) for cut in cuts)})
+    return [_joined(spans[start:end]) for start, end in pairwise(ends)]
+
+
+def _joined(spans: Sequence[_Span]) -> _Span:
+    size, rows = sum(span.size for span in spans), sum(span.rows for span in spans)
+    return _Span(spans[0].first, spans[-1].last, size, rows)
 
 
 def _finer_spans(entries: DataFrame, coarse: Sequence[_Span], bits: int) -> set[_Span]:
