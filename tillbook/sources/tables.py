@@ -17,6 +17,8 @@ from tillbook.sources.versions import finished_versions, new_version
 # How Spark names the folder of a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _FOLDERS_PER_LISTING_TASK = 100
+# Few rows over many dates cost files and not bytes, so even a small write keeps all cores busy.
+_SPREAD_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
 
 class Readable(Protocol):
@@ -105,7 +107,8 @@ class DatedTable(AppendTable):
         column = self.schema.names[-1]
         balanced = conform(rows, self.schema).hint("rebalance", column)
         ordered = balanced.sortWithinPartitions(column, *self.order_by)
-        ordered.write.partitionBy(column).mode("append").parquet(path)
+        with temporary_settings(rows.sparkSession, _SPREAD_SMALL_WRITES):
+            ordered.write.partitionBy(column).mode("append").parquet(path)
 
 
 class VersionedTable(_StoredTable):
