@@ -3,14 +3,18 @@
 The model is a set of histograms, as in Goldstein and Dengel's outlier score (2012): an item's
 prices, an item's quantities and a store's hours. Each is blended with that of all items or stores,
 so that rarely sold items are judged by the chain's habits.
+
+The histograms are learned from a few narrow columns of every line. Whole lines are joined only if
+they may lie in a rare bin.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.numbers import is_finite
-from tillbook.operators.joins import join_on_group
+from tillbook.operators.joins import join_on_group, union_all
 from tillbook.operators.ranking import rank_rows
+from tillbook.operators.screening import screen
 from tillbook.quality.rules import FACT_RULES
 from tillbook.quality.triage import split_by_rules
 from tillbook.scratch import materialize
@@ -22,6 +26,8 @@ PRIOR_LINES = 50
 
 # What is judged, and the key whose habits it is judged by.
 _ASPECTS = {"price": "item_key", "quantity": "item_key", "hour": "store_key"}
+# With the key, this column of a line decides its bin.
+_DECIDED_BY = {"price": "unit_price", "quantity": "quantity_bin", "hour": "time_key"}
 
 
 def suspicious_lines(
@@ -32,8 +38,12 @@ def suspicious_lines(
     Each distinct line comes once, with its `copies`, the three chances, its least likely aspect as
     `reason`, its `score` in bits of surprise, and its `position` from the most surprising on.
     """
-    lines = materialize(_binned_lines(facts, items, times))
-    chances = materialize(_bin_chances(lines))
+    lines = _passing_lines(facts)
+    prices, hours = materialize(_usual_prices(facts, items)), materialize(_hours(times))
+    cases = materialize(_cases(lines, prices, hours))
+    chances = materialize(_bin_chances(cases))
+    lines = materialize(_candidates(lines, cases, chances.where(F.col("chance") < max_chance)))
+    lines = _with_hour_bin(_with_price_bin(lines, prices), hours)
     for aspect, key in _ASPECTS.items():
         of_aspect = chances.where(F.col("aspect") == aspect).drop("aspect")
         join_key = [key, f"{aspect}_bin"]
@@ -53,24 +63,58 @@ def suspicious_lines(
     return rank_rows(flagged, order, weight="copies").rows.select("position", *flagged.columns)
 
 
-def _binned_lines(facts: DataFrame, items: DataFrame, times: DataFrame) -> DataFrame:
-    """The lines that pass the fixed rules, with their bins. Repeated keys don't multiply them."""
-    price, quantity = F.col("unit_price"), F.col("quantity")
+def _passing_lines(facts: DataFrame) -> DataFrame:
+    """The lines that pass the fixed rules, with their `quantity_bin`."""
+    quantity = F.col("quantity")
     clean, _ = split_by_rules(facts, FACT_RULES)
-    lines = clean.where(quantity.cast("long") * price == F.col("total_price"))
-    hours = (
-        times.where(F.col("hour").between(0, 23))
-        .groupBy("time_key")
-        .agg(F.max("hour").alias("hour"))
-    )
-    lines = join_on_group(lines, _usual_prices(facts, items), ["item_key"])
-    return join_on_group(lines, hours, ["time_key"]).withColumns(
-        {
-            "price_bin": _log_bin(price / F.col("usual_price"), PRICE_BINS_PER_DOUBLING),
-            "quantity_bin": _log_bin(quantity, QUANTITY_BINS_PER_DOUBLING),
-            "hour_bin": F.col("hour"),
-        }
-    )
+    lines = clean.where(quantity.cast("long") * F.col("unit_price") == F.col("total_price"))
+    return lines.withColumn("quantity_bin", _log_bin(quantity, QUANTITY_BINS_PER_DOUBLING))
+
+
+def _with_price_bin(rows: DataFrame, prices: DataFrame) -> DataFrame:
+    price_bin = _log_bin(F.col("unit_price") / F.col("usual_price"), PRICE_BINS_PER_DOUBLING)
+    return join_on_group(rows, prices, ["item_key"]).withColumn("price_bin", price_bin)
+
+
+def _with_hour_bin(rows: DataFrame, hours: DataFrame) -> DataFrame:
+    return join_on_group(rows, hours, ["time_key"]).withColumn("hour_bin", F.col("hour"))
+
+
+def _cases(lines: DataFrame, prices: DataFrame, hours: DataFrame) -> DataFrame:
+    """Per `aspect` and `key`, the values that decide a `bin`, with their `count` of lines."""
+    counted = {
+        "price": _with_price_bin(lines.groupBy("item_key", "unit_price").count(), prices),
+        "quantity": lines.groupBy("item_key", "quantity_bin").count(),
+        # Few lines share a store and a time, so grouping them would only add a shuffle.
+        "hour": _with_hour_bin(lines, hours).withColumn("count", F.lit(1)),
+    }
+    return union_all(
+        rows.select(
+            F.lit(aspect).alias("aspect"),
+            F.col(_ASPECTS[aspect]).alias("key"),
+            F.col(_DECIDED_BY[aspect]).cast("string").alias("value"),
+            F.col(f"{aspect}_bin").alias("bin"),
+            "count",
+        )
+        for aspect, rows in counted.items()
+    ).dropna(subset=["key", "bin"])
+
+
+def _candidates(lines: DataFrame, cases: DataFrame, rare_bins: DataFrame) -> DataFrame:
+    """Every line that lies in a rare bin, and a few others. No line is shuffled to find them."""
+    cell = F.xxhash64("aspect", "key", "bin")
+    rare = screen(cases, [cell], rare_bins.select(cell.alias("hash")))
+    of_line = [
+        F.xxhash64(F.lit(aspect), key, F.col(_DECIDED_BY[aspect]).cast("string"))
+        for aspect, key in _ASPECTS.items()
+    ]
+    return screen(lines, of_line, rare.select(F.xxhash64("aspect", "key", "value").alias("hash")))
+
+
+def _hours(times: DataFrame) -> DataFrame:
+    """One `hour` per time key, so that repeated keys don't multiply lines."""
+    valid = times.where(F.col("hour").between(0, 23))
+    return valid.groupBy("time_key").agg(F.max("hour").alias("hour"))
 
 
 def _usual_prices(facts: DataFrame, items: DataFrame) -> DataFrame:
@@ -86,20 +130,10 @@ def _usual_prices(facts: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
-def _bin_chances(lines: DataFrame) -> DataFrame:
+def _bin_chances(cases: DataFrame) -> DataFrame:
     """The chance of each bin per aspect and key. A window holds one row per bin at most."""
-    cells = [
-        F.struct(
-            F.lit(aspect).alias("aspect"),
-            F.col(key).alias("key"),
-            F.col(f"{aspect}_bin").alias("bin"),
-        )
-        for aspect, key in _ASPECTS.items()
-    ]
-    counts = materialize(
-        lines.select(F.inline(F.array(*cells))).dropna().groupBy("aspect", "key", "bin").count()
-    )
     count = F.col("count")
+    counts = materialize(cases.groupBy("aspect", "key", "bin").agg(F.sum(count).alias("count")))
     chain = (
         counts.groupBy("aspect", "bin")
         .agg(F.sum(count).alias("count"))
