@@ -1,6 +1,7 @@
 """What the jobs shuffle, sort and hold in one task once nothing is small enough to broadcast."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -9,7 +10,9 @@ from pyspark.sql import functions as F
 from tests.builders import table
 from tillbook.models.queries import item_recommendations, suspicious_transaction_scores
 from tillbook.operators.screening import screen
+from tillbook.sales.star import SUMMARY_SOURCES, daily_summary
 from tillbook.session import temporary_settings
+from tillbook.sources.parquet import read_named_tables, read_tables
 
 
 def plan_of(rows):
@@ -60,3 +63,9 @@ def test_only_few_whole_lines_are_joined_to_their_chances(spark, medium_dir, mon
     monkeypatch.setattr(frame, "join", record)
     found = suspicious_transaction_scores(spark, medium_dir).count()
     assert 0 < found <= joined[0] < 2 * found
+
+
+def test_a_date_range_drops_facts_before_they_are_shuffled_by_item(spark, small_dir):
+    summary = daily_summary(*read_tables(spark, small_dir, *SUMMARY_SOURCES))
+    plan = plan_of(summary.where(F.col("transaction_date") > date(2023, 3, 1)))
+    assert re.findall(r"Join \[(\w+)#", plan) == ["item_key", "time_key"]
