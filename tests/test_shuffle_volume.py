@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import table
 from tillbook.models.queries import item_recommendations, suspicious_transaction_scores
+from tillbook.operators import joins
 from tillbook.operators.screening import screen
 from tillbook.sales.star import SUMMARY_SOURCES, daily_summary
 from tillbook.session import temporary_settings
@@ -69,3 +70,12 @@ def test_a_date_range_drops_facts_before_they_are_shuffled_by_item(spark, small_
     summary = daily_summary(*read_tables(spark, small_dir, *SUMMARY_SOURCES))
     plan = plan_of(summary.where(F.col("transaction_date") > date(2023, 3, 1)))
     assert re.findall(r"Join \[(\w+)#", plan) == ["item_key", "time_key"]
+
+
+def test_the_summary_sorts_facts_only_if_a_dimension_outgrows_its_tasks(
+    spark, small_dir, monkeypatch
+):
+    tables = read_tables(spark, small_dir, *SUMMARY_SOURCES)
+    assert "Sort" not in plan_of(daily_summary(*tables))
+    monkeypatch.setattr(joins, "MAX_HASHED_ROWS_PER_TASK", 1)
+    assert plan_of(daily_summary(*tables)).count("SortMergeJoin") == 2
