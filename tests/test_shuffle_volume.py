@@ -11,6 +11,7 @@ from tests.builders import table
 from tillbook.models.queries import item_recommendations, suspicious_transaction_scores
 from tillbook.operators import joins
 from tillbook.operators.screening import screen
+from tillbook.plans.star_load import Star
 from tillbook.sales.star import SUMMARY_SOURCES, daily_summary
 from tillbook.session import temporary_settings
 from tillbook.sources.parquet import read_named_tables, read_tables
@@ -79,3 +80,29 @@ def test_the_summary_sorts_facts_only_if_a_dimension_outgrows_its_tasks(
     assert "Sort" not in plan_of(daily_summary(*tables))
     monkeypatch.setattr(joins, "MAX_HASHED_ROWS_PER_TASK", 1)
     assert plan_of(daily_summary(*tables)).count("SortMergeJoin") == 2
+
+
+@pytest.mark.parametrize("key_type", ["string", "bigint"])
+def test_two_large_dimensions_share_one_shuffle_of_the_facts(spark, key_type):
+    def key(name, values, kind="string"):
+        return F.nullif(F.col("id") % values, F.lit(0)).cast(kind).alias(name)
+
+    facts = spark.range(20_000).select("id", key("a", 101), key("b", 103))
+    a = spark.range(120).select(key("a", 90, key_type), F.col("id").alias("of_a"))
+    b = spark.range(110).select(key("b", 95), F.col("id").alias("of_b"))
+    joined = joins.join_star(facts, {"a": a, "b": b})
+    assert plan_of(joined).count("Exchange") == (3 if key_type == "string" else 4)
+    plain = facts.join(a, "a", "left").join(b, "b", "left")
+    assert joined.columns == plain.columns
+    assert sorted(joined.collect(), key=str) == sorted(plain.collect(), key=str)
+
+
+def test_a_load_of_facts_alone_shuffles_no_stored_attributes(spark, warehouse, written_plans):
+    star = Star(warehouse)
+    facts = table(spark, "fct_transactions", "item_key", [("tea",)])
+    star.load(1, facts, {"dim_item": table(spark, "dim_item", "item_key", [("tea",)])})
+    written_plans.clear()
+    star.load(2, facts, {})
+    (rewrite,) = [plan for plan in written_plans if re.search(r"parquet \[[^]]*item_name", plan)]
+    assert "Exchange" not in rewrite
+    assert "Sort" not in written_plans[-1]

@@ -7,8 +7,9 @@ splits the partitions of hot keys.
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from math import prod
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.session import shuffle_partitions
@@ -16,6 +17,7 @@ from tillbook.session import shuffle_partitions
 MAX_BROADCAST_ROWS = 500_000
 # A task's hash table cannot spill, so beyond this share of a dimension the join sorts instead.
 MAX_HASHED_ROWS_PER_TASK = 2_000_000
+_MAX_CELL_SKEW = 3
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -46,13 +48,70 @@ def join_star(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFram
     """Left-join facts to dimensions, given by their key columns, in that order.
 
     No fact is lost: a null or unknown key gives null attributes, and a key that a dimension
-    repeats multiplies its facts.
+    repeats multiplies its facts. Of the dimensions that are too large to broadcast, the two
+    smallest share one shuffle of the facts where that pays.
     """
+    sizes = {key: rows.count() for key, rows in dimensions.items() if not _looks_small(rows)}
+    pair = {key: sizes[key] for key in sorted(sizes, key=sizes.get)[:2]}
+    # Equal keys hash alike only if their types are equal.
+    types = dict(facts.dtypes)
+    alike = all((key, types.get(key)) in dimensions[key].dtypes for key in pair)
+    grid = _grid_slices(facts, pair) if len(pair) == 2 and alike else None
+    columns, pending = facts.columns, {}
     for key, dimension in dimensions.items():
-        facts = facts.join(dimension, key, "left")
+        columns = [key, *(name for name in columns + dimension.columns if name != key)]
+        if grid and key in pair:
+            pending[key] = dimension
+            if len(pending) == 2:
+                facts = _join_by_cell(facts, pending, grid).select(columns)
+        else:
+            facts = facts.join(lookup_side(dimension), key, "left")
     return facts
 
 
+def _grid_slices(facts: DataFrame, sizes: Mapping[str, int]) -> dict[str, int] | None:
+    """Into how many slices to cut two dimensions, so that each pair of slices is one task's cell.
+
+    None if the slices' copies would outnumber the facts, or if hot keys crowd one cell. Separate
+    joins then do better, as adaptive execution can split them.
+    """
+    slices = dict.fromkeys(sizes, 1)
+    cores = facts.sparkSession.sparkContext.defaultParallelism
+    while True:
+        thickest = max(sizes, key=lambda key: sizes[key] / slices[key])
+        cells = prod(slices.values())
+        if cells >= cores and sizes[thickest] / slices[thickest] <= MAX_HASHED_ROWS_PER_TASK:
+            break
+        slices[thickest] += 1
+    fact_count = facts.count()
+    if sum(size * cells / slices[key] for key, size in sizes.items()) >= fact_count:
+        return None
+    fullest = facts.groupBy(_cell(slices)).count().agg(F.max("count")).first()[0]
+    return slices if fullest <= _MAX_CELL_SKEW * fact_count / cells else None
+
+
+def _join_by_cell(
+    facts: DataFrame, dimensions: Mapping[str, DataFrame], slices: Mapping[str, int]
+) -> DataFrame:
+    """Send each fact to one cell and each dimension row to all cells of its slice; join there."""
+    cells = prod(slices.values())
+    facts = facts.withColumn("_cell", _cell(slices)).repartitionById(cells, "_cell")
+    for key, dimension in dimensions.items():
+        (other,) = slices.keys() - {key}
+        in_cells = F.array(*(_cell(slices, {other: number}) for number in range(slices[other])))
+        copies = dimension.withColumn("_cell", F.explode(in_cells)).repartitionById(cells, "_cell")
+        facts = facts.join(copies.hint("shuffle_hash"), ["_cell", key], "left")
+    return facts.drop("_cell")
+
+
+def _cell(slices: Mapping[str, int], given: Mapping[str, int] | None = None) -> Column:
+    """The number of a row's cell. Its keys decide the slices that are not `given`."""
+    cell = F.lit(0)
+    for key, count in slices.items():
+        cell = cell * count + (given or {}).get(key, F.pmod(F.hash(key), F.lit(count)))
+    return cell
+
+
 def fold_copies(dimension: DataFrame) -> DataFrame:
     """One of each set of equal rows, with their number. `join_for_sums` takes this as it is."""
     if "_copies" in dimension.columns:

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructType
 
 from tillbook.functions.keys import hash_first
-from tillbook.operators.joins import join_on_group, union_all
+from tillbook.operators.joins import join_on_group, join_star, union_all
 from tillbook.operators.ranking import rank_rows
 from tillbook.schemas import DIMENSION_KEYS, FACT_COLUMNS, FACT_TABLE, SOURCE_SCHEMAS, table_schema
-from tillbook.scratch import materialize_and_measure
+from tillbook.scratch import materialize, materialize_and_measure
 from tillbook.session import map_concurrently, small_frame
 from tillbook.sources.tables import AppendTable, VersionedTable
 from tillbook.warehouse import Warehouse
@@ -59,7 +59,7 @@ class Star:
         stored = self.facts.read()
         if "feed_id" in lines.columns:
             once = lines.select("feed_id", *FACT_COLUMNS).distinct()
-            new = once.join(stored.select("feed_id"), "feed_id", "left_anti")
+            new = materialize(once.join(stored.select("feed_id"), "feed_id", "left_anti"))
         else:
             is_first_attempt = stored.where(F.col("load_no") == load_no).isEmpty()
             new = lines.where(F.lit(is_first_attempt)).withColumn("feed_id", F.lit(None))
@@ -69,10 +69,7 @@ class Star:
             lambda name: self._extend(name, load_no, lines, dimensions.get(name)),
             DIMENSION_KEYS,
         )
-        for name, key in DIMENSION_KEYS.items():
-            member_id = F.col("member_id").alias(MEMBER_COLUMNS[name])
-            new = join_on_group(new, self.dimension(name).read().select(key, member_id), [key])
-        self.facts.append(new.withColumn("load_no", F.lit(load_no)))
+        self.facts.append(self._with_member_ids(new).withColumn("load_no", F.lit(load_no)))
 
     def member_figures(self) -> DataFrame:
         """Every member of every dimension, with the number and revenue of its stored facts."""
@@ -94,19 +91,39 @@ class Star:
         joined = members.join(totals, ["dimension", "member_id"], "left")
         return joined.select(*members.columns, *figures)
 
+    def _with_member_ids(self, lines: DataFrame) -> DataFrame:
+        lookups, sizes, unknown_ids = {}, {}, {}
+        for name, key in DIMENSION_KEYS.items():
+            members, column = self.dimension(name).read(), MEMBER_COLUMNS[name]
+            unknown_id = F.max(F.when(F.isnull(key), F.col("member_id")))
+            sizes[key], unknown = members.agg(F.count("*"), unknown_id).first()
+            lookups[key] = members.select(key, F.col("member_id").alias(column))
+            unknown_ids[column] = F.coalesce(column, F.lit(unknown))
+        # Each join swaps a text key for a narrower id, so the dimensions that may need a shuffle
+        # come last. Every key has its member by now, and only null finds none.
+        smallest_first = {key: lookups[key] for key in sorted(sizes, key=sizes.get)}
+        return join_star(lines, smallest_first).withColumns(unknown_ids)
+
     def _extend(self, name: str, load_no: int, lines: DataFrame, source: DataFrame | None) -> None:
         table, key = self.dimension(name), DIMENSION_KEYS[name]
         unknown = small_frame(self.warehouse.spark, [(None,)], f"{key} string")
         named = lines.select(key).union(unknown).distinct()
         origin = F.when(F.isnull(key), "unknown").otherwise("inferred")
-        claims = [table.read(), named.withColumn("origin", origin)]
+        stored = table.read()
+        if source is None:
+            # Facts alone change no stored member, so only the members' keys are shuffled.
+            named = join_on_group(named, stored.select(key), [key], "left_anti")
+            settled, contested = stored, stored.limit(0)
+        else:
+            settled, contested = stored.limit(0), stored
+        claims = [contested, named.withColumn("origin", origin)]
         if source is not None:
             claims.append(source.where(F.isnotnull(key)).withColumn("origin", F.lit("source")))
 
         # A row of the source beats a placeholder, and this load's beats a stored one.
         attributes = [column for column in SOURCE_SCHEMAS[name].names if column != key]
         claim = F.struct(F.col("origin") == "source", F.isnull("member_id"), "origin", *attributes)
-        members, (last_id, newcomers) = materialize_and_measure(
+        members, newcomers = materialize_and_measure(
             union_all(claims, fill_missing=True)
             .groupBy(hash_first(key))
             .agg(
@@ -116,11 +133,12 @@ class Star:
             )
             .select(key, "member_id", "first_load", "best.*")
             .select(table.schema.names),
-            F.struct(F.zeroifnull(F.max("member_id")), F.count_if(F.isnull("member_id"))),
+            F.count_if(F.isnull("member_id")),
         )
         if newcomers:
+            last_id = stored.agg(F.zeroifnull(F.max("member_id"))).first()[0]
             ranked = rank_rows(members.where(F.isnull("member_id")), [F.col(key)]).rows
             numbered = ranked.withColumn("member_id", F.col("position") + last_id)
             known = members.where(F.isnotnull("member_id"))
             members = known.union(numbered.select(known.columns))
-        table.replace(members)
+        table.replace(settled.unionByName(members))
