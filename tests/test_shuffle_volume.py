@@ -8,9 +8,11 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.builders import table
+from tillbook import session
 from tillbook.models.queries import item_recommendations, suspicious_transaction_scores
 from tillbook.operators import joins
 from tillbook.operators.screening import screen
+from tillbook.plans.daily import transform
 from tillbook.plans.star_load import Star
 from tillbook.sales.star import SUMMARY_SOURCES, daily_summary
 from tillbook.session import temporary_settings
@@ -106,3 +108,22 @@ def test_a_load_of_facts_alone_shuffles_no_stored_attributes(spark, warehouse, w
     (rewrite,) = [plan for plan in written_plans if re.search(r"parquet \[[^]]*item_name", plan)]
     assert "Exchange" not in rewrite
     assert "Sort" not in written_plans[-1]
+
+
+def test_the_transform_widens_with_its_facts(
+    spark, small_dir, warehouse, written_plans, monkeypatch
+):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 300)
+    warehouse.staging.write(date(2024, 1, 1), read_named_tables(spark, small_dir, SUMMARY_SOURCES))
+    transform(warehouse, date(2024, 1, 1))
+    assert min(shuffle_widths(written_plans, "customer_key")) > session.shuffle_partitions(spark)
+
+
+def test_overlapping_sized_blocks_restore_the_callers_width(spark):
+    before = session.shuffle_partitions(spark)
+    first, second = (session.tasks_sized_for(spark, n * session.ROWS_PER_TASK) for n in (20, 30))
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert session.shuffle_partitions(spark) == 30
+    assert session.shuffle_partitions(spark) == before
