@@ -2,6 +2,7 @@
 
 import re
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -110,6 +111,17 @@ def test_a_load_of_facts_alone_shuffles_no_stored_attributes(spark, warehouse, w
     assert "Sort" not in written_plans[-1]
 
 
+def test_a_saved_table_stores_names_compactly(spark, warehouse, tmp_path):
+    def size(folder):
+        return sum(file.stat().st_size for file in Path(folder).rglob("*.parquet"))
+
+    name = F.format_string("Fine tea no. %d", F.pmod(F.hash("id"), F.lit(10**6)))
+    names = spark.range(0, 50_000, 1, 1).select(name.alias("item_name"))
+    warehouse.save("reports", "wide_sales", names)
+    names.write.parquet(str(tmp_path / "plain"))
+    assert size(warehouse.root) < 0.75 * size(tmp_path / "plain")
+
+
 def test_the_transform_widens_with_its_facts(
     spark, small_dir, warehouse, written_plans, monkeypatch
 ):

@@ -17,6 +17,8 @@ from tillbook.sources.versions import finished_versions, new_version
 # How Spark names the folder of a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _FOLDERS_PER_LISTING_TASK = 100
+# Keys and names outgrow Parquet's dictionaries, and the default codec leaves such text bulky.
+_COMPRESSION = "zstd"
 # Few rows over many dates cost files and not bytes, so even a small write keeps all cores busy.
 _SPREAD_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
@@ -52,7 +54,7 @@ class _StoredTable:
     def _write(self, rows: DataFrame, path: str) -> None:
         typed = conform(rows, self.schema)
         ordered = in_key_order(typed, self.order_by) if self.order_by else typed
-        ordered.write.mode("append").parquet(path)
+        ordered.write.mode("append").parquet(path, compression=_COMPRESSION)
 
     def _read(self, path: str | None) -> DataFrame:
         if path is None:
