@@ -15,6 +15,7 @@ from tillbook.operators import joins
 from tillbook.operators.screening import screen
 from tillbook.plans.daily import transform
 from tillbook.plans.star_load import Star
+from tillbook.sales.queries import joined_lines
 from tillbook.sales.star import SUMMARY_SOURCES, daily_summary
 from tillbook.session import temporary_settings
 from tillbook.sources.parquet import read_named_tables, read_tables
@@ -139,3 +140,8 @@ def test_overlapping_sized_blocks_restore_the_callers_width(spark):
         first.__exit__(None, None, None)
         assert session.shuffle_partitions(spark) == 30
     assert session.shuffle_partitions(spark) == before
+
+
+def test_joined_lines_shuffle_each_table_once(spark, medium_dir):
+    plan = plan_of(joined_lines(spark, medium_dir))
+    assert plan.count("Exchange") == 3 and "Sort" not in plan

@@ -27,8 +27,11 @@ def facts_with_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def joined_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fact, whole, with its category and date."""
     facts, items, times = read_tables(spark, data_dir, *star.SUMMARY_SOURCES)
-    dimensions = {"item_key": star.item_categories(items), "time_key": star.sale_dates(times)}
-    return join_star(facts, dimensions)
+    # The category comes last, so that its text goes through no shuffle of the facts.
+    dimensions = {"time_key": star.sale_dates(times), "item_key": star.item_categories(items)}
+    others = [name for name in facts.columns if name not in dimensions]
+    joined = join_star(facts, dimensions)
+    return joined.select(*dimensions, *others, "item_category", "transaction_date")
 
 
 def summary_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
