@@ -15,6 +15,7 @@ from tillbook.operators import joins
 from tillbook.operators.screening import screen
 from tillbook.plans.daily import transform
 from tillbook.plans.star_load import Star
+from tillbook.quality.integrity import repeated_facts
 from tillbook.sales.queries import joined_lines
 from tillbook.sales.star import SUMMARY_SOURCES, daily_summary
 from tillbook.session import temporary_settings
@@ -142,6 +143,13 @@ def test_overlapping_sized_blocks_restore_the_callers_width(spark):
     assert session.shuffle_partitions(spark) == before
 
 
+def test_repeated_facts_are_counted_in_tasks_of_bounded_size(spark, written_plans, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 100)
+    facts = spark.range(2_000).select((F.col("id") % 1_999 + 5).alias("total_price"))
+    assert repeated_facts(facts).collect() == [(5, 2, 5)]
+    assert shuffle_widths(written_plans, "total_price") == {20}
+
+
 def test_joined_lines_shuffle_each_table_once(spark, medium_dir):
     plan = plan_of(joined_lines(spark, medium_dir))
     assert plan.count("Exchange") == 3 and "Sort" not in plan

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tillbook.functions.text import fold_ascii
 from tillbook.operators.joins import union_all
 from tillbook.schemas import DIMENSION_KEYS
+from tillbook.scratch import materialize
+from tillbook.session import tasks_sized_for
 
 _KEY = ["dimension", "key_value"]
 
@@ -56,12 +58,10 @@ def repeated_dimension_keys(facts: DataFrame, dimensions: Mapping[str, DataFrame
 def repeated_facts(facts: DataFrame) -> DataFrame:
     """The sale lines that are stored more than once, with the revenue their extra `copies` add."""
     copies = F.col("copies")
-    return (
-        facts.groupBy(facts.columns)
-        .agg(F.count("*").alias("copies"))
-        .where(copies > 1)
-        .withColumn("surplus_revenue", F.col("total_price") * (copies - 1))
-    )
+    counted = facts.groupBy(facts.columns).agg(F.count("*").alias("copies"))
+    with tasks_sized_for(facts.sparkSession, facts.count()):
+        repeated = materialize(counted.where(copies > 1))
+    return repeated.withColumn("surplus_revenue", F.col("total_price") * (copies - 1))
 
 
 def _keyed(dimension: str, rows: DataFrame) -> DataFrame:
