@@ -12,6 +12,7 @@ from tests.builders import table
 from tillbook import session
 from tillbook.models.queries import item_recommendations, suspicious_transaction_scores
 from tillbook.operators import joins
+from tillbook.operators.pairs import Groups
 from tillbook.operators.screening import screen
 from tillbook.plans.daily import transform
 from tillbook.plans.star_load import Star
@@ -150,6 +151,15 @@ def test_repeated_facts_are_counted_in_tasks_of_bounded_size(spark, written_plan
     assert shuffle_widths(written_plans, "total_price") == {20}
 
 
+def test_groups_and_pairs_are_counted_in_tasks_of_bounded_size(spark, written_plans, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 100)
+    rows = spark.range(1_000).selectExpr("id DIV 5 AS basket", "id % 5 AS item")
+    pairs = Groups.of(rows, ["basket"], "item").pairs(3)
+    assert [row.shared for row in pairs.collect()] == [200] * 10
+    assert shuffle_widths(written_plans, "basket") == {10}
+    assert shuffle_widths(written_plans, "b") == {20}
+
+
 def test_joined_lines_shuffle_each_table_once(spark, medium_dir):
     plan = plan_of(joined_lines(spark, medium_dir))
     assert plan.count("Exchange") == 3 and "Sort" not in plan

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.keys import all_present, hash_first
 from tillbook.operators.joins import join_on_group
 from tillbook.scratch import materialize, materialize_and_measure
+from tillbook.session import tasks_sized_for
 
 SMALL_GROUP_ROWS = 256
 _PAIR = ["a", "b"]
@@ -28,18 +29,27 @@ class Groups:
 
     `small` has one sorted array of `members` per group. `large` has one row per `group` and
     `member`, with groups that compare by size; it is none if there is no large group.
+    `small_pairs` is the number of pairs within the small groups.
     """
 
     small: DataFrame
     large: DataFrame | None
     count: int
     size_limit: int
+    small_pairs: int
 
     @classmethod
     def of(
         cls, rows: DataFrame, keys: Sequence[str], member: str, size_limit: int = SMALL_GROUP_ROWS
     ) -> "Groups":
         """Group rows by `keys`, ignoring those with a null key or member."""
+        with tasks_sized_for(rows.sparkSession, rows.count()):
+            return cls._stored(rows, keys, member, size_limit)
+
+    @classmethod
+    def _stored(
+        cls, rows: DataFrame, keys: Sequence[str], member: str, size_limit: int
+    ) -> "Groups":
         # Sizes are counted by hash, which is cheaper to shuffle than the keys. A collision can
         # only send a small group down the path for large ones, which is just as exact.
         rows = rows.where(all_present(*keys, member)).select(*keys, member)
@@ -55,10 +65,12 @@ class Groups:
             rows = rows.join(oversized, "_hash", "left_anti")
 
         members = F.sort_array(F.collect_set(member)).alias("members")
-        small, small_count = materialize_and_measure(
-            rows.groupBy(hash_first(*keys)).agg(members).select("members"), F.count("*")
+        size = F.size("members").cast("long")
+        small, (small_count, ordered_pairs) = materialize_and_measure(
+            rows.groupBy(hash_first(*keys)).agg(members).select("members"),
+            F.struct(F.count("*"), F.zeroifnull(F.sum(size * (size - 1)))),
         )
-        return cls(small, large, small_count + large_count, size_limit)
+        return cls(small, large, small_count + large_count, size_limit, ordered_pairs // 2)
 
     def per_member(self) -> DataFrame:
         """Each `member` with the number of `groups` that hold it."""
@@ -72,11 +84,12 @@ class Groups:
         later_members = F.slice("members", F.col("position") + 2, F.size("members"))
         firsts = self.small.select("members", F.posexplode("members").alias("position", "a"))
         meetings = firsts.select("a", F.explode(later_members).alias("b"))
-        if self.large is None:
-            counts = _count_meetings(meetings)
-        else:
-            counts = self._count_with_large_groups(meetings, min_shared)
-        return counts.where(F.col("shared") >= min_shared)
+        with tasks_sized_for(self.small.sparkSession, self.small_pairs):
+            if self.large is None:
+                counts = _count_meetings(meetings)
+            else:
+                counts = self._count_with_large_groups(meetings, min_shared)
+            return materialize(counts.where(F.col("shared") >= min_shared))
 
     def _count_with_large_groups(self, small_meetings: DataFrame, min_shared: int) -> DataFrame:
         largest_first = Window.partitionBy("member").orderBy(F.desc("group"))
