@@ -12,6 +12,7 @@ from tests.builders import table
 from tillbook import session
 from tillbook.models.queries import item_recommendations, suspicious_transaction_scores
 from tillbook.operators import joins
+from tillbook.operators.graphs import page_rank
 from tillbook.operators.pairs import Groups
 from tillbook.operators.screening import screen
 from tillbook.plans.daily import transform
@@ -160,6 +161,11 @@ def test_groups_and_pairs_are_counted_in_tasks_of_bounded_size(spark, written_pl
     assert shuffle_widths(written_plans, "b") == {20}
 
 
+def test_page_rank_does_not_sort_its_arcs_in_every_iteration(spark):
+    ring = spark.range(50).selectExpr("id AS a", "(id + 1) % 50 AS b", "1 AS weight")
+    assert "Sort" not in plan_of(page_rank(ring, 3))
+
+
 def test_joined_lines_shuffle_each_table_once(spark, medium_dir):
     plan = plan_of(joined_lines(spark, medium_dir))
     assert plan.count("Exchange") == 3 and "Sort" not in plan

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import fits_broadcast, join_on_group
+from tillbook.operators.joins import fits_broadcast, join_on_group, lookup_side
 from tillbook.scratch import materialize, materialize_and_measure
 
 EDGES_PER_SLICE = 50_000
@@ -64,7 +64,8 @@ def page_rank(
             F.explode(F.sequence(F.lit(0), slices - 1)).alias("slice"),
             (F.col("score") / F.col("strength")).alias("per_weight"),
         )
-        received = arcs.join(F.broadcast(offers) if few_nodes else offers, ["source", "slice"])
+        offers = F.broadcast(offers) if few_nodes else lookup_side(offers, nodes)
+        received = arcs.join(offers, ["source", "slice"])
         scores = received.groupBy("node").agg(*degree, new_score)
         if iteration % _ITERATIONS_PER_TABLE == 0:
             scores = materialize(scores)
