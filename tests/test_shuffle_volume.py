@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import table
 from tillbook import session
+from tillbook.items.queries import summary_as_sold_category
 from tillbook.models.queries import item_recommendations, suspicious_transaction_scores
 from tillbook.operators import joins
 from tillbook.operators.graphs import page_rank
@@ -166,6 +167,11 @@ def test_page_rank_does_not_sort_its_arcs_in_every_iteration(spark):
     assert "Sort" not in plan_of(page_rank(ring, 3))
 
 
+def test_sales_meet_their_categories_of_the_day_unsorted(spark, small_dir, written_plans):
+    summary_as_sold_category(spark, small_dir)
+    assert re.findall(r"(\w+)Join", written_plans[-1]) == ["ShuffledHash"] * 2
+
+
 def test_joined_lines_shuffle_each_table_once(spark, medium_dir):
     plan = plan_of(joined_lines(spark, medium_dir))
     assert plan.count("Exchange") == 3 and "Sort" not in plan

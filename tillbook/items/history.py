@@ -14,6 +14,8 @@ from tillbook.functions.text import clean_category
 from tillbook.operators.joins import join_as_of
 from tillbook.operators.versioning import latest_per_key
 from tillbook.sales.star import dated_lines, summarize
+from tillbook.scratch import materialize
+from tillbook.session import tasks_sized_for
 
 TRACKED_COLUMNS = ("desc", "unit_price", "supplier")
 
@@ -107,11 +109,13 @@ def summary_as_sold(facts: DataFrame, times: DataFrame, snapshots: DataFrame) ->
     That is its label in the latest snapshot that held it on or before that day. Sales without a
     date or such a snapshot have no category.
     """
-    categories = _one_row_per_snapshot(snapshots, ["desc"]).select(
-        "item_key", "run_date", clean_category("desc").alias("item_category")
-    )
-    lines = dated_lines(facts, times)
-    return summarize(join_as_of(lines, categories, "item_key", "transaction_date", "run_date"))
+    labels = _one_row_per_snapshot(snapshots, ["desc"])
+    category = clean_category("desc").alias("item_category")
+    categories = materialize(labels.select("item_key", "run_date", category))
+    with tasks_sized_for(facts.sparkSession, facts.count()):
+        lines = dated_lines(facts, times)
+        lines = join_as_of(lines, categories, "item_key", "transaction_date", "run_date")
+        return materialize(summarize(lines))
 
 
 def _one_row_per_snapshot(snapshots: DataFrame, columns: Sequence[str]) -> DataFrame:

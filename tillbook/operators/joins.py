@@ -183,7 +183,8 @@ def join_as_of(rows: DataFrame, states: DataFrame, key: str, at: str, since: str
         F.col(at) >= F.col("_from"),
         F.isnull("_until") | (F.col(at) < F.col("_until")),
     ]
-    return rows.join(periods, in_period, "left").drop("_key", "_from", "_until")
+    joined = rows.join(lookup_side(periods, states), in_period, "left")
+    return joined.drop("_key", "_from", "_until")
 
 
 def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
