@@ -7,6 +7,7 @@ import pytest
 
 from tests.comparison import assert_same_rows
 from tests.llm.builders import documents, numbered
+from tillbook.llm import line_dedup
 from tillbook.llm.line_dedup import dedup_lines, drop_repeated_lines, within_edits
 
 
@@ -77,3 +78,37 @@ def test_odd_rows_long_lines_and_a_hot_neighbourhood(spark):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert dedup_lines(documents(spark, [])).collect() == []
+
+
+def test_unrelated_lines_are_set_aside_by_at_most_four_keys_each(spark, monkeypatch):
+    draw, key_counts, store = random.Random(0), [], line_dedup.store
+
+    def counting_store(rows):
+        stored = store(rows)
+        for name, kind in stored.dtypes:
+            if kind == "array<bigint>":
+                key_counts.extend(len(keys) for (keys,) in stored.select(name).collect())
+        return stored
+
+    monkeypatch.setattr(line_dedup, "store", counting_store)
+    texts = ["".join(draw.choices("abcdefgh", k=length)) for length in range(40, 80)]
+    result = dedup_lines(numbered(spark, texts))["doc_id", "text"]
+    assert_same_rows(result, list(enumerate(texts)))
+    assert max(key_counts) <= 4
+
+
+@pytest.mark.parametrize("max_edits", [1, 2, 3])
+def test_close_lines_always_share_a_piece(max_edits):
+    def pieces(line):
+        return {(number, line[cut]) for number, cut in line_dedup._pieces(max_edits, len(line))}
+
+    for length in range(1, 14):
+        line = "abcdefghijklm"[:length]
+        close = {line}
+        for _ in range(max_edits):
+            close = {
+                text[:place] + added + text[place + dropped :]
+                for text in close
+                for place, added, dropped in product(range(len(text) + 1), ("", "😀"), (0, 1))
+            }
+        assert all(pieces(line) & pieces(text) for text in close)

@@ -5,14 +5,16 @@ each left by deleting one character or none. Two lines are within that edit dist
 they share a variant, gaps included. So all lines with one variant are close to each other, and
 each is joined only to the earliest of them, never to all.
 
-Variants far outnumber characters, so two exact steps come first. Equal lines are folded into
-their first occurrence. Then lines that provably have no neighbour are set aside: the alphabet is
-dealt into classes, an edit touches at most two of them, and so two close lines become equal once
-the right classes are deleted from both. A line that shares no such remnant needs no variants.
+Variants far outnumber characters, so exact steps come first, the cheapest ahead. Equal lines are
+folded into their first occurrence. Then two filters set aside lines that provably have no
+neighbour. Cut a line into one piece more than there are edits, and a close line has one of them
+intact. Deal the alphabet into classes, and an edit touches at most two, so close lines become equal
+once the right classes are deleted from both. Only a line that shares both a piece and such a
+remnant needs variants.
 """
 
 from collections.abc import Iterable, Iterator
-from functools import partial
+from functools import lru_cache, partial
 from itertools import combinations, pairwise
 from os.path import commonprefix
 
@@ -20,17 +22,19 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from tillbook.functions.arrays import bind
 from tillbook.llm.batches import offsets_of, small_batches
 from tillbook.llm.frames import document_key, store, store_steps
-from tillbook.operators.joins import join_on_group
+from tillbook.operators.joins import join_on_group, lookup_side
 from tillbook.session import shuffle_partitions
 
 MAX_EDITS = 1
 
-_SLICE_BYTES = 250_000
+_SLICE_BYTES = 2_000_000
+_REMNANT_SLICE_BYTES = 250_000
 _VARIANT_SLICE_BYTES = 50_000
 # Variants are hashed as polynomials over their code points. A gap is a symbol beyond Unicode.
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -64,16 +68,17 @@ def repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     place = F.struct("document", "number").alias("place")
     hashed = texts.mapInArrow(
         partial(_hash_lines, max_edits),
-        "document struct<id: long, version: long>, number int, digest binary, remnants array<long>",
+        "document struct<id: long, version: long>, number int, digest binary, keys array<long>",
     )
-    lines = store(hashed.select(place, "digest", "remnants"))
+    lines = store(hashed.select(place, "digest", "keys"))
     figures = F.min("place").alias("first"), F.count("*").alias("n")
-    distinct = store(lines.groupBy("digest").agg(*figures, F.first("remnants").alias("remnants")))
-    repeated = distinct.where(F.col("n") > 1).select("digest", "first")
+    distinct = store(lines.groupBy("digest").agg(*figures, F.first("keys").alias("keys")))
+    repeated = store(distinct.where(F.col("n") > 1).select("digest", "first"))
     copies = lines.join(repeated, "digest").where(F.col("place") != F.col("first")).select("place")
     if not max_edits:
         return copies
-    return copies.union(_near_repeats(_fetch_lines(texts, _suspects(distinct)), max_edits))
+    suspects = _fetch_lines(texts, _sharing_a_key(distinct.withColumnRenamed("first", "place")))
+    return copies.union(_near_repeats(_sharing_a_remnant(suspects, max_edits), max_edits))
 
 
 def within_edits(left: str, right: str, edits: int) -> bool:
@@ -99,14 +104,22 @@ def _rewritten(docs: DataFrame, max_edits: int) -> DataFrame:
     cleaned = F.when(numbers.isNull(), text).otherwise(bind(F.split(text, "\n"), other_lines))
     # As the output of a generator, the text is not computed again for a filter on it.
     row = F.explode(F.array(F.col("row").withField("text", cleaned)))
-    return join_on_group(keyed, removed, ["document"]).select(row.alias("row"), "numbers")
+    joined = join_on_group(keyed, lookup_side(removed), ["document"])
+    return joined.select(row.alias("row"), "numbers")
 
 
-def _suspects(distinct: DataFrame) -> DataFrame:
-    """The first places of the lines that share a remnant with a different line."""
-    remnants = distinct.select(F.col("first").alias("place"), F.explode("remnants").alias("key"))
-    shared = remnants.groupBy("key").count().where(F.col("count") > 1)
-    return store(join_on_group(remnants, shared, ["key"], "semi").select("place"))
+def _sharing_a_key(lines: DataFrame) -> DataFrame:
+    """The `place` of each line, once for each of its `keys` that another line has too."""
+    keys = lines.select("place", F.explode("keys").alias("key"))
+    shared = store(keys.groupBy("key").count().where(F.col("count") > 1).select("key"))
+    return join_on_group(keys, shared, ["key"], "semi").select("place")
+
+
+def _sharing_a_remnant(lines: DataFrame, max_edits: int) -> DataFrame:
+    """Those of these distinct lines that have a remnant in common with another."""
+    schema = lines.select("place").schema.add("keys", ArrayType(LongType()))
+    remnants = store(lines.mapInArrow(partial(_emit_remnants, max_edits), schema))
+    return store(lines.join(_sharing_a_key(remnants), "place", "semi"))
 
 
 def _fetch_lines(texts: DataFrame, places: DataFrame) -> DataFrame:
@@ -115,7 +128,8 @@ def _fetch_lines(texts: DataFrame, places: DataFrame) -> DataFrame:
     def wanted(lines: Column) -> Column:
         return F.transform("numbers", lambda n: F.struct(n.alias("number"), lines[n].alias("text")))
 
-    found = join_on_group(texts, _numbers_by_document(places), ["document"], "inner")
+    numbers = store(_numbers_by_document(places))
+    found = join_on_group(texts, lookup_side(numbers), ["document"], "inner")
     lines = found.select("document", F.inline(bind(F.split("text", "\n"), wanted)))
     return store(lines.select(F.struct("document", "number").alias("place"), "text").distinct())
 
@@ -150,27 +164,55 @@ def _numbers_by_document(places: DataFrame) -> DataFrame:
 
 
 def _hash_lines(max_edits: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row per line that is not blank, with a digest and the hashes of its remnants."""
+    """A row per line that is not blank, with a digest and the hashes of its pieces as `keys`."""
+    pieces_of = lru_cache(maxsize=10_000)(partial(_pieces, max_edits))
     for batch in small_batches(batches, _SLICE_BYTES):
-        rows, numbers, lines = [], [], []
+        rows, numbers, digests, keys, offsets = [], [], [], [], [0]
         for row, text in enumerate(batch["text"].fill_null("").to_pylist()):
             for number, line in enumerate(text.split("\n")):
                 if line and not line.isspace():
                     rows.append(row)
                     numbers.append(number)
-                    lines.append(line)
-        remnants = _remnant_hashes(lines, 2 * max_edits + 2)
-        offsets = np.arange(len(lines) + 1, dtype=np.int32) * len(remnants)
+                    digests.append(xxh3_128_digest(line.encode()))
+                    pieces = pieces_of(len(line))
+                    keys += {xxh3_64_intdigest(line[cut].encode(), seed) for seed, cut in pieces}
+                    offsets.append(len(keys))
+        hashes = np.array(keys, np.uint64).view(np.int64)
         yield pa.record_batch(
             {
                 "document": batch["document"].take(pa.array(rows, pa.int32())),
                 "number": pa.array(numbers, pa.int32()),
-                "digest": pa.array([xxh3_128_digest(line.encode()) for line in lines], pa.binary()),
-                "remnants": pa.ListArray.from_arrays(offsets, remnants.T.ravel()),
+                "digest": pa.array(digests, pa.binary()),
+                "keys": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), hashes),
             }
         )
 
 
+def _pieces(max_edits: int, length: int) -> list[tuple[int, slice]]:
+    """Numbered slices of a line. Two close lines have the same text under one of the numbers.
+
+    The shorter line sets the width. The first and last pieces keep to the ends of a line, and
+    those between may have been shifted by the edits.
+    """
+    if not max_edits:
+        return []
+    lengths, pieces = range(max(length - max_edits, 0), length + 1), []
+    for width in {shorter // (max_edits + 1) for shorter in lengths}:
+        pieces += [(0, slice(width)), (max_edits, slice(length - width, length))]
+        for number in range(1, max_edits):
+            starts = range(max(number * width - max_edits, 0), number * width + max_edits + 1)
+            pieces += [(number, slice(start, start + width)) for start in starts]
+    return pieces
+
+
+def _emit_remnants(max_edits: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in small_batches(batches, _REMNANT_SLICE_BYTES):
+        remnants = _remnant_hashes(batch["text"].to_pylist(), 2 * max_edits + 2)
+        offsets = np.arange(len(batch) + 1, dtype=np.int32) * len(remnants)
+        keys = pa.ListArray.from_arrays(offsets, remnants.T.ravel())
+        yield pa.record_batch({"place": batch["place"], "keys": keys})
+
+
 def _remnant_hashes(lines: list[str], classes: int) -> np.ndarray:
     """For each pair of classes, the hash of every line without the characters of all others."""
     # A character's class goes by the low byte of its code point.
