@@ -4,17 +4,25 @@ Items that the same customers buy are clustered into tastes. An item's score for
 number of buyers times the customer's appetite for its taste. Within a taste all customers thus
 rank the items alike, so each gets exactly the best of all candidates from the heads of a few
 ranked shelves. The work is linear in the purchases: no pairs of items are listed.
+
+An ordinary customer's items form one list, which is averaged and served inside a task. A catch-all
+account may own most of the catalogue, so it keeps a row per item and goes through joins instead.
 """
 
+from collections.abc import Iterable, Iterator
 from datetime import date
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.keys import all_present
 from tillbook.models.clustering import with_cluster
-from tillbook.operators.joins import join_on_group, union_all
+from tillbook.models.customer_blocks import CustomerBlocks
+from tillbook.operators.joins import fits_broadcast, join_on_group, lookup_side, union_all
 from tillbook.operators.ranking import rank_rows
 from tillbook.sales.star import sale_dates
 from tillbook.scratch import materialize, materialize_and_measure
@@ -27,6 +35,8 @@ PRIOR_PURCHASES = 10
 _AXES = [f"axis_{number}" for number in range(16)]
 _DIFFUSION_STEPS = 3
 _PLACES_PER_CHUNK = 10_000
+_MAX_LISTED_ITEMS = 2_000
+_LISTS_PER_SLICE = 500
 _ALL_TASTES = -1
 
 
@@ -39,30 +49,37 @@ def purchases_before(facts: DataFrame, times: DataFrame, cutoff: date) -> DataFr
 
 def recommend(purchases: DataFrame, count: int = 10, tastes: int = TASTES) -> DataFrame:
     """Each customer's `count` best items among those that only others have bought."""
-    holdings, customers, items = _numbered(purchases)
-    item_tastes = materialize(_learn_tastes(holdings, items, tastes))
-    shelves = _shelves(item_tastes)
-    offers = wanted_places(_appetites(holdings, item_tastes, customers, shelves), count)
-    offers = offers.join(shelves.drop("taste"), "place").select(
-        "customer", "item", (F.col("appetite") * F.col("buyers")).alias("score")
+    owned, customers, items = _numbered(purchases)
+    catch_alls = materialize(customers.where(F.col("bought") > _MAX_LISTED_ITEMS))
+    ordinary = owned.where(all_present("customer_key")).join(catch_alls, "customer_key", "anti")
+    blocks, holdings = run_concurrently(
+        purchases.sparkSession,
+        lambda: CustomerBlocks.of(ordinary.join(lookup_side(items), "item_key"), owned.count()),
+        lambda: _holdings(owned, catch_alls, items),
     )
+    # Joins cost fewer jobs than blocks, and little traffic while all holdings can be broadcast.
+    if fits_broadcast(owned):
+        points = _item_points(items, _holdings(owned, customers, items))
+    else:
+        points = _item_points(items, holdings, blocks)
+    item_tastes = materialize(_learn_tastes(points, tastes))
 
-    best_first = Window.partitionBy("customer").orderBy(F.desc("score"), "item")
-    return (
-        union_all([offers, holdings.withColumn("owned", F.lit(True))], fill_missing=True)
-        .groupBy("customer", "item")
-        .agg(F.max("score").alias("score"), F.max("owned").alias("owned"))
-        .where(F.isnull("owned"))
-        .withColumn("position", F.row_number().over(best_first))
-        .where(F.col("position") <= count)
-        .join(customers, "customer")
+    shelves = _shelves(item_tastes)
+    extents, prior = _extents(shelves)
+    lists = blocks.with_tastes(blocks.copies(item_tastes.select("item", "taste")))
+    appetites = _appetites(holdings, item_tastes, catch_alls, extents, prior)
+    joined = (
+        _best_by_joins(holdings, appetites, shelves, count)
+        .join(catch_alls, "customer")
         .join(items, "item")
         .select("customer_key", "position", "item_key", "score")
     )
+    serve = partial(_best_by_lists, _heads(shelves, extents, items, count), prior, count)
+    return lists.mapInArrow(serve, joined.schema).union(joined)
 
 
 def _numbered(purchases: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Who has bought what, by numbers: any for a `customer`, its popularity rank for an `item`."""
+    """Who has bought what, and numbers: any for a `customer`, its popularity rank for an `item`."""
     owned = materialize(purchases.select("customer_key", "item_key").distinct())
 
     def customers() -> DataFrame:
@@ -74,31 +91,48 @@ def _numbered(purchases: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
         ranked = rank_rows(counts, [F.desc("buyers"), F.asc("item_key")], "buyers").rows
         return materialize(ranked.select("item_key", F.col("position").alias("item"), "buyers"))
 
-    who, what = run_concurrently(purchases.sparkSession, customers, items)
-    holdings = owned.join(who, "customer_key").join(what, "item_key")
-    return materialize(holdings.select("customer", "item")), who, what
+    return owned, *run_concurrently(purchases.sparkSession, customers, items)
 
 
-def _learn_tastes(holdings: DataFrame, items: DataFrame, tastes: int) -> DataFrame:
-    """Each `item` with its `buyers` and its `taste`.
+def _holdings(owned: DataFrame, customers: DataFrame, items: DataFrame) -> DataFrame:
+    """What these customers have bought, as pairs of numbers."""
+    holdings = owned.join(customers, "customer_key").join(items, "item_key")
+    return materialize(holdings.select("customer", "item"))
+
+
+def _item_points(
+    items: DataFrame, holdings: DataFrame, blocks: CustomerBlocks | None = None
+) -> DataFrame:
+    """Each `item` with its `buyers` and its point. A customer is in `holdings` or in `blocks`.
 
     Items start at random points, and move a few times to the mean of what else their buyers have
-    bought. That draws the items of one taste together, and k-means then groups the directions.
+    bought. That draws the items of one taste together.
     """
     buyers = F.col("buyers")
     noise = [(F.hash("item", F.lit(axis)) / 2**31 / F.sqrt(buyers)).alias(axis) for axis in _AXES]
+    packed = F.array(*_AXES).cast("array<float>").alias("point")
+    unpacked = [F.col("pull")[number].alias(axis) for number, axis in enumerate(_AXES)]
     points = items.select("item", "buyers", *noise)
-    for _ in range(_DIFFUSION_STEPS):
+    for step in range(_DIFFUSION_STEPS):
         by_customer = (
             holdings.join(points, "item")
             .groupBy("customer")
             .agg((1 / F.count("*")).alias("own_share"), *(F.avg(a).alias(a) for a in _AXES))
         )
-        by_item = (
-            join_on_group(holdings, by_customer, ["customer"], "inner")
-            .groupBy("item")
-            .agg(F.struct(*(F.avg(a).alias(a) for a in ["own_share", *_AXES])).alias("mean"))
-        )
+        parts = join_on_group(holdings, by_customer, ["customer"], "inner")
+        parts = parts.withColumn("n", F.lit(1))
+        if blocks:
+            if step:
+                copies = blocks.copies(points.select("item", packed))
+            else:
+                # Starting points are drawn where they are needed, so they take no shuffle.
+                drawn = blocks.copies(items.select("item", "buyers")).select("*", *noise)
+                copies = drawn.select("block", "item", packed)
+            # A block has one row per item, which a partial sum would only widen to doubles.
+            pulls = blocks.pulls(copies).repartition("item").select("item", "n", *unpacked)
+            parts = union_all([parts, pulls], fill_missing=True)
+        means = [(F.zeroifnull(F.sum(a)) / F.sum("n")).alias(a) for a in ["own_share", *_AXES]]
+        by_item = parts.groupBy("item").agg(F.struct(*means).alias("mean"))
         mean = F.col("mean")
         moved = [(mean[axis] - mean.own_share * F.col(axis)).alias(axis) for axis in _AXES]
         points, centre = materialize_and_measure(
@@ -106,7 +140,11 @@ def _learn_tastes(holdings: DataFrame, items: DataFrame, tastes: int) -> DataFra
             F.array(*(F.zeroifnull(F.sum(buyers * F.col(a)) / F.sum(buyers)) for a in _AXES)),
         )
         points = points.withColumns({a: F.col(a) - c for a, c in zip(_AXES, centre, strict=True)})
+    return points
+
 
+def _learn_tastes(points: DataFrame, tastes: int) -> DataFrame:
+    """Each `item` with its `buyers` and its `taste`, by k-means on the directions of the points."""
     length = F.sqrt(sum(F.col(axis) * F.col(axis) for axis in _AXES))
     direction = F.array(*(F.zeroifnull(F.try_divide(axis, length)) for axis in _AXES))
     features = points.select("item", "buyers", array_to_vector(direction).alias("features"))
@@ -121,21 +159,103 @@ def _shelves(item_tastes: DataFrame) -> DataFrame:
     return materialize(overall.unionByName(by_taste.select(overall.columns)))
 
 
-def _appetites(
-    holdings: DataFrame, item_tastes: DataFrame, customers: DataFrame, shelves: DataFrame
-) -> DataFrame:
-    """For each shelf that a customer has `bought` from, its ends and their `appetite` for it."""
+def _extents(shelves: DataFrame) -> tuple[DataFrame, float]:
+    """Each shelf's ends and number of holdings `n`, and everybody's least appetite for it."""
     extents, total = materialize_and_measure(
         shelves.groupBy("taste").agg(
             F.min("place").alias("first"), F.max("place").alias("last"), F.sum("buyers").alias("n")
         ),
         F.coalesce(F.max("n"), F.lit(1)),
     )
+    return extents, PRIOR_PURCHASES / total
+
+
+def _heads(shelves: DataFrame, extents: DataFrame, items: DataFrame, count: int) -> pa.Table:
+    """The places of each shelf that a list can reach, in order. They don't grow with the data."""
+    in_reach = F.col("place") - F.col("first") < _MAX_LISTED_ITEMS + count
+    heads = shelves.join(F.broadcast(extents), "taste").where(in_reach)
+    named = items.drop("buyers").join(F.broadcast(heads), "item").drop("place", "first", "last")
+    return named.toArrow().sort_by([("taste", "ascending"), ("item", "ascending")])
+
+
+def _best_by_lists(
+    heads: pa.Table, prior: float, count: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The `count` best offers to each list, among the items that it does not hold."""
+    for batch in batches:
+        for start in range(0, len(batch), _LISTS_PER_SLICE):
+            lists = batch.slice(start, _LISTS_PER_SLICE)
+            owners = np.repeat(np.arange(len(lists)), lists["items"].value_lengths())
+            owned, tastes = (lists[name].flatten().to_numpy() for name in ("items", "tastes"))
+            customers, rows, scores = _offers(heads, prior, count, owners, tastes)
+            items = heads["item"].to_numpy()[rows]
+            order = np.lexsort((items, -scores, customers))
+            # With the owned pairs ahead, a pair first seen among the offers is new and at its best.
+            pairs = np.append(owned * len(lists) + owners, (items * len(lists) + customers)[order])
+            firsts = np.unique(pairs, return_index=True)[1] - len(owned)
+            new = order[np.sort(firsts[firsts >= 0])]
+            positions = _places_in_runs(np.bincount(customers[new])) + 1
+            best = new[positions <= count]
+            yield pa.record_batch(
+                {
+                    "customer_key": lists["customer_key"].take(customers[best]),
+                    "position": positions[positions <= count].astype(np.int32),
+                    "item_key": heads["item_key"].take(rows[best]).combine_chunks(),
+                    "score": scores[best],
+                }
+            )
+
+
+def _offers(
+    heads: pa.Table, prior: float, count: int, owners: np.ndarray, tastes: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Customer, row of `heads` and score of the first k + `count` places of each shelf in use."""
+    uses = np.append(tastes, np.full_like(owners, _ALL_TASTES)) * len(owners) + np.tile(owners, 2)
+    uses, bought = np.unique(uses, return_counts=True)
+    shelves, customers = np.divmod(uses, len(owners))
+    starts, ends = heads["taste"].to_numpy().searchsorted([shelves, shelves + 1])
+    appetites = np.where(shelves != _ALL_TASTES, bought / heads["n"].to_numpy()[starts], 0) + prior
+    sizes = np.minimum(bought + count, ends - starts)
+    rows = np.repeat(starts, sizes) + _places_in_runs(sizes)
+    scores = np.repeat(appetites, sizes) * heads["buyers"].to_numpy()[rows]
+    return np.repeat(customers, sizes), rows, scores
+
+
+def _places_in_runs(sizes: np.ndarray) -> np.ndarray:
+    """The concatenation of `arange(size)` for each size."""
+    return np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+
+
+def _best_by_joins(
+    holdings: DataFrame, appetites: DataFrame, shelves: DataFrame, count: int
+) -> DataFrame:
+    """The `count` best new items of customers who may own any number of them."""
+    offers = wanted_places(appetites, count).join(shelves.drop("taste"), "place")
+    offers = offers.select("customer", "item", (F.col("appetite") * F.col("buyers")).alias("score"))
+    best_first = Window.partitionBy("customer").orderBy(F.desc("score"), "item")
+    return (
+        union_all([offers, holdings.withColumn("owned", F.lit(True))], fill_missing=True)
+        .groupBy("customer", "item")
+        .agg(F.max("score").alias("score"), F.max("owned").alias("owned"))
+        .where(F.isnull("owned"))
+        .withColumn("position", F.row_number().over(best_first))
+        .where(F.col("position") <= count)
+    )
+
+
+def _appetites(
+    holdings: DataFrame,
+    item_tastes: DataFrame,
+    customers: DataFrame,
+    extents: DataFrame,
+    prior: float,
+) -> DataFrame:
+    """For each shelf that a customer has `bought` from, its ends and their `appetite` for it."""
     by_taste = holdings.join(item_tastes, "item").groupBy("customer", "taste").count()
     overall = customers.select("customer", F.lit(_ALL_TASTES).alias("taste"), "bought")
     shown = F.when(F.col("taste") != _ALL_TASTES, F.col("bought") / F.col("n")).otherwise(0)
     bought = overall.union(by_taste).join(F.broadcast(extents), "taste")
-    return bought.withColumn("appetite", shown + PRIOR_PURCHASES / total)
+    return bought.withColumn("appetite", shown + prior)
 
 
 def wanted_places(appetites: DataFrame, count: int) -> DataFrame:
